@@ -24,6 +24,11 @@ def is_void_aliquot() -> Column:
     return or_else(listed, False)
 
 
+def names_a_cohort() -> Column:
+    """Whether this accrual visit states a cohort. Empty text counts as one."""
+    return F.col("cohort") != vocabulary.NO_COHORT
+
+
 def is_placeholder() -> Column:
     """Whether this dose row only says that there was nothing to report."""
     return F.col("dose_status").eqNullSafe(vocabulary.PLACEHOLDER_STATUS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortline.functions.columns import or_else
 from cohortline.functions.text import main_cohort, site_of
 from cohortline.plans.samples.vials import is_serum, valid_specimens
-from cohortline.sources.scratch import materialize
+from cohortline.sources.scratch import broadcast_if_small, materialize
 from cohortline.sources.study import Study
 from cohortline.vocabulary import NONE
 
@@ -40,12 +40,12 @@ def rake(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
     cells = materialize(cells.withColumns({**populations, "weight": F.lit(1.0)}).where("donors > 0"))
     is_small = cells.count() <= _CELLS_FOR_ONE_TASK
     for done in range(0, sweeps, _SWEEPS_PER_PLAN):
+        cells = materialize(cells) if done else cells
         cells = cells.coalesce(1) if is_small else cells
         for margin in list(margins) * min(_SWEEPS_PER_PLAN, sweeps - done):
             weighted = F.sum(F.col("weight") * F.col("donors")).over(Window.partitionBy(margin))
             scale = F.col(f"people_in_{margin}") / weighted
             cells = cells.withColumn("weight", F.col("weight") * scale)
-        cells = materialize(cells)
     return cells.select(*margins, "weight")
 
 
@@ -55,7 +55,8 @@ def weigh_donors(study: Study, sweeps: int = SWEEPS) -> DataFrame:
     cells = population.groupBy(*MARGINS).agg(
         F.count("*").alias("people"), F.count_if("is_donor").alias("donors")
     )
-    weighted = population.where("is_donor").join(rake(cells, MARGINS, sweeps), list(MARGINS))
+    weights = broadcast_if_small(rake(cells, MARGINS, sweeps))
+    weighted = population.where("is_donor").join(weights, list(MARGINS))
     return weighted.select("participant_id", *MARGINS, "weight")
 
 

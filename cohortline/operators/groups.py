@@ -13,7 +13,7 @@ from cohortline.functions.columns import ColumnOrName
 from cohortline.operators.copies import repeat_rows
 from cohortline.operators.frames import join_matching_nulls
 from cohortline.operators.ordered import SlicedGroups, SortedGroups
-from cohortline.sources.scratch import materialize
+from cohortline.sources.scratch import broadcast_if_small
 
 
 class Groups:
@@ -46,22 +46,24 @@ class Groups:
 
 
 class HeavyGroups(Groups):
-    """A bounded number of keys with very many rows. No step gathers a key's rows in one task."""
+    """A few keys with very many rows. No step gathers a key's rows in one task.
+
+    What is known per key is small, so it is sent to the rows instead of the rows to it.
+    """
 
     def __init__(self, key: str, tasks: int):
         super().__init__(key)
         self._tasks = tasks
 
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        # The table holds heavy keys only, one row each, and their number is bounded.
-        return rows.join(F.broadcast(materialize(table)), self.key, how)
+        return rows.join(broadcast_if_small(table), self.key, how)
 
     def totals(
         self, rows: DataFrame, within: Sequence[str] = (), **aggregates: Column
     ) -> DataFrame:
         group = [self.key, *within]
         totals = rows.groupBy(*group).agg(*[each.alias(name) for name, each in aggregates.items()])
-        return join_matching_nulls(rows, materialize(totals), group)
+        return join_matching_nulls(rows, broadcast_if_small(totals), group)
 
     def sort(
         self, rows: DataFrame, order: Sequence[ColumnOrName], within: Sequence[str] = ()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.columns import ColumnOrName, as_column, or_else
 from cohortline.operators.frames import join_matching_nulls
-from cohortline.sources.scratch import materialize
+from cohortline.sources.scratch import broadcast_if_small, materialize
 
 _SLICE = "_slice"
 _PLACE = "_place"
@@ -154,8 +154,7 @@ class SlicedGroups(SortedGroups):
     def add(self, **values: Running) -> SlicedGroups:
         slice_key = [*self._group, _SLICE]
         inside = SortedGroups(self._rows, slice_key, self._order).add(**values).rows
-        # A border cuts at most one group, so there are at most two summaries for each slice.
-        outside = F.broadcast(self._from_other_slices(values))
+        outside = broadcast_if_small(self._from_other_slices(values))
         combined = {
             name: each.combine(F.col(name), F.col(f"_outside_{name}"))
             for name, each in values.items()
@@ -164,7 +163,10 @@ class SlicedGroups(SortedGroups):
         return SlicedGroups(rows.select(inside.columns), self._group)
 
     def _from_other_slices(self, values: dict[str, Running]) -> DataFrame:
-        """What its other slices contribute to each slice of a group that has several."""
+        """What its other slices contribute to each slice of a group that has several.
+
+        A border cuts at most one group, so there are at most two rows for each slice.
+        """
         summaries = (
             self._rows.withColumns({name: each.value for name, each in values.items()})
             .groupBy(*self._group, _SLICE)
@@ -177,4 +179,4 @@ class SlicedGroups(SortedGroups):
         ]
         is_cut = F.count("*").over(slices.rowsBetween(*_ALL_ROWS)) > 1
         per_slice = summaries.select(*self._group, _SLICE, is_cut.alias("_is_cut"), *contributions)
-        return materialize(per_slice.where("_is_cut").drop("_is_cut"))
+        return per_slice.where("_is_cut").drop("_is_cut")

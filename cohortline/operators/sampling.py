@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortline.sources.scratch import materialize
+from cohortline.sources.scratch import broadcast_if_small
 
 # The draws of a large group fall into about this many buckets, which separate tasks rank.
 _DRAWN_BUCKETS = 1_024
@@ -37,7 +37,7 @@ def draw_from_each_group(
         F.sum("count").over(whole_group).alias("group_size"),
     )
     draws = F.ceil(F.col("group_size") / one_in)
-    drawn_buckets = materialize(buckets.where(F.col("_rows_before") < draws))
+    drawn_buckets = broadcast_if_small(buckets.where(F.col("_rows_before") < draws))
 
     in_bucket = Window.partitionBy(group, "_bucket").orderBy("_ticket", row_id)
     draw_number = F.col("_rows_before") + F.row_number().over(in_bucket)

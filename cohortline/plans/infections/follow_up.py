@@ -7,7 +7,7 @@ from cohortline.functions.columns import or_else
 from cohortline.functions.records import is_positive_test
 from cohortline.functions.text import site_of
 from cohortline.operators.frames import stack
-from cohortline.plans.timeline.infection_tests import dated_tests
+from cohortline.plans.timeline.records import dated_tests
 from cohortline.plans.vaccination.shots import submitted_shots
 from cohortline.sources.study import Study
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.functions.columns import differs, or_else
+from cohortline.functions.records import names_a_cohort
 from cohortline.functions.text import sanitize_text
 from cohortline.operators.changes import is_change, update_columns
 from cohortline.operators.groups import Groups
@@ -14,18 +15,13 @@ from cohortline.sources.study import Study
 from cohortline.vocabulary import NO_COHORT
 
 
-def visits_naming_a_cohort(study: Study) -> DataFrame:
-    """The accrual visits that state a cohort."""
-    return study.accrual_visits.where(F.col("cohort") != NO_COHORT)
-
-
 def apply_accrual_cohorts(study: Study, people: Groups) -> DataFrame:
     """Submitted visits with the participant's latest accrual cohort copied in, rows labelled.
 
     The classification follows only where the cohort itself changes.
     """
     latest = F.max(F.struct("visit_number", "cohort", "site_cohort")).alias("reported")
-    cohorts = visits_naming_a_cohort(study).groupBy("participant_id").agg(latest)
+    cohorts = study.accrual_visits.where(names_a_cohort()).groupBy("participant_id").agg(latest)
     visits = people.lookup(study.submitted_visits, cohorts, "left")
     values = {
         "cohort": F.col("reported.cohort"),

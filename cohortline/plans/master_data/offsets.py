@@ -15,11 +15,6 @@ def compute_offsets(study: Study) -> DataFrame:
     return visits.groupBy("participant_id").agg(F.min("raw_day").alias("offset_value"))
 
 
-def true_offsets(study: Study) -> DataFrame:
-    """Correct offsets: the stored ones if they have been repaired, else computed ones."""
-    return study.visit_offsets if study.repaired else compute_offsets(study)
-
-
 def repair_offsets(study: Study) -> DataFrame:
     """The offset table with missing offsets inserted and stale ones corrected, rows labelled."""
     return merge_rows(study.visit_offsets, compute_offsets(study), VISIT_OFFSETS.key)

@@ -8,7 +8,7 @@ from cohortline.functions.numbers import days_between
 from cohortline.operators.groups import Groups
 from cohortline.operators.ordered import previous
 from cohortline.plans.per_participant import VISIT_TABLES, per_participant
-from cohortline.plans.timeline.build import resolve_cohorts, timeline_rows, with_true_cohorts
+from cohortline.plans.timeline.build import resolve_cohorts, timeline_rows
 from cohortline.plans.timeline.events import EVENT_TABLES
 from cohortline.plans.timeline.visits import is_submitted, number_visits, pair_feeds
 from cohortline.sources.study import Study
@@ -68,8 +68,8 @@ def measure_retention(study: Study) -> DataFrame:
 
 
 def _visits_with_first_cohort(study: Study, people: Groups) -> DataFrame:
-    visits = number_visits(with_true_cohorts(study, people), people)
-    pairs = resolve_cohorts(pair_feeds(visits, "visit_number", "cohort"), people)
+    pairs = pair_feeds(number_visits(study, people), "visit_number", "repaired_cohort")
+    pairs = resolve_cohorts(pairs, people)
     first_cohort = F.max(F.when(F.col("visit_index") == 1, F.col("cohort")))
     return people.totals(pairs, first_cohort=first_cohort).select(
         or_else("first_cohort", NONE).alias("cohort"),

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions.columns import differs
+from cohortline.functions.records import names_a_cohort
 from cohortline.operators.groups import Groups
 from cohortline.operators.ordered import following, previous, running_sum
-from cohortline.plans.master_data.cohorts import visits_naming_a_cohort
 from cohortline.plans.per_participant import per_participant
 from cohortline.sources.study import Study
 from cohortline.vocabulary import COHORT_SEPARATOR, NO_COHORT
@@ -45,7 +45,7 @@ def measure_overlap(study: Study) -> DataFrame:
 def build_cohort_spells(study: Study, people: Groups) -> DataFrame:
     """One row per run of a participant's visit numbers that report the same cohort."""
     visits = (
-        visits_naming_a_cohort(study)
+        study.accrual_visits.where(names_a_cohort())
         .groupBy("participant_id", "visit_number")
         .agg(F.max("cohort").alias("cohort"))
     )

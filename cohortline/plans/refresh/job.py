@@ -91,8 +91,7 @@ class _Run:
             spark, [partial(self._repair, table, current) for table in masters.values()]
         )
 
-        stored = {name: table.read() for name, table in masters.items()}
-        repaired = delivered.with_tables(repaired=True, **stored)
+        repaired = delivered.with_tables(**{name: masters[name].read() for name in masters})
         *result_counts, _ = run_together(
             spark,
             [

@@ -7,7 +7,6 @@ from cohortline.functions.columns import or_else
 from cohortline.functions.numbers import parse_number
 from cohortline.operators.groups import Groups
 from cohortline.parallel import run_together
-from cohortline.plans.master_data.anchors import repair_anchors
 from cohortline.plans.per_participant import VISIT_TABLES, per_participant
 from cohortline.plans.quality.issues import find_missing_anchors
 from cohortline.plans.samples.totals import with_sample_totals
@@ -15,7 +14,7 @@ from cohortline.plans.timeline.visits import from_leading_feed, number_visits, p
 from cohortline.sources.schemas import SAMPLE_COLLECTION, TableSchema
 from cohortline.sources.store import Store
 from cohortline.sources.study import Study
-from cohortline.vocabulary import DEFAULT_ANCHOR, UNKNOWN_DAY, UNKNOWN_QUANTITY
+from cohortline.vocabulary import ACCRUAL, DEFAULT_ANCHOR, SUBMITTED, UNKNOWN_DAY, UNKNOWN_QUANTITY
 
 DEFAULT_ANCHOR_USERS = TableSchema(
     "participants_with_default_anchor", {"participant_id": "string"}, key=("participant_id",)
@@ -25,68 +24,99 @@ DEFAULT_ANCHOR_USERS = TableSchema(
 def schedule_visits(study: Study, people: Groups) -> DataFrame:
     """The timeline's visits with their calendar date and planned quantities.
 
-    Where a visit number is reported more than once, the greatest plan holds for all its reports.
+    Dates count from the repaired anchor, so the accrual feed's wins. Where a visit number is
+    reported more than once, the greatest plan holds for all its reports.
     """
-    if not study.repaired:
-        study = study.with_tables(participants=repair_anchors(study))
-    visits = number_visits(study, people).withColumn("study_day", or_else("study_day", UNKNOWN_DAY))
+    anchors = {
+        f"{feed}_anchor": F.max(F.when(F.col("feed") == feed, F.col("anchor_date")))
+        for feed in (SUBMITTED, ACCRUAL)
+    }
     visits = people.totals(
-        visits,
+        number_visits(study, people, **anchors),
         within=["visit_number"],
         serum_planned=F.max(parse_number("serum_plan_text")),
         pbmc_planned=F.max(parse_number("pbmc_plan_text")),
     )
-    plans = ("serum_planned", "pbmc_planned")
-    pairs = pair_feeds(visits, "visit_id", "visit_number", "study_day", "anchor_date", *plans)
-    pairs = people.totals(
-        pairs, anchor_date=F.max(F.coalesce("accrual.anchor_date", "submitted.anchor_date"))
+    submitted_anchor = F.when(F.col("has_submitted_visit"), F.col("submitted_anchor"))
+    anchor = F.coalesce("accrual_anchor", submitted_anchor, F.lit(DEFAULT_ANCHOR))
+    dated = visits.withColumn("event_date", F.date_add(anchor, or_else("study_day", UNKNOWN_DAY)))
+    pairs = pair_feeds(
+        dated, "visit_id", "visit_number", "event_date", "serum_planned", "pbmc_planned"
     )
-    event_date = F.date_add(or_else("anchor_date", DEFAULT_ANCHOR), from_leading_feed("study_day"))
     return pairs.select(
         "participant_id",
         "visit_index",
         "submitted.visit_id",
-        event_date.alias("event_date"),
+        from_leading_feed("event_date").alias("event_date"),
         "accrual.serum_planned",
         "accrual.pbmc_planned",
     )
 
 
-def consistent_quantities() -> dict[str, Column]:
-    """The six quantities net of errors, adjusted so that received <= submitted <= planned.
+def stated_quantities() -> dict[str, Column]:
+    """The six quantities net of errors, with the stand-in for those that are unknown.
 
-    For serum the site's figure caps the store's; for cells the store's count raises the site's.
-    The stand-in for an unknown quantity takes part like any number. The study deducts the volume
-    of erroneous cell vials from their count, so that count can be fractional.
+    The study deducts the volume of erroneous cell vials from their count, so that count can be
+    fractional or negative.
     """
+    quantities = {
+        "serum_planned": F.col("serum_planned"),
+        "serum_submitted": F.col("serum_submitted") - F.col("serum_error"),
+        "serum_received": F.col("serum_received"),
+        "pbmc_planned": F.col("pbmc_planned"),
+        "pbmc_submitted": F.col("pbmc_submitted") - F.col("pbmc_error"),
+        "pbmc_received": F.col("pbmc_received"),
+    }
+    return {
+        name: or_else(quantity.cast("double"), UNKNOWN_QUANTITY)
+        for name, quantity in quantities.items()
+    }
+
 
-    def known(quantity: Column) -> Column:
-        return or_else(quantity.cast("double"), UNKNOWN_QUANTITY)
+def consistent_quantities() -> dict[str, Column]:
+    """The stated quantities that are adjusted so that received <= submitted <= planned.
 
-    serum_submitted = known(F.col("serum_submitted") - F.col("serum_error"))
-    pbmc_received = known(F.col("pbmc_received"))
-    pbmc_submitted = F.greatest(known(F.col("pbmc_submitted") - F.col("pbmc_error")), pbmc_received)
+    For serum the site's figure caps the store's; for cells the store's count raises the site's.
+    The stand-in for an unknown quantity takes part like any number.
+    """
+    pbmc_submitted = F.greatest("pbmc_submitted", "pbmc_received")
     return {
-        "serum_planned": F.greatest(known(F.col("serum_planned")), serum_submitted),
-        "serum_submitted": serum_submitted,
-        "serum_received": F.least(known(F.col("serum_received")), serum_submitted),
-        "pbmc_planned": F.greatest(known(F.col("pbmc_planned")), pbmc_submitted),
+        "serum_planned": F.greatest("serum_planned", "serum_submitted"),
+        "serum_received": F.least("serum_received", "serum_submitted"),
+        "pbmc_planned": F.greatest("pbmc_planned", pbmc_submitted),
         "pbmc_submitted": pbmc_submitted,
-        "pbmc_received": pbmc_received,
     }
 
 
-def build_sample_collection(study: Study) -> DataFrame:
-    """One row for each key of the timeline, with its date and quantities."""
+def state_quantities(study: Study) -> DataFrame:
+    """The sample table before its quantities are made consistent."""
     visits = per_participant(study, schedule_visits, VISIT_TABLES)
     visits = with_sample_totals(visits, study, unique_by=list(SAMPLE_COLLECTION.key))
-    return SAMPLE_COLLECTION.conform(visits.withColumns(consistent_quantities()))
+    return SAMPLE_COLLECTION.conform(visits.withColumns(stated_quantities()))
+
+
+def build_sample_collection(study: Study) -> DataFrame:
+    """One row for each key of the timeline, with its date and quantities."""
+    return state_quantities(study).withColumns(consistent_quantities())
+
+
+def list_adjustments(study: Study) -> DataFrame:
+    """One row for each known quantity that the sample table publishes with another value."""
+    cells = [
+        F.struct(
+            F.lit(name).alias("quantity"), F.col(name).alias("stated"), adjusted.alias("published")
+        )
+        for name, adjusted in consistent_quantities().items()
+    ]
+    compared = state_quantities(study).select(*SAMPLE_COLLECTION.key, F.inline(F.array(*cells)))
+    stated = F.col("stated")
+    return compared.where((stated != UNKNOWN_QUANTITY) & (stated != F.col("published")))
 
 
 def sample_collection(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Build and store the sample table, and beside it the participants whose dates are made up."""
+    """Build and store the sample table, and list beside it who got the default anchor."""
     study, store = Study.read(spark, data_dir), Store(spark, store_dir)
     samples, _ = run_together(
         spark,
@@ -96,3 +126,8 @@ def sample_collection(
         ],
     )
     return samples
+
+
+def quantity_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures from sites and the central store that the sample table silently overrides."""
+    return list_adjustments(Study.read(spark, data_dir))

@@ -45,6 +45,13 @@ def tabulate_vials(study: Study) -> DataFrame:
     return repeat_rows(counted, "vials").select("visit_id", "participant_id", "raw_day", *counts)
 
 
+def pivot_specimen_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid vials per specimen type, in one row for each visit that has a typed specimen."""
+    typed = count_vials_by_specimen(Study.read(spark, data_dir)).dropna(subset="specimen_type")
+    counts = [count.alias(name) for name, count in counts_by_type().items()]
+    return typed.groupBy("visit_id").agg(*counts)
+
+
 def specimen_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid vials per visit and specimen type, beside each vial's participant and collection day."""
     return tabulate_vials(Study.read(spark, data_dir))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from cohortline.functions.columns import first_label, or_else
 from cohortline.functions.text import main_cohort
 from cohortline.operators.groups import Groups
-from cohortline.plans.master_data.cohorts import apply_accrual_cohorts
 from cohortline.plans.per_participant import per_participant
 from cohortline.plans.timeline.events import EVENT_TABLES, visits_with_dose_state
 from cohortline.plans.timeline.visits import from_leading_feed, is_submitted, pair_feeds
@@ -18,30 +17,23 @@ from cohortline.vocabulary import ACCRUAL_DATA_STATUS, NOT_APPLICABLE, SUBMITTED
 _STATE_COLUMNS = ("study_day", "dose_status", "vaccine_type", "days_since_dose")
 
 
-def with_true_cohorts(study: Study, people: Groups) -> Study:
-    """The study with repaired cohorts on its submitted visits."""
-    if study.repaired:
-        return study
-    return study.with_tables(submitted_visits=apply_accrual_cohorts(study, people))
-
-
 def resolve_cohorts(pairs: DataFrame, people: Groups) -> DataFrame:
     """Add ``cohort`` to paired visits.
 
     A participant whose every pair has an accrual cohort gets the main name of each. A single gap
     leaves all their cohorts whole, and is filled from the submitted visit.
     """
-    reported = F.col("accrual.cohort")
+    reported = F.col("accrual.repaired_cohort")
     pairs = people.totals(pairs, fully_reported=F.bool_and(reported.isNotNull()))
-    unsplit = F.coalesce(reported, "submitted.cohort")
+    unsplit = F.coalesce(reported, "submitted.repaired_cohort")
     cohort = F.when(F.col("fully_reported"), main_cohort(reported)).otherwise(unsplit)
     return pairs.withColumn("cohort", cohort).drop("fully_reported")
 
 
 def timeline_rows(study: Study, people: Groups) -> DataFrame:
     """The timeline of one set of participants."""
-    visits = visits_with_dose_state(with_true_cohorts(study, people), people)
-    pairs = pair_feeds(visits, "visit_id", "visit_number", "cohort", *_STATE_COLUMNS)
+    visits = visits_with_dose_state(study, people)
+    pairs = pair_feeds(visits, "visit_id", "visit_number", "repaired_cohort", *_STATE_COLUMNS)
     data_status = first_label({SUBMITTED_DATA_STATUS: is_submitted()}, ACCRUAL_DATA_STATUS)
     return resolve_cohorts(pairs, people).select(
         "participant_id",

@@ -2,88 +2,76 @@
 
 The feeds are matched on status and vaccine, so m submitted and n accrual reports of a dose stand
 for m times n entries in the list. Those entries matter, because each uses up one step of the
-timeline's limited look-back. They are carried as a ``copies`` count instead of as rows, which
-keeps the work linear however often a report is repeated.
+timeline's limited look-back. They are carried as a count instead of as rows, which keeps the work
+linear however often a report is repeated.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.functions.columns import first_label, or_else
-from cohortline.functions.numbers import days_between, parse_number, truncate_day
-from cohortline.functions.records import is_placeholder, is_void_dose
-from cohortline.operators.frames import stack
+from cohortline.functions.columns import or_else
+from cohortline.functions.numbers import truncate_day
 from cohortline.operators.groups import Groups
 from cohortline.operators.skew import heavy_row_limit
-from cohortline.plans.master_data.offsets import true_offsets
 from cohortline.plans.per_participant import DOSE_TABLES, per_participant
+from cohortline.plans.timeline.records import DOSE, dose_records, gather, is_kind, visit_records
 from cohortline.sources.study import Study
 from cohortline.vocabulary import ACCRUAL, SUBMITTED, UNKNOWN_DAY
 
+DOSE_LIST_TABLES = ("submitted_visits", *DOSE_TABLES)
+
 # This many reports can stand for some four million list entries.
 _MAX_REPORTS_LISTED_IN_ONE_TASK = 4_000
 
 
-def submitted_feed_doses(study: Study, people: Groups) -> DataFrame:
-    """Submitted doses on the study-day axis, without withdrawn rows and placeholders."""
-    doses = study.submitted_doses.where(~is_void_dose() & ~is_placeholder())
-    return people.lookup(doses, true_offsets(study)).select(
-        "participant_id",
-        F.lit(SUBMITTED).alias("feed"),
-        "dose_status",
-        "vaccine_type",
-        days_between("offset_value", "raw_day").alias("study_day"),
-    )
-
+def count_list_entries(records: DataFrame, people: Groups) -> DataFrame:
+    """Add ``entries``, the list entries that a dose record stands for or else null, and their source.
 
-def accrual_feed_doses(study: Study) -> DataFrame:
-    """All accrual doses that name a participant, with the fraction of their day kept."""
-    return study.accrual_doses.where(F.col("participant_id").isNotNull()).select(
-        "participant_id",
-        F.lit(ACCRUAL).alias("feed"),
-        "dose_status",
-        "vaccine_type",
-        parse_number("study_day_text").alias("study_day"),
-    )
-
-
-def merge_dose_feeds(study: Study, people: Groups) -> DataFrame:
-    """The dose list of everyone with a submitted dose, each row standing for ``copies`` entries.
-
-    An entry takes the submitted day if there is one, else the accrual day. So a dated submitted
-    report stands for all its matches, and an accrual report for its matches with undated ones.
+    Only participants with a submitted visit and a submitted dose have a list. An entry takes the
+    submitted day if there is one, else the accrual day. So a dated submitted report stands for
+    all its matches, and an accrual report for its matches with undated submitted ones.
     """
-    submitted = F.col("feed") == SUBMITTED
+    submitted, accrual = is_kind(DOSE, SUBMITTED), is_kind(DOSE, ACCRUAL)
     dated = F.col("study_day").isNotNull()
-    reports = stack([submitted_feed_doses(study, people), accrual_feed_doses(study)])
-    reports = people.totals(
-        reports,
+    counted = people.totals(
+        records,
         within=["dose_status", "vaccine_type"],
         submitted_reports=F.count_if(submitted),
         undated_reports=F.count_if(submitted & ~dated),
-        accrual_reports=F.count_if(~submitted),
+        accrual_reports=F.count_if(accrual),
     )
-    reports = people.totals(reports, has_submitted_dose=F.bool_or(submitted))
-
     matched = (F.col("submitted_reports") > 0) & (F.col("accrual_reports") > 0)
-    copies = (
+    entries = (
         F.when(~matched, 1)
-        .when(~submitted, F.col("undated_reports"))
+        .when(accrual, F.col("undated_reports"))
         .when(dated, F.col("accrual_reports"))
     )
-    return reports.where(F.col("has_submitted_dose") & (copies > 0)).select(
+    has_list = F.col("has_submitted_visit") & F.col("has_submitted_dose")
+    return counted.withColumns(
+        {
+            "entries": F.when(is_kind(DOSE) & has_list & (entries > 0), entries),
+            "dose_source": F.when(matched, "both").otherwise(F.col("feed")),
+        }
+    )
+
+
+def merge_dose_feeds(study: Study, people: Groups) -> DataFrame:
+    """The dose list with whole days, each row standing for ``entries`` identical entries."""
+    records = gather([visit_records(study, SUBMITTED), *dose_records(study)], people)
+    listed = count_list_entries(records, people).where(F.col("entries").isNotNull())
+    return listed.select(
         "participant_id",
         "dose_status",
         "vaccine_type",
         or_else(truncate_day("study_day"), UNKNOWN_DAY).alias("study_day"),
-        first_label({"both": matched, SUBMITTED: submitted}, default=ACCRUAL).alias("dose_source"),
-        copies.alias("copies"),
+        "dose_source",
+        "entries",
     )
 
 
 def list_doses(study: Study, people: Groups) -> DataFrame:
-    """The merged dose list with one row per entry."""
-    return people.repeat(merge_dose_feeds(study, people), "copies").drop("copies", "copy_number")
+    """The dose list with one row per entry."""
+    return people.repeat(merge_dose_feeds(study, people), "entries").drop("entries", "copy_number")
 
 
 def listing_row_limit(spark: SparkSession) -> int:
@@ -94,4 +82,4 @@ def listing_row_limit(spark: SparkSession) -> int:
 def reconcile_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dose list per participant from both feeds, preferring the submitted day."""
     study = Study.read(spark, data_dir)
-    return per_participant(study, list_doses, DOSE_TABLES, listing_row_limit(spark))
+    return per_participant(study, list_doses, DOSE_LIST_TABLES, listing_row_limit(spark))

@@ -5,15 +5,24 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.columns import or_else
 from cohortline.functions.numbers import truncate_day
-from cohortline.functions.records import is_placeholder
-from cohortline.operators.frames import stack
+from cohortline.functions.records import is_placeholder, is_shot
 from cohortline.operators.groups import Groups
 from cohortline.operators.ordered import SortedGroups, group_sum, previous, running_sum
 from cohortline.plans.per_participant import DOSE_TABLES, VISIT_TABLES, per_participant
-from cohortline.plans.timeline.doses import accrual_feed_doses, listing_row_limit, merge_dose_feeds
-from cohortline.plans.timeline.visits import number_visits
+from cohortline.plans.timeline.doses import count_list_entries, listing_row_limit
+from cohortline.plans.timeline.records import (
+    DOSE,
+    TEST,
+    VISIT,
+    dose_records,
+    feed_records,
+    gather,
+    is_kind,
+)
+from cohortline.plans.timeline.visits import SAME_DAY_ORDER
 from cohortline.sources.study import Study
 from cohortline.vocabulary import (
+    ACCRUAL,
     NO_VACCINATION_DATA,
     NOT_APPLICABLE,
     SUBMITTED,
@@ -21,67 +30,68 @@ from cohortline.vocabulary import (
     UNVACCINATED,
 )
 
-VISIT = "visit"
-DOSE = "dose"
-TEST = "test"
-
 EVENT_TABLES = (*VISIT_TABLES, *DOSE_TABLES)
 
 
-def is_kind(kind: str) -> Column:
-    """Whether an event is a visit, a dose or a test."""
-    return F.col("event_kind") == kind
-
+def deal_into_histories(records: DataFrame, people: Groups) -> DataFrame:
+    """Gathered records as the events of each feed's history, each taking ``copies`` positions.
 
-def as_events(rows: DataFrame, kind: str) -> DataFrame:
-    """Visits or doses as events. An unknown day becomes the stand-in day, which sorts first."""
-    return rows.withColumns(
+    The accrual history has that feed's own doses, and the submitted history the merged list, so
+    an accrual dose can enter both. Visits and doses without a day get the stand-in day.
+    """
+    for_list = F.col("for_list")
+    own_copies = F.when(is_kind(TEST), 0).when(~is_kind(DOSE, SUBMITTED), 1)
+    day = F.when(for_list, truncate_day("study_day")).otherwise(F.col("study_day"))
+    events = (
+        count_list_entries(records, people)
+        .withColumn("for_list", F.explode(F.lit([False, True])))
+        .withColumn("copies", F.when(for_list, F.col("entries")).otherwise(own_copies))
+    )
+    return events.where(F.col("copies").isNotNull()).withColumns(
         {
-            "event_kind": F.lit(kind),
-            "study_day": or_else("study_day", UNKNOWN_DAY).cast("double"),
-            "copies": F.col("copies") if "copies" in rows.columns else F.lit(1),
+            "feed": F.when(for_list, SUBMITTED).otherwise(F.col("feed")),
+            "study_day": F.coalesce(day, F.when(~is_kind(TEST), UNKNOWN_DAY)),
+            "is_undated": F.isnull("study_day"),
+            "shown_status": F.when(~is_kind(TEST), or_else("dose_status", NOT_APPLICABLE)),
         }
     )
 
 
-def merged_dose_events(study: Study, people: Groups) -> DataFrame:
-    """The doses against which submitted visits are judged: those of both feeds, merged."""
-    doses = merge_dose_feeds(study, people).drop("dose_source")
-    return as_events(doses.withColumn("feed", F.lit(SUBMITTED)), DOSE)
-
-
-def gather_events(study: Study, people: Groups) -> DataFrame:
-    """The numbered visits and the doses of both feeds."""
-    visits = number_visits(study, people).select(
-        "participant_id", "feed", "visit_index", "visit_id", "visit_number", "study_day", "cohort"
-    )
-    accrual_doses = as_events(accrual_feed_doses(study), DOSE)
-    return stack([as_events(visits, VISIT), merged_dose_events(study, people), accrual_doses])
-
-
-def order_events(events: DataFrame, people: Groups) -> SortedGroups:
-    """Sort each participant's events per feed, adding ``position`` and ``visit_count``.
+def order_events(records: DataFrame, people: Groups) -> SortedGroups:
+    """Sort gathered records into histories, with each event's ``position`` and the visit counts.
 
     Within a day, statuses run in descending order and a visit sorts as "N/A". A visit therefore
     sees an "Unvaccinated" of its own day but not that day's shot. Tests come last in their day.
-    A row that stands for several copies gets the position of its last copy.
+    An event of several copies gets the position of its last one.
     """
     order = [
         F.asc_nulls_last("study_day"),
-        is_kind(TEST),
-        _shown_status().desc(),
-        F.asc_nulls_last("visit_index"),
-        F.asc_nulls_last("vaccine_type"),
-        F.asc_nulls_last("dose_status"),
+        F.desc_nulls_last("shown_status"),
+        F.desc("event_kind"),
+        *map(F.asc_nulls_last, ("vaccine_type", "dose_status", "is_undated", *SAME_DAY_ORDER)),
     ]
-    return people.sort(events, order, within=["feed"]).add(
-        position=running_sum("copies"), visit_count=group_sum(is_kind(VISIT).cast("int"))
+    visit = is_kind(VISIT).cast("int")
+    undated_visit = visit * F.col("is_undated").cast("int")
+    return people.sort(deal_into_histories(records, people), order, within=["feed"]).add(
+        position=running_sum("copies"),
+        visits_so_far=running_sum(visit),
+        undated_so_far=running_sum(undated_visit),
+        visit_count=group_sum(visit),
+        undated_count=group_sum(undated_visit),
     )
 
 
+def visit_index() -> Column:
+    """A visit's index, read off its history: undated visits sort first there but count last."""
+    dated_count = F.col("visit_count") - F.col("undated_count")
+    dated_so_far = F.col("visits_so_far") - F.col("undated_so_far")
+    undated_index = dated_count + F.col("undated_so_far")
+    return F.when(F.col("is_undated"), undated_index).otherwise(dated_so_far).cast("int")
+
+
 def with_last_dose(history: SortedGroups) -> SortedGroups:
     """Add ``last_dose``, the nearest earlier dose that is not a placeholder."""
-    dose = F.struct("position", "study_day", _shown_status().alias("dose_status"), "vaccine_type")
+    dose = F.struct("position", "study_day", "shown_status", "vaccine_type")
     return history.add(last_dose=previous(F.when(is_kind(DOSE) & ~is_placeholder(), dose)))
 
 
@@ -95,11 +105,11 @@ def dose_state() -> dict[str, Column]:
     dose = F.col("last_dose")
     found = F.col("position") - dose["position"] <= F.col("visit_count")
     searched_all = F.col("position") <= F.col("visit_count")
-    has_vaccine = found & (dose["dose_status"] != UNVACCINATED)
+    has_vaccine = found & (dose["shown_status"] != UNVACCINATED)
     has_answer = or_else(found, False) | searched_all
     days_since = truncate_day(F.col("study_day") - dose["study_day"])
     return {
-        "dose_status": F.when(found, dose["dose_status"])
+        "dose_status": F.when(found, dose["shown_status"])
         .when(searched_all, NO_VACCINATION_DATA)
         .otherwise(NOT_APPLICABLE),
         "vaccine_type": F.when(has_vaccine, dose["vaccine_type"]).when(has_answer, NOT_APPLICABLE),
@@ -108,23 +118,40 @@ def dose_state() -> dict[str, Column]:
 
 
 def visits_with_dose_state(study: Study, people: Groups) -> DataFrame:
-    """The numbered visits of both feeds, each with its dose state."""
-    history = with_last_dose(order_events(gather_events(study, people), people))
+    """The numbered visits of both feeds, each with its dose state and repaired cohort."""
+    history = with_last_dose(_both_histories(study, people))
     return history.rows.where(is_kind(VISIT)).select(
         "participant_id",
         "feed",
-        "visit_index",
-        F.col("study_day").cast("int"),
+        visit_index().alias("visit_index"),
+        truncate_day("study_day").alias("study_day"),
         *[column.alias(name) for name, column in dose_state().items()],
         "visit_id",
         "visit_number",
-        "cohort",
+        "repaired_cohort",
     )
 
 
+def find_hidden_shots(study: Study, people: Groups) -> DataFrame:
+    """The visits that follow a shot but show no dose, because the look-back ends before it."""
+    history = with_last_dose(_both_histories(study, people)).rows
+    steps = F.col("position") - F.col("last_dose.position")
+    hidden = history.where(is_kind(VISIT) & (steps > F.col("visit_count"))).select(
+        "participant_id",
+        "feed",
+        visit_index().alias("visit_index"),
+        F.col("last_dose.shown_status").alias("dose_status"),
+        "last_dose.vaccine_type",
+        truncate_day(F.col("study_day") - F.col("last_dose.study_day")).alias("days_since_dose"),
+        steps.alias("steps_back"),
+        F.col("visit_count").alias("steps_allowed"),
+    )
+    return hidden.where(is_shot())
+
+
 def list_events(study: Study, people: Groups) -> DataFrame:
     """One row per position in each history that has a visit."""
-    history = order_events(gather_events(study, people), people).rows
+    history = _both_histories(study, people).rows
     position = F.col("position") - F.col("copies") + F.col("copy_number")
     return people.repeat(history.where(F.col("visit_count") > 0), "copies").select(
         "participant_id",
@@ -132,14 +159,15 @@ def list_events(study: Study, people: Groups) -> DataFrame:
         position.cast("int").alias("event_position"),
         "event_kind",
         "study_day",
-        "visit_index",
-        _shown_status().alias("dose_status"),
+        F.when(is_kind(VISIT), visit_index()).alias("visit_index"),
+        F.col("shown_status").alias("dose_status"),
         "vaccine_type",
     )
 
 
-def _shown_status() -> Column:
-    return or_else("dose_status", NOT_APPLICABLE)
+def _both_histories(study: Study, people: Groups) -> SortedGroups:
+    records = gather(feed_records(study, SUBMITTED, ACCRUAL) + dose_records(study), people)
+    return order_events(records, people)
 
 
 def participant_event_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,4 +179,9 @@ def participant_event_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_dose_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest earlier dose and the days since it, for each visit of each feed."""
     visits = per_participant(Study.read(spark, data_dir), visits_with_dose_state, EVENT_TABLES)
-    return visits.drop("visit_id", "visit_number", "cohort")
+    return visits.drop("visit_id", "visit_number", "repaired_cohort")
+
+
+def shots_hidden_by_look_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits that the limited look-back leaves without a dose, with the shot that it missed."""
+    return per_participant(Study.read(spark, data_dir), find_hidden_shots, EVENT_TABLES)

@@ -4,50 +4,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.functions.columns import or_else
-from cohortline.functions.numbers import parse_number
 from cohortline.functions.records import classify_test
-from cohortline.functions.text import participant_of
-from cohortline.operators.frames import stack
 from cohortline.operators.groups import Groups
-from cohortline.operators.ordered import SortedGroups, following, previous
-from cohortline.plans.master_data.offsets import true_offsets
+from cohortline.operators.ordered import Running, SortedGroups, following, previous
 from cohortline.plans.per_participant import DOSE_TABLES, per_participant
-from cohortline.plans.timeline import events
-from cohortline.plans.timeline.events import DOSE, TEST, VISIT, is_kind
-from cohortline.plans.timeline.visits import index_visits, submitted_feed_visits
+from cohortline.plans.timeline.events import dose_state, order_events, visit_index, with_last_dose
+from cohortline.plans.timeline.records import (
+    DOSE,
+    TEST,
+    VISIT,
+    dose_records,
+    feed_records,
+    gather,
+    infection_test_records,
+    is_kind,
+)
+from cohortline.plans.timeline.visits import index_visits
 from cohortline.sources.study import Study
-from cohortline.vocabulary import NO_TEST, NOT_APPLICABLE, SUBMITTED, UNVACCINATED
+from cohortline.vocabulary import NO_TEST, NOT_APPLICABLE, SUBMITTED, UNKNOWN_DAY, UNVACCINATED
 
-_TEST_TABLES = ("submitted_visits", "test_reports")
-
-
-def dated_tests(study: Study) -> DataFrame:
-    """The test reports that have a participant and a readable ``raw_day``, fraction kept.
-
-    A report's visit id only names the participant; the visit itself need not exist.
-    """
-    tests = study.test_reports.select(
-        participant_of("visit_id").alias("participant_id"),
-        parse_number("raw_day_text").alias("raw_day"),
-        "test_status",
-        "breakthrough",
-    )
-    return tests.dropna(subset=["participant_id", "raw_day"])
-
-
-def rebase_tests(study: Study, people: Groups) -> DataFrame:
-    """The dated tests of participants with an offset, on the study-day axis."""
-    tests = people.lookup(dated_tests(study), true_offsets(study))
-    study_day = (F.col("raw_day") - F.col("offset_value")).alias("study_day")
-    return tests.select("participant_id", study_day, "test_status")
+TEST_TABLES = ("submitted_visits", "test_reports")
 
 
 def assign_tests(study: Study, people: Groups) -> DataFrame:
     """Each dated test with its label and the submitted visit at which it counts."""
-    history = people.sort(
-        _visits_and_tests(study, people),
-        [F.asc_nulls_last("study_day"), is_kind(TEST), "visit_index"],
-    )
+    records = index_visits(gather(_visits_and_tests(study), people), people)
+    day = F.coalesce("study_day", F.when(is_kind(VISIT), UNKNOWN_DAY))
+    history = people.sort(records, [day.asc_nulls_last(), is_kind(TEST), "visit_index"])
     tests = _with_assigned_visit(history, F.col("visit_index")).where(is_kind(TEST))
     return tests.select(
         "participant_id",
@@ -64,18 +47,21 @@ def place_tests_among_doses(study: Study, people: Groups) -> DataFrame:
     The days always run from the last dose on or before the test. Its status is used only if no
     dose follows; in the middle of a course, the study reports the assigned visit's status.
     """
-    all_events = stack([_visits_and_tests(study, people), events.merged_dose_events(study, people)])
+    records = gather(_visits_and_tests(study) + dose_records(study), people)
+    history = with_last_dose(order_events(records, people))
     dose = F.when(is_kind(DOSE), F.struct("study_day", "dose_status"))
-    history = events.with_last_dose(events.order_events(all_events, people))
-    history = history.add(dose_before=previous(dose), dose_after=following(dose))
-    visit = F.struct("visit_index", events.dose_state()["dose_status"].alias("dose_status"))
+    visit = F.struct(
+        visit_index().alias("visit_index"), dose_state()["dose_status"].alias("dose_status")
+    )
+    placed = _with_assigned_visit(
+        history, visit, dose_before=previous(dose), dose_after=following(dose)
+    )
     previous_dose = (
         F.when(F.isnull("dose_before") | F.isnull("study_day"), UNVACCINATED)
         .when(F.isnull("dose_after"), F.col("dose_before.dose_status"))
         .otherwise(F.col("assigned.dose_status"))
     )
-    placed = _with_assigned_visit(history, visit).where(~is_kind(DOSE))
-    return placed.select(
+    return placed.where(~is_kind(DOSE)).select(
         "participant_id",
         "assigned.visit_index",
         "event_kind",
@@ -92,7 +78,7 @@ def summarize_tests_by_visit(study: Study, people: Groups) -> DataFrame:
 
     The two can come from different tests: a later test without a result keeps the earlier label.
     """
-    order = F.struct(F.col("test_day").isNull(), "test_day", "test_status")
+    order = F.struct("test_day", "test_status")
     dose = F.struct("days_since_dose", "previous_dose")
     result = classify_test()
     visits = (
@@ -116,42 +102,34 @@ def summarize_tests_by_visit(study: Study, people: Groups) -> DataFrame:
     )
 
 
-def _visits_and_tests(study: Study, people: Groups) -> DataFrame:
-    """Submitted visits and tests as events. Tests use up no step of the look-back."""
-    visits = submitted_feed_visits(study, people)
-    visits = index_visits(visits, people).drop("visit_number", "cohort", "anchor_date")
-    tests = rebase_tests(study, people).withColumns(
-        {"feed": F.lit(SUBMITTED), "event_kind": F.lit(TEST), "copies": F.lit(0)}
-    )
-    return stack([events.as_events(visits, VISIT), tests])
+def _visits_and_tests(study: Study) -> list[DataFrame]:
+    return [*feed_records(study, SUBMITTED), infection_test_records(study)]
 
 
-def _with_assigned_visit(history: SortedGroups, description: Column) -> DataFrame:
+def _with_assigned_visit(history: SortedGroups, description: Column, **also: Running) -> DataFrame:
     """Add ``assigned``: a visit's own description, else the next visit's, else the last visit's.
 
-    Participants without a visit drop out.
+    Participants without a visit drop out. The values ``also`` are added in the same pass.
     """
-    history = history.add(
-        visit_before=previous(F.when(is_kind(VISIT), description)),
-        visit_after=following(F.when(is_kind(VISIT), description)),
-    )
-    assigned = F.coalesce(F.when(is_kind(VISIT), description), "visit_after", "visit_before")
+    visit = F.when(is_kind(VISIT), description)
+    history = history.add(visit_before=previous(visit), visit_after=following(visit), **also)
+    assigned = F.coalesce(visit, "visit_after", "visit_before")
     return history.rows.withColumn("assigned", assigned).where(F.col("assigned").isNotNull())
 
 
 def assign_tests_to_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each dated infection test and attach it to the participant's next submitted visit."""
-    return per_participant(Study.read(spark, data_dir), assign_tests, _TEST_TABLES)
+    return per_participant(Study.read(spark, data_dir), assign_tests, TEST_TABLES)
 
 
 def dose_before_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dose that preceded each infection test, and the days since that dose."""
     study = Study.read(spark, data_dir)
-    placed = per_participant(study, place_tests_among_doses, _TEST_TABLES + DOSE_TABLES)
+    placed = per_participant(study, place_tests_among_doses, TEST_TABLES + DOSE_TABLES)
     return placed.where(is_kind(TEST)).drop("event_kind", "visit_id", "test_status")
 
 
 def visit_test_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submitted visit's latest test result, the dose before that test and the days between."""
     study = Study.read(spark, data_dir)
-    return per_participant(study, summarize_tests_by_visit, _TEST_TABLES + DOSE_TABLES)
+    return per_participant(study, summarize_tests_by_visit, TEST_TABLES + DOSE_TABLES)

@@ -4,56 +4,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.functions.columns import first_label
-from cohortline.functions.numbers import days_between
+from cohortline.functions.numbers import truncate_day
 from cohortline.operators.frames import stack
 from cohortline.operators.groups import Groups
-from cohortline.operators.ordered import row_number
-from cohortline.plans.master_data.offsets import true_offsets
+from cohortline.operators.ordered import running_sum
 from cohortline.plans.per_participant import VISIT_TABLES, per_participant
+from cohortline.plans.timeline.records import VISIT, feed_records, gather, is_kind
 from cohortline.sources.study import Study
 from cohortline.vocabulary import ACCRUAL, SUBMITTED
 
-
-def submitted_feed_visits(study: Study, people: Groups) -> DataFrame:
-    """The submitted visits of listed participants, with their study day and anchor."""
-    members = study.participants.join(true_offsets(study), "participant_id")
-    return people.lookup(study.submitted_visits, members).select(
-        "participant_id",
-        F.lit(SUBMITTED).alias("feed"),
-        "visit_id",
-        "visit_number",
-        days_between("offset_value", "raw_day").alias("study_day"),
-        "cohort",
-        "anchor_date",
-    )
-
-
-def accrual_feed_visits(study: Study, people: Groups) -> DataFrame:
-    """The reported visits of listed participants, repeats included, with their anchor."""
-    return people.lookup(study.accrual_visits, study.accrual_participants).select(
-        "participant_id",
-        F.lit(ACCRUAL).alias("feed"),
-        F.lit(None).cast("string").alias("visit_id"),
-        "visit_number",
-        "study_day",
-        "cohort",
-        "anchor_date",
-        "serum_plan_text",
-        "pbmc_plan_text",
-    )
+SAME_DAY_ORDER = ("visit_number", "visit_id", "cohort")
 
 
-def index_visits(visits: DataFrame, people: Groups) -> DataFrame:
+def index_visits(records: DataFrame, people: Groups) -> DataFrame:
     """Add ``visit_index``, which counts a participant's visits in a feed by day, undated ones last."""
-    order = [F.asc_nulls_last(name) for name in ("study_day", "visit_number", "visit_id", "cohort")]
-    numbered = people.sort(visits, order, within=["feed"]).add(visit_index=row_number()).rows
+    order = [F.asc_nulls_last(name) for name in ("study_day", *SAME_DAY_ORDER)]
+    history = people.sort(records, order, within=["feed"])
+    numbered = history.add(visit_index=running_sum(is_kind(VISIT).cast("int"))).rows
     return numbered.withColumn("visit_index", F.col("visit_index").cast("int"))
 
 
-def number_visits(study: Study, people: Groups) -> DataFrame:
-    """The visits of both feeds, each feed numbered on its own."""
-    visits = stack([submitted_feed_visits(study, people), accrual_feed_visits(study, people)])
-    return index_visits(visits, people)
+def number_visits(study: Study, people: Groups, **facts: Column) -> DataFrame:
+    """The visits of both feeds, each feed numbered on its own, with ``gather``'s ``facts``."""
+    visits = gather(feed_records(study, SUBMITTED, ACCRUAL), people, **facts)
+    return index_visits(visits.withColumn("study_day", truncate_day("study_day")), people)
 
 
 def pair_feeds(visits: DataFrame, *columns: str) -> DataFrame:
@@ -108,6 +82,22 @@ def numbered_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def align_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each participant's nth submitted visit beside their nth accrual visit."""
+    columns = ("visit_number", "study_day", "cohort")
+
+    def pair(study: Study, people: Groups) -> DataFrame:
+        return pair_feeds(number_visits(study, people), "visit_id", *columns)
+
+    pairs = per_participant(Study.read(spark, data_dir), pair, VISIT_TABLES)
+    sides = [
+        F.col(feed)[name].alias(f"{feed}_{name}")
+        for feed in (SUBMITTED, ACCRUAL)
+        for name in columns
+    ]
+    return pairs.select("participant_id", "visit_index", "submitted.visit_id", *sides)
+
+
 def participant_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone either feed knows, and whether and through which feed they reach the timeline."""
     return feed_coverage(Study.read(spark, data_dir))

@@ -42,8 +42,8 @@ from cohortline.plans.refresh.rehearsals import (
     upsert_sample_collection,
     upsert_visit_timeline,
 )
-from cohortline.plans.samples.collection import sample_collection
-from cohortline.plans.samples.crosstab import specimen_crosstab
+from cohortline.plans.samples.collection import quantity_adjustments, sample_collection
+from cohortline.plans.samples.crosstab import pivot_specimen_counts, specimen_crosstab
 from cohortline.plans.samples.custody import specimen_vial_provenance, vial_custody_export
 from cohortline.plans.samples.planned import clean_planned_quantities
 from cohortline.plans.samples.receipts import (
@@ -61,13 +61,17 @@ from cohortline.plans.samples.summaries import (
 from cohortline.plans.samples.totals import visit_sample_totals
 from cohortline.plans.timeline.build import visit_vaccination_timeline
 from cohortline.plans.timeline.doses import reconcile_doses
-from cohortline.plans.timeline.events import participant_event_order, visit_dose_state
+from cohortline.plans.timeline.events import (
+    participant_event_order,
+    shots_hidden_by_look_back,
+    visit_dose_state,
+)
 from cohortline.plans.timeline.infection_tests import (
     assign_tests_to_visits,
     dose_before_test,
     visit_test_timeline,
 )
-from cohortline.plans.timeline.visits import numbered_visits, participant_universe
+from cohortline.plans.timeline.visits import align_visits, numbered_visits, participant_universe
 from cohortline.plans.vaccination.courses import (
     dose_sequence_audit,
     vaccination_course_summary,
@@ -85,13 +89,17 @@ __all__ = [
     "reconcile_doses",
     "participant_event_order",
     "visit_dose_state",
+    "shots_hidden_by_look_back",
     "assign_tests_to_visits",
     "dose_before_test",
     "visit_test_timeline",
     "numbered_visits",
+    "align_visits",
     "participant_universe",
     # Samples
     "sample_collection",
+    "quantity_adjustments",
+    "pivot_specimen_counts",
     "specimen_crosstab",
     "specimen_vial_provenance",
     "vial_custody_export",

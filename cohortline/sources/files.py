@@ -20,6 +20,10 @@ class SharedPath:
         """Whether anything lies at this path."""
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create this folder and its parents."""
         self._files.mkdirs(self._path)

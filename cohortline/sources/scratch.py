@@ -5,10 +5,12 @@ import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortline.sources.files import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -41,10 +43,18 @@ def temporary_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
-    This cuts the lineage in a way that survives the loss of executors. It also tells Spark the
-    rows' true size, so that it broadcasts them in a join only if they are small.
+    This cuts the lineage in a way that survives the loss of executors.
     """
-    spark = rows.sparkSession
-    folder = f"{temporary_folder(spark)}/rows"
+    return _write_and_read(rows, f"{temporary_folder(rows.sparkSession)}/rows")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize a join's lookup side, and mark it for broadcast if its measured size allows."""
+    folder = SharedPath(rows.sparkSession, f"{temporary_folder(rows.sparkSession)}/rows")
+    stored = _write_and_read(rows, folder.location)
+    return F.broadcast(stored) if folder.size() <= MAX_BROADCAST_BYTES else stored
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

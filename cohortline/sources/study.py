@@ -30,8 +30,6 @@ class Study:
     """The eleven input tables, each opened when a plan first uses it.
 
     ``open_table`` maps a table name to its rows, so ``Study(spark.table)`` reads a catalog.
-    ``repaired`` says that offsets, anchors and cohorts have been repaired already; otherwise
-    the plans that need those repairs make them on the way.
     """
 
     participants = _table("participants")
@@ -46,9 +44,8 @@ class Study:
     aliquots = _table("aliquots")
     vial_receipts = _table("vial_receipts")
 
-    def __init__(self, open_table: Callable[[str], DataFrame], repaired: bool = False):
+    def __init__(self, open_table: Callable[[str], DataFrame]):
         self.table = cache(open_table)
-        self.repaired = repaired
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Study:
@@ -59,9 +56,9 @@ class Study:
 
         return cls(open_table)
 
-    def with_tables(self, *, repaired: bool = False, **tables: DataFrame) -> Study:
+    def with_tables(self, **tables: DataFrame) -> Study:
         """This study with some of its tables exchanged."""
-        return Study(lambda name: tables[name] if name in tables else self.table(name), repaired)
+        return Study(lambda name: tables[name] if name in tables else self.table(name))
 
     def loaded_before(self, moment: datetime) -> Study:
         """The study as it stood at an earlier time. Tables without load times stay whole."""
@@ -89,4 +86,4 @@ class Study:
             rows = self.table(name)
             return rows if name in _SAMPLE_TABLES else narrow(rows, owner_of_rows(name))
 
-        return Study(open_table, self.repaired)
+        return Study(open_table)
