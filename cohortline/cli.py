@@ -98,7 +98,7 @@ def _study(spark: SparkSession, options: Namespace) -> Study:
         raise SystemExit("this command needs --input or --database")
     settings = json.loads(Path(options.database).read_text(encoding="utf-8"))
     names = {table: TableNames(**entry) for table, entry in settings.pop("names", {}).items()}
-    return Database(spark, names=names, **settings).study()
+    return Database(spark, names=names, **settings).fetch_study()
 
 
 def _show(rows: DataFrame) -> None:

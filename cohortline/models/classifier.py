@@ -3,21 +3,23 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.columns import ColumnOrName
+from cohortline.functions.columns import ColumnOrName, or_else
 from cohortline.operators.frames import stack
 from cohortline.sources.scratch import materialize
 
 # Participants whose id ends in one of these are never learnt from, so that models can be judged.
 HELD_OUT_DIGITS = ("0", "5")
 
-# Spark's iteratively reweighted solver takes this many coefficients; rarer values get none.
-_MAX_COEFFICIENTS = 4_096
-_RIDGE = 1e-3
+# Each effect is expected to lie about this far from 0, in log-odds, until the data say otherwise.
+_TYPICAL_EFFECT = 0.5
+
+# Only this many predictor values, the most widespread, get an effect of their own.
+_MAX_EFFECTS = 1_000
 _LEAST_PROBABILITY = 1e-6
 
 
@@ -26,37 +28,48 @@ def is_held_out(identifier: ColumnOrName, place: int = -1) -> Column:
     return F.substring(identifier, place, 1).isin(*HELD_OUT_DIGITS)
 
 
+def logistic(log_odds: Column) -> Column:
+    """The probability that has these log-odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def predict_probability(rows: DataFrame, predictors: Sequence[str], label: str) -> DataFrame:
-    """Learn from the labelled rows that are not ``held_out``; swap the predictors for ``probability``.
+    """Learn from the labelled rows that are not ``held_out``, and score all rows.
 
     Every value of a predictor, null included, has its own effect; one that training never saw has
-    none. Rows that agree in all predictors are fitted as one weighted row.
+    none. In the result, ``probability`` takes the place of the predictors.
     """
     rows = materialize(rows)
-    values = F.array(*[F.concat_ws("=", F.lit(name), name) for name in predictors]).alias("_values")
+    values = {name: F.concat_ws("=", F.lit(name), name) for name in predictors}
     cells = (
         rows.where(F.col(label).isNotNull() & ~F.col("held_out"))
         .groupBy(*predictors, label)
-        .agg(F.count("*").alias("_weight"))
-        .select(values, F.col(label).cast("double").alias("_label"), "_weight")
+        .count()
+        .select(F.array(*values.values()).alias("values"), F.col(label).alias("label"), "count")
     )
+    intercept, effects = _fit(cells)
+
+    log_odds = F.lit(intercept)
+    for name, value in values.items():
+        own = {each: effect for each, effect in effects.items() if each.split("=")[0] == name}
+        if own:
+            table = F.map_from_arrays(F.lit(list(own)), F.lit(list(own.values())))
+            log_odds += or_else(F.try_element_at(table, value), 0.0)
+    probability = _LEAST_PROBABILITY + (1 - 2 * _LEAST_PROBABILITY) * logistic(log_odds)
+    return rows.withColumn("probability", probability).drop(*predictors)
+
+
+def _fit(cells: DataFrame) -> tuple[float, dict[str, float]]:
+    """The intercept and each value's effect, from rows of ``values``, ``label`` and ``count``."""
     # One imaginary row of each label keeps the fit finite when the data have one label or none.
-    prior = rows.sparkSession.range(2, numPartitions=1).select(
-        F.array(F.lit("prior")).alias("_values"),
-        F.col("id").cast("double").alias("_label"),
-        F.lit(1).alias("_weight"),
+    imaginary = cells.sparkSession.range(2, numPartitions=1).select(
+        F.lit([""]).alias("values"), (F.col("id") == 1).alias("label"), F.lit(1).alias("count")
     )
-    encoder = CountVectorizer(inputCol="_values", outputCol="_features", vocabSize=_MAX_COEFFICIENTS)
-    regression = GeneralizedLinearRegression(
-        family="binomial",
-        regParam=_RIDGE,
-        tol=1e-3,
-        featuresCol="_features",
-        labelCol="_label",
-        weightCol="_weight",
-        predictionCol="_predicted",
+    cells = materialize(stack([cells, imaginary]).withColumn("label", F.col("label").cast("int")))
+    (examples,) = cells.agg(F.sum("count")).first()
+    encoder = CountVectorizer(inputCol="values", outputCol="features", vocabSize=_MAX_EFFECTS)
+    regression = LogisticRegression(
+        weightCol="count", regParam=1 / (examples * _TYPICAL_EFFECT**2), standardization=False
     )
-    model = Pipeline(stages=[encoder, regression]).fit(materialize(stack([cells, prior])))
-    bounded = F.least(F.greatest("_predicted", F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
-    scored = model.transform(rows.select("*", values))
-    return scored.select(*rows.columns, bounded.alias("probability")).drop(*predictors)
+    encoded, fitted = Pipeline(stages=[encoder, regression]).fit(cells).stages
+    return fitted.intercept, dict(zip(encoded.vocabulary, fitted.coefficients.toArray().tolist()))

@@ -5,14 +5,13 @@ counts by exposure for each site and day. Spark builds that table once, and each
 aggregation over it.
 """
 
-from functools import reduce
-from operator import add
+import math
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.functions.columns import or_else
+from cohortline.models.newton import Likelihood, coefficient, maximize
 from cohortline.operators.intervals import count_covering
 from cohortline.plans.infections.follow_up import SHOT_COUNTS, exposure_interval, follow_participants
 from cohortline.sources.schemas import TableSchema
@@ -26,10 +25,6 @@ HAZARD_RATIOS = TableSchema(
     "infection_hazard_model", {"term": "string", "hazard_ratio": "double", "infections": "bigint"}
 )
 
-_MAX_STEPS = 30
-_MAX_STEP_LENGTH = 5.0
-_TOLERANCE = 1e-6
-
 
 def count_risk_sets(study: Study) -> DataFrame:
     """For each site and day with an infection, those at risk and those infected, by exposure."""
@@ -40,63 +35,38 @@ def count_risk_sets(study: Study) -> DataFrame:
         infection_day = F.when(F.col("infected") & end_day.between(first, last), end_day)
         intervals[f"at_risk_{shots}"] = (first, last)
         intervals[f"infected_{shots}"] = (infection_day, infection_day)
-    infections = reduce(add, [F.col(f"infected_{shots}") for shots in SHOT_COUNTS])
+    infections = sum(F.col(f"infected_{shots}") for shots in SHOT_COUNTS)
     days = count_covering(follow_participants(study), "site", intervals)
     return days.withColumn("infections", infections).where(infections > 0)
 
 
+def partial_likelihood() -> Likelihood:
+    """The share of one site and day, whose infections all face the same risk set."""
+    effects = {shots: coefficient(number) for number, shots in enumerate(TERMS)}
+    weights = {shots: F.col(f"at_risk_{shots}") * F.exp(effects[shots]) for shots in TERMS}
+    total_weight = sum(weights.values(), F.col("at_risk_0"))
+    shares = {shots: weight / total_weight for shots, weight in weights.items()}
+    observed = {shots: F.col(f"infected_{shots}") for shots in TERMS}
+    infections = F.col("infections")
+    return Likelihood(
+        value=sum(observed[k] * effects[k] for k in TERMS) - infections * F.log(total_weight),
+        gradient=[observed[k] - infections * shares[k] for k in TERMS],
+        curvature=[[infections * shares[j] * (int(j == k) - shares[k]) for k in TERMS] for j in TERMS],
+    )
+
+
 def fit_hazard_ratios(study: Study) -> DataFrame:
     """One row per exposure with its hazard ratio and its number of infections."""
     risk_sets = materialize(count_risk_sets(study))
-    totals = [or_else(F.sum(f"infected_{shots}"), 0) for shots in SHOT_COUNTS]
-    observed = np.array(risk_sets.agg(*totals).first())
-    ratios = np.exp(_maximize_likelihood(risk_sets, observed))
+    totals = risk_sets.agg(*[or_else(F.sum(f"infected_{shots}"), 0) for shots in TERMS]).first()
+    effects = maximize(risk_sets, partial_likelihood())
     records = [
-        {"term": term, "hazard_ratio": float(ratios[shots]), "infections": int(observed[shots])}
-        for shots, term in TERMS.items()
+        {"term": term, "hazard_ratio": math.exp(effect), "infections": infections}
+        for term, effect, infections in zip(TERMS.values(), effects, totals)
     ]
     return HAZARD_RATIOS.from_records(risk_sets.sparkSession, records)
 
 
-def _maximize_likelihood(risk_sets: DataFrame, observed: np.ndarray) -> np.ndarray:
-    """Newton's method with step halving. The coefficient of no shot stays 0."""
-    best, best_likelihood = np.zeros(len(SHOT_COUNTS)), -np.inf
-    step = np.zeros_like(best)
-    for _ in range(_MAX_STEPS):
-        trial = best + step
-        log_weights, expected, products = _expectations(risk_sets, trial)
-        likelihood = observed @ trial - log_weights
-        if likelihood < best_likelihood:
-            step /= 2
-        else:
-            best, best_likelihood = trial, likelihood
-            information = np.diag(expected) - products
-            step[1:] = np.linalg.lstsq(information[1:, 1:], (observed - expected)[1:], rcond=1e-12)[0]
-            step /= max(1.0, np.abs(step).max() / _MAX_STEP_LENGTH)
-        if np.abs(step).max() < _TOLERANCE:
-            return best + step
-    return best
-
-
-def _expectations(risk_sets: DataFrame, coefficients: np.ndarray) -> list[np.ndarray]:
-    """Sums over all infections: the log risk-set weight, each exposure's share, and their products."""
-    weights = [
-        F.col(f"at_risk_{shots}") * float(np.exp(coefficients[shots])) for shots in SHOT_COUNTS
-    ]
-    total = reduce(add, weights)
-    shares = [weight / total for weight in weights]
-
-    def over_infections(value: Column) -> Column:
-        return or_else(F.sum(F.col("infections") * value), 0.0)
-
-    sums = risk_sets.agg(
-        over_infections(F.log(total)),
-        F.array(*map(over_infections, shares)),
-        F.array(*[F.array(*[over_infections(a * b) for b in shares]) for a in shares]),
-    )
-    return [np.array(each) for each in sums.first()]
-
-
 def infection_hazard_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each further shot lowers the hazard of a first infection, allowing for the site."""
     return fit_hazard_ratios(Study.read(spark, data_dir))

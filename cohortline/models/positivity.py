@@ -1,11 +1,11 @@
 """How the odds of a positive test depend on the shots before it."""
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions.columns import or_else
+from cohortline.models.classifier import logistic
+from cohortline.models.newton import Likelihood, coefficient, maximize
 from cohortline.operators.frames import stack
 from cohortline.plans.infections.episodes import conclusive_test_days
 from cohortline.plans.master_data.offsets import compute_offsets
@@ -40,23 +40,26 @@ def count_observations(study: Study) -> DataFrame:
     return observations.dropna().groupBy(*PREDICTORS, "outcome").count()
 
 
+def logistic_likelihood() -> Likelihood:
+    """The share of one cell of identical observations."""
+    terms = [F.lit(1.0), *map(F.col, PREDICTORS)]
+    log_odds = sum(coefficient(number) * term for number, term in enumerate(terms))
+    count, outcome, chance = F.col("count"), F.col("outcome"), logistic(log_odds)
+    log_one_plus_odds = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
+    return Likelihood(
+        value=count * (outcome * log_odds - log_one_plus_odds),
+        gradient=[count * (outcome - chance) * term for term in terms],
+        curvature=[[count * chance * (1 - chance) * a * b for b in terms] for a in terms],
+    )
+
+
 def fit_positivity(study: Study) -> DataFrame:
-    """The maximum-likelihood logistic regression; coefficients are null without both outcomes."""
+    """One row per term of the unpenalized logistic regression."""
     cells = materialize(count_observations(study))
-    observations, has_both_outcomes = cells.agg(
-        or_else(F.sum("count"), 0), F.min("outcome") < F.max("outcome")
-    ).first()
-    terms = dict.fromkeys(("intercept", *PREDICTORS))
-    if has_both_outcomes:
-        features = VectorAssembler(inputCols=list(PREDICTORS), outputCol="features")
-        regression = GeneralizedLinearRegression(
-            family="binomial", labelCol="outcome", weightCol="count", tol=1e-9
-        )
-        model = regression.fit(features.transform(cells))
-        terms = dict(zip(terms, [model.intercept, *model.coefficients.toArray().tolist()]))
+    (observations,) = cells.agg(or_else(F.sum("count"), 0)).first()
     records = [
-        {"term": term, "coefficient": coefficient, "observations": observations}
-        for term, coefficient in terms.items()
+        {"term": term, "coefficient": value, "observations": observations}
+        for term, value in zip(("intercept", *PREDICTORS), maximize(cells, logistic_likelihood()))
     ]
     return COEFFICIENTS.from_records(cells.sparkSession, records)
 

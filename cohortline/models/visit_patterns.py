@@ -36,10 +36,16 @@ def measure_attendance(study: Study) -> DataFrame:
 def cluster_attendance(study: Study, patterns: int = PATTERNS) -> DataFrame:
     """The attendance measures with a ``cluster_id``. Equal measures are fitted as one weighted point."""
     people = materialize(measure_attendance(study))
-    if people.isEmpty():
-        return people.withColumn("cluster_id", F.lit(0))
+    points = materialize(people.groupBy(*MEASURES).count())
+    point = F.array(*MEASURES)
+    few = sorted(each for (each,) in points.select(point).take(patterns + 1))
+    if len(few) <= patterns:
+        # Each point can be a cluster of its own, a case that Spark's k-means fails on.
+        place = F.array_position(F.lit(few).cast("array<array<bigint>>"), point)
+        return people.withColumn("cluster_id", (place - 1).cast("int"))
+
     features = _standardized_logs(people)
-    points = materialize(people.groupBy(*MEASURES).count()).withColumn("features", features)
+    points = points.withColumn("features", features)
     starts = [
         KMeans(k=patterns, seed=seed, maxIter=100, weightCol="count", predictionCol="cluster_id")
         for seed in range(_STARTS)

@@ -5,12 +5,15 @@ withdrawal, measured against how common they are in all other comments. Receipts
 vials of withdrawn records reach the central store, against how often the others do.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline import vocabulary
 from cohortline.functions.columns import first_label, or_else
 from cohortline.functions.records import is_void_aliquot, is_void_dose, is_void_specimen
+from cohortline.models.classifier import logistic
 from cohortline.operators.frames import stack
 from cohortline.plans.samples.vials import with_receipts
 from cohortline.sources.scratch import materialize
@@ -34,6 +37,9 @@ PRIOR_SHARE = 0.02
 # The assumed share of a withdrawal's words that are ordinary ones rather than its own.
 _ORDINARY_WORD_SHARE = 0.5
 
+# A comment's own use of a word is no sign that the word is ordinary, so it is all but left out.
+_OWN_USE_DISCOUNT = 0.9
+
 
 def count_comments(study: Study) -> DataFrame:
     """Per table and comment: its records, how many of them could arrive, and how many did.
@@ -68,12 +74,13 @@ def weigh_wording(comments: DataFrame, examples: list[str]) -> DataFrame:
     """Each distinct comment's log-likelihood ratio of being worded like the examples."""
     words = comments.select("comment").distinct().select("comment", _each_word("comment"))
     example_texts = comments.sparkSession.range(1).select(F.explode(F.lit(examples)).alias("text"))
-    own_share = _word_shares(example_texts.select(_each_word("text")), "own_share")
-    # The examples are constants, so their words are few.
-    cues = _word_shares(words, "share").join(F.broadcast(own_share), "word")
-    lift = or_else(F.col("own_share") / F.col("share"), 0.0)
+    own_shares = _word_shares(example_texts.select(_each_word("text")), "own_share")
+    usual_shares = _word_shares(words, "usual_share", discount=_OWN_USE_DISCOUNT)
+    # There is at most one cue for each word of the examples.
+    cues = F.broadcast(usual_shares.join(own_shares, "word"))
+    lift = or_else(F.col("own_share") / F.col("usual_share"), 0.0)
     weight = F.log(_ORDINARY_WORD_SHARE + (1 - _ORDINARY_WORD_SHARE) * lift)
-    weighed = words.join(F.broadcast(cues), "word", "left")
+    weighed = words.join(cues, "word", "left")
     return weighed.groupBy("comment").agg(F.sum(weight).alias("wording_evidence"))
 
 
@@ -136,13 +143,14 @@ def _each_word(text: str) -> Column:
     return F.explode(F.regexp_extract_all(stemmed, F.lit(r"\p{L}+"), 0)).alias("word")
 
 
-def _word_shares(words: DataFrame, name: str) -> DataFrame:
+def _word_shares(words: DataFrame, name: str, discount: float = 0.0) -> DataFrame:
     counts = words.groupBy("word").count()
-    return counts.select("word", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias(name))
+    share = (F.col("count") - discount) / counts.agg(F.sum("count")).scalar()
+    return counts.select("word", share.alias(name))
 
 
 def _chance(evidence: str) -> Column:
-    return 1 / (1 + F.exp(-F.col(evidence)) * (1 - PRIOR_SHARE) / PRIOR_SHARE)
+    return logistic(F.col(evidence) + math.log(PRIOR_SHARE / (1 - PRIOR_SHARE)))
 
 
 def suggest_void_comments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> l
 
     If one fails, the others finish before its error is raised.
     """
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
 

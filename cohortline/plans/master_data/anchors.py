@@ -11,19 +11,20 @@ from cohortline.sources.study import Study
 
 def repair_anchors(study: Study) -> DataFrame:
     """The master list with known accrual anchors copied in, rows labelled."""
-    both = study.participants.join(_accrual_anchors(study), "participant_id", "left")
+    both = study.participants.join(accrual_anchors(study), "participant_id", "left")
     anchor = F.coalesce("accrual_anchor", "anchor_date")
     return update_columns(both, {"anchor_date": anchor}).drop("accrual_anchor")
 
 
 def known_anchors(study: Study) -> DataFrame:
     """The anchor of everyone for whom either master list gives one."""
-    both = study.participants.join(_accrual_anchors(study), "participant_id", "full")
+    both = study.participants.join(accrual_anchors(study), "participant_id", "full")
     anchor = F.coalesce("accrual_anchor", "anchor_date").alias("anchor_date")
     return both.select("participant_id", anchor).dropna()
 
 
-def _accrual_anchors(study: Study) -> DataFrame:
+def accrual_anchors(study: Study) -> DataFrame:
+    """The accrual master list, with its date named ``accrual_anchor``."""
     return study.accrual_participants.withColumnRenamed("anchor_date", "accrual_anchor")
 
 

@@ -1,20 +1,27 @@
 """The whole refresh: repair the master data, rebuild both results, upsert them and report."""
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.operators.frames import stack
 from cohortline.parallel import run_together
+from cohortline.plans.master_data.anchors import accrual_anchors
 from cohortline.plans.master_data.repair import REPAIRS
 from cohortline.plans.quality.issues import find_issues
 from cohortline.plans.samples.collection import build_sample_collection
 from cohortline.plans.timeline.build import build_timeline
-from cohortline.sources import schemas
-from cohortline.sources.schemas import TableSchema
-from cohortline.sources.store import Store, StoredTable, Version
+from cohortline.sources.schemas import (
+    DATA_ISSUES,
+    PARTICIPANTS,
+    SAMPLE_COLLECTION,
+    SUBMITTED_VISITS,
+    TIMELINE,
+    VISIT_OFFSETS,
+    TableSchema,
+)
+from cohortline.sources.scratch import materialize
+from cohortline.sources.store import Store, StoredTable
 from cohortline.sources.study import Study
 from cohortline.vocabulary import ALL
 
@@ -31,6 +38,8 @@ RUN_SUMMARY = TableSchema(
     key=("run_number", "table_name"),
 )
 
+MASTER_TABLES = (VISIT_OFFSETS, PARTICIPANTS, SUBMITTED_VISITS)
+
 
 def run_refresh(
     spark: SparkSession, data_dir: str, store_dir: str, resume: bool = False
@@ -48,8 +57,10 @@ def refresh(study: Study, store: Store, resume: bool = False) -> DataFrame:
     """
     summary = store.table(RUN_SUMMARY)
     number = summary.latest().notes.get("completed_runs", 0) + 1
+    run = _Run(store, number, resume)
     try:
-        counts = _Run(store, number, resume).execute(study)
+        run.store_results(run.store_master_data(study))
+        counts = run.count_changes()
     except Exception as error:
         failure = {"run_number": number, "table_name": ALL, "error": _describe(error)}
         summary.put(RUN_SUMMARY.from_records(store.spark, [failure]))
@@ -58,78 +69,92 @@ def refresh(study: Study, store: Store, resume: bool = False) -> DataFrame:
     return summary.written_rows(version).drop("error")
 
 
-def with_new_arrivals(master: StoredTable, delivered: DataFrame) -> DataFrame:
-    """A master table as stored, earlier repairs included, plus the rows that it has not seen.
+def with_earlier_repairs(delivered: Study, store: Store) -> Study:
+    """The study with its master tables as stored, plus the rows that have been delivered since.
 
-    A stored row gives way only to one with the same key that was loaded later.
+    A delivered row also replaces a stored one where it may be a correction: a visit that was
+    loaded again later, or a participant whose anchor the accrual feed does not override.
     """
-    if master.latest().number == 0:
-        return delivered
-    key, stored = list(master.schema.key), master.read()
-    if "loaded_at" in stored.columns:
-        resent = delivered.select(*key, F.col("loaded_at").alias("resent_at"))
-        is_current = F.col("resent_at").isNull() | (F.col("resent_at") <= F.col("loaded_at"))
-        stored = stored.join(resent, key, "left").where(is_current).drop("resent_at")
-    return stack([stored, delivered.join(stored, key, "left_anti")])
+    listed = delivered.participants.join(accrual_anchors(delivered), "participant_id", "left")
+    has_own_anchor = F.isnull("delivered.accrual_anchor")
+    was_resent = F.col("delivered.loaded_at") > F.col("stored.loaded_at")
+    offsets, participants, visits = map(store.table, MASTER_TABLES)
+    return delivered.with_tables(
+        visit_offsets=_carry_forward(offsets, delivered.visit_offsets, F.lit(False)),
+        participants=_carry_forward(participants, listed, has_own_anchor),
+        submitted_visits=_carry_forward(visits, delivered.submitted_visits, was_resent),
+    )
+
+
+def _carry_forward(table: StoredTable, delivered: DataFrame, is_correction: Column) -> DataFrame:
+    if table.latest().number == 0:
+        return table.schema.conform(delivered)
+    key = list(table.schema.key)
+    old = table.read().select(*key, F.struct("*").alias("stored"))
+    new = delivered.select(*key, F.struct("*").alias("delivered"))
+    takes_over = F.isnull("stored") | (F.isnotnull("delivered") & is_correction)
+    columns = [
+        F.when(takes_over, F.col("delivered")[name]).otherwise(F.col("stored")[name]).alias(name)
+        for name in table.schema.columns
+    ]
+    return old.join(new, key, "full").select(columns)
 
 
 class _Run:
-    """One attempt at a numbered run. Each table records the last run that wrote it."""
+    """One attempt at a numbered run. Each table notes the last run that wrote it."""
 
     def __init__(self, store: Store, number: int, resume: bool):
         self._store = store
-        self._notes = {"run_number": number}
+        self._number = number
         self._resume = resume
+        self._notes = {"run_number": number}
 
-    def execute(self, delivered: Study) -> list[dict[str, object]]:
-        spark = self._store.spark
-        masters = {name: self._store.table(schemas.INPUT_TABLES[name]) for name in REPAIRS}
-        current = delivered.with_tables(
-            **{name: with_new_arrivals(masters[name], delivered.table(name)) for name in masters}
-        )
-        master_counts = run_together(
-            spark, [partial(self._repair, table, current) for table in masters.values()]
-        )
-
-        repaired = delivered.with_tables(**{name: masters[name].read() for name in masters})
-        *result_counts, _ = run_together(
-            spark,
-            [
-                partial(self._upsert, schemas.TIMELINE, build_timeline, repaired),
-                partial(self._upsert, schemas.SAMPLE_COLLECTION, build_sample_collection, repaired),
-                partial(self._report_issues, repaired),
-            ],
-        )
-        return master_counts + result_counts
-
-    def _repair(self, table: StoredTable, study: Study) -> dict[str, object]:
-        repair = REPAIRS[table.schema.name]
-        version = self._already_stored(table) or table.replace(repair(study), self._notes)
-        return self._counts(table, version, total_rows=sum(version.counts.values()))
-
-    def _upsert(
-        self, schema: TableSchema, build: Callable[[Study], DataFrame], study: Study
-    ) -> dict[str, object]:
-        table = self._store.table(schema)
-        version = self._already_stored(table) or table.upsert(build(study), self._notes)
-        return self._counts(table, version, total_rows=table.read(version).count())
-
-    def _report_issues(self, study: Study) -> Version:
-        table = self._store.table(schemas.DATA_ISSUES)
-        return self._already_stored(table) or table.replace(find_issues(study), self._notes)
-
-    def _already_stored(self, table: StoredTable) -> Version | None:
-        latest = table.latest()
-        return latest if self._resume and self._notes.items() <= latest.notes.items() else None
-
-    def _counts(self, table: StoredTable, version: Version, total_rows: int) -> dict[str, object]:
-        return {
-            **self._notes,
-            "table_name": table.schema.name,
-            "inserted": version.inserted,
-            "updated": version.updated,
-            "total_rows": total_rows,
+    def store_master_data(self, delivered: Study) -> Study:
+        """Store the three repaired tables, and return the study that reads them."""
+        tables = {schema.name: self._store.table(schema) for schema in MASTER_TABLES}
+        pending = [name for name, table in tables.items() if self._is_pending(table)]
+        if pending:
+            study = with_earlier_repairs(delivered, self._store)
+            if self._number > 1:
+                # Two repairs read the merged visits, so they are merged only once.
+                study = study.with_tables(submitted_visits=materialize(study.submitted_visits))
+
+            def repair(name: str) -> None:
+                tables[name].replace(REPAIRS[name](study), self._notes)
+
+            run_together(self._store.spark, [partial(repair, name) for name in pending])
+        return delivered.with_tables(**{name: table.read() for name, table in tables.items()})
+
+    def store_results(self, study: Study) -> None:
+        """Upsert the timeline and the sample table, and replace the issue report."""
+        timeline = self._store.table(TIMELINE)
+        samples = self._store.table(SAMPLE_COLLECTION)
+        issues = self._store.table(DATA_ISSUES)
+        jobs = {
+            timeline: lambda: timeline.upsert(build_timeline(study), self._notes),
+            samples: lambda: samples.upsert(build_sample_collection(study), self._notes),
+            issues: lambda: issues.replace(find_issues(study), self._notes),
         }
+        run_together(self._store.spark, [jobs[table] for table in jobs if self._is_pending(table)])
+
+    def count_changes(self) -> list[dict[str, object]]:
+        """The summary records of the master tables and the two results."""
+
+        def count(table: StoredTable) -> dict[str, object]:
+            version = table.latest()
+            return {
+                "run_number": self._number,
+                "table_name": table.schema.name,
+                "inserted": version.inserted,
+                "updated": version.updated,
+                "total_rows": table.read(version).count(),
+            }
+
+        tables = map(self._store.table, (*MASTER_TABLES, TIMELINE, SAMPLE_COLLECTION))
+        return run_together(self._store.spark, [partial(count, table) for table in tables])
+
+    def _is_pending(self, table: StoredTable) -> bool:
+        return not (self._resume and table.latest().notes.get("run_number") == self._number)
 
 
 def _describe(error: Exception) -> str:

@@ -22,7 +22,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.functions.columns import or_else
 from cohortline.operators import changes
 from cohortline.operators.changes import CHANGE_TYPE, OLD_VALUES
 from cohortline.operators.frames import stack
@@ -47,15 +46,21 @@ class ConflictingRowsError(ValueError):
 class Version:
     """A published state of a table. Number 0 is the empty table before the first write.
 
-    ``counts`` gives the written rows by change type. ``notes`` are the writer's own; they are
-    published in the same step as the rows, so they can record how far a job has come.
+    ``folders`` make up the table, later ones overriding earlier ones. ``written`` is the folder
+    that this version added, and ``counts`` gives its rows by change type. ``notes`` are the
+    writer's own; they are published with the rows, so they can record how far a job has come.
     """
 
     number: int = 0
     folders: Sequence[str] = ()
+    written: str | None = None
     counts: Mapping[str, int] = field(default_factory=dict)
     notes: Notes = field(default_factory=dict)
 
+    def made_of(self, folders: Sequence[str]) -> Version:
+        """This version with other folders as its content."""
+        return Version(self.number, list(folders), self.written, self.counts, self.notes)
+
     @property
     def inserted(self) -> int:
         """The number of keys that the write added."""
@@ -129,25 +134,21 @@ class StoredTable:
         return self.schema.conform(stack([untouched, newest]))
 
     def written_rows(self, version: Version) -> DataFrame:
-        """The rows that a version wrote, with the change labels and old values that they carried."""
-        return self.spark.read.parquet(self._data_folder(version.folders[-1]))
+        """The rows that a version wrote, with any change labels and old values they carried."""
+        return self.spark.read.parquet(self._data_folder(version.written))
 
     def read_with_changes(self, upsert: Version) -> DataFrame:
         """The whole table after an upsert, each row labelled inserted, updated or unchanged."""
-        rows = self.read(upsert)
-        if not upsert.counts:
-            return rows.withColumn(CHANGE_TYPE, F.lit(changes.UNCHANGED))
-        labels = self.written_rows(upsert).select(*self.schema.key, CHANGE_TYPE)
-        labelled = rows.join(labels, list(self.schema.key), "left")
-        return labelled.withColumn(CHANGE_TYPE, or_else(CHANGE_TYPE, changes.UNCHANGED))
+        changed = self.written_rows(upsert)
+        before = self.read(self.version(upsert.number - 1))
+        unchanged = before.join(changed, list(self.schema.key), "left_anti")
+        return stack([changed, unchanged.withColumn(CHANGE_TYPE, F.lit(changes.UNCHANGED))])
 
     def replace(
         self, rows: DataFrame, notes: Notes | None = None, partition_by: Sequence[str] = ()
     ) -> Version:
         """Publish the rows as the table's whole content."""
-        current = self.latest()
-        folder, counts = self._write(rows, partition_by)
-        return self._publish(current, [folder], counts, notes)
+        return self._publish(self._write(self.latest(), rows, notes, partition_by))
 
     def upsert(
         self, batch: DataFrame, notes: Notes | None = None, scope: DataFrame | None = None
@@ -162,53 +163,49 @@ class StoredTable:
         if scope is not None:
             stored = stored.join(scope, scope.columns, "left_semi")
         different = changes.changed_rows(stored, self.schema.conform(batch), self.schema.key)
-        folder, counts = self._write(different)
-        if changes.REFUSED in counts:
+        draft = self._write(current, different, notes)
+        if changes.REFUSED in draft.counts:
             raise ConflictingRowsError(
-                f"{self.schema.name}: {counts[changes.REFUSED]} keys are null or have differing "
-                f"rows; they are labelled '{changes.REFUSED}' in {self._data_folder(folder)}"
+                f"{draft.counts[changes.REFUSED]} keys are null or have differing rows; "
+                f"they are labelled '{changes.REFUSED}' in {self._data_folder(draft.written)}"
             )
-        return self._extend(current, [folder] if counts else [], counts, notes)
+        if not draft.counts:
+            return self._publish(draft.made_of(current.folders))
+        return self._publish_patch(current, draft)
 
     def put(self, rows: DataFrame, notes: Notes | None = None) -> Version:
         """Set the rows of some keys, one row each, without reading what is stored."""
         current = self.latest()
-        folder, counts = self._write(rows)
-        return self._extend(current, [folder], counts, notes)
+        return self._publish_patch(current, self._write(current, rows, notes))
 
-    def compact(self) -> Version:
-        """Rewrite the table as a single folder, which any Parquet reader can use."""
-        return self.replace(self.read())
+    def compact(self) -> str:
+        """Rewrite the table as one folder that any Parquet reader can use, and return its path."""
+        return self._data_folder(self.replace(self.read()).written)
 
     def _write(
-        self, rows: DataFrame, partition_by: Sequence[str] = ()
-    ) -> tuple[str, dict[str, int]]:
-        """Write the rows to a new, unpublished folder, and count them by change type."""
-        folder = uuid4().hex
+        self, after: Version, rows: DataFrame, notes: Notes | None, partition_by: Sequence[str] = ()
+    ) -> Version:
+        """Write the rows to a new folder, and draft the version that would consist of them."""
+        folder, counts = uuid4().hex, {}
         path = self._data_folder(folder)
         audit_columns = [name for name in (CHANGE_TYPE, OLD_VALUES) if name in rows.columns]
         self.schema.conform(rows, *audit_columns).write.partitionBy(*partition_by).parquet(path)
-        if CHANGE_TYPE not in audit_columns:
-            return folder, {}
-        labels = self.spark.read.schema(f"{CHANGE_TYPE} string").parquet(path)
-        return folder, dict(labels.groupBy(CHANGE_TYPE).count().collect())
-
-    def _extend(
-        self, current: Version, patches: list[str], counts: dict[str, int], notes: Notes | None
-    ) -> Version:
-        version = self._publish(current, [*current.folders, *patches], counts, notes)
-        if len(version.folders) > MAX_PATCHES:
-            self.compact()
-        return version
-
-    def _publish(
-        self, current: Version, folders: list[str], counts: dict[str, int], notes: Notes | None
-    ) -> Version:
-        version = Version(current.number + 1, folders, counts, {**current.notes, **(notes or {})})
+        if CHANGE_TYPE in audit_columns:
+            labels = self.spark.read.schema(f"{CHANGE_TYPE} string").parquet(path)
+            counts = dict(labels.groupBy(CHANGE_TYPE).count().collect())
+        return Version(after.number + 1, [folder], folder, counts, {**after.notes, **(notes or {})})
+
+    def _publish_patch(self, current: Version, draft: Version) -> Version:
+        patched = draft.made_of([*current.folders, draft.written])
+        if len(current.folders) > MAX_PATCHES:
+            patched = draft.made_of(self._write(current, self.read(patched), notes=None).folders)
+        return self._publish(patched)
+
+    def _publish(self, version: Version) -> Version:
         if self._gate:
             self._gate(self.schema, self.read(version))
         self._version_file(version.number).create_text(json.dumps(asdict(version)))
-        summary = f": {version.inserted} added, {version.updated} updated" if counts else ""
+        summary = f": {version.inserted} added, {version.updated} updated" if version.counts else ""
         logger.info("published version %d of %s%s", version.number, self.location, summary)
         return version
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,8 @@ class Study:
     vial_receipts = _table("vial_receipts")
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
-        self.table = cache(open_table)
+        self._open_table = cache(open_table)
+        self._opening = Lock()
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Study:
@@ -56,6 +58,11 @@ class Study:
 
         return cls(open_table)
 
+    def table(self, name: str) -> DataFrame:
+        """An input table by name. It is opened only once, even by jobs that run side by side."""
+        with self._opening:
+            return self._open_table(name)
+
     def with_tables(self, **tables: DataFrame) -> Study:
         """This study with some of its tables exchanged."""
         return Study(lambda name: tables[name] if name in tables else self.table(name))
