@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortline import queries
 from cohortline.plans.master_data.repair import store_repairs
 from cohortline.plans.refresh.incremental import refresh_timeline_incrementally
-from cohortline.plans.refresh.job import refresh
+from cohortline.plans.refresh.job import REFRESHED_TABLES, refresh
 from cohortline.session import build_session
 from cohortline.sources.database import Database, TableNames
 from cohortline.sources.schemas import TIMELINE
@@ -63,6 +63,14 @@ def _increment(options: Namespace) -> None:
     print(f"rebuilt {rebuilt.count()} participants")
 
 
+def _export(options: Namespace) -> None:
+    """Upsert the repaired master data and both results into existing database tables."""
+    spark = build_session()
+    store, database = Store(spark, options.store), _database(spark, options.database)
+    for schema in REFRESHED_TABLES:
+        print(schema.name, database.upsert(schema, store.table(schema).read()))
+
+
 def _query(options: Namespace) -> None:
     """Run a ready-made query, and write its result or show its first rows."""
     result = getattr(queries, options.name)(build_session(), options.input)
@@ -96,9 +104,13 @@ def _study(spark: SparkSession, options: Namespace) -> Study:
         return Study.read(spark, options.input)
     if not options.database:
         raise SystemExit("this command needs --input or --database")
-    settings = json.loads(Path(options.database).read_text(encoding="utf-8"))
+    return _database(spark, options.database).fetch_study()
+
+
+def _database(spark: SparkSession, settings_file: str) -> Database:
+    settings = json.loads(Path(settings_file).read_text(encoding="utf-8"))
     names = {table: TableNames(**entry) for table, entry in settings.pop("names", {}).items()}
-    return Database(spark, names=names, **settings).fetch_study()
+    return Database(spark, names=names, **settings)
 
 
 def _show(rows: DataFrame) -> None:
@@ -133,6 +145,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder in which uploads arrive")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
+    export = command("export", _export)
+    export.add_argument("--store", required=True, help="folder of the published tables")
+    export.add_argument("--database", required=True, help="JSON file that describes the target")
+
     query = command("query", _query)
     query.add_argument("name", choices=queries.__all__, metavar="name")
     query.add_argument("--input", required=True, help="folder with the study's Parquet tables")

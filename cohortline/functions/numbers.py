@@ -38,5 +38,5 @@ def floor_day(day: ColumnOrName) -> Column:
 
 
 def days_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
-    """The later day number minus the earlier one; null if either is null or the result overflows."""
+    """The later day minus the earlier one; null if either is null or the result overflows."""
     return F.try_subtract(later, earlier)

@@ -61,7 +61,8 @@ def describe_shots(study: Study, people: Groups) -> DataFrame:
 def predict_dose_days(study: Study) -> DataFrame:
     """Every reported shot with a predicted study day that does not draw on its own day."""
     shots = materialize(per_participant(study, describe_shots, ["accrual_doses"]))
-    clues = shots.select("*", F.explode("clues").alias("clue", "clue_day")).dropna(subset="clue_day")
+    clues = shots.select("*", F.explode("clues").alias("clue", "clue_day"))
+    clues = clues.where(F.col("clue_day").isNotNull())
     # One row per kind and clue, both of which come from fixed lists.
     learnt = F.broadcast(_learn_distances(clues.where(~F.col("held_out"))))
     suggestion = F.col("clue_day") + F.col("distance")
@@ -91,9 +92,7 @@ def _learn_distances(clues: DataFrame) -> DataFrame:
     """Quartiles rather than moments, because a few reported days are a year off."""
     distance = F.col("known_day").try_cast("int") - F.col("clue_day")
     quartiles = F.percentile_approx(distance, [0.25, 0.5, 0.75])
-    spread = (
-        quartiles[2] - quartiles[0] + _LEAST_SPREAD_DAYS + _UNTRIED_SPREAD_DAYS / F.count("*")
-    )
+    spread = quartiles[2] - quartiles[0] + _LEAST_SPREAD_DAYS + _UNTRIED_SPREAD_DAYS / F.count("*")
     return (
         clues.where(distance.isNotNull())
         .groupBy("kind", "clue")
@@ -107,5 +106,5 @@ def _as_map(clues: dict[str, Column]) -> Column:
 
 
 def impute_dose_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the day of every reported shot, as an alternative to the stand-in for unknown days."""
+    """Predict the day of every reported shot, as an alternative to the stand-in day."""
     return predict_dose_days(Study.read(spark, data_dir))

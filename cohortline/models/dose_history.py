@@ -19,7 +19,7 @@ from cohortline.sources.scratch import materialize
 from cohortline.sources.study import Study
 
 # A shot's step is its place in the list of shot statuses, from 1.
-_SINGLE_DOSE, _FIRST_DOSE, _SECOND_DOSE = 1, 2, 3
+STEPS = {status: step for step, status in enumerate(terms.SHOT_STATUSES, start=1)}
 
 # The status that a feed probably meant when it gives one status to two separate shots.
 NEXT_STATUS = {
@@ -56,13 +56,14 @@ def gather_claims(study: Study) -> DataFrame:
         .join(visit_days, ["participant_id", "visit_number"], "left")
         .withColumn("is_submitted", F.lit(False))
     )
+    named_product = F.when(F.col("product").isNotNull(), F.struct("is_submitted", "product"))
     claims = (
         stack([submitted, accrual])
         .groupBy("participant_id", "step", F.col("day").cast("bigint").alias("day"))
         .agg(
             F.bool_or("is_submitted").alias("in_submitted"),
             F.bool_or(~F.col("is_submitted")).alias("in_accrual"),
-            F.max(F.when(F.col("product").isNotNull(), F.struct("is_submitted", "product"))).alias("named"),
+            F.max(named_product).alias("named"),
             F.min("told_on").cast("bigint").alias("told_on"),
             F.sum("count").alias("reports"),
         )
@@ -93,10 +94,8 @@ def resolve_histories(study: Study) -> DataFrame:
     """
     options = gather_claims(study).select("participant_id", F.explode(_options()).alias("option"))
     ranked = F.sort_array(F.collect_list("option"))
-    dated, undated = (
-        F.filter(ranked, lambda option: option["day"].isNotNull()),
-        F.filter(ranked, lambda option: option["day"].isNull()),
-    )
+    dated = F.filter(ranked, lambda option: option["day"].isNotNull())
+    undated = F.filter(ranked, lambda option: option["day"].isNull())
     histories = materialize(
         options.groupBy("participant_id").agg(
             F.aggregate(dated, F.slice(dated, 1, 0), _take_if_possible).alias("shots"),
@@ -156,9 +155,8 @@ def _options() -> Column:
             "told_on",
         )
 
-    steps = {status: step for step, status in enumerate(terms.SHOT_STATUSES, start=1)}
     meant_step = F.coalesce(
-        *[F.when(F.col("step") == steps[said], steps[meant]) for said, meant in NEXT_STATUS.items()]
+        *[F.when(F.col("step") == STEPS[said], STEPS[meant]) for said, meant in NEXT_STATUS.items()]
     )
     relabelled = F.when(F.col("repeats_status") & meant_step.isNotNull(), option(meant_step, True))
     return F.array(option(F.col("step"), False), relabelled)
@@ -171,21 +169,23 @@ def _take_if_possible(shots: Column, claim: Column) -> Column:
 
 def _can_precede(earlier: Column, later: Column) -> Column:
     """A single-dose series takes the place of both doses of a two-dose series."""
-    last_step = F.when(earlier["step"] == _SINGLE_DOSE, _SECOND_DOSE).otherwise(earlier["step"])
+    is_single = earlier["step"] == STEPS[terms.SINGLE_DOSE]
+    last_step = F.when(is_single, STEPS[terms.SECOND_DOSE]).otherwise(earlier["step"])
     is_spaced = or_else(later["day"] - earlier["day"] >= MIN_DAYS_BETWEEN_SHOTS, True)
     return (last_step < later["step"]) & is_spaced
 
 
 def _typical_schedule(histories: DataFrame) -> Column:
     """An array with each step's median days since the first shot of a series."""
-    start = F.array_min(F.filter("shots", lambda shot: shot["step"] <= _FIRST_DOSE)["day"])
-    shots = histories.select(start.alias("start"), F.inline("shots"))
+    first_shots = F.filter("shots", lambda shot: shot["step"] <= STEPS[terms.FIRST_DOSE])
+    shots = histories.select(F.array_min(first_shots["day"]).alias("start"), F.inline("shots"))
     medians = dict(shots.groupBy("step").agg(F.median(F.col("day") - F.col("start"))).collect())
-    steps = range(1, len(terms.SHOT_STATUSES) + 1)
-    return F.array(*[F.lit(medians.get(step)).cast("bigint") for step in steps])
+    return F.array(*[F.lit(medians.get(step)).cast("bigint") for step in STEPS.values()])
 
 
 def _with_estimated_day(claim: Column, shots: Column, schedule: Column) -> Column:
+    """An undated claim, dated from the nearest shot and moved if need be to fit its neighbours."""
+
     def estimate_from(shot: Column) -> Column:
         shift = F.element_at(schedule, claim["step"]) - F.element_at(schedule, shot["step"])
         day = shot["day"] + shift

@@ -39,7 +39,7 @@ def describe_visits(study: Study, people: Groups) -> DataFrame:
 
 
 def score_visits(study: Study) -> DataFrame:
-    """Every reported visit with whether it was the last, where that is known, and the chance of it."""
+    """Every reported visit with whether it was the last, if known, and the chance of that."""
     latest_load = study.accrual_visits.agg(F.max("loaded_at")).scalar()
     is_settled = latest_load - F.col("first_loaded") >= F.lit(TIME_TO_RETURN)
     gap = days_between("earlier_day", "study_day")

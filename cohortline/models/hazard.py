@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from cohortline.functions.columns import or_else
 from cohortline.models.newton import Likelihood, coefficient, maximize
 from cohortline.operators.intervals import count_covering
-from cohortline.plans.infections.follow_up import SHOT_COUNTS, exposure_interval, follow_participants
+from cohortline.plans.infections.follow_up import (
+    SHOT_COUNTS,
+    exposure_interval,
+    follow_participants,
+)
 from cohortline.sources.schemas import TableSchema
 from cohortline.sources.scratch import materialize
 from cohortline.sources.study import Study
@@ -48,10 +52,11 @@ def partial_likelihood() -> Likelihood:
     shares = {shots: weight / total_weight for shots, weight in weights.items()}
     observed = {shots: F.col(f"infected_{shots}") for shots in TERMS}
     infections = F.col("infections")
+    expected = {shots: infections * share for shots, share in shares.items()}
     return Likelihood(
         value=sum(observed[k] * effects[k] for k in TERMS) - infections * F.log(total_weight),
-        gradient=[observed[k] - infections * shares[k] for k in TERMS],
-        curvature=[[infections * shares[j] * (int(j == k) - shares[k]) for k in TERMS] for j in TERMS],
+        gradient=[observed[k] - expected[k] for k in TERMS],
+        curvature=[[expected[j] * (int(j == k) - shares[k]) for k in TERMS] for j in TERMS],
     )
 
 

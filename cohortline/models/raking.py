@@ -21,12 +21,13 @@ _SWEEPS_PER_PLAN = 10
 
 
 def describe_population(study: Study) -> DataFrame:
-    """Every participant with an accrual visit: their site, main cohort and whether they gave serum."""
+    """Everyone with an accrual visit: their site, main cohort and whether they gave serum."""
     cohort = or_else(main_cohort(F.min("cohort")), NONE).alias("cohort")
-    members = study.accrual_visits.groupBy("participant_id").agg(cohort)
+    site = site_of("participant_id").alias("site")
+    members = study.accrual_visits.groupBy("participant_id").agg(site, cohort)
     serum = valid_specimens(study).where(is_serum("specimen_type"))
     donors = serum.select("participant_id", F.lit(True).alias("is_donor")).distinct()
-    return members.join(donors, "participant_id", "left").withColumn("site", site_of("participant_id"))
+    return members.join(donors, "participant_id", "left")
 
 
 def rake(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
@@ -34,16 +35,15 @@ def rake(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
 
     A sweep scales the weights to the population of each margin in turn.
     """
-    populations = {
-        f"people_in_{margin}": F.sum("people").over(Window.partitionBy(margin)) for margin in margins
-    }
-    cells = materialize(cells.withColumns({**populations, "weight": F.lit(1.0)}).where("donors > 0"))
+    within = {margin: Window.partitionBy(margin) for margin in margins}
+    targets = {f"people_in_{margin}": F.sum("people").over(within[margin]) for margin in margins}
+    cells = materialize(cells.withColumns({**targets, "weight": F.lit(1.0)}).where("donors > 0"))
     is_small = cells.count() <= _CELLS_FOR_ONE_TASK
     for done in range(0, sweeps, _SWEEPS_PER_PLAN):
         cells = materialize(cells) if done else cells
         cells = cells.coalesce(1) if is_small else cells
         for margin in list(margins) * min(_SWEEPS_PER_PLAN, sweeps - done):
-            weighted = F.sum(F.col("weight") * F.col("donors")).over(Window.partitionBy(margin))
+            weighted = F.sum(F.col("weight") * F.col("donors")).over(within[margin])
             scale = F.col(f"people_in_{margin}") / weighted
             cells = cells.withColumn("weight", F.col("weight") * scale)
     return cells.select(*margins, "weight")
@@ -61,5 +61,5 @@ def weigh_donors(study: Study, sweeps: int = SWEEPS) -> DataFrame:
 
 
 def raked_donor_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight serum donors so that they stand for all reported participants by site and by cohort."""
+    """Weight serum donors to stand for all reported participants, by site and by cohort."""
     return weigh_donors(Study.read(spark, data_dir))

@@ -34,7 +34,7 @@ def measure_attendance(study: Study) -> DataFrame:
 
 
 def cluster_attendance(study: Study, patterns: int = PATTERNS) -> DataFrame:
-    """The attendance measures with a ``cluster_id``. Equal measures are fitted as one weighted point."""
+    """The attendance measures with a ``cluster_id``. Equal ones are fitted as a weighted point."""
     people = materialize(measure_attendance(study))
     points = materialize(people.groupBy(*MEASURES).count())
     point = F.array(*MEASURES)

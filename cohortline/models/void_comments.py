@@ -106,7 +106,7 @@ def weigh_receipts(comments: DataFrame) -> DataFrame:
 
 
 def score_comments(study: Study, examples: tuple[str, ...] = WITHDRAWAL_EXAMPLES) -> DataFrame:
-    """Every unlisted comment with the chance, by each kind of evidence, that it withdraws a record."""
+    """Every unlisted comment with its chance of being a withdrawal, by each kind of evidence."""
     listed = (
         vocabulary.DOSE_ERROR_COMMENTS
         + vocabulary.SPECIMEN_ERROR_COMMENTS

@@ -11,11 +11,11 @@ from cohortline.operators.ordered import following, previous
 def join_neighbours(
     rows: DataFrame, events: DataFrame, groups: Groups, on: str, ties_come_before: bool = True
 ) -> DataFrame:
-    """Give each row the nearest event of its key on either side, as structs ``before`` and ``after``.
+    """Give each row the nearest event of its key on either side, as ``before`` and ``after``.
 
     Both tables have the time column ``on``, and ``events`` has at most one row per key and time.
     An event at a row's own time counts as before it, or as after it if ``ties_come_before`` is
-    false. A struct is null where there is no such event, or where the row has no key or time.
+    false. Either struct is null if there is no such event, or if the row has no key or time.
 
     The tables are interleaved and scanned once, so no pairs of rows are ever formed.
     """

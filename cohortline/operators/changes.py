@@ -17,6 +17,18 @@ KEPT = "kept"
 REFUSED = "refused"
 
 
+class ConflictingRowsError(ValueError):
+    """A batch holds differing rows for one key, or a row without a key."""
+
+
+def count_changes(labelled: DataFrame) -> dict[str, int]:
+    """The number of rows of each change type. Raises if any row is refused."""
+    counts = dict(labelled.groupBy(CHANGE_TYPE).count().collect())
+    if REFUSED in counts:
+        raise ConflictingRowsError(f"{counts[REFUSED]} keys are null or have differing rows")
+    return counts
+
+
 def is_change() -> Column:
     """Whether a labelled row was inserted or updated."""
     return F.col(CHANGE_TYPE).isin(INSERTED, UPDATED)

@@ -7,7 +7,6 @@ which form; the results are the same in both.
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
 
 from cohortline.functions.columns import ColumnOrName
 from cohortline.operators.copies import repeat_rows

@@ -1,4 +1,4 @@
-"""Counting how many intervals cover each step of an integer axis, without expanding any interval."""
+"""Counting the intervals that cover each step of an integer axis, without expanding any."""
 
 from collections.abc import Mapping
 

@@ -13,9 +13,10 @@ from cohortline.operators.frames import stack
 from cohortline.operators.groups import Groups, HeavyGroups
 
 HEAVY_ROWS_SETTING = "spark.cohortline.heavyKeyRows"
-DEFAULT_HEAVY_ROWS = 500_000
+DEFAULT_HEAVY_ROWS = 200_000
 
-# Any further key holds less than this share of the rows, and takes the ordinary plan.
+# Only the heaviest keys are split off. Each further one holds under 0.02% of the rows, and takes
+# the ordinary plan.
 MAX_HEAVY_KEYS = 5_000
 
 # The probe sees about this many rows of a key that is just at the limit.
@@ -40,7 +41,7 @@ def find_heavy_keys(keys: DataFrame, row_limit: int) -> dict[object, int]:
 def split_heavy_keys(
     keys: DataFrame, build: Callable[[KeyTest, Groups], DataFrame], row_limit: int | None = None
 ) -> DataFrame:
-    """Run a plan for the ordinary keys and, if there are any, for the heavy keys; stack the results.
+    """Run a plan for the ordinary keys and again for any heavy ones, and stack the results.
 
     ``keys`` has one column and one row for each row of work. ``build`` must narrow its inputs to
     the keys that pass the test that it is given.

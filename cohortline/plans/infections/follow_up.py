@@ -118,5 +118,5 @@ def incidence_by_dose_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_to_infection_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of participants still uninfected over time, by vaccination before the first visit."""
+    """The share still uninfected over time, by vaccination before the first visit."""
     return estimate_survival(Study.read(spark, data_dir))

@@ -43,7 +43,7 @@ def sanitize_visits(study: Study) -> DataFrame:
 
 
 def sync_cohorts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store the visits with repaired cohorts, and return each visit's texts and whether they changed."""
+    """Store the visits with repaired cohorts, and return them with whether each changed."""
     table = Store(spark, store_dir).table(SUBMITTED_VISITS)
     version = table.replace(repair_cohorts(Study.read(spark, data_dir)))
     return table.written_rows(version).select(
@@ -54,7 +54,7 @@ def sync_cohorts(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 def sanitize_visit_updates(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Store the visits with cleaned texts, and return each visit's texts and whether they changed."""
+    """Store the visits with cleaned texts, and return them with whether each changed."""
     table = Store(spark, store_dir).table(SUBMITTED_VISITS)
     version = table.replace(sanitize_visits(Study.read(spark, data_dir)))
     return table.written_rows(version).select(

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from cohortline.functions.columns import or_else
 from cohortline.functions.numbers import days_between
 from cohortline.operators.groups import Groups
-from cohortline.operators.ordered import previous
+from cohortline.operators.ordered import group_sum, previous
+from cohortline.operators.skew import per_key
 from cohortline.plans.per_participant import VISIT_TABLES, per_participant
 from cohortline.plans.timeline.build import resolve_cohorts, timeline_rows
 from cohortline.plans.timeline.events import EVENT_TABLES
 from cohortline.plans.timeline.visits import is_submitted, number_visits, pair_feeds
+from cohortline.sources.scratch import materialize
 from cohortline.sources.study import Study
 from cohortline.vocabulary import NONE, UNKNOWN_DAY
 
@@ -58,12 +60,20 @@ def measure_retention(study: Study) -> DataFrame:
         .groupBy("cohort", "visit_index")
         .agg(F.count("*").alias("reached"), F.count_if("is_submitted").alias("submitted"))
     )
-    by_index = Window.partitionBy("cohort").orderBy("visit_index")
-    return reached.withColumns(
-        {
-            "retention": F.col("reached") / F.first("reached").over(by_index),
-            "step_retention": F.col("reached") / F.lag("reached").over(by_index),
-        }
+    # A cohort has as many rows here as its busiest participant has visits.
+    return per_key("cohort", [materialize(reached)], _with_retention)
+
+
+def _with_retention(counts: DataFrame, cohorts: Groups) -> DataFrame:
+    reached = F.col("reached")
+    steps = cohorts.sort(counts, ["visit_index"]).add(
+        enrolled=group_sum(F.when(F.col("visit_index") == 1, reached)),
+        reached_before=previous(reached),
+    )
+    return steps.rows.select(
+        *counts.columns,
+        (reached / F.col("enrolled")).alias("retention"),
+        (reached / F.col("reached_before")).alias("step_retention"),
     )
 
 

@@ -47,22 +47,22 @@ def quarantine_reasons() -> dict[str, Column]:
 
 def split_void_records(study: Study, store: Store) -> DataFrame:
     """Store each table as ``valid_<name>`` and ``quarantined_<name>``, and count the outcomes."""
-    jobs = []
-    for name, reason in quarantine_reasons().items():
-        columns = INPUT_TABLES[name].columns
-        rows = study.table(name).withColumn("outcome", reason)
-        valid = TableSchema(f"valid_{name}", columns)
-        quarantine = TableSchema(f"quarantined_{name}", {**columns, "outcome": "string"})
-        jobs.append(partial(_store_outcomes, store, name, valid, rows.where(reason.isNull())))
-        jobs.append(partial(_store_outcomes, store, name, quarantine, rows.dropna(subset="outcome")))
+    reasons = quarantine_reasons()
+    jobs = [partial(_split_table, study, store, name, reasons[name]) for name in reasons]
     outcomes = stack(run_together(store.spark, jobs))
     return outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
 
 
-def _store_outcomes(store: Store, name: str, schema: TableSchema, rows: DataFrame) -> DataFrame:
-    outcome = F.col("outcome") if "outcome" in schema.columns else F.lit(VALID)
-    stored = store.publish(schema, rows)
-    return stored.select(F.lit(name).alias("table_name"), outcome.alias("outcome"))
+def _split_table(study: Study, store: Store, name: str, reason: Column) -> DataFrame:
+    """Store a table's two parts, and return the outcome of every stored row."""
+    rows, columns = study.table(name).withColumn("outcome", reason), INPUT_TABLES[name].columns
+    valid = store.publish(TableSchema(f"valid_{name}", columns), rows.where(reason.isNull()))
+    quarantined = store.publish(
+        TableSchema(f"quarantined_{name}", {**columns, "outcome": "string"}),
+        rows.where(reason.isNotNull()),
+    )
+    outcomes = stack([valid.withColumn("outcome", F.lit(VALID)), quarantined])
+    return outcomes.select(F.lit(name).alias("table_name"), "outcome")
 
 
 def nearest_error_comment(comment: str, errors: Sequence[str], max_edits: int) -> Column:
@@ -93,7 +93,7 @@ def find_near_misses(study: Study, max_edits: int = MAX_EDITS) -> DataFrame:
 
 
 def find_frequent_comments(study: Study, percent: float = FREQUENT_PERCENT) -> DataFrame:
-    """The texts that make up at least ``percent`` of the comments on valid vials, counted exactly."""
+    """The texts that make up at least ``percent`` of the comments on valid vials."""
     texts = valid_aliquots(study).select(F.trim(F.lower("aliquot_comment")).alias("comment_text"))
     counts = (
         texts.where(F.col("comment_text") != "")

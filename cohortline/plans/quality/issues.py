@@ -95,7 +95,8 @@ def _in_accrual_feed() -> Column:
 
 
 def _lacks_anchor() -> Column:
-    has_anchor = F.col("has_accrual_anchor") | (_in_submitted_feed() & F.col("has_submitted_anchor"))
+    has_own_anchor = _in_submitted_feed() & F.col("has_submitted_anchor")
+    has_anchor = F.col("has_accrual_anchor") | has_own_anchor
     return (_in_submitted_feed() | _in_accrual_feed()) & ~has_anchor
 
 

@@ -15,7 +15,7 @@ LATE_AFTER_DAYS = 90
 
 
 def measure_visit_lags(study: Study, people: Groups) -> DataFrame:
-    """Every submitted visit with the days from its calendar date to its load, where that is known."""
+    """Every submitted visit with the days from its calendar date to its load, if known."""
     listed = study.participants.select("participant_id", F.lit(True).alias("is_listed"))
     details = (
         compute_offsets(study)

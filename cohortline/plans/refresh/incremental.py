@@ -14,7 +14,7 @@ from cohortline.functions.dates import zoneless
 from cohortline.operators.frames import stack
 from cohortline.plans.timeline.build import build_timeline
 from cohortline.plans.timeline.events import EVENT_TABLES
-from cohortline.sources.scratch import materialize
+from cohortline.sources.scratch import broadcast_if_small
 from cohortline.sources.store import Notes, StoredTable, Version
 from cohortline.sources.study import Study
 
@@ -22,10 +22,10 @@ _READ_THROUGH = "read_through"
 
 
 def rebuild_participants(
-    study: Study, timeline: StoredTable, participants: DataFrame, notes: Notes | None = None
+    study: Study, timeline: StoredTable, named_in: DataFrame, notes: Notes | None = None
 ) -> Version:
-    """Rebuild the listed participants from all their rows, and upsert them."""
-    ids = participants.select("participant_id")
+    """Rebuild the participants named in some rows from all their data, and upsert them."""
+    ids = broadcast_if_small(named_in.select("participant_id").distinct())
     return timeline.upsert(build_timeline(study.of_participants(ids)), notes, scope=ids)
 
 
@@ -38,8 +38,11 @@ def refresh_timeline_incrementally(study: Study, timeline: StoredTable) -> DataF
     read_through = timeline.latest().notes.get(_READ_THROUGH)
     if read_through:
         loads = loads.where(F.col("loaded_at") > zoneless(datetime.fromisoformat(read_through)))
-    touched = materialize(loads.groupBy("participant_id").agg(F.max("loaded_at").alias("latest")))
-    (latest,) = touched.agg(F.max("latest")).first()
+    (latest,) = loads.agg(F.max("loaded_at")).first()
     if latest is not None:
-        rebuild_participants(study, timeline, touched, {_READ_THROUGH: latest.isoformat()})
-    return touched.select("participant_id")
+        notes = {_READ_THROUGH: latest.isoformat()}
+        if read_through:
+            rebuild_participants(study, timeline, loads, notes)
+        else:
+            timeline.upsert(build_timeline(study), notes)
+    return loads.select("participant_id").dropna().distinct()

@@ -39,6 +39,7 @@ RUN_SUMMARY = TableSchema(
 )
 
 MASTER_TABLES = (VISIT_OFFSETS, PARTICIPANTS, SUBMITTED_VISITS)
+REFRESHED_TABLES = (*MASTER_TABLES, TIMELINE, SAMPLE_COLLECTION)
 
 
 def run_refresh(
@@ -150,7 +151,7 @@ class _Run:
                 "total_rows": table.read(version).count(),
             }
 
-        tables = map(self._store.table, (*MASTER_TABLES, TIMELINE, SAMPLE_COLLECTION))
+        tables = map(self._store.table, REFRESHED_TABLES)
         return run_together(self._store.spark, [partial(count, table) for table in tables])
 
     def _is_pending(self, table: StoredTable) -> bool:

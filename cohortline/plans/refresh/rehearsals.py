@@ -82,7 +82,7 @@ def upsert_visit_timeline(
 def upsert_sample_collection(
     spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_RUN_CUTOFF
 ) -> DataFrame:
-    """Merge rebuilt sample quantities into the earlier ones, and label what happened to each row."""
+    """Merge a rebuilt sample table into the earlier one, and label what happened to each row."""
     table = Store(spark).table(SAMPLE_COLLECTION)
     _, merged = _publish_twice(table, build_sample_collection, Study.read(spark, data_dir), cutoff)
     return table.read_with_changes(merged)

@@ -8,6 +8,7 @@ from cohortline.operators.copies import repeat_rows
 from cohortline.operators.groups import Groups
 from cohortline.operators.skew import per_key
 from cohortline.plans.samples.vials import valid_aliquots, valid_specimens
+from cohortline.sources.scratch import materialize
 from cohortline.sources.study import Study
 
 
@@ -38,9 +39,7 @@ def tabulate_vials(study: Study) -> DataFrame:
     def add_counts(specimens: DataFrame, visits: Groups) -> DataFrame:
         return visits.totals(specimens, **counts)
 
-    specimens = per_key(
-        "visit_id", [count_vials_by_specimen(study)], add_counts, sized_by=[study.biospecimens]
-    )
+    specimens = per_key("visit_id", [materialize(count_vials_by_specimen(study))], add_counts)
     counted = specimens.where(F.coalesce(*counts).isNotNull())
     return repeat_rows(counted, "vials").select("visit_id", "participant_id", "raw_day", *counts)
 
@@ -53,5 +52,5 @@ def pivot_specimen_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def specimen_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid vials per visit and specimen type, beside each vial's participant and collection day."""
+    """Valid vials per visit and specimen type, beside each vial's participant and day."""
     return tabulate_vials(Study.read(spark, data_dir))

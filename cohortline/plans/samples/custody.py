@@ -31,6 +31,8 @@ CUSTODY_EXPORT = TableSchema(
     },
 )
 
+_SHARES_PER_SITE = 4
+
 
 def match_specimens_and_vials(study: Study) -> DataFrame:
     """The full outer join of valid specimens and valid vials, with the ``side`` of each row."""
@@ -84,8 +86,9 @@ def vial_custody_export(
 ) -> DataFrame:
     """Export the custody chains with one folder per site, in place of any earlier export."""
     export = Store(spark, store_dir).table(CUSTODY_EXPORT)
-    # Rebalancing gives small sites one file each and splits large sites over many.
-    chains = trace_custody(Study.read(spark, data_dir)).hint("rebalance", "site")
-    exported = export.read(export.replace(chains, partition_by=["site"]))
+    share = F.pmod(F.hash("visit_id", "specimen_id", "aliquot_id"), _SHARES_PER_SITE)
+    chains = trace_custody(Study.read(spark, data_dir)).withColumn("share", share)
+    # Gathering each site's rows avoids a file per task and site; Spark splits oversized shares.
+    version = export.replace(chains.hint("rebalance", "site", "share"), partition_by=["site"])
     # A folder name cannot tell an empty site code from a null one, and none is null.
-    return exported.fillna({"site": ""})
+    return export.read(version).fillna({"site": ""})

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions.columns import each_label, first_label, or_else
@@ -40,7 +40,7 @@ def find_discrepancies(study: Study) -> DataFrame:
 
 
 def age_outstanding_vials(study: Study) -> DataFrame:
-    """Valid vials without a receipt, by site, material and age at the time of the latest listing."""
+    """Valid vials without a receipt, by site, material and age on the day of the latest listing."""
     latest_listing = study.aliquots.agg(F.max("loaded_at")).scalar()
     age = F.col("age")
     bands = {"0-30": age <= 30, "31-90": age <= 90, "91-365": age <= 365}
@@ -91,13 +91,15 @@ def summarize_receipt_delays(study: Study) -> DataFrame:
     cumulative = histogram.withColumns(
         {"so_far": F.sum("count").over(site.orderBy("days")), "vials": F.sum("count").over(site)}
     )
-    percentiles = [
-        F.min(F.when(F.col("so_far") * 100 >= F.col("vials") * percent, F.col("days")))
-        .alias(f"p{percent}_days")
-        for percent in DELAY_PERCENTILES
-    ]
+
+    def percentile(percent: int) -> Column:
+        is_reached = F.col("so_far") * 100 >= F.col("vials") * percent
+        return F.min(F.when(is_reached, F.col("days"))).alias(f"p{percent}_days")
+
     return cumulative.groupBy("site", "vials").agg(
-        F.min("days").alias("min_days"), *percentiles, F.max("days").alias("max_days")
+        F.min("days").alias("min_days"),
+        *map(percentile, DELAY_PERCENTILES),
+        F.max("days").alias("max_days"),
     )
 
 

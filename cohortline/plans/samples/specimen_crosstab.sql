@@ -1,10 +1,4 @@
--- uses: parsed_specimens, parsed_aliquots
-SELECT visit_id, participant_id, raw_day,
-    nullif(count(*) FILTER (specimen_type = 'Serum') OVER visit, 0) AS serum_count,
-    nullif(count(*) FILTER (specimen_type = 'PBMC') OVER visit, 0) AS pbmc_count,
-    nullif(count(*) FILTER (specimen_type NOT IN ('Serum', 'PBMC')) OVER visit, 0) AS other_count
-FROM parsed_specimens b
-LEFT JOIN (SELECT specimen_id FROM parsed_aliquots WHERE NOT is_void) a USING (specimen_id)
-WHERE NOT b.is_void AND visit_id IS NOT NULL
-WINDOW visit AS (PARTITION BY visit_id)
-QUALIFY count(specimen_type) OVER visit > 0
+-- uses: valid_vial_rows, pivot_specimen_counts
+SELECT visit_id, participant_id, raw_day, serum_count, pbmc_count, other_count
+FROM valid_vial_rows
+JOIN pivot_specimen_counts USING (visit_id)

@@ -31,13 +31,14 @@ def total_vials_by_specimen(study: Study) -> DataFrame:
     )
     listed, received = F.col("aliquot_volume"), F.col("received_volume")
     is_measured = listed.isNotNull()
+    came_as_serum = is_measured & is_serum("material_type")
     return (
         with_receipts(aliquots, study)
         .groupBy("specimen_id")
         .agg(
             F.count("*").alias("vials"),
             _sum_where(is_measured, F.greatest(listed, received)).alias("volume_if_serum"),
-            _sum_where(is_measured & is_serum("material_type"), received).alias("volume_if_untyped"),
+            _sum_where(came_as_serum, received).alias("volume_if_untyped"),
             _sum_where(F.col("is_void"), listed).alias("void_volume"),
             F.sum(received_serum_volume()).alias("serum_received"),
             F.count_if(is_pbmc("material_type")).alias("pbmc_received"),

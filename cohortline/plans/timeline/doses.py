@@ -25,7 +25,7 @@ _MAX_REPORTS_LISTED_IN_ONE_TASK = 4_000
 
 
 def count_list_entries(records: DataFrame, people: Groups) -> DataFrame:
-    """Add ``entries``, the list entries that a dose record stands for or else null, and their source.
+    """Add ``entries``, how many list entries a record stands for if any, and ``dose_source``.
 
     Only participants with a submitted visit and a submitted dose have a list. An entry takes the
     submitted day if there is one, else the accrual day. So a dated submitted report stands for

@@ -118,7 +118,7 @@ def _with_assigned_visit(history: SortedGroups, description: Column, **also: Run
 
 
 def assign_tests_to_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify each dated infection test and attach it to the participant's next submitted visit."""
+    """Classify each dated test and attach it to the participant's next submitted visit."""
     return per_participant(Study.read(spark, data_dir), assign_tests, TEST_TABLES)
 
 

@@ -17,7 +17,7 @@ SAME_DAY_ORDER = ("visit_number", "visit_id", "cohort")
 
 
 def index_visits(records: DataFrame, people: Groups) -> DataFrame:
-    """Add ``visit_index``, which counts a participant's visits in a feed by day, undated ones last."""
+    """Add ``visit_index``, which counts a person's visits in a feed by day, undated ones last."""
     order = [F.asc_nulls_last(name) for name in ("study_day", *SAME_DAY_ORDER)]
     history = people.sort(records, order, within=["feed"])
     numbered = history.add(visit_index=running_sum(is_kind(VISIT).cast("int"))).rows
@@ -49,7 +49,7 @@ def is_submitted() -> Column:
 
 
 def from_leading_feed(column: str) -> Column:
-    """A pair's submitted value, even a null one, if its submitted visit counts; else the accrual one."""
+    """A pair's submitted value, even if null, where that visit counts; else the accrual one."""
     return F.when(is_submitted(), F.col(SUBMITTED)[column]).otherwise(F.col(ACCRUAL)[column])
 
 

@@ -28,13 +28,6 @@ class SharedPath:
         """Create this folder and its parents."""
         self._files.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> str:
-        """Create a new subfolder that lasts until the application ends, and return its location."""
-        folder = SharedPath(self.spark, f"{self.location}/{uuid4().hex}")
-        folder.make_folder()
-        self._files.deleteOnExit(folder._path)
-        return folder.location
-
     def move_to(self, target: SharedPath) -> None:
         """Rename this path to one that does not exist yet."""
         if target.exists():
@@ -59,3 +52,17 @@ class SharedPath:
         finally:
             stream.close()
         draft.move_to(self)
+
+
+class TemporaryFolder(SharedPath):
+    """A new folder with a random name. It is the only kind of path that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/{uuid4().hex}")
+        self.make_folder()
+        self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

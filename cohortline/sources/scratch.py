@@ -2,16 +2,21 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.sources.files import SharedPath
+from cohortline.sources.files import SharedPath, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
+_FOLDERS_IN_SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("folders_in_scope")
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session's tasks run inside its own process rather than on a cluster."""
@@ -36,8 +41,23 @@ def output_folder(spark: SparkSession) -> str:
 
 
 def temporary_folder(spark: SparkSession) -> str:
-    """A new, empty folder that is removed when the application ends."""
-    return SharedPath(spark, f"{shared_folder(spark)}/cohortline/work").make_temporary_folder()
+    """A new, empty folder that lasts until the enclosing ``scratch_scope`` or application ends."""
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/cohortline/work")
+    _FOLDERS_IN_SCOPE.get([]).append(folder)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the temporary folders made in this block, so that a standing job piles up none."""
+    made: list[TemporaryFolder] = []
+    outer_scope = _FOLDERS_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _FOLDERS_IN_SCOPE.reset(outer_scope)
+        for folder in made:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -38,10 +38,6 @@ Notes = Mapping[str, object]
 Gate = Callable[[TableSchema, DataFrame], None]
 
 
-class ConflictingRowsError(ValueError):
-    """A batch holds differing rows for one key, or a row without a key."""
-
-
 @dataclass(frozen=True)
 class Version:
     """A published state of a table. Number 0 is the empty table before the first write.
@@ -155,8 +151,8 @@ class StoredTable:
     ) -> Version:
         """Insert new keys, update changed ones and keep the rest, writing only what differs.
 
-        ``scope`` lists values of key columns to which the batch is known to be confined, which
-        spares shuffling the other stored rows for the comparison.
+        A batch with conflicting rows for one key is refused whole. ``scope`` lists values of key
+        columns to which the batch is confined, which spares shuffling the other stored rows.
         """
         current = self.latest()
         stored = self.read(current)
@@ -164,11 +160,6 @@ class StoredTable:
             stored = stored.join(scope, scope.columns, "left_semi")
         different = changes.changed_rows(stored, self.schema.conform(batch), self.schema.key)
         draft = self._write(current, different, notes)
-        if changes.REFUSED in draft.counts:
-            raise ConflictingRowsError(
-                f"{draft.counts[changes.REFUSED]} keys are null or have differing rows; "
-                f"they are labelled '{changes.REFUSED}' in {self._data_folder(draft.written)}"
-            )
         if not draft.counts:
             return self._publish(draft.made_of(current.folders))
         return self._publish_patch(current, draft)
@@ -192,7 +183,7 @@ class StoredTable:
         self.schema.conform(rows, *audit_columns).write.partitionBy(*partition_by).parquet(path)
         if CHANGE_TYPE in audit_columns:
             labels = self.spark.read.schema(f"{CHANGE_TYPE} string").parquet(path)
-            counts = dict(labels.groupBy(CHANGE_TYPE).count().collect())
+            counts = changes.count_changes(labels)
         return Version(after.number + 1, [folder], folder, counts, {**after.notes, **(notes or {})})
 
     def _publish_patch(self, current: Version, draft: Version) -> Version:

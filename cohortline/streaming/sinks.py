@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cohortline.sources.schemas import TableSchema
+from cohortline.sources.scratch import scratch_scope
 from cohortline.sources.store import Store
 
 
@@ -17,7 +18,12 @@ def for_each_batch(
     mode: str = "append",
 ) -> DataStreamWriter:
     """Call ``write(batch, batch_id)``, which must cope with being shown its last batch again."""
-    return _checkpointed(rows, store, schema).outputMode(mode).foreachBatch(write)
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            write(batch, batch_id)
+
+    return _checkpointed(rows, store, schema).outputMode(mode).foreachBatch(write_and_tidy)
 
 
 def keep_current(aggregates: DataFrame, store: Store, schema: TableSchema) -> DataStreamWriter:

@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cohortline.functions.columns import or_else
 from cohortline.functions.dates import epoch_micros
 from cohortline.operators.frames import stack
 from cohortline.parallel import run_together
@@ -17,6 +18,8 @@ from cohortline.sources.study import Study
 
 DELIVERIES = 3
 
+_ROWS_PER_STATE_PARTITION = 100_000
+
 
 def read_uploads(spark: SparkSession, table: str, landing_dir: str) -> DataFrame:
     """The Parquet files of an input table that land in a folder or its subfolders, as a stream."""
@@ -41,28 +44,39 @@ def replay(
     The span of load times is cut into equal periods, the same for all tables. After each period's
     files have landed, the job is started afresh and so has only its checkpoint to go by.
     """
-    spark = study.table(tables[0]).sparkSession
-    folder = temporary_folder(spark)
-    period = _load_period([study.table(name) for name in tables], deliveries)
+    loads = stack(study.table(name).select("loaded_at") for name in tables)
+    spark, folder = loads.sparkSession, temporary_folder(loads.sparkSession)
+    first, last = (or_else(epoch_micros(end("loaded_at")), 0) for end in (F.min, F.max))
+    rows, start, span = loads.agg(F.count("*"), first, last - first).first()
+    period = F.floor((epoch_micros("loaded_at") - start) / (span // deliveries + 1))
 
     def hold_back(name: str) -> None:
-        rows = study.table(name).withColumn("period", period)
-        rows.write.partitionBy("period").parquet(f"{folder}/held/{name}")
+        uploads = study.table(name).withColumn("period", period)
+        uploads.write.partitionBy("period").parquet(f"{folder}/held/{name}")
         SharedPath(spark, f"{folder}/landed/{name}").make_folder()
 
     run_together(spark, [partial(hold_back, name) for name in tables])
+    session = _session_sized_for(spark, rows)
+    writer = job(*[read_uploads(session, name, f"{folder}/landed/{name}") for name in tables])
     for number in range(deliveries):
         for name in tables:
             upload = SharedPath(spark, f"{folder}/held/{name}/period={number}")
             if upload.exists():
                 upload.move_to(SharedPath(spark, f"{folder}/landed/{name}/{number}"))
-        catch_up(job(*[read_uploads(spark, name, f"{folder}/landed/{name}") for name in tables]))
+        catch_up(writer)
+
 
+def _session_sized_for(spark: SparkSession, rows: int) -> SparkSession:
+    """A session like this one whose streams have no more state partitions than the rows can use.
 
-def _load_period(tables: list[DataFrame], periods: int) -> Column:
-    loads = stack(table.select("loaded_at") for table in tables)
-    first, last = loads.agg(*[epoch_micros(end("loaded_at")) for end in (F.min, F.max)]).first()
-    if first is None:
-        return F.lit(0)
-    length = (last - first) // periods + 1
-    return F.least(F.floor((epoch_micros("loaded_at") - first) / length), F.lit(periods - 1))
+    Spark cannot merge those partitions as it does a batch job's, and each writes its own files.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(configured, 2 + rows // _ROWS_PER_STATE_PARTITION)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    # The next delivery follows at once and expires old state anyway.
+    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
+    return session

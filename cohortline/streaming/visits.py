@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from cohortline.plans.refresh.incremental import rebuild_participants
 from cohortline.plans.timeline.build import build_timeline
 from cohortline.sources.schemas import SUBMITTED_VISITS, TIMELINE, TableSchema
-from cohortline.sources.scratch import materialize
 from cohortline.sources.store import Store
 from cohortline.sources.study import Study
 from cohortline.streaming.sinks import for_each_batch, keep_current
@@ -56,8 +55,8 @@ def maintain_timeline(visits: DataFrame, study: Study, store: Store) -> DataStre
         return study.with_tables(submitted_visits=seen.read())
 
     def add_visits(batch: DataFrame, _: int) -> None:
-        named = seen.written_rows(seen.put(batch)).select("participant_id").distinct()
-        rebuild_participants(study_so_far(), timeline, materialize(named))
+        arrived = seen.written_rows(seen.put(batch))
+        rebuild_participants(study_so_far(), timeline, named_in=arrived)
 
     if timeline.latest().number == 0:
         timeline.replace(build_timeline(study_so_far()))
@@ -65,7 +64,7 @@ def maintain_timeline(visits: DataFrame, study: Study, store: Store) -> DataStre
 
 
 def stream_first_visit_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the submitted visits as a stream, and return the first-visit offsets that it leaves."""
+    """Replay the submitted visits as a stream, and return the offsets that it leaves."""
     store = Store(spark)
     job = partial(track_first_visits, store=store)
     replay(Study.read(spark, data_dir), ["submitted_visits"], job)

@@ -8,7 +8,8 @@ from random import Random
 
 from cohortline import vocabulary as terms
 
-DAYS = [None, -1000, -31, -7, -1, 0, 0, 1, 6, 7, 13, 14, 21, 28, 30, 35, 42, 60, 61, 90, 91, 182, 400]
+DAYS = [None, -1000, -31, -7, -1, 0, 0, 1, 6, 7, 13, 14, 21, 28, 30, 35, 42, 60, 61, 90, 91]
+DAYS += [182, 400]
 NUMBER_TEXTS = [
     *[str(day) for day in DAYS[1:]] * 2,
     *["0.5", "-0.5", "13.9", "-7.5", " 14 ", "+28", "-0", "007", "14.0"],
@@ -32,7 +33,12 @@ TEST_STATUSES = [
 MATERIALS = [None, "Serum", "Serum", "Serum", "SERUM", "SERUM", "Serum ", "PBMC", "pbmc", "Plasma"]
 VIAL_STATUSES = [None, "In", "In", "In", "IN", "In ", "Out", "Empty", "EMPTY"]
 VOLUMES = [None, None, -0.25, 0.0, 0.0001, 0.05, 0.25, 0.4, 0.5, 0.6, 0.6001, 1.0, 1.0, 2.0, 500.0]
-LOAD_DAYS = [datetime(2022, 3, 13, 2), datetime(2022, 7, 1), datetime(2023, 1, 1), datetime(2023, 4, 1)]
+LOAD_DAYS = [
+    datetime(2022, 3, 13, 2),
+    datetime(2022, 7, 1),
+    datetime(2023, 1, 1),
+    datetime(2023, 4, 1),
+]
 LOAD_SHIFTS = [
     *[timedelta(days=days) for days in (-400, -91, -60, -30, -7, 0, 0, 60)],
     *[timedelta(minutes=minutes) for minutes in (-30, 29, 60)],
@@ -157,7 +163,13 @@ def messy_tables(seed: int, people: int = 40) -> dict[str, list[tuple]]:
             for specimen, visit in specimens.items()
         ],
         "aliquots": [
-            (each, draw(any_specimen), pick(VOLUMES), comment(terms.ALIQUOT_ERROR_COMMENTS), loaded())
+            (
+                each,
+                draw(any_specimen),
+                pick(VOLUMES),
+                comment(terms.ALIQUOT_ERROR_COMMENTS),
+                loaded(),
+            )
             for each in aliquots
         ],
         "vial_receipts": [

@@ -7,7 +7,7 @@ import pytest
 from cohortline import Study, queries
 from cohortline.cli import main
 from cohortline.sources.database import Database
-from cohortline.sources.schemas import INPUT_TABLES, TIMELINE, VISIT_OFFSETS
+from cohortline.sources.schemas import INPUT_TABLES, SAMPLE_COLLECTION, TIMELINE, VISIT_OFFSETS
 from cohortline.streaming.visits import FIRST_VISITS
 from tests.support.compare import assert_rows
 from tests.support.tables import write_table
@@ -25,20 +25,29 @@ def test_list_describes_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == queries.__all__
 
 
-@pytest.mark.parametrize("command", ["refresh", "increment"])
-def test_timeline_commands(folder, store, command):
-    main([command, "--input", folder, "--store", store.location])
+def test_increment(folder, store):
+    main(["increment", "--input", folder, "--store", store.location])
     assert_rows(store.table(TIMELINE).read().select("study_day"), [(0,), (7,)])
 
 
-def test_repair_from_a_database(spark, folder, store, tmp_path):
+def test_repair(folder, store):
+    main(["repair", "--input", folder, "--store", store.location])
+    assert_rows(store.table(VISIT_OFFSETS).read(), [("p", 10)])
+
+
+def test_refresh_from_a_database_and_back(spark, folder, store, tmp_path):
     database, study = Database.in_process(spark), Study.read(spark, folder)
     for name, schema in INPUT_TABLES.items():
         database.create(schema, study.table(name))
+    database.create(TIMELINE)
+    database.create(SAMPLE_COLLECTION)
     settings = tmp_path / "database.json"
     settings.write_text(json.dumps({"url": database.url, "connections": 2}))
-    main(["repair", "--database", str(settings), "--store", store.location])
-    assert_rows(store.table(VISIT_OFFSETS).read(), [("p", 10)])
+
+    for command in ("refresh", "export"):
+        main([command, "--database", str(settings), "--store", store.location])
+    assert_rows(database.read(VISIT_OFFSETS), [("p", 10)])
+    assert_rows(database.read(TIMELINE).select("study_day"), [(0,), (7,)])
 
 
 def test_query_writes_its_result(spark, folder, tmp_path):

@@ -1,6 +1,7 @@
 """The general operators, against plain Python."""
 
 from collections import defaultdict
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -172,6 +173,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_scope_discards_only_the_tables_made_inside_it(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope():
+        inside = scratch.temporary_folder(spark)
+        assert Path(inside).is_dir()
+    assert not Path(inside).exists()
+    assert outside.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -72,10 +72,9 @@ def test_matching_is_eligible_stable_and_repeatable(spark, study_dir, configure)
     results = {person: random.choice(["Positive", "Negative", "Unclear"]) for person in people}
     cases, controls = ([p for p in days if results[p] == kind] for kind in ("Positive", "Negative"))
     anchors = [(person, date(2021, 1, 3) + timedelta(day)) for person, day in days.items()]
+    tests = [*results.items(), *[(case, "Negative") for case in cases], (None, "Positive")]
     folder = study_dir(
-        participants=anchors[::2],
-        accrual_participants=anchors[1::2],
-        test_reports=[*results.items(), *[(case, "Negative") for case in cases], (None, "Positive")],
+        participants=anchors[::2], accrual_participants=anchors[1::2], test_reports=tests
     )
     matches = queries.matched_controls(spark, folder).collect()
 

@@ -146,7 +146,9 @@ def test_withdrawals_are_found_by_wording_or_by_missing_receipts(spark, study_di
     folder = study_dir(
         aliquots=[(f"{text}/{n}", None, None, text) for text in arrivals for n in range(20)],
         vial_receipts=[(f"{text}/{n}",) for text in arrivals for n in range(arrivals[text])],
-        submitted_doses=[("p", None, None, None, text) for text in ("Input error", "Card seen", "4")],
+        submitted_doses=[
+            ("p", None, None, None, text) for text in ("Input error", "Card seen", "4")
+        ],
     )
     result = queries.suggest_void_comments(spark, folder)
     assert_rows(

@@ -4,8 +4,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cohortline.operators.changes import ConflictingRowsError
 from cohortline.sources.schemas import TableSchema
-from cohortline.sources.store import MAX_PATCHES, ConflictingRowsError, Store
+from cohortline.sources.store import MAX_PATCHES, Store
 from tests.support.compare import assert_rows
 
 SCHEMA = TableSchema("things", {"id": "string", "text": "string", "amount": "double"}, ("id",))
