@@ -1,7 +1,8 @@
 """The publishing jobs played through on a study's own load history.
 
-Each query runs a job on the rows loaded before a cutoff and then on all rows, in a new store. That
-shows what late data does to the published tables without touching the real ones.
+Each query runs a job on the rows loaded before a cutoff and then on all rows. That shows what late
+data does to the published tables without touching the real ones. Give an unused ``store_dir`` to
+look at the stored versions afterwards.
 """
 
 from collections.abc import Callable
@@ -31,16 +32,22 @@ class RunStopped(BaseException):
 
 
 def study_refresh_run(
-    spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_RUN_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    cutoff: datetime = FIRST_RUN_CUTOFF,
 ) -> DataFrame:
     """Run the whole refresh twice, and return what each run inserted and updated in each table."""
-    study, store = Study.read(spark, data_dir), Store(spark)
+    study, store = Study.read(spark, data_dir), Store(spark, store_dir)
     first_run = refresh(study.loaded_before(cutoff), store)
     return first_run.unionByName(refresh(study, store))
 
 
 def resume_stopped_refresh(
-    spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_RUN_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    cutoff: datetime = FIRST_RUN_CUTOFF,
 ) -> DataFrame:
     """Stop the second refresh halfway, restart it, and return the two results side by side.
 
@@ -51,7 +58,7 @@ def resume_stopped_refresh(
         if schema is SAMPLE_COLLECTION:
             raise RunStopped
 
-    study, store = Study.read(spark, data_dir), Store(spark)
+    study, store = Study.read(spark, data_dir), Store(spark, store_dir)
     refresh(study.loaded_before(cutoff), store)
     with suppress(RunStopped):
         refresh(study, Store(spark, store.location, gate=stop_at_sample_table))
@@ -71,37 +78,49 @@ def resume_stopped_refresh(
 
 
 def upsert_visit_timeline(
-    spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_RUN_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    cutoff: datetime = FIRST_RUN_CUTOFF,
 ) -> DataFrame:
     """Merge a rebuilt timeline into the earlier one, and label what happened to each row."""
-    table = Store(spark).table(TIMELINE)
+    table = Store(spark, store_dir).table(TIMELINE)
     _, merged = _publish_twice(table, build_timeline, Study.read(spark, data_dir), cutoff)
     return table.read_with_changes(merged)
 
 
 def upsert_sample_collection(
-    spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_RUN_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    cutoff: datetime = FIRST_RUN_CUTOFF,
 ) -> DataFrame:
     """Merge a rebuilt sample table into the earlier one, and label what happened to each row."""
-    table = Store(spark).table(SAMPLE_COLLECTION)
+    table = Store(spark, store_dir).table(SAMPLE_COLLECTION)
     _, merged = _publish_twice(table, build_sample_collection, Study.read(spark, data_dir), cutoff)
     return table.read_with_changes(merged)
 
 
 def timeline_change_log(
-    spark: SparkSession, data_dir: str, cutoff: datetime = CHANGE_LOG_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    cutoff: datetime = CHANGE_LOG_CUTOFF,
 ) -> DataFrame:
     """Value by value, how late data changed the timeline between two published versions."""
-    table = Store(spark).table(TIMELINE)
+    table = Store(spark, store_dir).table(TIMELINE)
     old, new = _publish_twice(table, build_timeline, Study.read(spark, data_dir), cutoff)
     return changed_values(table.read(old), table.read(new), TIMELINE.key)
 
 
 def incremental_timeline_refresh(
-    spark: SparkSession, data_dir: str, cutoff: datetime = INCREMENT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    cutoff: datetime = INCREMENT_CUTOFF,
 ) -> DataFrame:
     """Catch the earlier timeline up incrementally, and mark the rows of those who were rebuilt."""
-    study, table = Study.read(spark, data_dir), Store(spark).table(TIMELINE)
+    study, table = Study.read(spark, data_dir), Store(spark, store_dir).table(TIMELINE)
     refresh_timeline_incrementally(study.loaded_before(cutoff), table)
     rebuilt = refresh_timeline_incrementally(study, table).withColumn("rebuilt", F.lit(True))
     return lookup(table.read(), rebuilt, "participant_id", "left").fillna({"rebuilt": False})

@@ -120,10 +120,10 @@ class StoredTable:
         folders = (version or self.latest()).folders
         if not folders:
             return self.schema.empty(self.spark)
-        base, *patches = [self._scan(folder) for folder in folders]
-        if not patches:
-            return base
         key = list(self.schema.key)
+        if len(folders) == 1 or not key:
+            return self._scan(*folders)
+        base, *patches = map(self._scan, folders)
         patched = stack(rows.withColumn("_patch", F.lit(i)) for i, rows in enumerate(patches))
         untouched = base.join(patched.select(key), key, "left_anti")
         newest = changes.last_per_key(patched, key, "_patch") if len(patches) > 1 else patched
@@ -169,6 +169,12 @@ class StoredTable:
         current = self.latest()
         return self._publish_patch(current, self._write(current, rows, notes))
 
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> Version:
+        """Add rows to a table that has no key. Its earlier files are never rewritten."""
+        current = self.latest()
+        draft = self._write(current, rows, notes)
+        return self._publish(draft.made_of([*current.folders, draft.written]))
+
     def compact(self) -> str:
         """Rewrite the table as one folder that any Parquet reader can use, and return its path."""
         return self._data_folder(self.replace(self.read()).written)
@@ -200,8 +206,8 @@ class StoredTable:
         logger.info("published version %d of %s%s", version.number, self.location, summary)
         return version
 
-    def _scan(self, folder: str) -> DataFrame:
-        rows = self.spark.read.schema(self.schema.ddl).parquet(self._data_folder(folder))
+    def _scan(self, *folders: str) -> DataFrame:
+        rows = self.spark.read.schema(self.schema.ddl).parquet(*map(self._data_folder, folders))
         return rows.select(*self.schema.columns)
 
     def _data_folder(self, folder: str) -> str:

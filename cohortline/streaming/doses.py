@@ -11,7 +11,7 @@ from cohortline.plans.vaccination.shots import shots_among
 from cohortline.sources.schemas import ACCRUAL_DOSES, TableSchema
 from cohortline.sources.store import Store
 from cohortline.sources.study import Study
-from cohortline.streaming.sinks import append_to_log, keep_current, read_log
+from cohortline.streaming.sinks import append_to, keep_current
 from cohortline.streaming.uploads import replay
 
 DOSE_REPORTS = TableSchema(
@@ -33,8 +33,15 @@ LATEST_DOSES = TableSchema(
 
 
 def pass_on_new_reports(doses: DataFrame, store: Store) -> DataStreamWriter:
-    """Append each distinct report once. Repeats can come at any time, so none is forgotten."""
-    return append_to_log(DOSE_REPORTS.conform(doses).dropDuplicates(), store, DOSE_REPORTS)
+    """Append each distinct report once. Repeats can come at any time, so none is forgotten.
+
+    A stream's ``dropDuplicates`` would send every copy of a report to one task, whereas an
+    aggregation merges copies before the shuffle. ``current_timestamp`` is fixed for each batch,
+    so a report is new if its first sighting is also its latest.
+    """
+    sightings = doses.withColumn("seen", F.current_timestamp()).groupBy(*DOSE_REPORTS.columns)
+    reports = sightings.agg((F.min("seen") == F.max("seen")).alias("is_new"))
+    return append_to(reports.where("is_new"), store.table(DOSE_REPORTS), mode="update")
 
 
 def track_latest_doses(doses: DataFrame, store: Store) -> DataStreamWriter:
@@ -58,7 +65,7 @@ def track_latest_doses(doses: DataFrame, store: Store) -> DataStreamWriter:
             F.size("days").alias("shot_days"),
         )
     )
-    return keep_current(state, store, LATEST_DOSES)
+    return keep_current(state, store.table(LATEST_DOSES))
 
 
 def stream_new_doses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +73,7 @@ def stream_new_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark)
     job = partial(pass_on_new_reports, store=store)
     replay(Study.read(spark, data_dir), ["accrual_doses"], job)
-    return read_log(store, DOSE_REPORTS)
+    return store.table(DOSE_REPORTS).read()
 
 
 def stream_latest_dose(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cohortline.functions.records import is_negative_test, is_positive_test
 from cohortline.functions.text import site_of
 from cohortline.sources.schemas import TableSchema
-from cohortline.sources.store import Store
+from cohortline.sources.store import Notes, Store
 from cohortline.sources.study import Study
 from cohortline.streaming.sinks import for_each_batch, keep_current
 from cohortline.streaming.uploads import replay
@@ -62,7 +62,7 @@ def watch_test_positivity(reports: DataFrame, store: Store) -> DataStreamWriter:
         )
         .withColumn("window_start", F.to_date("window.start"))
     )
-    return keep_current(counts, store, TEST_POSITIVITY)
+    return keep_current(counts, store.table(TEST_POSITIVITY))
 
 
 def detect_upload_sessions(specimens: DataFrame, store: Store) -> DataStreamWriter:
@@ -79,11 +79,12 @@ def detect_upload_sessions(specimens: DataFrame, store: Store) -> DataStreamWrit
         F.count("*").alias("specimens"),
         F.count_if(F.isnull("specimen_type")).alias("untyped"),
     )
+    sessions = store.table(UPLOAD_SESSIONS)
 
-    def publish(all_slots: DataFrame, _: int) -> None:
-        store.table(UPLOAD_SESSIONS).replace(_merge_slots(all_slots))
+    def publish(all_slots: DataFrame, notes: Notes) -> None:
+        sessions.replace(_merge_slots(all_slots), notes)
 
-    return for_each_batch(slots, store, UPLOAD_SESSIONS, publish, mode="complete")
+    return for_each_batch(slots, sessions, publish, mode="complete")
 
 
 def _merge_slots(slots: DataFrame) -> DataFrame:

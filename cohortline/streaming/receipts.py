@@ -14,9 +14,9 @@ from cohortline.operators.skew import lookup
 from cohortline.plans.samples.vials import is_pbmc, keyed_by_aliquot, received_serum_volume
 from cohortline.sources.schemas import VIAL_RECEIPTS, TableSchema
 from cohortline.sources.scratch import materialize
-from cohortline.sources.store import Store
+from cohortline.sources.store import Notes, Store
 from cohortline.sources.study import Study
-from cohortline.streaming.sinks import append_to_log, for_each_batch, read_log
+from cohortline.streaming.sinks import append_to, for_each_batch
 from cohortline.streaming.uploads import replay
 
 # A receipt confirms a listing if it is loaded within this time of it, bounds included.
@@ -46,14 +46,8 @@ CONFIRMED_VIALS = TableSchema(
 )
 
 
-def add_receipts(batch: DataFrame, batch_id: int, study: Study, store: Store) -> None:
-    """Add a batch of receipts to the stored totals, and quarantine those that reach no visit.
-
-    The totals are published together with the batch number, so a batch is never added twice.
-    """
-    totals = store.table(RECEIVED_TOTALS)
-    if totals.latest().notes.get("batch_id") == batch_id:
-        return
+def add_receipts(batch: DataFrame, notes: Notes, study: Study, store: Store) -> None:
+    """Add a batch of receipts to the stored totals, and quarantine those that reach no visit."""
     vials = study.aliquots.join(keyed_by_aliquot(batch), "aliquot_id")
     specimens = study.biospecimens.select("specimen_id", "visit_id").dropna()
     placed = materialize(
@@ -67,15 +61,16 @@ def add_receipts(batch: DataFrame, batch_id: int, study: Study, store: Store) ->
     )
     store.table(UNPLACED_RECEIPTS).put(batch.join(placed, "current_label", "left_anti"))
 
+    totals = store.table(RECEIVED_TOTALS)
     so_far = totals.read().join(placed.select("visit_id").distinct(), "visit_id", "left_semi")
     sums = [F.sum(name).alias(name) for name in so_far.columns if name != "visit_id"]
-    totals.put(stack([so_far, placed]).groupBy("visit_id").agg(*sums), {"batch_id": batch_id})
+    totals.put(stack([so_far, placed]).groupBy("visit_id").agg(*sums), notes)
 
 
 def maintain_received_totals(receipts: DataFrame, study: Study, store: Store) -> DataStreamWriter:
     """Keep each visit's receipts, cell vials and exact serum volume in ``received_totals``."""
     write = partial(add_receipts, study=study, store=store)
-    return for_each_batch(receipts, store, RECEIVED_TOTALS, write)
+    return for_each_batch(receipts, store.table(RECEIVED_TOTALS), write)
 
 
 def confirm_vials(
@@ -112,7 +107,7 @@ def confirm_vials(
         .where(delay.between(EARLIEST_RECEIPT.total_seconds(), LATEST_RECEIPT.total_seconds()))
         .withColumn("delay_seconds", F.floor(delay))
     )
-    return append_to_log(matches, store, CONFIRMED_VIALS)
+    return append_to(matches, store.table(CONFIRMED_VIALS))
 
 
 def stream_received_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,4 +124,4 @@ def stream_vial_receipt_match(spark: SparkSession, data_dir: str) -> DataFrame:
     # A replay delivers rows in the order of their load times, so any lateness bound is safe.
     job = partial(confirm_vials, store=store, max_lateness="1 day")
     replay(Study.read(spark, data_dir), ["aliquots", "vial_receipts"], job)
-    return read_log(store, CONFIRMED_VIALS)
+    return store.table(CONFIRMED_VIALS).read()

@@ -1,52 +1,43 @@
-"""Ways of writing a stream to a store that neither lose nor double rows on a restart."""
+"""Ways of writing a stream to a stored table that neither lose nor double rows on a restart."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortline.sources.schemas import TableSchema
 from cohortline.sources.scratch import scratch_scope
-from cohortline.sources.store import Store
+from cohortline.sources.store import Notes, StoredTable
 
 
 def for_each_batch(
     rows: DataFrame,
-    store: Store,
-    schema: TableSchema,
-    write: Callable[[DataFrame, int], object],
+    table: StoredTable,
+    write: Callable[[DataFrame, Notes], object],
     mode: str = "append",
 ) -> DataStreamWriter:
-    """Call ``write(batch, batch_id)``, which must cope with being shown its last batch again."""
+    """Call ``write(batch, notes)`` until it has published the table with those notes.
 
-    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+    After a stop, Spark runs its last batch again. The notes carry the batch number, so a batch
+    that is already in the table is not written twice.
+    """
+
+    def write_once(batch: DataFrame, batch_id: int) -> None:
+        if table.latest().notes.get("batch_id") == batch_id:
+            # Spark still has to compute the batch, to bring its own state up to date.
+            batch.write.format("noop").mode("append").save()
+            return
         with scratch_scope():
-            write(batch, batch_id)
+            write(batch, {"batch_id": batch_id})
 
-    return _checkpointed(rows, store, schema).outputMode(mode).foreachBatch(write_and_tidy)
+    writer = rows.writeStream.option("checkpointLocation", f"{table.location}/checkpoint")
+    return writer.outputMode(mode).foreachBatch(write_once)
 
 
-def keep_current(aggregates: DataFrame, store: Store, schema: TableSchema) -> DataStreamWriter:
+def keep_current(aggregates: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Store the current row of each key of a streaming aggregation, writing only updated keys."""
-    table = store.table(schema)
-    return for_each_batch(aggregates, store, schema, lambda rows, _: table.put(rows), "update")
-
-
-def append_to_log(rows: DataFrame, store: Store, schema: TableSchema) -> DataStreamWriter:
-    """Append each row exactly once to a table whose files are never rewritten."""
-    writer = _checkpointed(schema.conform(rows), store, schema)
-    return writer.format("parquet").option("path", _log_folder(store, schema))
-
-
-def read_log(store: Store, schema: TableSchema) -> DataFrame:
-    """Everything that ``append_to_log`` has committed to a table."""
-    return store.spark.read.schema(schema.ddl).parquet(_log_folder(store, schema))
-
-
-def _checkpointed(rows: DataFrame, store: Store, schema: TableSchema) -> DataStreamWriter:
-    checkpoint = f"{store.location}/{schema.name}/checkpoint"
-    return rows.writeStream.option("checkpointLocation", checkpoint)
+    return for_each_batch(aggregates, table, table.put, mode="update")
 
 
-def _log_folder(store: Store, schema: TableSchema) -> str:
-    return f"{store.location}/{schema.name}/log"
+def append_to(rows: DataFrame, table: StoredTable, mode: str = "append") -> DataStreamWriter:
+    """Append every row that the stream emits."""
+    return for_each_batch(rows, table, table.append, mode)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cohortline.plans.refresh.incremental import rebuild_participants
 from cohortline.plans.timeline.build import build_timeline
 from cohortline.sources.schemas import SUBMITTED_VISITS, TIMELINE, TableSchema
-from cohortline.sources.store import Store
+from cohortline.sources.store import Notes, Store
 from cohortline.sources.study import Study
 from cohortline.streaming.sinks import for_each_batch, keep_current
 from cohortline.streaming.uploads import replay
@@ -39,7 +39,7 @@ def track_first_visits(visits: DataFrame, store: Store) -> DataStreamWriter:
             F.count("*").alias("visits"),
         )
     )
-    return keep_current(state, store, FIRST_VISITS)
+    return keep_current(state, store.table(FIRST_VISITS))
 
 
 def maintain_timeline(visits: DataFrame, study: Study, store: Store) -> DataStreamWriter:
@@ -54,13 +54,13 @@ def maintain_timeline(visits: DataFrame, study: Study, store: Store) -> DataStre
     def study_so_far() -> Study:
         return study.with_tables(submitted_visits=seen.read())
 
-    def add_visits(batch: DataFrame, _: int) -> None:
+    def add_visits(batch: DataFrame, notes: Notes) -> None:
         arrived = seen.written_rows(seen.put(batch))
-        rebuild_participants(study_so_far(), timeline, named_in=arrived)
+        rebuild_participants(study_so_far(), timeline, arrived, notes)
 
     if timeline.latest().number == 0:
         timeline.replace(build_timeline(study_so_far()))
-    return for_each_batch(visits, store, TIMELINE, add_visits)
+    return for_each_batch(visits, timeline, add_visits)
 
 
 def stream_first_visit_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

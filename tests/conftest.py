@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from cohortline.operators.skew import HEAVY_ROWS_SETTING
 from cohortline.session import build_session
 from cohortline.sources.store import Store
 from tests.support.messy import messy_tables
@@ -79,9 +78,3 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
-
-
-@pytest.fixture
-def low_heavy_limit(configure: Callable[[str, object], None]) -> None:
-    """Make the larger groups of the small studies count as heavy."""
-    configure(HEAVY_ROWS_SETTING, 6)

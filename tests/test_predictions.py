@@ -13,6 +13,7 @@ from cohortline.models.classifier import is_held_out
 from cohortline.models.dose_days import predict_dose_days
 from cohortline.models.dropout import score_visits
 from cohortline.models.vial_loss import score_vials
+from cohortline.operators.skew import HEAVY_ROWS_SETTING
 from cohortline.vocabulary import SHOT_STATUSES
 from tests.support.compare import assert_rows, select
 
@@ -111,6 +112,16 @@ def test_dose_days_cover_odd_rows_and_ignore_their_own_day(spark, messy_dir):
     assert expected and values_by(repeated, key, "predicted_day") == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("predict", [score_visits, predict_dose_days])
+def test_predictions_do_not_depend_on_which_keys_are_heavy(spark, messy_dir, configure, predict):
+    def predictions():
+        return {row[:-1]: row[-1] for row in predict(Study.read(spark, messy_dir)).collect()}
+
+    expected = predictions()
+    configure(HEAVY_ROWS_SETTING, 6)
+    assert predictions() == pytest.approx(expected)
+
+
 def test_visit_patterns_are_tight_and_settled(spark, medium_dir):
     people = queries.visit_pattern_clusters(spark, medium_dir).toPandas()
     points = np.log1p(people[["visit_days", "span_days", "longest_gap"]].to_numpy(float))

@@ -12,7 +12,6 @@ from cohortline.cli import STREAM_JOBS
 from cohortline.sources.schemas import TIMELINE
 from cohortline.sources.store import StoredTable
 from cohortline.streaming import doses, monitoring, receipts, visits
-from cohortline.streaming.sinks import read_log
 from cohortline.streaming.uploads import catch_up, read_uploads
 from tests.support.compare import assert_matches_definition, assert_rows
 from tests.support.messy import messy_tables
@@ -92,8 +91,9 @@ def test_timeline_is_right_after_every_batch(spark, landing, store, folder, stud
     job = visits.maintain_timeline(landing.upload("submitted_visits", first), study, store)
     assert_timeline_of([])
     crash_after_publishing(job, TIMELINE, monkeypatch)
+    published = store.table(TIMELINE).latest()
     catch_up(job)
-    assert store.table(TIMELINE).latest().counts == {}
+    assert store.table(TIMELINE).latest() == published
     assert_timeline_of(first)
 
     catch_up(visits.maintain_timeline(landing.upload("submitted_visits", second), study, store))
@@ -116,20 +116,22 @@ def test_each_receipt_is_counted_once_or_quarantined(spark, landing, store, fold
     assert 0 < quarantined == len(TABLES["vial_receipts"]) - counted
 
 
-def test_new_doses_are_only_ever_appended(landing, store, folder):
-    files = []
+def test_new_doses_are_appended_once_and_never_rewritten(landing, store, folder, monkeypatch):
+    table, files = store.table(doses.DOSE_REPORTS), []
     for rows in random_halves("accrual_doses"):
-        catch_up(doses.pass_on_new_reports(landing.upload("accrual_doses", rows), store))
-        files.append(set(read_log(store, doses.DOSE_REPORTS).inputFiles()))
+        job = doses.pass_on_new_reports(landing.upload("accrual_doses", rows), store)
+        crash_after_publishing(job, doses.DOSE_REPORTS, monkeypatch)
+        catch_up(job)
+        files.append(set(table.read().inputFiles()))
     assert files[0] < files[1]
-    assert_matches_definition(read_log(store, doses.DOSE_REPORTS), "stream_new_doses", folder)
+    assert_matches_definition(table.read(), "stream_new_doses", folder)
 
 
 def test_vials_are_confirmed_whichever_side_comes_first(landing, store, folder):
     for listed, scanned in zip(random_halves("aliquots"), random_halves("vial_receipts")):
         streams = landing.upload("aliquots", listed), landing.upload("vial_receipts", scanned)
         catch_up(receipts.confirm_vials(*streams, store))
-    confirmed = read_log(store, receipts.CONFIRMED_VIALS)
+    confirmed = store.table(receipts.CONFIRMED_VIALS).read()
     assert_matches_definition(confirmed, "stream_vial_receipt_match", folder)
 
 
