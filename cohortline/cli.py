@@ -74,10 +74,14 @@ def _export(options: Namespace) -> None:
 def _query(options: Namespace) -> None:
     """Run a ready-made query, and write its result or show its first rows."""
     result = getattr(queries, options.name)(build_session(), options.input)
-    if options.output:
-        result.write.format(options.format).option("header", True).save(options.output)
-    else:
+    if not options.output:
         _show(result)
+    elif options.format == "csv":
+        texts = result.select([result[name].cast("string") for name in result.columns])
+        keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        texts.write.csv(options.output, header=True, escape='"', **keep_spaces)
+    else:
+        result.write.format(options.format).save(options.output)
 
 
 def _list(_: Namespace) -> None:
@@ -103,7 +107,7 @@ def _study(spark: SparkSession, options: Namespace) -> Study:
     if options.input:
         return Study.read(spark, options.input)
     if not options.database:
-        raise SystemExit("this command needs --input or --database")
+        raise SystemExit("this job needs --input or --database")
     return _database(spark, options.database).fetch_study()
 
 
@@ -128,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def storing_command(name: str, run: Callable[[Namespace], None]) -> argparse.ArgumentParser:
         subparser = command(name, run)
-        source = subparser.add_mutually_exclusive_group()
+        source = subparser.add_mutually_exclusive_group(required=run is not _stream)
         source.add_argument("--input", help="folder with the study's Parquet tables")
         source.add_argument("--database", help="JSON file that describes a JDBC source")
         subparser.add_argument("--store", required=True, help="folder of the published tables")

@@ -26,7 +26,7 @@ def week_start(number: ColumnOrName) -> Column:
 
 def month_label(moment: ColumnOrName) -> Column:
     """The month of a date or zoneless timestamp, as yyyy-MM."""
-    return F.date_format(F.to_date(moment), "yyyy-MM")
+    return F.substring_index(F.to_date(moment).cast("string"), "-", 2)
 
 
 def zoneless(moment: datetime) -> Column:

@@ -15,7 +15,7 @@ from cohortline.functions.columns import first_label, or_else
 from cohortline.functions.records import is_void_aliquot, is_void_dose, is_void_specimen
 from cohortline.models.classifier import logistic
 from cohortline.operators.frames import stack
-from cohortline.plans.samples.vials import with_receipts
+from cohortline.plans.samples.vials import with_receipts_by_specimen
 from cohortline.sources.scratch import materialize
 from cohortline.sources.study import Study
 
@@ -46,9 +46,8 @@ def count_comments(study: Study) -> DataFrame:
 
     A specimen counts as arrived with its first vial, since its vials travel together.
     """
-    vials = with_receipts(study.aliquots, study).withColumn(
-        "arrived", F.col("received_at").isNotNull()
-    )
+    vials = with_receipts_by_specimen(study.aliquots, study)
+    vials = vials.withColumn("arrived", F.isnotnull("received_at"))
     shipped = vials.groupBy("specimen_id").agg(F.bool_or("arrived").alias("arrived"))
     specimens = study.biospecimens.join(shipped, "specimen_id", "left")
     doses = study.submitted_doses.withColumn("arrived", F.lit(None).cast("boolean"))

@@ -26,7 +26,7 @@ def count_changes(labelled: DataFrame) -> dict[str, int]:
     counts = dict(labelled.groupBy(CHANGE_TYPE).count().collect())
     if REFUSED in counts:
         raise ConflictingRowsError(f"{counts[REFUSED]} keys are null or have differing rows")
-    return counts
+    return {INSERTED: 0, UPDATED: 0, **counts}
 
 
 def is_change() -> Column:

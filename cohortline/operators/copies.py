@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.operators.frames import shuffle_partitions
+
 _COPIES_PER_BLOCK = 10_000
 
 
@@ -15,6 +17,6 @@ def repeat_rows(rows: DataFrame, copies: str, spread: bool = True) -> DataFrame:
     block_size = F.lit(_COPIES_PER_BLOCK)
     blocks = rows.withColumn("_start", F.explode(F.sequence(F.lit(1), F.col(copies), block_size)))
     if spread:
-        blocks = blocks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        blocks = blocks.repartition(shuffle_partitions(rows))
     numbers = F.sequence("_start", F.least(F.col("_start") + block_size - 1, copies))
     return blocks.withColumn("copy_number", F.explode(numbers)).drop("_start")

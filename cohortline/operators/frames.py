@@ -6,6 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Ids share a stem if they differ only in this many last characters.
+_SERIAL_LENGTH = 2
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the table's session uses for a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name, with null where a table lacks a column."""
@@ -30,3 +38,19 @@ def join_spreading_nulls(
     route = F.coalesce(key, F.concat_ws("/", *spread_by))
     matches = (route == F.col("_right_key")) & F.col(key).isNotNull()
     return left.join(right.withColumnRenamed(key, "_right_key"), matches, "left").drop("_right_key")
+
+
+def join_keeping_serials_together(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left join on a unique text id that sends consecutively numbered ids to the same task.
+
+    A plain join scatters a parent's children, so an aggregation by parent that follows can merge
+    nothing before its own shuffle. Few ids can share a stem, so no stem is heavy, and ids of any
+    other form are joined just as correctly.
+    """
+    partitions = shuffle_partitions(left)
+    task = F.pmod(F.hash(F.left(key, F.length(key) - _SERIAL_LENGTH)), partitions)
+
+    def place(side: DataFrame) -> DataFrame:
+        return side.withColumn("_task", task).repartitionById(partitions, "_task")
+
+    return place(left).join(place(right), [key, "_task"], "left").drop("_task")

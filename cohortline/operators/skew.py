@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.operators.frames import stack
+from cohortline.operators.frames import shuffle_partitions, stack
 from cohortline.operators.groups import Groups, HeavyGroups
 
 HEAVY_ROWS_SETTING = "spark.cohortline.heavyKeyRows"
@@ -19,8 +19,9 @@ DEFAULT_HEAVY_ROWS = 200_000
 # the ordinary plan.
 MAX_HEAVY_KEYS = 5_000
 
-# The probe sees about this many rows of a key that is just at the limit.
+# For a key that is just at the limit: the rows that the probe sees, and the tasks that it gets.
 _PROBED_ROWS = 200
+_TASKS_AT_THE_LIMIT = 8
 
 KeyTest = Callable[[Column], Column]
 
@@ -46,21 +47,18 @@ def split_heavy_keys(
     ``keys`` has one column and one row for each row of work. ``build`` must narrow its inputs to
     the keys that pass the test that it is given.
     """
-    spark = keys.sparkSession
     (key,) = keys.columns
-    heavy = find_heavy_keys(keys, row_limit or heavy_row_limit(spark))
+    row_limit = row_limit or heavy_row_limit(keys.sparkSession)
+    heavy = find_heavy_keys(keys, row_limit)
     if not heavy:
         return build(lambda _: F.lit(True), Groups(key))
 
     def is_heavy(value: Column) -> Column:
         return value.isNull() | value.isin([each for each in heavy if each is not None])
 
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        math.ceil(sum(heavy.values()) / DEFAULT_HEAVY_ROWS),
-    )
-    ordinary_part = build(lambda value: ~is_heavy(value), Groups(key))
-    return ordinary_part.unionByName(build(is_heavy, HeavyGroups(key, tasks)))
+    tasks = math.ceil(_TASKS_AT_THE_LIMIT * sum(heavy.values()) / row_limit)
+    heavy_part = build(is_heavy, HeavyGroups(key, min(tasks, shuffle_partitions(keys))))
+    return build(lambda value: ~is_heavy(value), Groups(key)).unionByName(heavy_part)
 
 
 def per_key(

@@ -1,6 +1,6 @@
 """Calendar anchors: the Sunday before a participant's first visit. The accrual feed's date wins."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.operators.changes import OLD_VALUES, is_change, update_columns
@@ -9,23 +9,26 @@ from cohortline.sources.store import Store
 from cohortline.sources.study import Study
 
 
+def accrual_anchors(study: Study) -> DataFrame:
+    """The accrual master list, with its date named ``accrual_anchor``."""
+    return study.accrual_participants.withColumnRenamed("anchor_date", "accrual_anchor")
+
+
+def best_anchor() -> Column:
+    """The anchor of a row that has both master lists' dates."""
+    return F.coalesce("accrual_anchor", "anchor_date")
+
+
 def repair_anchors(study: Study) -> DataFrame:
     """The master list with known accrual anchors copied in, rows labelled."""
     both = study.participants.join(accrual_anchors(study), "participant_id", "left")
-    anchor = F.coalesce("accrual_anchor", "anchor_date")
-    return update_columns(both, {"anchor_date": anchor}).drop("accrual_anchor")
+    return update_columns(both, {"anchor_date": best_anchor()}).drop("accrual_anchor")
 
 
 def known_anchors(study: Study) -> DataFrame:
     """The anchor of everyone for whom either master list gives one."""
     both = study.participants.join(accrual_anchors(study), "participant_id", "full")
-    anchor = F.coalesce("accrual_anchor", "anchor_date").alias("anchor_date")
-    return both.select("participant_id", anchor).dropna()
-
-
-def accrual_anchors(study: Study) -> DataFrame:
-    """The accrual master list, with its date named ``accrual_anchor``."""
-    return study.accrual_participants.withColumnRenamed("anchor_date", "accrual_anchor")
+    return both.select("participant_id", best_anchor().alias("anchor_date")).dropna()
 
 
 def sync_anchor_dates(

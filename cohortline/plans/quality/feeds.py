@@ -29,7 +29,7 @@ def find_visit_drift(study: Study, people: Groups) -> DataFrame:
             "submitted.*",
             days_between("submitted.study_day", "accrual.study_day").alias("drift_days"),
         )
-        .where(F.abs("drift_days") > MAX_DRIFT_DAYS)
+        .where(~F.col("drift_days").between(-MAX_DRIFT_DAYS, MAX_DRIFT_DAYS))
     )
     accrual_days = (
         visits.where(F.col("feed") == ACCRUAL)
@@ -38,8 +38,9 @@ def find_visit_drift(study: Study, people: Groups) -> DataFrame:
     )
 
     def candidate(side: str) -> Column:
-        distance = F.abs(days_between("study_day", f"{side}.study_day")).alias("distance")
-        return F.when(distance <= MAX_DRIFT_DAYS, F.struct(distance, f"{side}.visit_index"))
+        distance = F.abs(F.col("study_day").cast("bigint") - F.col(side)["study_day"])
+        ranked = F.struct(distance.alias("distance"), f"{side}.visit_index")
+        return F.when(distance <= MAX_DRIFT_DAYS, ranked)
 
     return join_neighbours(drifted, accrual_days, people, on="study_day").select(
         "participant_id",

@@ -1,8 +1,6 @@
 """Links between the tables that lead nowhere, or to the wrong person."""
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.functions.columns import or_else
@@ -15,52 +13,54 @@ from cohortline.sources.schemas import INPUT_TABLES
 from cohortline.sources.scratch import materialize
 from cohortline.sources.study import Study
 
-
-class Link(NamedTuple):
-    """A column of a child table that should name a row of a parent table by its key."""
-
-    child: str
-    column: str
-    parent: str
-
-
-LINKS = (
-    Link("submitted_visits", "participant_id", "participants"),
-    Link("visit_offsets", "participant_id", "participants"),
-    Link("submitted_doses", "participant_id", "participants"),
-    Link("biospecimens", "participant_id", "participants"),
-    Link("accrual_participants", "participant_id", "participants"),
-    Link("accrual_visits", "participant_id", "accrual_participants"),
-    Link("accrual_doses", "participant_id", "accrual_participants"),
-    Link("test_reports", "visit_id", "submitted_visits"),
-    Link("biospecimens", "visit_id", "submitted_visits"),
-    Link("aliquots", "specimen_id", "biospecimens"),
-    Link("vial_receipts", "current_label", "aliquots"),
-)
-
-
-def audit_link(study: Study, link: Link) -> DataFrame:
-    """One row that counts a link's child rows, and those with no or an unknown parent."""
-    (parent_key,) = INPUT_TABLES[link.parent].key
-    parents = study.table(link.parent).select(F.col(parent_key).alias("parent_id"))
-    named = study.table(link.child).groupBy(F.col(link.column).alias("named_id")).count()
-    dangles = F.col("named_id").isNotNull() & F.col("parent_id").isNull()
-    counts = named.join(parents, F.col("named_id") == F.col("parent_id"), "left").agg(
-        F.sum("count").alias("child_rows"),
-        F.sum(F.when(F.col("named_id").isNull(), F.col("count"))).alias("null_rows"),
-        F.sum(F.when(dangles, F.col("count"))).alias("dangling_rows"),
-        F.count_if(dangles).alias("dangling_ids"),
+# For each parent table, its child tables and the column with which they name a parent's key.
+LINKS = {
+    "participants": {
+        "submitted_visits": "participant_id",
+        "visit_offsets": "participant_id",
+        "submitted_doses": "participant_id",
+        "biospecimens": "participant_id",
+        "accrual_participants": "participant_id",
+    },
+    "accrual_participants": {"accrual_visits": "participant_id", "accrual_doses": "participant_id"},
+    "submitted_visits": {"test_reports": "visit_id", "biospecimens": "visit_id"},
+    "biospecimens": {"aliquots": "specimen_id"},
+    "aliquots": {"vial_receipts": "current_label"},
+}
+
+
+def audit_links_to(study: Study, parent: str) -> DataFrame:
+    """One row per child table that counts its rows, and those with no or an unknown parent.
+
+    The parent's and all children's mentions of an id meet in one aggregation, so no join is needed.
+    """
+    (key,), children = INPUT_TABLES[parent].key, LINKS[parent]
+    mentions = stack(
+        study.table(table).select(F.col(column).alias("id"), F.lit(table).alias("table"))
+        for table, column in {parent: key, **children}.items()
     )
-    return counts.select(
-        F.lit(link.child).alias("child_table"),
-        F.lit(link.parent).alias("parent_table"),
-        *[or_else(name, 0).alias(name) for name in counts.columns],
+    ids = mentions.groupBy("id").agg(
+        *[F.count_if(F.col("table") == table).alias(table) for table in (parent, *children)]
     )
+    is_unknown = F.isnotnull("id") & (F.col(parent) == 0)
+
+    def audit(child: str) -> Column:
+        rows = F.col(child)
+        return F.struct(
+            F.lit(child).alias("child_table"),
+            F.lit(parent).alias("parent_table"),
+            or_else(F.sum(rows), 0).alias("child_rows"),
+            or_else(F.sum(F.when(F.isnull("id"), rows)), 0).alias("null_rows"),
+            or_else(F.sum(F.when(is_unknown, rows)), 0).alias("dangling_rows"),
+            F.count_if(is_unknown & (rows > 0)).alias("dangling_ids"),
+        )
+
+    return ids.agg(F.array(*map(audit, children)).alias("audits")).select(F.inline("audits"))
 
 
 def audit_links(study: Study) -> DataFrame:
     """The audit of every link between the study's tables."""
-    return stack(audit_link(study, link) for link in LINKS)
+    return stack(audit_links_to(study, parent) for parent in LINKS)
 
 
 def find_mixups(study: Study) -> DataFrame:

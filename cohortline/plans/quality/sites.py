@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.text import site_of
 from cohortline.operators.groups import Groups
-from cohortline.plans.master_data.anchors import known_anchors
+from cohortline.plans.master_data.anchors import accrual_anchors, best_anchor
 from cohortline.plans.master_data.offsets import compute_offsets
 from cohortline.plans.per_participant import per_participant
 from cohortline.plans.samples.vials import valid_specimens
@@ -16,14 +16,13 @@ LATE_AFTER_DAYS = 90
 
 def measure_visit_lags(study: Study, people: Groups) -> DataFrame:
     """Every submitted visit with the days from its calendar date to its load, if known."""
-    listed = study.participants.select("participant_id", F.lit(True).alias("is_listed"))
     details = (
         compute_offsets(study)
-        .join(known_anchors(study), "participant_id", "left")
-        .join(listed, "participant_id", "left")
+        .join(study.participants.withColumn("is_listed", F.lit(True)), "participant_id", "left")
+        .join(accrual_anchors(study), "participant_id", "left")
     )
     study_day = F.col("raw_day").cast("bigint") - F.col("offset_value")
-    lag = F.datediff("loaded_at", "anchor_date") - study_day
+    lag = F.datediff("loaded_at", best_anchor()) - study_day
     return people.lookup(study.submitted_visits, details, "left").select(
         "visit_id", "visit_number", "raw_day", "is_listed", lag.alias("lag_days")
     )

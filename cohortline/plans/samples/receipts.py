@@ -45,7 +45,8 @@ def age_outstanding_vials(study: Study) -> DataFrame:
     age = F.col("age")
     bands = {"0-30": age <= 30, "31-90": age <= 90, "91-365": age <= 365}
     by_specimen = (
-        vials.with_receipts(vials.valid_aliquots(study), study, "left_anti")
+        vials.with_receipts_by_specimen(vials.valid_aliquots(study), study)
+        .where(F.isnull("received_at"))
         .withColumn("age", F.datediff(latest_listing, "loaded_at"))
         .groupBy(
             "specimen_id",

@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 from cohortline.functions.columns import first_label, or_else
 from cohortline.functions.dates import month_label
 from cohortline.functions.text import participant_of, site_of
-from cohortline.plans.samples.collection import build_sample_collection
-from cohortline.plans.samples.totals import total_vials_by_visit
+from cohortline.plans.per_participant import per_participant
+from cohortline.plans.samples.collection import (
+    build_sample_collection,
+    consistent_quantities,
+    stated_quantities,
+)
+from cohortline.plans.samples.totals import total_vials_by_visit, with_sample_totals
 from cohortline.plans.samples.vials import valid_aliquots
-from cohortline.plans.timeline.build import build_timeline
+from cohortline.plans.timeline.build import timeline_rows
+from cohortline.plans.timeline.events import EVENT_TABLES
 from cohortline.sources.schemas import SAMPLE_COLLECTION
 from cohortline.sources.study import Study
 from cohortline.vocabulary import ALL, NONE
@@ -37,12 +43,22 @@ def roll_up_fulfilment(samples: DataFrame) -> DataFrame:
     return totals.fillna(ALL).withColumn("serum_rate", rate)
 
 
-def cube_available_serum(timeline: DataFrame, samples: DataFrame) -> DataFrame:
-    """Received serum by cohort, dose and time since the dose, with every subtotal."""
+def timeline_with_serum(study: Study) -> DataFrame:
+    """The timeline with the sample table's ``serum_received``, which spares building that table."""
+    visits = per_participant(study, timeline_rows, EVENT_TABLES)
+    stated = stated_quantities()
+    return (
+        with_sample_totals(visits, study, unique_by=list(SAMPLE_COLLECTION.key))
+        .withColumns({name: stated[name] for name in ("serum_submitted", "serum_received")})
+        .withColumn("serum_received", consistent_quantities()["serum_received"])
+    )
+
+
+def cube_available_serum(timeline: DataFrame) -> DataFrame:
+    """A timeline's ``serum_received`` by cohort, dose and time since it, with every subtotal."""
     days = F.col("days_since_dose")
     windows = {"181+": days > 180, "61-180": days > 60, "14-60": days > 13, "0-13": days >= 0}
-    with_serum = samples.where(F.col("serum_received") > 0)
-    visits = timeline.join(with_serum, list(SAMPLE_COLLECTION.key)).select(
+    visits = timeline.where(F.col("serum_received") > 0).select(
         or_else("cohort", NONE).alias("cohort"),
         or_else("dose_status", NONE).alias("dose_status"),
         first_label(windows, default=NONE).alias("dose_window"),
@@ -107,8 +123,7 @@ def sample_fulfilment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_availability_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much received serum exists by cohort, dose and time since the dose."""
-    study = Study.read(spark, data_dir)
-    return cube_available_serum(build_timeline(study), build_sample_collection(study))
+    return cube_available_serum(timeline_with_serum(Study.read(spark, data_dir)))
 
 
 def top_serum_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from cohortline.functions.columns import or_else
 from cohortline.functions.records import is_void_aliquot
 from cohortline.operators.frames import join_spreading_nulls
-from cohortline.plans.samples.vials import is_pbmc, is_serum, received_serum_volume, with_receipts
+from cohortline.plans.samples.vials import (
+    is_pbmc,
+    is_serum,
+    received_serum_volume,
+    with_receipts_by_specimen,
+)
 from cohortline.sources.study import Study
 
 # The totals, with the types in which they are published.
@@ -33,7 +38,7 @@ def total_vials_by_specimen(study: Study) -> DataFrame:
     is_measured = listed.isNotNull()
     came_as_serum = is_measured & is_serum("material_type")
     return (
-        with_receipts(aliquots, study)
+        with_receipts_by_specimen(aliquots, study)
         .groupBy("specimen_id")
         .agg(
             F.count("*").alias("vials"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortline.functions.columns import ColumnOrName
 from cohortline.functions.records import is_void_aliquot, is_void_specimen
 from cohortline.functions.text import equals_ignoring_case
+from cohortline.operators.frames import join_keeping_serials_together
 from cohortline.sources.study import Study
 
 
@@ -52,3 +53,8 @@ def keyed_by_aliquot(receipts: DataFrame) -> DataFrame:
 def with_receipts(vials: DataFrame, study: Study, how: str = "left") -> DataFrame:
     """Join vials to their receipts. Labels are unique on both sides, so no key can be heavy."""
     return vials.join(keyed_by_aliquot(study.vial_receipts), "aliquot_id", how)
+
+
+def with_receipts_by_specimen(vials: DataFrame, study: Study) -> DataFrame:
+    """Vials with any receipt, arranged so that totalling them by specimen shuffles few rows."""
+    return join_keeping_serials_together(vials, keyed_by_aliquot(study.vial_receipts), "aliquot_id")

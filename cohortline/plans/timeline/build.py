@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.functions.columns import first_label, or_else
+from cohortline.functions.columns import first_label
 from cohortline.functions.text import main_cohort
 from cohortline.operators.groups import Groups
 from cohortline.plans.per_participant import per_participant
@@ -31,7 +31,7 @@ def resolve_cohorts(pairs: DataFrame, people: Groups) -> DataFrame:
 
 
 def timeline_rows(study: Study, people: Groups) -> DataFrame:
-    """The timeline of one set of participants."""
+    """The timeline of one set of participants, with a null id for visits not submitted yet."""
     visits = visits_with_dose_state(study, people)
     pairs = pair_feeds(visits, "visit_id", "visit_number", "repaired_cohort", *_STATE_COLUMNS)
     data_status = first_label({SUBMITTED_DATA_STATUS: is_submitted()}, ACCRUAL_DATA_STATUS)
@@ -40,7 +40,7 @@ def timeline_rows(study: Study, people: Groups) -> DataFrame:
         "visit_index",
         "cohort",
         F.col("accrual.visit_number").alias("accrual_visit_number"),
-        or_else("submitted.visit_id", NOT_APPLICABLE).alias("visit_id"),
+        "submitted.visit_id",
         *[from_leading_feed(name).alias(name) for name in _STATE_COLUMNS],
         data_status.alias("data_status"),
     )
@@ -48,7 +48,7 @@ def timeline_rows(study: Study, people: Groups) -> DataFrame:
 
 def build_timeline(study: Study) -> DataFrame:
     """Every participant's visits, numbered, with cohort, dose state and provenance."""
-    return per_participant(study, timeline_rows, EVENT_TABLES)
+    return per_participant(study, timeline_rows, EVENT_TABLES).fillna({"visit_id": NOT_APPLICABLE})
 
 
 def visit_vaccination_timeline(

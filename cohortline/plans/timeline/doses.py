@@ -47,11 +47,10 @@ def count_list_entries(records: DataFrame, people: Groups) -> DataFrame:
         .when(dated, F.col("accrual_reports"))
     )
     has_list = F.col("has_submitted_visit") & F.col("has_submitted_dose")
-    return counted.withColumns(
-        {
-            "entries": F.when(is_kind(DOSE) & has_list & (entries > 0), entries),
-            "dose_source": F.when(matched, "both").otherwise(F.col("feed")),
-        }
+    return counted.select(
+        *records.columns,
+        F.when(is_kind(DOSE) & has_list & (entries > 0), entries).alias("entries"),
+        F.when(matched, "both").otherwise(F.col("feed")).alias("dose_source"),
     )
 
 

@@ -47,14 +47,14 @@ def deal_into_histories(records: DataFrame, people: Groups) -> DataFrame:
         .withColumn("for_list", F.explode(F.lit([False, True])))
         .withColumn("copies", F.when(for_list, F.col("entries")).otherwise(own_copies))
     )
-    return events.where(F.col("copies").isNotNull()).withColumns(
-        {
-            "feed": F.when(for_list, SUBMITTED).otherwise(F.col("feed")),
-            "study_day": F.coalesce(day, F.when(~is_kind(TEST), UNKNOWN_DAY)),
-            "is_undated": F.isnull("study_day"),
-            "shown_status": F.when(~is_kind(TEST), or_else("dose_status", NOT_APPLICABLE)),
-        }
-    )
+    placed = {
+        "feed": F.when(for_list, SUBMITTED).otherwise(F.col("feed")),
+        "study_day": F.coalesce(day, F.when(~is_kind(TEST), UNKNOWN_DAY)),
+        "is_undated": F.isnull("study_day"),
+        "shown_status": F.when(~is_kind(TEST), or_else("dose_status", NOT_APPLICABLE)),
+    }
+    unused = ("for_list", "entries", "dose_source", "serum_plan_text", "pbmc_plan_text")
+    return events.where(F.col("copies").isNotNull()).withColumns(placed).drop(*unused)
 
 
 def order_events(records: DataFrame, people: Groups) -> SortedGroups:

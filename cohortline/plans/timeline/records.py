@@ -108,12 +108,13 @@ def gather(records: list[DataFrame], people: Groups, **facts: Column) -> DataFra
         return F.when(F.col("feed") == SUBMITTED, submitted).otherwise(F.col(accrual))
 
     is_listed = by_feed(F.col("in_submitted_list"), "in_accrual_list")
-    return rows.where(~is_kind(LISTING) & (is_listed | ~is_kind(VISIT))).withColumns(
-        {
-            "study_day": by_feed(F.col("day") - F.col("offset_value"), "day"),
-            "repaired_cohort": by_feed(F.coalesce("latest_report.cohort", "cohort"), "cohort"),
-        }
-    )
+    repaired = {
+        "study_day": by_feed(F.col("day") - F.col("offset_value"), "day"),
+        "repaired_cohort": by_feed(F.coalesce("latest_report.cohort", "cohort"), "cohort"),
+    }
+    used_up = ("day", "offset_value", "latest_report", "in_submitted_list", "in_accrual_list")
+    kept = rows.where(~is_kind(LISTING) & (is_listed | ~is_kind(VISIT)))
+    return kept.withColumns(repaired).drop("anchor_date", *used_up)
 
 
 def _records(rows: DataFrame, feed: str, kind: str, day: ColumnOrName, *details: str) -> DataFrame:

@@ -42,8 +42,8 @@ def label_specimens_with_shots(study: Study) -> DataFrame:
 
 def usable_serum(study: Study) -> DataFrame:
     """Valid serum specimens of which at least one valid vial has reached the central store."""
-    received = vials.with_receipts(vials.valid_aliquots(study), study, "left_semi")
-    stocked = received.select("specimen_id").distinct()
+    listed = vials.with_receipts_by_specimen(vials.valid_aliquots(study), study)
+    stocked = listed.where(F.isnotnull("received_at")).select("specimen_id").distinct()
     serum = vials.valid_specimens(study).where(vials.is_serum("specimen_type"))
     return serum.join(stocked, "specimen_id", "left_semi")
 

@@ -76,7 +76,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, location: str | None = None, gate: Gate | None = None):
         self.spark = spark
-        self.location = location or output_folder(spark)
+        self.location = (location or output_folder(spark)).rstrip("/")
         self.gate = gate
 
     def table(self, schema: TableSchema) -> StoredTable:
@@ -160,7 +160,7 @@ class StoredTable:
             stored = stored.join(scope, scope.columns, "left_semi")
         different = changes.changed_rows(stored, self.schema.conform(batch), self.schema.key)
         draft = self._write(current, different, notes)
-        if not draft.counts:
+        if not any(draft.counts.values()):
             return self._publish(draft.made_of(current.folders))
         return self._publish_patch(current, draft)
 

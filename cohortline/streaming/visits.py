@@ -24,7 +24,6 @@ FIRST_VISITS = TableSchema(
     },
     key=("participant_id",),
 )
-VISITS_SEEN = TableSchema("streamed_visits", SUBMITTED_VISITS.columns, SUBMITTED_VISITS.key)
 
 
 def track_first_visits(visits: DataFrame, store: Store) -> DataStreamWriter:
@@ -43,13 +42,13 @@ def track_first_visits(visits: DataFrame, store: Store) -> DataStreamWriter:
 
 
 def maintain_timeline(visits: DataFrame, study: Study, store: Store) -> DataStreamWriter:
-    """Keep the stored timeline equal to a full build over the visits streamed so far.
+    """Keep the stored timeline equal to a full build over the visits that the store has seen.
 
-    One visit can renumber and re-date all others of its participant, so the visits are kept in a
-    table and each batch rebuilds the participants that it names. Both writes are keyed, which makes
-    a repeated batch harmless. A new store first gets the timeline of the accrual feed alone.
+    One visit can renumber and re-date all others of its participant, so each batch is added to the
+    store's visit table and the participants that it names are rebuilt. The job carries on from a
+    refresh; a new store first gets the timeline of the accrual feed alone.
     """
-    seen, timeline = store.table(VISITS_SEEN), store.table(TIMELINE)
+    seen, timeline = store.table(SUBMITTED_VISITS), store.table(TIMELINE)
 
     def study_so_far() -> Study:
         return study.with_tables(submitted_visits=seen.read())
@@ -59,7 +58,9 @@ def maintain_timeline(visits: DataFrame, study: Study, store: Store) -> DataStre
         rebuild_participants(study_so_far(), timeline, arrived, notes)
 
     if timeline.latest().number == 0:
-        timeline.replace(build_timeline(study_so_far()))
+        timeline.replace(build_timeline(study_so_far()), {"begun_by_stream": True})
+    elif seen.latest().number == 0 and "begun_by_stream" not in timeline.latest().notes:
+        raise ValueError(f"{store.location} lacks the visits behind its timeline; refresh it first")
     return for_each_batch(visits, timeline, add_visits)
 
 

@@ -12,7 +12,7 @@ from cohortline.operators import ordered
 from cohortline.operators.asof import join_neighbours
 from cohortline.operators.components import connected_components
 from cohortline.operators.copies import repeat_rows
-from cohortline.operators.frames import join_spreading_nulls
+from cohortline.operators.frames import join_keeping_serials_together, join_spreading_nulls
 from cohortline.operators.groups import Groups, HeavyGroups
 from cohortline.operators.intervals import count_covering, each_step
 from cohortline.operators.skew import HEAVY_ROWS_SETTING, find_heavy_keys, lookup, per_key
@@ -127,6 +127,15 @@ def test_rows_without_a_key_match_nothing_whatever_spreads_them(spark):
     assert_rows(joined, [(None, "a", None), ("a", "b", 1)])
 
 
+def test_serial_ids_meet_in_one_task_but_a_long_series_is_spread(spark):
+    ids = spark.range(20_000).select(F.format_string("pool_%05d", "id").alias("key"), "id")
+    joined = join_keeping_serials_together(ids, ids.withColumnRenamed("id", "result"), "key")
+    assert joined.where("id = result").count() == 20_000
+    assert largest_task_share(joined) < 0.25
+    places = joined.select(F.floor(F.col("id") / 100), F.spark_partition_id())
+    assert places.distinct().count() == 200
+
+
 def test_repeating_across_block_borders(spark):
     counts = [1, 9_999, 10_000, 10_001, 25_000]
     copies = repeat_rows(spark.createDataFrame([(n,) for n in counts], "n bigint"), "n")

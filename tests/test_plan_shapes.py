@@ -7,6 +7,7 @@ from cohortline import Study, queries
 from cohortline.plans.quality.issues import find_issues
 from cohortline.plans.refresh.rehearsals import FIRST_RUN_CUTOFF
 from cohortline.plans.samples.collection import build_sample_collection
+from cohortline.plans.samples.totals import total_vials_by_specimen
 from cohortline.plans.timeline.build import build_timeline
 from tests.support.compare import assert_rows
 from tests.support.plans import operators, physical_plan
@@ -48,6 +49,10 @@ def test_sample_table_reads_each_table_once(study):
     assert operators(build_sample_collection(study))["Scan"] == 7
 
 
+def test_vials_are_totalled_without_a_shuffle_beyond_those_of_their_join(study):
+    assert operators(total_vials_by_specimen(study))["Exchange"] == 3
+
+
 def test_issue_report_needs_no_join(study):
     assert "Join" not in physical_plan(find_issues(study))
 

@@ -74,6 +74,21 @@ def test_failure_is_recorded_and_a_plain_rerun_takes_newer_input(spark, messy_di
     assert_results_are_current(store, messy_dir)
 
 
+def test_absurd_values_do_not_stop_the_run(spark, study_dir, store):
+    huge = "9" * 400
+    folder = study_dir(
+        participants=[("p",)],
+        accrual_participants=[("p",)],
+        submitted_visits=[("v1", "p", 1, -(2**31)), ("v2", "p", 2, 2**31 - 1)],
+        accrual_visits=[("p", 2**31 - 1, 0, None, None, huge, "many")],
+        submitted_doses=[("p", "Dose 3", None, 2**31 - 1)],
+        accrual_doses=[("p", 1, "Dose 3", None, f"-{huge}")],
+    )
+    run_refresh(spark, folder, store.location)
+    assert store.table(TIMELINE).read().count() == 2
+    assert_rows(store.table(DATA_ISSUES).read(), [("p", "bad_number"), ("p", "missing_anchor")])
+
+
 def test_corrections_in_the_source_reach_the_store(spark, study_dir, store):
     first = ("v1", "p", 1, 10)
     before = study_dir(

@@ -50,7 +50,8 @@ def test_upsert_inserts_updates_and_keeps(table, rows):
 def test_repeated_upsert_changes_nothing(table, rows):
     batch = rows(("a", "", 1.7), ("a", "", 1.7), ("b", None, -1.0))
     first, second = table.upsert(batch), table.upsert(batch)
-    assert (first.inserted, second.counts, second.folders) == (2, {}, first.folders)
+    assert (first.inserted, second.inserted, second.updated) == (2, 0, 0)
+    assert second.folders == first.folders
     assert_rows(table.read_with_changes(second).select("change_type"), [("unchanged",)] * 2)
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cohortline import Study
 from cohortline.cli import STREAM_JOBS
+from cohortline.plans.refresh.incremental import refresh_timeline_incrementally
+from cohortline.plans.refresh.job import refresh
 from cohortline.sources.schemas import TIMELINE
 from cohortline.sources.store import StoredTable
 from cohortline.streaming import doses, monitoring, receipts, visits
@@ -100,6 +102,19 @@ def test_timeline_is_right_after_every_batch(spark, landing, store, folder, stud
     assert_timeline_of(first + second)
 
 
+def test_timeline_stream_carries_on_only_from_a_refresh(spark, landing, store, folder, study_dir):
+    first, second = random_halves("submitted_visits")
+    study = Study.read(spark, study_dir(**{**TABLES, "submitted_visits": first}))
+    stream = landing.upload("submitted_visits", second)
+    refresh_timeline_incrementally(study, store.table(TIMELINE))
+    with pytest.raises(ValueError, match="refresh it first"):
+        visits.maintain_timeline(stream, study, store)
+
+    refresh(study, store)
+    catch_up(visits.maintain_timeline(stream, study, store))
+    assert_matches_definition(store.table(TIMELINE).read(), TIMELINE.name, folder)
+
+
 def test_each_receipt_is_counted_once_or_quarantined(spark, landing, store, folder, monkeypatch):
     study = Study.read(spark, folder)
     crash_points = (receipts.UNPLACED_RECEIPTS, receipts.RECEIVED_TOTALS)
