@@ -12,7 +12,7 @@ from cohortline.functions.columns import ColumnOrName, or_else
 from cohortline.operators.frames import stack
 from cohortline.sources.scratch import materialize
 
-# Participants whose id ends in one of these are never learnt from, so that models can be judged.
+# Participants whose id ends in one of these are never learnt from, so that models can be assessed.
 HELD_OUT_DIGITS = ("0", "5")
 
 # Each effect is expected to lie about this far from 0, in log-odds, until the data say otherwise.
@@ -69,7 +69,10 @@ def _fit(cells: DataFrame) -> tuple[float, dict[str, float]]:
     (examples,) = cells.agg(F.sum("count")).first()
     encoder = CountVectorizer(inputCol="values", outputCol="features", vocabSize=_MAX_EFFECTS)
     regression = LogisticRegression(
-        weightCol="count", regParam=1 / (examples * _TYPICAL_EFFECT**2), standardization=False
+        weightCol="count",
+        regParam=1 / (examples * _TYPICAL_EFFECT**2),
+        standardization=False,
+        tol=1e-4,
     )
     encoded, fitted = Pipeline(stages=[encoder, regression]).fit(cells).stages
     return fitted.intercept, dict(zip(encoded.vocabulary, fitted.coefficients.toArray().tolist()))

@@ -18,7 +18,7 @@ from cohortline.plans.vaccination.courses import MIN_DAYS_BETWEEN_SHOTS
 from cohortline.sources.scratch import materialize
 from cohortline.sources.study import Study
 
-# A shot's step is its place in the list of shot statuses, from 1.
+# A shot's step is its place in the list of shot statuses, from 1; 0 stands for no status.
 STEPS = {status: step for step, status in enumerate(terms.SHOT_STATUSES, start=1)}
 
 # The status that a feed probably meant when it gives one status to two separate shots.
@@ -28,12 +28,16 @@ NEXT_STATUS = {
     terms.SECOND_BOOSTER: terms.THIRD_BOOSTER,
 }
 
+# The statuses, earliest first, that a shot may be given if it has no reliable one.
+USUAL_COURSE = (terms.FIRST_DOSE, terms.SECOND_DOSE, terms.FIRST_BOOSTER, terms.SECOND_BOOSTER)
+
 # Answers that name no product, in lower case.
 NO_PRODUCT = ("", "n/a", "unknown", "don't recall")
 
 # What counts for and against a claim. Repeats within a feed add nothing.
 SUBMITTED_SCORE = 3
 ACCRUAL_SCORE = 2
+ODD_STATUS_PENALTY = 2
 RELABELLED_PENALTY = 4
 AFTER_REPORT_PENALTY = 2
 
@@ -63,6 +67,7 @@ def gather_claims(study: Study) -> DataFrame:
         .agg(
             F.bool_or("is_submitted").alias("in_submitted"),
             F.bool_or(~F.col("is_submitted")).alias("in_accrual"),
+            F.bool_and("is_odd").alias("has_odd_status"),
             F.max(named_product).alias("named"),
             F.min("told_on").cast("bigint").alias("told_on"),
             F.sum("count").alias("reports"),
@@ -123,13 +128,15 @@ def resolve_histories(study: Study) -> DataFrame:
 
 
 def _distinct_shots(doses: DataFrame, *details: Column | str) -> DataFrame:
-    """Shot reports with status and product in their standard spelling, repeats counted."""
+    """Reports that name a shot or at least a product, in standard spelling, repeats counted."""
     statuses = F.lit([status.lower() for status in terms.SHOT_STATUSES])
     step = F.array_position(statuses, F.lower(F.trim("dose_status"))).cast("int").alias("step")
     name = F.lower(F.trim("vaccine_type"))
     product = F.when(~name.isin(*NO_PRODUCT), F.initcap(name)).alias("product")
-    shots = doses.where(F.col("participant_id").isNotNull() & (step > 0))
-    return shots.groupBy("participant_id", step, product, *details).count()
+    standard = (*terms.SHOT_STATUSES, terms.UNVACCINATED, terms.PLACEHOLDER_STATUS)
+    is_odd = or_else(~F.col("dose_status").isin(*standard), True).alias("is_odd")
+    shots = doses.where(F.isnotnull("participant_id") & ((step > 0) | is_odd & product.isNotNull()))
+    return shots.groupBy("participant_id", step, product, is_odd, *details).count()
 
 
 def _options() -> Column:
@@ -139,27 +146,32 @@ def _options() -> Column:
     score = (
         submitted.cast("int") * SUBMITTED_SCORE
         + accrual.cast("int") * ACCRUAL_SCORE
+        - F.col("has_odd_status").cast("int") * ODD_STATUS_PENALTY
         - after_report.cast("int") * AFTER_REPORT_PENALTY
     )
     sources = {"both": submitted & accrual, terms.SUBMITTED: submitted}
 
-    def option(step: Column, relabelled: bool) -> Column:
+    def option(step: Column) -> Column:
+        relabelled = step != F.col("step")
         return F.struct(
-            (RELABELLED_PENALTY * relabelled - score).alias("doubt"),
+            (relabelled.cast("int") * RELABELLED_PENALTY - score).alias("doubt"),
             "day",
             step.alias("step"),
             "product",
             first_label(sources, default=terms.ACCRUAL).alias("day_source"),
-            F.lit(relabelled).alias("relabelled"),
+            relabelled.alias("relabelled"),
             "reports",
             "told_on",
         )
 
-    meant_step = F.coalesce(
-        *[F.when(F.col("step") == STEPS[said], STEPS[meant]) for said, meant in NEXT_STATUS.items()]
-    )
-    relabelled = F.when(F.col("repeats_status") & meant_step.isNotNull(), option(meant_step, True))
-    return F.array(option(F.col("step"), False), relabelled)
+    stated, is_unlabelled = F.col("step"), F.col("has_odd_status") & F.isnotnull("day")
+    steps = [F.when(stated > 0, stated)]
+    steps += [F.when(is_unlabelled, STEPS[status]) for status in USUAL_COURSE]
+    steps += [
+        F.when(F.col("repeats_status") & (stated == STEPS[said]), STEPS[meant])
+        for said, meant in NEXT_STATUS.items()
+    ]
+    return F.transform(F.array_compact(F.array(*steps)), option)
 
 
 def _take_if_possible(shots: Column, claim: Column) -> Column:

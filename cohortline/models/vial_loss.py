@@ -17,7 +17,7 @@ TRANSIT_WEEKS = 10
 
 
 def score_vials(study: Study) -> DataFrame:
-    """Every vial with whether it is missing and the chance of that, judged from its listing."""
+    """Every vial with whether it is missing and the chance of that, going by its listing."""
     predictors = _predictors(study)
     # A withdrawal in other case does not void a specimen, but its vials stay away all the same.
     withdrawn = equals_ignoring_case("specimen_comment", *SPECIMEN_ERROR_COMMENTS)

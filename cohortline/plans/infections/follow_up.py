@@ -21,7 +21,8 @@ def follow_participants(study: Study) -> DataFrame:
 
     Follow-up runs from study day 1 through ``end_day``: the first positive test in that time,
     which makes them ``infected``, or else the last dated visit. ``shot_days`` lists the distinct
-    study days of their submitted shots. All three tables are reduced in one aggregation.
+    study days of their submitted shots. All three tables are reduced in one aggregation, to sets
+    of days whose size the calendar bounds.
     """
     positives = dated_tests(study).where(is_positive_test())
     days = stack(

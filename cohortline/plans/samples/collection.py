@@ -88,7 +88,7 @@ def consistent_quantities() -> dict[str, Column]:
     }
 
 
-def state_quantities(study: Study) -> DataFrame:
+def unadjusted_samples(study: Study) -> DataFrame:
     """The sample table before its quantities are made consistent."""
     visits = per_participant(study, schedule_visits, VISIT_TABLES)
     visits = with_sample_totals(visits, study, unique_by=list(SAMPLE_COLLECTION.key))
@@ -97,7 +97,7 @@ def state_quantities(study: Study) -> DataFrame:
 
 def build_sample_collection(study: Study) -> DataFrame:
     """One row for each key of the timeline, with its date and quantities."""
-    return state_quantities(study).withColumns(consistent_quantities())
+    return unadjusted_samples(study).withColumns(consistent_quantities())
 
 
 def list_adjustments(study: Study) -> DataFrame:
@@ -108,7 +108,7 @@ def list_adjustments(study: Study) -> DataFrame:
         )
         for name, adjusted in consistent_quantities().items()
     ]
-    compared = state_quantities(study).select(*SAMPLE_COLLECTION.key, F.inline(F.array(*cells)))
+    compared = unadjusted_samples(study).select(*SAMPLE_COLLECTION.key, F.inline(F.array(*cells)))
     stated = F.col("stated")
     return compared.where((stated != UNKNOWN_QUANTITY) & (stated != F.col("published")))
 

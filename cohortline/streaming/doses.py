@@ -47,7 +47,8 @@ def pass_on_new_reports(doses: DataFrame, store: Store) -> DataStreamWriter:
 def track_latest_doses(doses: DataFrame, store: Store) -> DataStreamWriter:
     """Keep each participant's latest shot, the shot day before it and their number of shot days.
 
-    The state holds one shot and the distinct days, so repeats and arrival order leave no trace.
+    The state holds one shot and the distinct days, whose number the calendar bounds. Repeats and
+    arrival order leave no trace in it.
     """
     latest = F.min(F.struct(-F.col("study_day"), shot_preference().alias("shot")))["shot"]
     days = F.sort_array(F.collect_set("study_day"), asc=False)

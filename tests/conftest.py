@@ -36,7 +36,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """A generated study of about a thousand participants, enough to judge a model."""
+    """A generated study of about a thousand participants, enough to assess a model."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,6 +1,8 @@
 """The command line."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -25,6 +27,11 @@ def test_list_describes_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == queries.__all__
 
 
+def test_documentation_lists_every_query():
+    text = (Path(__file__).parent.parent / "QUERIES.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| \[`(\w+)`\]", text, re.MULTILINE) == queries.__all__
+
+
 def test_increment(folder, store):
     main(["increment", "--input", folder, "--store", store.location])
     assert_rows(store.table(TIMELINE).read().select("study_day"), [(0,), (7,)])

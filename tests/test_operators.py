@@ -120,6 +120,14 @@ def test_lookup_spreads_a_heavy_key(spark, lopsided):
     assert joined.where("result = -key").count() == 20_000
 
 
+def test_lookup_spreads_rows_without_a_key(spark, lopsided):
+    rows = lopsided.withColumn("key", F.nullif("key", F.lit(0)))
+    table = spark.range(20_000).select(F.col("id").alias("key"), F.lit(1).alias("result"))
+    joined = lookup(rows, table, "key", "left").fillna({"result": 0})
+    assert largest_task_share(joined) < 0.25
+    assert_rows(joined.groupBy("result").count(), [(0, 10_000), (1, 10_000)])
+
+
 def test_rows_without_a_key_match_nothing_whatever_spreads_them(spark):
     left = spark.createDataFrame([(None, "a"), ("a", "b")], "key string, name string")
     right = spark.createDataFrame([("a", 1), (None, 2)], "key string, value int")

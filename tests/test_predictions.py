@@ -1,4 +1,4 @@
-"""Models without one right answer, judged on held-out rows and on known truths."""
+"""Models without one right answer, assessed on held-out rows and on known truths."""
 
 from collections import defaultdict
 from itertools import pairwise
@@ -197,6 +197,8 @@ def test_dose_history_resolves_each_kind_of_fault(spark, study_dir):
             ("typo", 1, "Dose 1 of 1", None, "50"),
             ("relabel", 1, "Dose 1 of 2", "Alpha", "-42"),
             ("relabel", 1, "Dose 1 of 2", "Alpha", "-21"),
+            ("relabel", 1, "Unknown", "Beta", "200"),
+            ("relabel", 1, None, "N/A", "400"),
         ],
     )
     assert_rows(
@@ -207,6 +209,7 @@ def test_dose_history_resolves_each_kind_of_fault(spark, study_dir):
             ("typo", 1, "Dose 1 of 1", 50, "Beta", "accrual", False, 1),
             ("relabel", 1, "Dose 1 of 2", -42, "Alpha", "accrual", False, 1),
             ("relabel", 2, "Dose 2 of 2", -21, "Alpha", "accrual", True, 1),
+            ("relabel", 3, "Booster 1", 200, "Beta", "accrual", True, 1),
             ("undated", 1, "Dose 1 of 2", 5, None, "submitted", False, 1),
             ("undated", 2, "Dose 2 of 2", 26, None, "estimated", False, 1),
             ("lonely", 1, "Booster 2", None, None, "unknown", False, 1),
