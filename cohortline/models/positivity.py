@@ -7,7 +7,7 @@ from cohortline.functions.columns import or_else
 from cohortline.models.classifier import logistic
 from cohortline.models.newton import Likelihood, coefficient, maximize
 from cohortline.operators.frames import stack
-from cohortline.plans.infections.episodes import conclusive_test_days
+from cohortline.plans.infections.episodes import conclusive_tests
 from cohortline.plans.master_data.offsets import compute_offsets
 from cohortline.plans.vaccination.shots import shot_days
 from cohortline.sources.schemas import TableSchema
@@ -27,9 +27,10 @@ def count_observations(study: Study) -> DataFrame:
     The predictors are differences of days, so raw days serve as well as study days.
     """
     shots = shot_days(study).withColumn("shot_day", F.col("raw_day").cast("bigint"))
-    days = stack([conclusive_test_days(study), shots]).join(
-        compute_offsets(study).dropna(), "participant_id", "left_semi"
-    )
+    tested = conclusive_tests(study).groupBy("participant_id", "raw_day")
+    outcomes = tested.agg(F.bool_or("is_positive").alias("is_positive"))
+    with_offset = compute_offsets(study).dropna()
+    days = stack([outcomes, shots]).join(with_offset, "participant_id", "left_semi")
     through_today = Window.partitionBy("participant_id").orderBy("raw_day")
     days_since = or_else(F.col("raw_day") - F.max("shot_day").over(through_today), 0)
     observations = days.select(

@@ -1,7 +1,8 @@
 -- uses: follow_up, shot_days
 WITH people AS (
     SELECT *, EXISTS (
-        SELECT * FROM shot_days s WHERE s.participant_id = f.participant_id AND shot_day < offset_value
+        SELECT * FROM shot_days s
+            WHERE s.participant_id = f.participant_id AND shot_day < offset_value
     ) AS vaccinated
     FROM follow_up f
 ), exits AS (
@@ -12,5 +13,6 @@ WITH people AS (
     FROM people
     GROUP BY vaccinated, end_day
 )
-SELECT *, product(1 - infections / at_risk) OVER (PARTITION BY vaccinated ORDER BY study_day) AS survival
+SELECT *, product(1 - infections / at_risk) OVER (PARTITION BY vaccinated ORDER BY study_day)
+    AS survival
 FROM exits

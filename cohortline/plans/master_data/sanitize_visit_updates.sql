@@ -1,7 +1,8 @@
 WITH cleaned AS (
     SELECT *,
         nullif(nullif(nullif(replace(cohort, '''', ''), ''), '-10000'), '-10000.0') AS new_cohort,
-        nullif(nullif(nullif(replace(classification, '''', ''), ''), '-10000'), '-10000.0') AS new_class
+        nullif(nullif(nullif(replace(classification, '''', ''), ''), '-10000'), '-10000.0')
+            AS new_class
     FROM submitted_visits
 )
 SELECT visit_id, new_cohort AS cohort, new_class AS classification,

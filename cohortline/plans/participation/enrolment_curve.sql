@@ -5,7 +5,8 @@ WITH enrolments AS (
     FROM known_anchors
     GROUP BY ALL
 ), weeks AS (
-    SELECT site, unnest(generate_series(min(sunday), max(sunday), INTERVAL 7 DAY))::DATE AS week_start
+    SELECT site, unnest(generate_series(min(sunday), max(sunday), INTERVAL 7 DAY))::DATE
+        AS week_start
     FROM enrolments
     GROUP BY site
 )

@@ -1,6 +1,7 @@
 -- uses: parsed_accrual_doses
 WITH observations AS (
-    SELECT participant_id, anchor_date, unnest(generate_series(0, max(study_day), 7))::INTEGER AS day
+    SELECT participant_id, anchor_date, unnest(generate_series(0, max(study_day), 7))::INTEGER
+        AS day
     FROM accrual_participants
     JOIN accrual_visits USING (participant_id)
     WHERE anchor_date IS NOT NULL

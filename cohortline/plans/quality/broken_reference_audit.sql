@@ -3,9 +3,12 @@ WITH links(child_table, parent_table, named_ids) AS (
     UNION ALL SELECT 'visit_offsets', 'participants', list(participant_id) FROM visit_offsets
     UNION ALL SELECT 'submitted_doses', 'participants', list(participant_id) FROM submitted_doses
     UNION ALL SELECT 'biospecimens', 'participants', list(participant_id) FROM biospecimens
-    UNION ALL SELECT 'accrual_participants', 'participants', list(participant_id) FROM accrual_participants
-    UNION ALL SELECT 'accrual_visits', 'accrual_participants', list(participant_id) FROM accrual_visits
-    UNION ALL SELECT 'accrual_doses', 'accrual_participants', list(participant_id) FROM accrual_doses
+    UNION ALL SELECT 'accrual_participants', 'participants', list(participant_id)
+        FROM accrual_participants
+    UNION ALL SELECT 'accrual_visits', 'accrual_participants', list(participant_id)
+        FROM accrual_visits
+    UNION ALL SELECT 'accrual_doses', 'accrual_participants', list(participant_id)
+        FROM accrual_doses
     UNION ALL SELECT 'test_reports', 'submitted_visits', list(visit_id) FROM test_reports
     UNION ALL SELECT 'biospecimens', 'submitted_visits', list(visit_id) FROM biospecimens
     UNION ALL SELECT 'aliquots', 'biospecimens', list(specimen_id) FROM aliquots

@@ -1,7 +1,8 @@
 -- uses: first_visit_offset, known_anchors, parsed_specimens
 WITH visits AS (
     SELECT v.*, loaded_at::DATE - (anchor + (raw_day - offset_value)) AS lag_days,
-        EXISTS (SELECT * FROM participants p WHERE p.participant_id = v.participant_id) AS is_listed,
+        EXISTS (SELECT * FROM participants p WHERE p.participant_id = v.participant_id)
+            AS is_listed,
         EXISTS (
             SELECT * FROM parsed_specimens b WHERE b.visit_id = v.visit_id AND NOT is_void
         ) AS is_sampled

@@ -1,11 +1,13 @@
 -- uses: refresh_offsets, sync_anchor_dates, sync_cohorts
 -- uses: upsert_visit_timeline, upsert_sample_collection
--- uses as of 2022-07-01: refresh_offsets, sync_cohorts, visit_vaccination_timeline, sample_collection
+-- uses as of 2022-07-01: refresh_offsets, sync_cohorts
+-- uses as of 2022-07-01: visit_vaccination_timeline, sample_collection
 WITH outcomes(run_number, table_name, change_type) AS (
     SELECT 1, 'visit_offsets', change_type FROM earlier_refresh_offsets
     UNION ALL SELECT 1, 'participants', if(changed, 'updated', 'kept') FROM sync_anchor_dates
     UNION ALL SELECT 1, 'submitted_visits', if(changed, 'updated', 'kept') FROM earlier_sync_cohorts
-    UNION ALL SELECT 1, 'visit_vaccination_timeline', 'inserted' FROM earlier_visit_vaccination_timeline
+    UNION ALL SELECT 1, 'visit_vaccination_timeline', 'inserted'
+        FROM earlier_visit_vaccination_timeline
     UNION ALL SELECT 1, 'sample_collection', 'inserted' FROM earlier_sample_collection
     UNION ALL
     SELECT 2, 'visit_offsets', CASE

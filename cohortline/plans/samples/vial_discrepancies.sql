@@ -4,7 +4,8 @@ WITH checked AS (
         if(aliquot_id IS NULL, 'unknown_label', NULL),
         if(a.is_void OR b.is_void, 'void_but_received', NULL),
         if(lower(material_type) <> lower(specimen_type), 'material_mismatch', NULL),
-        if(abs(aliquot_volume - received_volume) > 0.1 AND lower(vial_status) IS DISTINCT FROM 'empty',
+        if(abs(aliquot_volume - received_volume) > 0.1
+            AND lower(vial_status) IS DISTINCT FROM 'empty',
             'volume_mismatch', NULL),
         if(r.loaded_at < a.loaded_at, 'received_before_listed', NULL)
     ]) AS issue

@@ -11,7 +11,8 @@ WITH visits AS (
 SELECT participant_id, feed,
     row_number() OVER (
         PARTITION BY participant_id, feed
-        ORDER BY study_day NULLS LAST, visit_number NULLS LAST, visit_id NULLS LAST, cohort NULLS LAST
+        ORDER BY study_day NULLS LAST, visit_number NULLS LAST, visit_id NULLS LAST,
+            cohort NULLS LAST
     )::INTEGER AS visit_index,
     visit_id, visit_number, study_day, cohort
 FROM visits

@@ -1,10 +1,12 @@
 -- uses: numbered_visits, reconcile_doses, parsed_accrual_doses
 WITH doses AS (
-    SELECT participant_id, 'submitted' AS feed, study_day, dose_status, vaccine_type FROM reconcile_doses
+    SELECT participant_id, 'submitted' AS feed, study_day, dose_status, vaccine_type
+        FROM reconcile_doses
     UNION ALL
     SELECT participant_id, 'accrual', study_day, dose_status, vaccine_type FROM parsed_accrual_doses
 ), history AS (
-    SELECT participant_id, feed, 'visit' AS event_kind, coalesce(study_day, -1000)::DOUBLE AS study_day,
+    SELECT participant_id, feed, 'visit' AS event_kind, coalesce(study_day, -1000)::DOUBLE
+        AS study_day,
         visit_index, 'N/A' AS dose_status, NULL::VARCHAR AS vaccine_type
     FROM numbered_visits
     UNION ALL

@@ -5,7 +5,8 @@ WITH submitted AS (
     JOIN first_visit_offset USING (participant_id)
     WHERE NOT is_void AND dose_status IS DISTINCT FROM 'No vaccination event reported'
 ), accrual AS (
-    SELECT * FROM parsed_accrual_doses WHERE participant_id IN (SELECT participant_id FROM submitted)
+    SELECT * FROM parsed_accrual_doses
+        WHERE participant_id IN (SELECT participant_id FROM submitted)
 )
 SELECT coalesce(s.participant_id, a.participant_id) AS participant_id,
     coalesce(s.dose_status, a.dose_status) AS dose_status,

@@ -6,7 +6,8 @@ WITH dose_days AS (
     FROM reconcile_doses
     QUALIFY row_number() OVER (
         PARTITION BY participant_id, study_day
-        ORDER BY coalesce(dose_status, 'N/A'), vaccine_type DESC NULLS FIRST, dose_status NULLS FIRST
+        ORDER BY coalesce(dose_status, 'N/A'), vaccine_type DESC NULLS FIRST,
+            dose_status NULLS FIRST
     ) = 1
 )
 SELECT t.*,
@@ -17,5 +18,6 @@ SELECT t.*,
     t.test_day - coalesce(d.study_day, 0) AS days_since_dose
 FROM assign_tests_to_visits t
 JOIN visit_dose_state v
-    ON v.participant_id = t.participant_id AND v.visit_index = t.visit_index AND v.feed = 'submitted'
+    ON v.participant_id = t.participant_id AND v.visit_index = t.visit_index
+        AND v.feed = 'submitted'
 ASOF LEFT JOIN dose_days d ON t.participant_id = d.participant_id AND t.test_day >= d.study_day

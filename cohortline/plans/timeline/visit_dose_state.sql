@@ -25,7 +25,8 @@ SELECT participant_id, feed, visit_index, study_day::INTEGER AS study_day,
     CASE outcome
         WHEN 'no data' THEN 'No Vaccination Data' WHEN 'out of steps' THEN 'N/A' ELSE hit_status
     END AS dose_status,
-    CASE outcome WHEN 'hit' THEN hit_type WHEN 'out of steps' THEN NULL ELSE 'N/A' END AS vaccine_type,
+    CASE outcome WHEN 'hit' THEN hit_type WHEN 'out of steps' THEN NULL ELSE 'N/A' END
+        AS vaccine_type,
     CASE outcome
         WHEN 'hit' THEN trunc(study_day - hit_day)::INTEGER WHEN 'out of steps' THEN 0
     END AS days_since_dose

@@ -15,7 +15,8 @@ WITH doses AS (
             'repeated_dose', NULL),
         if(d.is_shot AND bool_or(o.is_shot AND d.raw_day - o.raw_day BETWEEN 1 AND 13),
             'too_soon', NULL),
-        if(d.is_shot AND bool_or(o.is_shot AND o.raw_day = d.raw_day AND o.dose_status <> d.dose_status),
+        if(d.is_shot
+            AND bool_or(o.is_shot AND o.raw_day = d.raw_day AND o.dose_status <> d.dose_status),
             'same_day', NULL),
         if(d.dose_status = 'Unvaccinated' AND bool_or(o.is_shot AND o.raw_day < d.raw_day),
             'unvaccinated_after_shot', NULL)

@@ -11,6 +11,7 @@ SELECT specimen_id, earlier.dose_status, earlier.vaccine_type,
     b.raw_day - earlier.raw_day AS days_since_dose,
     later.raw_day - b.raw_day AS days_to_next_dose
 FROM parsed_specimens b
-ASOF LEFT JOIN shots earlier ON b.participant_id = earlier.participant_id AND b.raw_day > earlier.raw_day
+ASOF LEFT JOIN shots earlier
+    ON b.participant_id = earlier.participant_id AND b.raw_day > earlier.raw_day
 ASOF LEFT JOIN shots later ON b.participant_id = later.participant_id AND b.raw_day <= later.raw_day
 WHERE NOT b.is_void

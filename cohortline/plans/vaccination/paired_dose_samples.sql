@@ -15,7 +15,8 @@ WITH shots AS (
     SELECT participant_id, shot_day, specimen_id AS before_specimen, -days AS days_before
     FROM nearby
     WHERE days BETWEEN -30 AND 0
-    QUALIFY row_number() OVER (PARTITION BY participant_id, shot_day ORDER BY -days, specimen_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY participant_id, shot_day ORDER BY -days,
+        specimen_id) = 1
 ), responses AS (
     SELECT participant_id, shot_day, specimen_id AS after_specimen, days AS days_after
     FROM nearby

@@ -1,7 +1,8 @@
 -- uses: parsed_accrual_doses
 SELECT participant_id, max(study_day) AS last_day,
     first(dose_status ORDER BY study_day DESC, dose_status) AS dose_status,
-    first(vaccine_type ORDER BY study_day DESC, dose_status, vaccine_type NULLS LAST) AS vaccine_type,
+    first(vaccine_type ORDER BY study_day DESC, dose_status, vaccine_type NULLS LAST)
+        AS vaccine_type,
     list(DISTINCT study_day ORDER BY study_day DESC)[2] AS previous_day,
     count(DISTINCT study_day) AS shot_days
 FROM parsed_accrual_doses

@@ -1,6 +1,7 @@
 -- uses: parsed_tests
 WITH windowed AS (
-    SELECT *, loaded_at::DATE - dayofweek(loaded_at)::INTEGER - unnest([0, 7, 14, 21]) AS window_start
+    SELECT *, loaded_at::DATE - dayofweek(loaded_at)::INTEGER - unnest([0, 7, 14, 21])
+        AS window_start
     FROM parsed_tests
     WHERE visit_id IS NOT NULL
 )
