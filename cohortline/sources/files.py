@@ -45,10 +45,14 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create a small text file that appears whole or not at all."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         draft = SharedPath(self.spark, f"{self.location}.{uuid4().hex}.draft")
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
