@@ -71,6 +71,11 @@ def one_by_one(values: pa.Array) -> Iterator:
     return (value.as_py() for value in values)
 
 
+def decoded(texts: pa.Array) -> Iterator[str]:
+    """UTF-8 bytes as strings, one at a time. Invalid bytes become replacement characters."""
+    return (text.decode(errors="replace") for text in one_by_one(texts))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by an integer key, so that no key spans two of them."""
     held: list[pa.RecordBatch] = []

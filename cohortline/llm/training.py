@@ -3,12 +3,15 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.sources.scratch import broadcast_if_small, materialize
+from cohortline.llm.corpus import utf8
+from cohortline.sources.scratch import broadcast_if_small, materialize, scratch_scope
 
 _DRAWS = 2**52
+_FOLDS = 3
 _NEWTON_TOLERANCE = 1e-9
 
 
@@ -22,22 +25,29 @@ def sample_by_class(rows: DataFrame, key: str, size: Column, budget: int) -> Dat
     return rows.join(broadcast_if_small(shares), "label").where(drawn).select(*rows.columns)
 
 
-def labelled_texts(
-    docs: DataFrame, labels: DataFrame, label: str, max_examples: int, max_bytes: int
-) -> DataFrame:
-    """Distinct whole texts with their 0/1 ``label``, and the least ``doc_id`` that has both.
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, max_examples: int, max_bytes: int, *columns: str
+) -> pa.Table:
+    """The sorted, distinct ``text`` bytes, 0/1 ``label`` and other columns of some documents.
 
-    Each class gives about ``max_examples`` texts and ``max_bytes`` at most. The labels are sampled
-    before they meet the documents, so the corpus is not shuffled. Labels that are null, neither 0
-    nor 1, or without a document are ignored, and a null text counts as empty.
+    Each class gives about ``max_examples`` whole texts and ``max_bytes`` at most. The labels are
+    sampled before they meet the texts, so the corpus is not shuffled. Labels that are null, neither
+    0 nor 1, or without a document are ignored, and a null text counts as empty.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     known = known.where(F.col("label").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = sample_by_class(materialize(known.distinct()), "doc_id", F.lit(1), max_examples)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.join(broadcast_if_small(chosen), "doc_id")
-    texts = materialize(texts.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")))
-    return sample_by_class(texts, "text", F.octet_length("text"), max_bytes)
+    texts = docs.select("doc_id", utf8("text").alias("text"), *columns)
+    with scratch_scope():
+        chosen = sample_by_class(materialize(known.distinct()), "doc_id", F.lit(1), max_examples)
+        texts = texts.join(broadcast_if_small(chosen), "doc_id").drop("doc_id").distinct()
+        sample = sample_by_class(materialize(texts), "text", F.length("text"), max_bytes).toArrow()
+    return sample.sort_by([(name, "ascending") for name in sample.column_names])
+
+
+def calibration_folds(labels: np.ndarray) -> list[np.ndarray]:
+    """The rows to learn from in each fold of a stratified cross-validation; none for one class."""
+    folds = np.argsort(np.argsort(labels, kind="stable")) % _FOLDS
+    return [folds != fold for fold in range(_FOLDS)] if len(np.unique(labels)) == 2 else []
 
 
 def sigmoid(logits: np.ndarray | float) -> np.ndarray:
