@@ -1,16 +1,25 @@
 """Ready-made queries: each applies one operator to a whole table in a folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.llm.corpus import read_table
 from cohortline.llm.language import LanguageIdentifier
 from cohortline.llm.near_duplicates import NearDuplicates
+from cohortline.llm.packing import cut_into_pieces, pack
+from cohortline.llm.quality import QualityClassifier
 from cohortline.llm.repeats import RepeatedPassages
 from cohortline.llm.search import ExactSearch
+from cohortline.llm.subwords import SubwordCodec
+from cohortline.llm.toxicity import ToxicityClassifier
 from cohortline.llm.warc import WarcArchive, resolve_revisits
 from cohortline.sources.scratch import output_folder
 
+MIN_QUALITY = 0.3
+SEQUENCE_TOKENS = 2048
+
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (
     SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS v
@@ -58,6 +67,16 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def encode_subwords(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's SentencePiece ids, checked for parity and for decoding to the text."""
+    codec = SubwordCodec.from_file(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
+    docs = read_table(spark, data_dir, "documents")
+    encoded = docs.select("doc_id", codec.encode_verified("text").alias("encoded"))
+    return encoded.select("doc_id", F.size("encoded.ids").alias("n_tokens"), "encoded.*")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest inner product in 1/256 steps."""
 
@@ -80,6 +99,51 @@ def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, having learned from two thirds of the labels.
+
+    ``predicted`` goes by the threshold common to all languages, ``flagged`` by the language's own.
+    """
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(1, of=3)
+    classifier = ToxicityClassifier.fit(docs, labels.where(~held_out), threshold=0.7)
+    return docs.select("doc_id", "lang", classifier.score("text").alias("score")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= classifier.threshold).cast("int").alias("predicted"),
+        classifier.threshold_for("lang").alias("language_threshold"),
+        (F.col("score") >= classifier.threshold_for("lang")).alias("flagged"),
+    )
+
+
+def pack_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies when all are packed into training sequences."""
+    return packing_list(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def packing_list(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed pieces of documents, with a checksum in place of their token ids."""
+    tokenizer = _tokenizer_file(tokenizer_dir, "byte_bpe_50k.json")
+    pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, having learned from four fifths of the labels."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(0, of=5)
+    score = QualityClassifier.fit(docs, labels.where(~held_out)).score("text")
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def _tokenizer_file(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row's ``doc_id`` falls in one of several equal folds. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
