@@ -5,7 +5,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 SPACE_MARKER = "▁"
 
@@ -77,6 +77,8 @@ class PieceModel:
         build = self._unigram if self.algorithm == UNIGRAM else self._byte_pairs
         tokenizer = Tokenizer(build(unknown))
         tokenizer.normalizer, tokenizer.decoder = self._normalizer(), self._decoder(unknown)
+        if self.algorithm == UNIGRAM and self.byte_fallback:
+            tokenizer.pre_tokenizer = self._byte_name_splitter()
         return tokenizer
 
     def _normalizer(self) -> normalizers.Normalizer:
@@ -95,6 +97,14 @@ class PieceModel:
         ]
         return models.Unigram(scored, unknown, self.byte_fallback)
 
+    def _byte_name_splitter(self) -> pre_tokenizers.PreTokenizer:
+        """Cut text such as "<0x41>" where no piece reaches across, lest it be taken for a byte."""
+        normal = " ".join(piece.text for piece in self.pieces if piece.kind == NORMAL)
+        cuts = [f"{left}(?={right})" for left, right in ("<0", "0x") if left + right not in normal]
+        return pre_tokenizers.Sequence(
+            [pre_tokenizers.Split(Regex(cut), "merged_with_previous") for cut in cuts]
+        )
+
     def _byte_pairs(self, unknown: int) -> models.Model:
         """Any two pieces that spell a third may merge, in the order of the third's score.
 
