@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.columns import ColumnOrName, or_else
+from cohortline.functions.columns import ColumnOrName
+from cohortline.models.newton import UNTIL_CONVERGED
 from cohortline.operators.frames import stack
 from cohortline.sources.scratch import materialize
 
@@ -18,8 +19,11 @@ HELD_OUT_DIGITS = ("0", "5")
 # Each effect is expected to lie about this far from 0, in log-odds, until the data say otherwise.
 _TYPICAL_EFFECT = 0.5
 
-# Only this many predictor values, the most widespread, get an effect of their own.
-_MAX_EFFECTS = 1_000
+# A value's effect is the sum of this many hashed weights. Two values may share one of them, but
+# hardly ever all, so the model has a fixed size however many values there are.
+_HASHES = 2
+_WEIGHTS = 2**16
+
 _LEAST_PROBABILITY = 1e-6
 
 
@@ -36,43 +40,43 @@ def logistic(log_odds: Column) -> Column:
 def predict_probability(rows: DataFrame, predictors: Sequence[str], label: str) -> DataFrame:
     """Learn from the labelled rows that are not ``held_out``, and score all rows.
 
-    Every value of a predictor, null included, has its own effect; one that training never saw has
-    none. In the result, ``probability`` takes the place of the predictors.
+    Every value of a predictor, null included, gets an effect. In the result, ``probability`` takes
+    the place of the predictors.
     """
     rows = materialize(rows)
-    values = {name: F.concat_ws("=", F.lit(name), name) for name in predictors}
+    values = F.array(
+        [F.concat_ws("=", F.lit(f"{name}/{n}"), name) for name in predictors for n in range(_HASHES)]
+    ).alias("values")
     cells = (
         rows.where(F.col(label).isNotNull() & ~F.col("held_out"))
         .groupBy(*predictors, label)
         .count()
-        .select(F.array(*values.values()).alias("values"), F.col(label).alias("label"), "count")
+        .select(values, F.col(label).alias("label"), "count")
     )
-    intercept, effects = _fit(cells)
+    others = [name for name in rows.columns if name not in predictors]
+    scored = _fit(cells).transform(_hashed(rows.select(*others, values)))
+    chance = vector_to_array(F.col("probability"))[1]
+    probability = _LEAST_PROBABILITY + (1 - 2 * _LEAST_PROBABILITY) * chance
+    return scored.select(*others, probability.alias("probability"))
+
 
-    log_odds = F.lit(intercept)
-    for name, value in values.items():
-        own = {each: effect for each, effect in effects.items() if each.split("=")[0] == name}
-        if own:
-            table = F.map_from_arrays(F.lit(list(own)), F.lit(list(own.values())))
-            log_odds += or_else(F.try_element_at(table, value), 0.0)
-    probability = _LEAST_PROBABILITY + (1 - 2 * _LEAST_PROBABILITY) * logistic(log_odds)
-    return rows.withColumn("probability", probability).drop(*predictors)
+def _hashed(rows: DataFrame) -> DataFrame:
+    return HashingTF(numFeatures=_WEIGHTS, inputCol="values", outputCol="features").transform(rows)
 
 
-def _fit(cells: DataFrame) -> tuple[float, dict[str, float]]:
-    """The intercept and each value's effect, from rows of ``values``, ``label`` and ``count``."""
+def _fit(cells: DataFrame) -> LogisticRegressionModel:
+    """Fit to rows of ``values``, ``label`` and ``count``."""
     # One imaginary row of each label keeps the fit finite when the data have one label or none.
     imaginary = cells.sparkSession.range(2, numPartitions=1).select(
         F.lit([""]).alias("values"), (F.col("id") == 1).alias("label"), F.lit(1).alias("count")
     )
     cells = materialize(stack([cells, imaginary]).withColumn("label", F.col("label").cast("int")))
     (examples,) = cells.agg(F.sum("count")).first()
-    encoder = CountVectorizer(inputCol="values", outputCol="features", vocabSize=_MAX_EFFECTS)
     regression = LogisticRegression(
         weightCol="count",
-        regParam=1 / (examples * _TYPICAL_EFFECT**2),
+        regParam=_HASHES / (examples * _TYPICAL_EFFECT**2),
         standardization=False,
         tol=1e-4,
+        maxIter=UNTIL_CONVERGED,
     )
-    encoded, fitted = Pipeline(stages=[encoder, regression]).fit(cells).stages
-    return fitted.intercept, dict(zip(encoded.vocabulary, fitted.coefficients.toArray().tolist()))
+    return regression.fit(_hashed(cells))

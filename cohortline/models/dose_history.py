@@ -3,6 +3,7 @@
 Reports are tidied and merged into claims, "this shot on this day", each scored by its support. The
 claims of a participant are then taken best first, skipping any that contradicts one already taken.
 A participant has at most one claim per status and day, and at most one shot per status is kept.
+The claims that lose are stored with the reason.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,25 +12,35 @@ from pyspark.sql import functions as F
 from cohortline import vocabulary as terms
 from cohortline.functions.columns import first_label, or_else
 from cohortline.functions.numbers import days_between, floor_day, parse_number
-from cohortline.functions.records import is_void_dose
+from cohortline.functions.records import is_shot, is_void_dose
 from cohortline.operators.frames import stack
 from cohortline.plans.master_data.offsets import compute_offsets
 from cohortline.plans.vaccination.courses import MIN_DAYS_BETWEEN_SHOTS
+from cohortline.sources.schemas import TableSchema
 from cohortline.sources.scratch import materialize
+from cohortline.sources.store import Store
 from cohortline.sources.study import Study
 
-# A shot's step is its place in the list of shot statuses, from 1; 0 stands for no status.
-STEPS = {status: step for step, status in enumerate(terms.SHOT_STATUSES, start=1)}
+# A shot's step is its place in a course: a single-dose series, dose n, and then booster n.
+# 0 stands for a status that names no such place.
+SINGLE_DOSE, FIRST_DOSE, SECOND_DOSE = 1, 2, 3
+BEFORE_BOOSTERS = 1_000
 
-# The status that a feed probably meant when it gives one status to two separate shots.
-NEXT_STATUS = {
-    terms.FIRST_DOSE: terms.SECOND_DOSE,
-    terms.FIRST_BOOSTER: terms.SECOND_BOOSTER,
-    terms.SECOND_BOOSTER: terms.THIRD_BOOSTER,
-}
+_NUMBERED_STATUS = r"^(dose|booster) ([1-9]\d{0,2})( of \d+)?\z"
 
-# The statuses, earliest first, that a shot may be given if it has no reliable one.
-USUAL_COURSE = (terms.FIRST_DOSE, terms.SECOND_DOSE, terms.FIRST_BOOSTER, terms.SECOND_BOOSTER)
+# The steps, earliest first, that a shot may be given if it has no reliable one.
+USUAL_COURSE = (FIRST_DOSE, SECOND_DOSE, BEFORE_BOOSTERS + 1, BEFORE_BOOSTERS + 2)
+
+REJECTED_CLAIMS = TableSchema(
+    "rejected_dose_claims",
+    {
+        "participant_id": "string",
+        "dose_status": "string",
+        "study_day": "bigint",
+        "reports": "bigint",
+        "reason": "string",
+    },
+)
 
 # Answers that name no product, in lower case.
 NO_PRODUCT = ("", "n/a", "unknown", "don't recall")
@@ -91,13 +102,13 @@ def gather_claims(study: Study) -> DataFrame:
     ).drop("named")
 
 
-def resolve_histories(study: Study) -> DataFrame:
+def resolve_histories(claims: DataFrame) -> DataFrame:
     """One row per participant and shot, in an order that is possible, with the basis of each.
 
     A shot whose reports are all undated gets an estimated day, from the nearest shot that was kept
     and the study's typical spacing, or else from the visit at which it was told.
     """
-    options = gather_claims(study).select("participant_id", F.explode(_options()).alias("option"))
+    options = claims.select("participant_id", F.explode(_options()).alias("option"))
     ranked = F.sort_array(F.collect_list("option"))
     dated = F.filter(ranked, lambda option: option["day"].isNotNull())
     undated = F.filter(ranked, lambda option: option["day"].isNull())
@@ -118,24 +129,57 @@ def resolve_histories(study: Study) -> DataFrame:
     return shots.select(
         "participant_id",
         (F.col("earlier") + 1).alias("shot_number"),
-        F.element_at(F.lit(list(terms.SHOT_STATUSES)), F.col("shot.step")).alias("dose_status"),
+        _status_of(F.col("shot.step")).alias("dose_status"),
         F.col("shot.day").try_cast("int").alias("study_day"),
         F.col("shot.product").alias("vaccine_type"),
         "shot.day_source",
         "shot.relabelled",
         "shot.reports",
+        "shot.claim",
+    )
+
+
+def rejected_claims(claims: DataFrame, shots: DataFrame) -> DataFrame:
+    """The claims on which no shot of the histories rests, each with the reason."""
+    stated = claims.withColumns({"claim": _claim(), "dose_status": _status_of(F.col("step"))})
+    unused = stated.join(shots, ["participant_id", "claim"], "left_anti")
+    kept = shots.select("participant_id", "dose_status", F.lit(True).alias("is_kept"))
+    reasons = {"names_no_shot": F.isnull("dose_status"), "better_report_kept": F.col("is_kept")}
+    reason = first_label(reasons, default="contradicts_history")
+    explained = unused.join(kept, ["participant_id", "dose_status"], "left")
+    return explained.withColumns({"study_day": F.col("day"), "reason": reason})
+
+
+def _claim() -> Column:
+    return F.struct("step", "day")
+
+
+def _step_of(status: Column) -> Column:
+    text = F.lower(F.trim(status))
+    number = F.regexp_extract(text, _NUMBERED_STATUS, 2).try_cast("int")
+    step = number + F.when(text.startswith("booster"), BEFORE_BOOSTERS).otherwise(SINGLE_DOSE)
+    return F.when(text == terms.SINGLE_DOSE.lower(), SINGLE_DOSE).otherwise(or_else(step, 0))
+
+
+def _status_of(step: Column) -> Column:
+    series = F.lit([None, terms.SINGLE_DOSE, terms.FIRST_DOSE, terms.SECOND_DOSE])
+    return (
+        F.when(step > BEFORE_BOOSTERS, F.format_string("Booster %d", step - BEFORE_BOOSTERS))
+        .when(step > SECOND_DOSE, F.format_string("Dose %d", step - SINGLE_DOSE))
+        .otherwise(F.get(series, step))
     )
 
 
 def _distinct_shots(doses: DataFrame, *details: Column | str) -> DataFrame:
     """Reports that name a shot or at least a product, in standard spelling, repeats counted."""
-    statuses = F.lit([status.lower() for status in terms.SHOT_STATUSES])
-    step = F.array_position(statuses, F.lower(F.trim("dose_status"))).cast("int").alias("step")
+    status = F.col("dose_status")
+    step = _step_of(status).alias("step")
     name = F.lower(F.trim("vaccine_type"))
     product = F.when(~name.isin(*NO_PRODUCT), F.initcap(name)).alias("product")
-    standard = (*terms.SHOT_STATUSES, terms.UNVACCINATED, terms.PLACEHOLDER_STATUS)
-    is_odd = or_else(~F.col("dose_status").isin(*standard), True).alias("is_odd")
-    shots = doses.where(F.isnotnull("participant_id") & ((step > 0) | is_odd & product.isNotNull()))
+    is_standard = status.isin(_status_of(step), terms.UNVACCINATED, terms.PLACEHOLDER_STATUS)
+    is_odd = or_else(~is_standard, True).alias("is_odd")
+    is_claim = (step > 0) | is_shot() | is_odd & product.isNotNull()
+    shots = doses.where(F.isnotnull("participant_id") & is_claim)
     return shots.groupBy("participant_id", step, product, is_odd, *details).count()
 
 
@@ -162,15 +206,15 @@ def _options() -> Column:
             relabelled.alias("relabelled"),
             "reports",
             "told_on",
+            _claim().alias("claim"),
         )
 
     stated, is_unlabelled = F.col("step"), F.col("has_odd_status") & F.isnotnull("day")
     steps = [F.when(stated > 0, stated)]
-    steps += [F.when(is_unlabelled, STEPS[status]) for status in USUAL_COURSE]
-    steps += [
-        F.when(F.col("repeats_status") & (stated == STEPS[said]), STEPS[meant])
-        for said, meant in NEXT_STATUS.items()
-    ]
+    steps += [F.when(is_unlabelled, step) for step in USUAL_COURSE]
+    # A feed that gives a first dose's or a booster's status to two shots probably meant the next.
+    has_next = (stated == FIRST_DOSE) | (stated > BEFORE_BOOSTERS)
+    steps.append(F.when(F.col("repeats_status") & has_next, stated + 1))
     return F.transform(F.array_compact(F.array(*steps)), option)
 
 
@@ -181,18 +225,19 @@ def _take_if_possible(shots: Column, claim: Column) -> Column:
 
 def _can_precede(earlier: Column, later: Column) -> Column:
     """A single-dose series takes the place of both doses of a two-dose series."""
-    is_single = earlier["step"] == STEPS[terms.SINGLE_DOSE]
-    last_step = F.when(is_single, STEPS[terms.SECOND_DOSE]).otherwise(earlier["step"])
+    is_single = earlier["step"] == SINGLE_DOSE
+    last_step = F.when(is_single, SECOND_DOSE).otherwise(earlier["step"])
     is_spaced = or_else(later["day"] - earlier["day"] >= MIN_DAYS_BETWEEN_SHOTS, True)
     return (last_step < later["step"]) & is_spaced
 
 
 def _typical_schedule(histories: DataFrame) -> Column:
-    """An array with each step's median days since the first shot of a series."""
-    first_shots = F.filter("shots", lambda shot: shot["step"] <= STEPS[terms.FIRST_DOSE])
+    """A map of each step's median days since the first shot of a series; 2,000 steps at most."""
+    first_shots = F.filter("shots", lambda shot: shot["step"] <= FIRST_DOSE)
     shots = histories.select(F.array_min(first_shots["day"]).alias("start"), F.inline("shots"))
     medians = dict(shots.groupBy("step").agg(F.median(F.col("day") - F.col("start"))).collect())
-    return F.array(*[F.lit(medians.get(step)).cast("bigint") for step in STEPS.values()])
+    steps, days = F.lit(list(medians)), F.lit(list(medians.values()))
+    return F.map_from_arrays(steps.cast("array<int>"), days.cast("array<bigint>"))
 
 
 def _with_estimated_day(claim: Column, shots: Column, schedule: Column) -> Column:
@@ -211,6 +256,11 @@ def _with_estimated_day(claim: Column, shots: Column, schedule: Column) -> Colum
     return claim.withField("day", day).withField("day_source", source)
 
 
-def best_dose_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_dose_history(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Resolve repeated, conflicting, mislabelled and undated reports into one history each."""
-    return resolve_histories(Study.read(spark, data_dir))
+    claims = materialize(gather_claims(Study.read(spark, data_dir)))
+    shots = materialize(resolve_histories(claims))
+    Store(spark, store_dir).publish(REJECTED_CLAIMS, rejected_claims(claims, shots))
+    return shots.drop("claim")

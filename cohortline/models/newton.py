@@ -1,5 +1,6 @@
 """Exact maximum-likelihood fits with few coefficients, at one Spark aggregation per step."""
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,11 +10,21 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.columns import or_else
 
+# Spark's own optimizers want a limit on iterations. With this one only their tolerance stops them.
+UNTIL_CONVERGED = 2**31 - 1
+
 _COEFFICIENTS = "_coefficients"
-_MAX_STEPS = 25
 _MAX_STEP_LENGTH = 5.0
 _TOLERANCE = 1e-6
 
+# A likelihood that gains less than this share from a step of such length has no finite maximum.
+_LEAST_GAIN = 1e-13
+_LONG_STEP = 0.1
+
+
+class NoSingleMaximumWarning(UserWarning):
+    """A fit has not converged, because the data do not determine finite coefficients."""
+
 
 @dataclass(frozen=True)
 class Likelihood:
@@ -32,7 +43,8 @@ def coefficient(number: int) -> Column:
 def maximize(rows: DataFrame, likelihood: Likelihood) -> list[float]:
     """The best coefficients, by Newton's method with step halving.
 
-    Where no single finite maximum exists, the result is merely the best point that was reached.
+    It runs until the steps are negligible. Where no single finite maximum exists, as when a
+    predictor separates the outcomes or never varies, it warns and returns the best point reached.
     """
 
     def total(terms: Sequence[Column]) -> Column:
@@ -45,15 +57,20 @@ def maximize(rows: DataFrame, likelihood: Likelihood) -> list[float]:
     ]
     best, best_value = np.zeros(len(likelihood.gradient)), -np.inf
     step = np.zeros_like(best)
-    for _ in range(_MAX_STEPS):
+    while True:
         trial = rows.withColumn(_COEFFICIENTS, F.lit((best + step).tolist()))
         (value,), gradient, curvature = trial.agg(*sums).first()
+        is_flat = abs(value - best_value) < _LEAST_GAIN * (1 + abs(value))
+        if is_flat and np.abs(step).max() > _LONG_STEP:
+            warnings.warn("not converged: a coefficient grows without end", NoSingleMaximumWarning)
+            return best.tolist()
         if value >= best_value:
             best, best_value = best + step, value
-            step = np.linalg.lstsq(curvature, gradient, rcond=1e-12)[0]
+            step, _, rank, _ = np.linalg.lstsq(curvature, gradient, rcond=1e-12)
             step /= max(1.0, np.abs(step).max() / _MAX_STEP_LENGTH)
         else:
             step /= 2
         if np.abs(step).max() < _TOLERANCE:
+            if rank < len(best):
+                warnings.warn("not converged: a coefficient is undetermined", NoSingleMaximumWarning)
             return (best + step).tolist()
-    return best.tolist()

@@ -1,8 +1,6 @@
 """Weights that let serum donors stand for all reported participants, by site and by cohort."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.functions.columns import or_else
@@ -15,9 +13,7 @@ from cohortline.vocabulary import NONE
 MARGINS = ("site", "cohort")
 SWEEPS = 20
 
-# A table of at most this many cells is raked in a single task, without any shuffle.
-_CELLS_FOR_ONE_TASK = 100_000
-_SWEEPS_PER_PLAN = 10
+_SWEEPS_PER_PLAN = 2
 
 
 def describe_population(study: Study) -> DataFrame:
@@ -30,23 +26,28 @@ def describe_population(study: Study) -> DataFrame:
     return members.join(donors, "participant_id", "left")
 
 
-def rake(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
+def rake(cells: DataFrame, margins: tuple[str, str], sweeps: int) -> DataFrame:
     """The ``weight`` of a donor in each cell, from the cells' ``people`` and ``donors``.
 
-    A sweep scales the weights to the population of each margin in turn.
+    A weight is the product of a factor for each margin. A sweep sets the factors of each margin in
+    turn so that the weights add up to its population, by one aggregation over the cells.
     """
-    within = {margin: Window.partitionBy(margin) for margin in margins}
-    targets = {f"people_in_{margin}": F.sum("people").over(within[margin]) for margin in margins}
-    cells = materialize(cells.withColumns({**targets, "weight": F.lit(1.0)}).where("donors > 0"))
-    is_small = cells.count() <= _CELLS_FOR_ONE_TASK
-    for done in range(0, sweeps, _SWEEPS_PER_PLAN):
-        cells = materialize(cells) if done else cells
-        cells = cells.coalesce(1) if is_small else cells
-        for margin in list(margins) * min(_SWEEPS_PER_PLAN, sweeps - done):
-            weighted = F.sum(F.col("weight") * F.col("donors")).over(within[margin])
-            scale = F.col(f"people_in_{margin}") / weighted
-            cells = cells.withColumn("weight", F.col("weight") * scale)
-    return cells.select(*margins, "weight")
+    cells = materialize(cells)
+
+    def fit(margin: str, other_factors: DataFrame) -> DataFrame:
+        weighted = F.sum(F.col("donors") * F.col("factor"))
+        both = cells.join(other_factors, other_factors.columns[0])
+        return both.groupBy(margin).agg(F.try_divide(F.sum("people"), weighted).alias("factor"))
+
+    first, second = margins
+    of_first, of_second = (cells.select(each, F.lit(1.0).alias("factor")).distinct() for each in margins)
+    for sweep in range(1, sweeps + 1):
+        of_first = fit(first, of_second)
+        of_second = fit(second, of_first)
+        if sweep % _SWEEPS_PER_PLAN == 0:
+            of_second = materialize(of_second)
+    both = cells.join(of_first.toDF(first, "first_factor"), first).join(of_second, second)
+    return both.select(*margins, (F.col("first_factor") * F.col("factor")).alias("weight"))
 
 
 def weigh_donors(study: Study, sweeps: int = SWEEPS) -> DataFrame:

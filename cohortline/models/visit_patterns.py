@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.functions.columns import or_else
+from cohortline.models.newton import UNTIL_CONVERGED
 from cohortline.parallel import run_together
 from cohortline.plans.participation.attendance import visit_intervals
 from cohortline.sources.scratch import materialize
@@ -46,9 +47,9 @@ def cluster_attendance(study: Study, patterns: int = PATTERNS) -> DataFrame:
 
     features = _standardized_logs(people)
     points = points.withColumn("features", features)
+    columns = {"weightCol": "count", "predictionCol": "cluster_id"}
     starts = [
-        KMeans(k=patterns, seed=seed, maxIter=100, weightCol="count", predictionCol="cluster_id")
-        for seed in range(_STARTS)
+        KMeans(k=patterns, seed=seed, maxIter=UNTIL_CONVERGED, **columns) for seed in range(_STARTS)
     ]
     models = run_together(people.sparkSession, [partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -6,6 +6,7 @@ vials of withdrawn records reach the central store, against how often the others
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,20 +16,19 @@ from cohortline.functions.columns import first_label, or_else
 from cohortline.functions.records import is_void_aliquot, is_void_dose, is_void_specimen
 from cohortline.models.classifier import logistic
 from cohortline.operators.frames import stack
+from cohortline.operators.groups import Groups
+from cohortline.operators.ordered import row_number
+from cohortline.operators.skew import per_key
 from cohortline.plans.samples.vials import with_receipts_by_specimen
 from cohortline.sources.scratch import materialize
 from cohortline.sources.study import Study
 
-# Everyday ways of withdrawing a record. They widen the few words that the error lists teach.
-WITHDRAWAL_EXAMPLES = (
-    "Cannot find it",
-    "Lost or missing",
-    "Entered by mistake",
-    "Wrong person",
-    "Duplicate, please ignore",
-    "Discarded or destroyed",
-    "No blood draw",
-    "Never happened",
+LISTED_COMMENTS = tuple(
+    dict.fromkeys(
+        vocabulary.DOSE_ERROR_COMMENTS
+        + vocabulary.SPECIMEN_ERROR_COMMENTS
+        + vocabulary.ALIQUOT_ERROR_COMMENTS
+    )
 )
 
 # The assumed share of unlisted comments that are withdrawals.
@@ -104,16 +104,14 @@ def weigh_receipts(comments: DataFrame) -> DataFrame:
     return weighed.withColumn("receipt_evidence", F.when(F.col("expected") > 0, evidence))
 
 
-def score_comments(study: Study, examples: tuple[str, ...] = WITHDRAWAL_EXAMPLES) -> DataFrame:
-    """Every unlisted comment with its chance of being a withdrawal, by each kind of evidence."""
-    listed = (
-        vocabulary.DOSE_ERROR_COMMENTS
-        + vocabulary.SPECIMEN_ERROR_COMMENTS
-        + vocabulary.ALIQUOT_ERROR_COMMENTS
-    )
-    comments = materialize(count_comments(study))
+def rank_candidates(comments: DataFrame, examples: Sequence[str] = LISTED_COMMENTS) -> DataFrame:
+    """The unlisted ones of the counted comments, with their chances of being a withdrawal.
+
+    ``score`` weighs both kinds of evidence, and gives each table's candidates a ``rank`` for review.
+    Comments that a review has confirmed can be added to the ``examples``, to teach their words.
+    """
     is_candidate = ~F.col("is_listed") & (F.trim("comment") != "")
-    wording = weigh_wording(comments.where(is_candidate), [*listed, *examples])
+    wording = weigh_wording(comments.where(is_candidate), list(examples))
     by_wording, by_receipts = _chance("wording_evidence"), _chance("receipt_evidence")
     basis = first_label(
         {
@@ -123,7 +121,7 @@ def score_comments(study: Study, examples: tuple[str, ...] = WITHDRAWAL_EXAMPLES
         }
     )
     candidates = weigh_receipts(comments).where(is_candidate).join(wording, "comment", "left")
-    return candidates.select(
+    scored = candidates.select(
         "table_name",
         "comment",
         "records",
@@ -132,8 +130,15 @@ def score_comments(study: Study, examples: tuple[str, ...] = WITHDRAWAL_EXAMPLES
         by_receipts.alias("receipt_score"),
         basis.isNotNull().alias("suggested"),
         basis.alias("basis"),
+        # A site may withdraw a vial that it has already sent, so either kind is enough.
+        or_else(F.greatest(by_wording, by_receipts), PRIOR_SHARE).alias("score"),
     )
 
+    def rank(rows: DataFrame, tables: Groups) -> DataFrame:
+        return tables.sort(rows, [F.desc("score"), "comment"]).add(rank=row_number()).rows
+
+    return per_key("table_name", [materialize(scored)], rank)
+
 
 def _each_word(text: str) -> Column:
     """A generator of a text's words: lower case, negations spelled out, common endings removed."""
@@ -154,4 +159,4 @@ def _chance(evidence: str) -> Column:
 
 def suggest_void_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which freely worded comments also withdraw a record, to extend the error lists."""
-    return score_comments(Study.read(spark, data_dir))
+    return rank_candidates(materialize(count_comments(Study.read(spark, data_dir))))

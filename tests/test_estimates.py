@@ -1,5 +1,6 @@
 """Models with one right answer, against fits on the raw rows."""
 
+import warnings
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -7,7 +8,12 @@ import pytest
 
 from cohortline import queries
 from cohortline.models import raking
+from cohortline.models.newton import NoSingleMaximumWarning, maximize
+from cohortline.models.positivity import PREDICTORS, logistic_likelihood
 from tests.support.compare import assert_rows, select
+from tests.support.plans import operators
+
+pytestmark = pytest.mark.filterwarnings("error::cohortline.models.newton.NoSingleMaximumWarning")
 
 
 @pytest.fixture(params=["medium_dir", "messy_dir"])
@@ -44,7 +50,11 @@ def test_positivity_coefficients_maximize_the_likelihood(spark, folder):
 
 
 def test_hazard_ratios_zero_the_partial_likelihoods_gradient(spark, folder):
-    terms, ratios, infections = zip(*queries.infection_hazard_model(spark, folder).collect())
+    with warnings.catch_warnings(record=True) as raised:
+        warnings.simplefilter("always")
+        terms, ratios, infections = zip(*queries.infection_hazard_model(spark, folder).collect())
+    # The ratio of an exposure without any infection tends to zero without reaching it.
+    assert any(each.category is NoSingleMaximumWarning for each in raised) == (0 in infections)
     assert terms == ("one_shot", "two_shots", "three_or_more")
 
     at_risk, events = defaultdict(lambda: np.zeros(4)), []
@@ -63,11 +73,20 @@ def test_models_answer_where_the_data_cannot_decide(spark, study_dir):
         submitted_visits=[(f"{each}{day}", each, 1, day) for each in people for day in (0, 9)],
         test_reports=[(people[0], "Positive", None, "5"), (people[1], "Negative", None, "5")],
     )
-    assert_rows(queries.positivity_model(spark, folder).select("observations"), [(2,)] * 3)
-    assert_rows(queries.infection_hazard_model(spark, folder).select("infections"), [(0,)] * 3)
+    with pytest.warns(NoSingleMaximumWarning, match="undetermined"):
+        assert_rows(queries.positivity_model(spark, folder).select("observations"), [(2,)] * 3)
+    with pytest.warns(NoSingleMaximumWarning, match="undetermined"):
+        assert_rows(queries.infection_hazard_model(spark, folder).select("infections"), [(0,)] * 3)
     assert_rows(queries.visit_pattern_clusters(spark, folder).select("cluster_id"), [(0,)] * 2)
 
 
+def test_a_predictor_that_separates_the_outcomes_is_reported(spark):
+    cells = [(0, 0.0, 1.0, 5), (0, 0.0, 0.0, 4), (0, 1.0, 1.0, 2), (0, 1.0, 0.0, 3), (1, 1.0, 0.0, 6)]
+    table = spark.createDataFrame(cells, [*PREDICTORS, "outcome", "count"]).coalesce(1).cache()
+    with pytest.warns(NoSingleMaximumWarning):
+        assert maximize(table, logistic_likelihood())[1] < -20
+
+
 def raked_by_hand(folder):
     members = """
         SELECT participant_id, participant_id[:2],
@@ -94,6 +113,6 @@ def test_raked_weights(spark, folder):
     assert weights == pytest.approx(raked_by_hand(folder), rel=1e-10)
 
 
-def test_raked_weights_of_too_many_cells_for_one_task(spark, messy_dir, monkeypatch):
-    monkeypatch.setattr(raking, "_CELLS_FOR_ONE_TASK", 0)
-    test_raked_weights(spark, messy_dir)
+def test_raking_gathers_no_margin_in_one_task(spark):
+    cells = spark.range(99).selectExpr("id % 3 site", "id % 5 cohort", "9 people", "2 donors")
+    assert not {"Window", "Coalesce"} & set(operators(raking.rake(cells, raking.MARGINS, sweeps=1)))

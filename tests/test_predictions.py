@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortline import Study, queries
-from cohortline.models.classifier import is_held_out
+from cohortline.models.classifier import is_held_out, predict_probability
 from cohortline.models.dose_days import predict_dose_days
+from cohortline.models.dose_history import REJECTED_CLAIMS
 from cohortline.models.dropout import score_visits
 from cohortline.models.vial_loss import score_vials
+from cohortline.models.void_comments import LISTED_COMMENTS, count_comments, rank_candidates
 from cohortline.operators.skew import HEAVY_ROWS_SETTING
+from cohortline.sources.scratch import materialize
 from cohortline.vocabulary import SHOT_STATUSES
 from tests.support.compare import assert_rows, select
 
@@ -173,6 +176,42 @@ def test_withdrawals_are_found_by_wording_or_by_missing_receipts(spark, study_di
     )
 
 
+def test_most_listed_comments_would_be_found_if_they_were_not_listed(spark, medium_dir):
+    comments = materialize(count_comments(Study.read(spark, medium_dir)))
+    found = []
+    for text in LISTED_COMMENTS:
+        is_hidden = F.lower("comment").eqNullSafe(text.lower())
+        unlisted = comments.withColumn("is_listed", F.col("is_listed") & ~is_hidden)
+        ranked = rank_candidates(unlisted, [other for other in LISTED_COMMENTS if other != text])
+        found += ranked.where(F.col("comment") == text).collect()
+    assert np.mean([row.suggested for row in found]) > 0.6
+
+
+def test_every_one_of_many_predictor_values_gets_an_effect(spark):
+    value = F.col("id") % 1_500
+    rows = spark.range(60_000).select(
+        value.alias("value"), (value % 2 == 0).alias("outcome"), F.lit(False).alias("held_out")
+    )
+    scored = predict_probability(rows, ["value"], "outcome")
+    error = F.abs(F.col("outcome").cast("int") - F.col("probability"))
+    assert scored.agg(F.max(error)).first()[0] < 0.45
+
+
+def test_dose_history_keeps_any_numbered_shot_and_explains_the_rest(spark, study_dir, store):
+    reports = [("Dose 4", 50), ("Booster 3", 200), ("Booster 4", 400), ("booster 12 ", 900)]
+    reports += [("Dose 4", 55), ("Booster 5", 401), ("Booster shot", None)]
+    folder = study_dir(accrual_doses=[("p", 1, status, None, str(day)) for status, day in reports])
+    history = queries.best_dose_history(spark, folder, store.location)
+    kept = [(1, "Dose 4", 50), (2, "Booster 3", 200), (3, "Booster 4", 400), (4, "Booster 12", 900)]
+    assert_rows(history.select("shot_number", "dose_status", "study_day"), kept)
+    rejected = [
+        ("p", "Dose 4", 55, 1, "better_report_kept"),
+        ("p", "Booster 5", 401, 1, "contradicts_history"),
+        ("p", None, None, 1, "names_no_shot"),
+    ]
+    assert_rows(store.table(REJECTED_CLAIMS).read(), rejected)
+
+
 def test_dose_history_resolves_each_kind_of_fault(spark, study_dir):
     people = ("agreed", "typo", "relabel", "undated", "lonely")
     folder = study_dir(
