@@ -1,6 +1,7 @@
 """The command line: refresh a store, repair master data, run a query or a stream."""
 
 import argparse
+import inspect
 import json
 import logging
 from argparse import Namespace
@@ -11,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortline import queries
 from cohortline.plans.master_data.repair import store_repairs
-from cohortline.plans.refresh.incremental import refresh_timeline_incrementally
+from cohortline.plans.refresh.incremental import refresh_incrementally
 from cohortline.plans.refresh.job import REFRESHED_TABLES, refresh
+from cohortline.plans.refresh.release import publish_release
 from cohortline.session import build_session
 from cohortline.sources.database import Database, TableNames
-from cohortline.sources.schemas import TIMELINE
 from cohortline.sources.store import Store
 from cohortline.sources.study import Study
 from cohortline.streaming import doses, monitoring, receipts, visits
@@ -56,13 +57,19 @@ def _repair(options: Namespace) -> None:
 
 
 def _increment(options: Namespace) -> None:
-    """Update the stored timeline for the participants who have new rows."""
+    """Update both stored results for the participants who have new rows."""
     spark = build_session()
-    timeline = Store(spark, options.store).table(TIMELINE)
-    rebuilt = refresh_timeline_incrementally(_study(spark, options), timeline)
+    rebuilt = refresh_incrementally(_study(spark, options), Store(spark, options.store))
     print(f"rebuilt {rebuilt.count()} participants")
 
 
+def _release(options: Namespace) -> None:
+    """Publish a numbered, coded analysis table for outside researchers."""
+    spark = build_session()
+    stores = Store(spark, options.store), Store(spark, options.codes)
+    print(f"released {publish_release(_study(spark, options), options.number, *stores).count()} rows")
+
+
 def _export(options: Namespace) -> None:
     """Upsert the repaired master data and both results into existing database tables."""
     spark = build_session()
@@ -73,7 +80,11 @@ def _export(options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     """Run a ready-made query, and write its result or show its first rows."""
-    result = getattr(queries, options.name)(build_session(), options.input)
+    query = getattr(queries, options.name)
+    if options.store and "store_dir" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} publishes no table; use --output for its result")
+    store = {"store_dir": options.store} if options.store else {}
+    result = query(build_session(), options.input, **store)
     if not options.output:
         _show(result)
     elif options.format == "csv":
@@ -144,6 +155,10 @@ def _parser() -> argparse.ArgumentParser:
     storing_command("repair", _repair)
     storing_command("increment", _increment)
 
+    release = storing_command("release", _release)
+    release.add_argument("number", type=int)
+    release.add_argument("--codes", required=True, help="private folder of the subject codes")
+
     stream = storing_command("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--landing", required=True, help="folder in which uploads arrive")
@@ -157,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=queries.__all__, metavar="name")
     query.add_argument("--input", required=True, help="folder with the study's Parquet tables")
     query.add_argument("--output", help="new folder for the result")
+    query.add_argument("--store", help="folder for the tables that the query publishes")
     query.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
 
     command("list", _list)

@@ -24,9 +24,14 @@ class ConflictingRowsError(ValueError):
 def count_changes(labelled: DataFrame) -> dict[str, int]:
     """The number of rows of each change type. Raises if any row is refused."""
     counts = dict(labelled.groupBy(CHANGE_TYPE).count().collect())
+    refuse_conflicts(counts)
+    return {INSERTED: 0, UPDATED: 0, **counts}
+
+
+def refuse_conflicts(counts: Mapping[str, int]) -> None:
+    """Raise if the numbers of rows by change type include refused ones."""
     if REFUSED in counts:
         raise ConflictingRowsError(f"{counts[REFUSED]} keys are null or have differing rows")
-    return {INSERTED: 0, UPDATED: 0, **counts}
 
 
 def is_change() -> Column:
@@ -52,10 +57,11 @@ def merge_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataF
     """Upsert a batch with one row per key, and return the whole table.
 
     Each row is labelled inserted, updated, unchanged, or kept if the batch lacks its key, and
-    keeps its earlier values in ``old_values``.
+    keeps its earlier values in ``old_values``. Columns that the batch lacks stay as they are.
     """
-    values = _values(stored, key)
-    old = stored.select(*key, values.alias(OLD_VALUES))
+    values = _values(batch, key)
+    others = [name for name in stored.columns if name not in batch.columns]
+    old = stored.select(*key, values.alias(OLD_VALUES), *others)
     new = batch.select(*key, values.alias("_new"))
     label = first_label(
         {
@@ -68,7 +74,7 @@ def merge_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataF
     return (
         old.join(new, list(key), "full")
         .withColumns({CHANGE_TYPE: label, "_new": F.coalesce("_new", OLD_VALUES)})
-        .select(*key, "_new.*", CHANGE_TYPE, OLD_VALUES)
+        .select(*key, "_new.*", *others, CHANGE_TYPE, OLD_VALUES)
     )
 
 

@@ -11,12 +11,14 @@ _COPIES_PER_BLOCK = 10_000
 def repeat_rows(rows: DataFrame, copies: str, spread: bool = True) -> DataFrame:
     """Each row as often as its positive ``copies`` says, numbered from 1 in ``copy_number``.
 
-    Copies are made in blocks, so no count needs a large array. With ``spread`` the blocks are
-    dealt out to all tasks first, so no task has to write a large count alone.
+    Copies are made in blocks, so no count needs a large array. With ``spread`` the rows that have
+    several blocks are dealt out to all tasks first, so no task has to write a large count alone.
     """
     block_size = F.lit(_COPIES_PER_BLOCK)
     blocks = rows.withColumn("_start", F.explode(F.sequence(F.lit(1), F.col(copies), block_size)))
     if spread:
-        blocks = blocks.repartition(shuffle_partitions(rows))
+        is_large = F.col(copies) > block_size
+        dealt = blocks.where(is_large).repartition(shuffle_partitions(rows))
+        blocks = blocks.where(~is_large).union(dealt)
     numbers = F.sequence("_start", F.least(F.col("_start") + block_size - 1, copies))
     return blocks.withColumn("copy_number", F.explode(numbers)).drop("_start")

@@ -12,7 +12,7 @@ from cohortline.functions.columns import ColumnOrName
 from cohortline.operators.copies import repeat_rows
 from cohortline.operators.frames import join_matching_nulls
 from cohortline.operators.ordered import SlicedGroups, SortedGroups
-from cohortline.sources.scratch import broadcast_if_small
+from cohortline.sources.scratch import broadcast_if_small, materialize
 
 
 class Groups:
@@ -45,7 +45,7 @@ class Groups:
 
 
 class HeavyGroups(Groups):
-    """A few keys with very many rows. No step gathers a key's rows in one task.
+    """Keys with very many rows. No step gathers a key's rows in one task.
 
     What is known per key is small, so it is sent to the rows instead of the rows to it.
     """
@@ -60,7 +60,8 @@ class HeavyGroups(Groups):
     def totals(
         self, rows: DataFrame, within: Sequence[str] = (), **aggregates: Column
     ) -> DataFrame:
-        group = [self.key, *within]
+        # The rows are used twice, and a chain of such steps must not double the work each time.
+        rows, group = materialize(rows), [self.key, *within]
         totals = rows.groupBy(*group).agg(*[each.alias(name) for name, each in aggregates.items()])
         return join_matching_nulls(rows, broadcast_if_small(totals), group)
 

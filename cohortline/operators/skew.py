@@ -5,60 +5,67 @@ Which keys count as heavy changes how the work is spread, never the result.
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.operators.frames import shuffle_partitions, stack
 from cohortline.operators.groups import Groups, HeavyGroups
+from cohortline.sources.scratch import broadcast_if_small
 
 HEAVY_ROWS_SETTING = "spark.cohortline.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 200_000
 
-# Only the heaviest keys are split off. Each further one holds under 0.02% of the rows, and takes
-# the ordinary plan.
-MAX_HEAVY_KEYS = 5_000
-
 # For a key that is just at the limit: the rows that the probe sees, and the tasks that it gets.
 _PROBED_ROWS = 200
 _TASKS_AT_THE_LIMIT = 8
 
-KeyTest = Callable[[Column], Column]
+_KEY = "_heavy_key"
 
+# Keeps the rows whose key, given as an expression, is of one kind: heavy or ordinary.
+Narrowing = Callable[[DataFrame, Column], DataFrame]
 
-def heavy_row_limit(spark: SparkSession) -> int:
-    """The number of rows above which a key is spread over several tasks."""
-    return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
 
+@dataclass(frozen=True)
+class HeavyKeys:
+    """A table of any number of heavy keys, if there are some, and the tasks that they need."""
 
-def find_heavy_keys(keys: DataFrame, row_limit: int) -> dict[object, int]:
-    """The values of a one-column table that stand on over ``row_limit`` rows, with rough counts."""
-    fraction = min(1.0, _PROBED_ROWS / row_limit)
-    counts = keys.sample(fraction, seed=0).groupBy(*keys.columns).count()
-    heaviest = counts.where(F.col("count") > row_limit * fraction).orderBy(F.desc("count"))
-    return {key: math.ceil(seen / fraction) for key, seen in heaviest.take(MAX_HEAVY_KEYS)}
+    keys: DataFrame | None = None
+    tasks: int = 0
 
+    def split(self, key: str, build: Callable[[Narrowing, Groups], DataFrame]) -> DataFrame:
+        """Run a plan for the ordinary keys and again for any heavy ones, and stack the results.
 
-def split_heavy_keys(
-    keys: DataFrame, build: Callable[[KeyTest, Groups], DataFrame], row_limit: int | None = None
-) -> DataFrame:
-    """Run a plan for the ordinary keys and again for any heavy ones, and stack the results.
+        ``build`` must apply the narrowing that it is given to all its inputs.
+        """
+        if self.keys is None:
+            return build(lambda rows, _: rows, Groups(key))
+        ordinary = build(partial(self._route, "left_anti"), Groups(key))
+        heavy = build(partial(self._route, "left_semi"), HeavyGroups(key, self.tasks))
+        return ordinary.unionByName(heavy)
 
-    ``keys`` has one column and one row for each row of work. ``build`` must narrow its inputs to
-    the keys that pass the test that it is given.
-    """
-    (key,) = keys.columns
-    row_limit = row_limit or heavy_row_limit(keys.sparkSession)
-    heavy = find_heavy_keys(keys, row_limit)
-    if not heavy:
-        return build(lambda _: F.lit(True), Groups(key))
+    def _route(self, how: str, rows: DataFrame, key: Column) -> DataFrame:
+        return rows.join(self.keys, key.eqNullSafe(F.col(_KEY)), how)
 
-    def is_heavy(value: Column) -> Column:
-        return value.isNull() | value.isin([each for each in heavy if each is not None])
 
-    tasks = math.ceil(_TASKS_AT_THE_LIMIT * sum(heavy.values()) / row_limit)
-    heavy_part = build(is_heavy, HeavyGroups(key, min(tasks, shuffle_partitions(keys))))
-    return build(lambda value: ~is_heavy(value), Groups(key)).unionByName(heavy_part)
+def heavy_row_limit(spark: SparkSession) -> int:
+    """The number of rows above which a key is spread over several tasks."""
+    return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+
+
+def find_heavy_keys(keys: DataFrame, row_limit: int | None = None) -> HeavyKeys:
+    """The values of a one-column table that stand on over ``row_limit`` rows, by a sample."""
+    row_limit = row_limit or heavy_row_limit(keys.sparkSession)
+    fraction = min(1.0, _PROBED_ROWS / row_limit)
+    counts = keys.toDF(_KEY).sample(fraction, seed=0).groupBy(_KEY).count()
+    heavy = counts.where(F.col("count") > row_limit * fraction)
+    (seen,) = heavy.agg(F.sum("count")).first()
+    if not seen:
+        return HeavyKeys()
+    tasks = math.ceil(_TASKS_AT_THE_LIMIT * seen / (fraction * row_limit))
+    return HeavyKeys(broadcast_if_small(heavy.select(_KEY)), min(tasks, shuffle_partitions(keys)))
 
 
 def per_key(
@@ -72,10 +79,11 @@ def per_key(
     ``sized_by`` names tables that show the heavy keys more cheaply than ``tables`` do.
     """
 
-    def build(keep: KeyTest, groups: Groups) -> DataFrame:
-        return plan(*[table.where(keep(F.col(key))) for table in tables], groups)
+    def build(narrow: Narrowing, groups: Groups) -> DataFrame:
+        return plan(*[narrow(table, F.col(key)) for table in tables], groups)
 
-    return split_heavy_keys(stack(table.select(key) for table in sized_by or tables), build)
+    keys = stack(table.select(key) for table in sized_by or tables)
+    return find_heavy_keys(keys).split(key, build)
 
 
 def lookup(

@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -17,7 +18,8 @@ def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> l
     If one fails, the others finish before its error is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = map(inheritable_thread_target(spark), jobs)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.columns import differs
 from cohortline.functions.records import names_a_cohort
+from cohortline.operators.frames import shuffle_partitions
 from cohortline.operators.groups import Groups
 from cohortline.operators.ordered import following, previous, running_sum
 from cohortline.plans.per_participant import per_participant
@@ -16,7 +17,7 @@ def measure_overlap(study: Study) -> DataFrame:
     """The common members and Jaccard index of every two cohort names, and each name's own size.
 
     Participants with the same set of names are counted together first, so names are paired once
-    for each distinct set rather than for each participant.
+    for each distinct set rather than for each participant. A set's pairs are made by many tasks.
     """
     name = F.explode(F.split("cohort", f"[{COHORT_SEPARATOR}]"))
     name_sets = (
@@ -31,6 +32,7 @@ def measure_overlap(study: Study) -> DataFrame:
     names_from_here = F.slice("names", F.col("place") + 1, F.size("names"))
     pairs = (
         name_sets.select("*", F.posexplode("names").alias("place", "cohort_a"))
+        .repartition(shuffle_partitions(name_sets))
         .withColumn("cohort_b", F.explode(names_from_here))
         .groupBy("cohort_a", "cohort_b")
         .agg(F.sum("count").alias("members"))

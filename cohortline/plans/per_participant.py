@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cohortline.operators.frames import stack
 from cohortline.operators.groups import Groups
-from cohortline.operators.skew import split_heavy_keys
+from cohortline.operators.skew import HeavyKeys, find_heavy_keys
 from cohortline.sources.study import Study, owner_of_rows
 
 VISIT_TABLES = ("submitted_visits", "accrual_visits")
@@ -24,9 +24,22 @@ def per_participant(
     Ids with very many rows in the tables ``sized_by``, such as a control lab's, are split off and
     go through the same plan with joins and windows that spread their rows.
     """
+    heavy = study.heavy_participants
+    if heavy is None or row_limit:
+        heavy = find_heavy_participants(study, sized_by, row_limit)
+    return heavy.split("participant_id", lambda narrow, people: plan(study.narrowed(narrow), people))
+
+
+def find_heavy_participants(
+    study: Study, sized_by: Sequence[str], row_limit: int | None = None
+) -> HeavyKeys:
+    """The participants who have too many rows in some tables for one task."""
     owners = stack(
         study.table(name).select(owner_of_rows(name).alias("participant_id")) for name in sized_by
     )
-    return split_heavy_keys(
-        owners, lambda keep, people: plan(study.where_participant(keep), people), row_limit
-    )
+    return find_heavy_keys(owners, row_limit)
+
+
+def probed_once(study: Study, sized_by: Sequence[str]) -> Study:
+    """The study with its heavy participants known, for a job that runs several plans on it."""
+    return Study(study.table, find_heavy_participants(study, sized_by))

@@ -1,48 +1,118 @@
-"""Bringing the stored timeline up to date by rebuilding only the participants with new rows.
+"""Bringing the stored results up to date by rebuilding only the participants with new rows.
 
-A timeline row depends on its own participant's data alone, and rows are only ever added, so
-rebuilding a participant from all their rows and upserting the result equals a full rebuild. The
-master lists carry no load times; a change to them needs the full refresh.
+A result row depends on its own participant's data alone, and rows are only ever added, so
+rebuilding a participant from all their rows and upserting the result equals a full rebuild.
+
+Load times cannot say what is new, since a row may land long after the time that it carries. So the
+store notes how many rows each table had for each hour of load time, and reads an hour again when
+its count changes. The master lists have no load times, and are noted row by row. A correction in
+place changes no count; that needs the full refresh.
 """
 
-from datetime import datetime
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.dates import zoneless
+from cohortline.operators.changes import changed_rows
 from cohortline.operators.frames import stack
+from cohortline.operators.keys import KeySet
+from cohortline.parallel import run_together
+from cohortline.plans.per_participant import probed_once
+from cohortline.plans.samples.collection import build_sample_collection
 from cohortline.plans.timeline.build import build_timeline
 from cohortline.plans.timeline.events import EVENT_TABLES
-from cohortline.sources.scratch import broadcast_if_small
-from cohortline.sources.store import Notes, StoredTable, Version
-from cohortline.sources.study import Study
+from cohortline.sources.schemas import SAMPLE_COLLECTION, TIMELINE, TableSchema
+from cohortline.sources.scratch import materialize
+from cohortline.sources.selection import about_participants, owners_of, scanning
+from cohortline.sources.store import Notes, Store
+from cohortline.sources.study import SAMPLE_TABLES, Study
+
+BOTH_RESULTS = (TIMELINE, SAMPLE_COLLECTION)
+MASTER_LISTS = ("participants", "accrual_participants")
+
+# A portion is an hour of a table's load times, or one row of a master list.
+SOURCE_PROGRESS = TableSchema(
+    "source_progress",
+    {"portion": "string", "table_name": "string", "state": "bigint"},
+    key=("portion", "table_name"),
+)
+
+_BUILDS = {TIMELINE.name: build_timeline, SAMPLE_COLLECTION.name: build_sample_collection}
+
+
+def results_to_keep(store: Store, wanted: Sequence[TableSchema]) -> list[TableSchema]:
+    """The wanted results and any other that the store has, since their keys must stay in step."""
+    return [each for each in BOTH_RESULTS if each in wanted or store.table(each).latest().number]
+
+
+def sources_of(results: Sequence[TableSchema]) -> list[str]:
+    """The input tables from which some results are built."""
+    return [*MASTER_LISTS, *EVENT_TABLES, *(SAMPLE_TABLES if SAMPLE_COLLECTION in results else ())]
 
-_READ_THROUGH = "read_through"
 
+def upsert_results(
+    study: Study,
+    store: Store,
+    results: Sequence[TableSchema],
+    notes: Notes | None = None,
+    scope: KeySet | None = None,
+) -> None:
+    """Build some results from a study, which may cover only a ``scope``, and upsert them."""
+    study = probed_once(study, EVENT_TABLES)
 
-def rebuild_participants(
-    study: Study, timeline: StoredTable, named_in: DataFrame, notes: Notes | None = None
-) -> Version:
-    """Rebuild the participants named in some rows from all their data, and upsert them."""
-    ids = broadcast_if_small(named_in.select("participant_id").distinct())
-    return timeline.upsert(build_timeline(study.of_participants(ids)), notes, scope=ids)
+    def upsert(schema: TableSchema) -> None:
+        store.table(schema).upsert(_BUILDS[schema.name](study), notes, scope)
 
+    run_together(store.spark, [partial(upsert, schema) for schema in results])
 
-def refresh_timeline_incrementally(study: Study, timeline: StoredTable) -> DataFrame:
-    """Rebuild everyone with a row loaded since the last call, and return their ids.
 
-    The latest load time read is published together with the rows, so a stopped run loses nothing.
+def refresh_incrementally(
+    study: Study,
+    store: Store,
+    wanted: Sequence[TableSchema] = BOTH_RESULTS,
+    notes: Notes | None = None,
+) -> DataFrame:
+    """Rebuild everyone whom a new row reaches, also through their samples, and return their ids.
+
+    Progress is noted after the results are published, so a stopped run loses nothing. The first
+    call on a store rebuilds everyone, and a call without new rows writes nothing.
     """
-    loads = stack(study.table(name).select("participant_id", "loaded_at") for name in EVENT_TABLES)
-    read_through = timeline.latest().notes.get(_READ_THROUGH)
-    if read_through:
-        loads = loads.where(F.col("loaded_at") > zoneless(datetime.fromisoformat(read_through)))
-    (latest,) = loads.agg(F.max("loaded_at")).first()
-    if latest is not None:
-        notes = {_READ_THROUGH: latest.isoformat()}
-        if read_through:
-            rebuild_participants(study, timeline, loads, notes)
-        else:
-            timeline.upsert(build_timeline(study), notes)
-    return loads.select("participant_id").dropna().distinct()
+    results, progress = results_to_keep(store, wanted), store.table(SOURCE_PROGRESS)
+    sources = {name: study.table(name) for name in sources_of(results)}
+    states = stack(_portion_states(name, rows) for name, rows in sources.items())
+    changed = materialize(changed_rows(progress.read(), states, SOURCE_PROGRESS.key))
+    firsts = dict(changed.groupBy("table_name").agg(F.min("portion")).collect())
+    if not firsts:
+        return TIMELINE.empty(store.spark).select("participant_id")
+    if progress.latest().number == 0:
+        upsert_results(study, store, results, notes)
+        rebuilt = store.table(results[0]).read().select("participant_id").distinct()
+    else:
+        news = {name: _rows_in(name, sources[name], changed, firsts[name]) for name in firsts}
+        people = owners_of(scanning(study), news)
+        upsert_results(about_participants(scanning(study), people), store, results, notes, people)
+        rebuilt = people.as_table("participant_id")
+    progress.put(changed)
+    return rebuilt
+
+
+def _portion(name: str) -> Column:
+    if name in MASTER_LISTS:
+        return F.col("participant_id")
+    return F.substring(F.col("loaded_at").cast("string"), 1, len("yyyy-mm-dd hh"))
+
+
+def _portion_states(name: str, rows: DataFrame) -> DataFrame:
+    state = F.max(F.xxhash64(*rows.columns)) if name in MASTER_LISTS else F.count("*")
+    portions = rows.groupBy(_portion(name).alias("portion"), F.lit(name).alias("table_name"))
+    return portions.agg(state.alias("state"))
+
+
+def _rows_in(name: str, rows: DataFrame, portions: DataFrame, first: str) -> DataFrame:
+    """A table's rows in its changed portions. The scan skips what was loaded before the first."""
+    if name not in MASTER_LISTS:
+        rows = rows.where(F.col("loaded_at") >= F.lit(f"{first}:00").cast("timestamp_ntz"))
+    own = portions.where(F.col("table_name") == name)
+    return rows.join(own, _portion(name) == F.col("portion"), "left_semi")

@@ -1,47 +1,58 @@
 """The whole refresh: repair the master data, rebuild both results, upsert them and report."""
 
+import logging
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.parallel import run_together
-from cohortline.plans.master_data.anchors import accrual_anchors
-from cohortline.plans.master_data.repair import REPAIRS
+from cohortline.plans.per_participant import probed_once
 from cohortline.plans.quality.issues import find_issues
+from cohortline.plans.refresh.master_tables import (
+    MASTER_TABLES,
+    store_changes,
+    with_earlier_repairs,
+)
 from cohortline.plans.samples.collection import build_sample_collection
 from cohortline.plans.timeline.build import build_timeline
-from cohortline.sources.schemas import (
-    DATA_ISSUES,
-    PARTICIPANTS,
-    SAMPLE_COLLECTION,
-    SUBMITTED_VISITS,
-    TIMELINE,
-    VISIT_OFFSETS,
-    TableSchema,
-)
-from cohortline.sources.scratch import materialize
-from cohortline.sources.store import Store, StoredTable
+from cohortline.plans.timeline.events import EVENT_TABLES
+from cohortline.sources.schemas import DATA_ISSUES, SAMPLE_COLLECTION, TIMELINE, TableSchema
+from cohortline.sources.scratch import scratch_scope
+from cohortline.sources.store import Store
 from cohortline.sources.study import Study
 from cohortline.vocabulary import ALL
 
+logger = logging.getLogger(__name__)
+
 RUN_SUMMARY = TableSchema(
     "run_summary",
     {
         "run_number": "int",
         "table_name": "string",
+        "status": "string",
         "inserted": "bigint",
         "updated": "bigint",
         "total_rows": "bigint",
-        "error": "string",
+        "error_text": "string",
+        "run_failed": "boolean",
     },
-    key=("run_number", "table_name"),
 )
 
-MASTER_TABLES = (VISIT_OFFSETS, PARTICIPANTS, SUBMITTED_VISITS)
+# What became of a table in a run. It is skipped if something that it is built from failed.
+STORED, FAILED, SKIPPED = "stored", "failed", "skipped"
+
 REFRESHED_TABLES = (*MASTER_TABLES, TIMELINE, SAMPLE_COLLECTION)
 
 
+class RefreshError(RuntimeError):
+    """A run has ended without storing all its tables. ``errors`` holds each failure by table."""
+
+    def __init__(self, errors: Mapping[str, Exception]):
+        super().__init__("\n".join(f"{name}: {_describe(errors[name])}" for name in sorted(errors)))
+        self.errors = errors
+
+
 def run_refresh(
     spark: SparkSession, data_dir: str, store_dir: str, resume: bool = False
 ) -> DataFrame:
@@ -52,110 +63,89 @@ def run_refresh(
 def refresh(study: Study, store: Store, resume: bool = False) -> DataFrame:
     """Bring a store up to date with a study, and return this run's counts per table.
 
-    Every table is published in one step and the work is repeatable, so a stopped run can simply
-    be started again. With ``resume`` the tables that it had already stored are not rebuilt, which
-    is right as long as the input has not changed since.
+    A table that cannot be written does not stop the others. Each run's outcome for each table is
+    added to ``run_summary``, and then a ``RefreshError`` is raised if there were errors.
+
+    Every table is published in one step and the work is repeatable, so a killed run can simply be
+    started again. With ``resume`` the tables that it had already stored are not rebuilt, which is
+    right as long as the input has not changed since.
     """
     summary = store.table(RUN_SUMMARY)
-    number = summary.latest().notes.get("completed_runs", 0) + 1
-    run = _Run(store, number, resume)
-    try:
-        run.store_results(run.store_master_data(study))
-        counts = run.count_changes()
-    except Exception as error:
-        failure = {"run_number": number, "table_name": ALL, "error": _describe(error)}
-        summary.put(RUN_SUMMARY.from_records(store.spark, [failure]))
-        raise
-    version = summary.put(RUN_SUMMARY.from_records(store.spark, counts), {"completed_runs": number})
-    return summary.written_rows(version).drop("error")
-
-
-def with_earlier_repairs(delivered: Study, store: Store) -> Study:
-    """The study with its master tables as stored, plus the rows that have been delivered since.
-
-    A delivered row also replaces a stored one where it may be a correction: a visit that was
-    loaded again later, or a participant whose anchor the accrual feed does not override.
-    """
-    listed = delivered.participants.join(accrual_anchors(delivered), "participant_id", "left")
-    has_own_anchor = F.isnull("delivered.accrual_anchor")
-    was_resent = F.col("delivered.loaded_at") > F.col("stored.loaded_at")
-    offsets, participants, visits = map(store.table, MASTER_TABLES)
-    return delivered.with_tables(
-        visit_offsets=_carry_forward(offsets, delivered.visit_offsets, F.lit(False)),
-        participants=_carry_forward(participants, listed, has_own_anchor),
-        submitted_visits=_carry_forward(visits, delivered.submitted_visits, was_resent),
-    )
-
-
-def _carry_forward(table: StoredTable, delivered: DataFrame, is_correction: Column) -> DataFrame:
-    if table.latest().number == 0:
-        return table.schema.conform(delivered)
-    key = list(table.schema.key)
-    old = table.read().select(*key, F.struct("*").alias("stored"))
-    new = delivered.select(*key, F.struct("*").alias("delivered"))
-    takes_over = F.isnull("stored") | (F.isnotnull("delivered") & is_correction)
-    columns = [
-        F.when(takes_over, F.col("delivered")[name]).otherwise(F.col("stored")[name]).alias(name)
-        for name in table.schema.columns
-    ]
-    return old.join(new, key, "full").select(columns)
+    run = _Run(store, summary.latest().number + 1, resume)
+    with scratch_scope():
+        run.attempt(ALL, partial(run.store_tables, study))
+    version = summary.append(RUN_SUMMARY.from_records(store.spark, run.outcomes()))
+    if run.errors:
+        raise RefreshError(run.errors)
+    return summary.written_rows(version).drop("status", "error_text", "run_failed")
 
 
 class _Run:
     """One attempt at a numbered run. Each table notes the last run that wrote it."""
 
     def __init__(self, store: Store, number: int, resume: bool):
+        self.errors: dict[str, Exception] = {}
         self._store = store
         self._number = number
         self._resume = resume
-        self._notes = {"run_number": number}
-
-    def store_master_data(self, delivered: Study) -> Study:
-        """Store the three repaired tables, and return the study that reads them."""
-        tables = {schema.name: self._store.table(schema) for schema in MASTER_TABLES}
-        pending = [name for name, table in tables.items() if self._is_pending(table)]
-        if pending:
-            study = with_earlier_repairs(delivered, self._store)
-            if self._number > 1:
-                # Two repairs read the merged visits, so they are merged only once.
-                study = study.with_tables(submitted_visits=materialize(study.submitted_visits))
-
-            def repair(name: str) -> None:
-                tables[name].replace(REPAIRS[name](study), self._notes)
-
-            run_together(self._store.spark, [partial(repair, name) for name in pending])
-        return delivered.with_tables(**{name: table.read() for name, table in tables.items()})
-
-    def store_results(self, study: Study) -> None:
-        """Upsert the timeline and the sample table, and replace the issue report."""
-        timeline = self._store.table(TIMELINE)
-        samples = self._store.table(SAMPLE_COLLECTION)
-        issues = self._store.table(DATA_ISSUES)
-        jobs = {
-            timeline: lambda: timeline.upsert(build_timeline(study), self._notes),
-            samples: lambda: samples.upsert(build_sample_collection(study), self._notes),
-            issues: lambda: issues.replace(find_issues(study), self._notes),
+
+    def attempt(self, name: str, job: Callable[[], object]) -> None:
+        """Run a job, and keep any error of it under the given name."""
+        try:
+            job()
+        except Exception as error:
+            logger.exception("run %d failed on %s", self._number, name)
+            self.errors[name] = error
+
+    def store_tables(self, delivered: Study) -> None:
+        """Store the repaired master tables and then, built from those, the results."""
+        store, notes = self._store, {"run_number": self._number}
+        delivered = probed_once(delivered, [*EVENT_TABLES, "test_reports"])
+        repair = partial(store_changes, with_earlier_repairs(delivered, store), store, notes=notes)
+        self._write([(schema, partial(repair, schema)) for schema in MASTER_TABLES])
+        if self.errors:
+            return
+        masters = {schema.name: store.table(schema).read() for schema in MASTER_TABLES}
+        study = delivered.with_tables(**masters)
+        timeline, samples, issues = map(store.table, (TIMELINE, SAMPLE_COLLECTION, DATA_ISSUES))
+        self._write(
+            [
+                (TIMELINE, lambda: timeline.upsert(build_timeline(study), notes)),
+                (SAMPLE_COLLECTION, lambda: samples.upsert(build_sample_collection(study), notes)),
+                (DATA_ISSUES, lambda: issues.replace(find_issues(study), notes)),
+            ]
+        )
+
+    def outcomes(self) -> list[dict[str, object]]:
+        """The summary records: one for each master table and result, and for any other error."""
+        jobs = [partial(self._outcome, schema) for schema in REFRESHED_TABLES]
+        names = [schema.name for schema in REFRESHED_TABLES]
+        outcomes = dict(zip(names, run_together(self._store.spark, jobs)))
+        for name, error in self.errors.items():
+            outcomes.setdefault(name, {}).update(status=FAILED, error_text=_describe(error))
+        of_run = {"run_number": self._number, "run_failed": bool(self.errors)}
+        return [{**of_run, "table_name": name, **outcome} for name, outcome in outcomes.items()]
+
+    def _write(self, jobs: list[tuple[TableSchema, Callable[[], object]]]) -> None:
+        attempts = [
+            partial(self.attempt, schema.name, job)
+            for schema, job in jobs
+            if not (self._resume and self._has_written(schema))
+        ]
+        run_together(self._store.spark, attempts)
+
+    def _outcome(self, schema: TableSchema) -> dict[str, object]:
+        table, is_written = self._store.table(schema), self._has_written(schema)
+        version = table.latest()
+        return {
+            "status": STORED if is_written else SKIPPED,
+            "inserted": version.inserted if is_written else 0,
+            "updated": version.updated if is_written else 0,
+            "total_rows": table.count(version),
         }
-        run_together(self._store.spark, [jobs[table] for table in jobs if self._is_pending(table)])
-
-    def count_changes(self) -> list[dict[str, object]]:
-        """The summary records of the master tables and the two results."""
-
-        def count(table: StoredTable) -> dict[str, object]:
-            version = table.latest()
-            return {
-                "run_number": self._number,
-                "table_name": table.schema.name,
-                "inserted": version.inserted,
-                "updated": version.updated,
-                "total_rows": table.read(version).count(),
-            }
-
-        tables = map(self._store.table, REFRESHED_TABLES)
-        return run_together(self._store.spark, [partial(count, table) for table in tables])
-
-    def _is_pending(self, table: StoredTable) -> bool:
-        return not (self._resume and table.latest().notes.get("run_number") == self._number)
+
+    def _has_written(self, schema: TableSchema) -> bool:
+        return self._store.table(schema).latest().notes.get("run_number") == self._number
 
 
 def _describe(error: Exception) -> str:

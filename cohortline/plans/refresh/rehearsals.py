@@ -9,22 +9,26 @@ from collections.abc import Callable
 from contextlib import suppress
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.functions.columns import or_else
+from cohortline.functions.dates import zoneless
 from cohortline.operators.changes import changed_values
 from cohortline.operators.skew import lookup
-from cohortline.plans.refresh.incremental import refresh_timeline_incrementally
-from cohortline.plans.refresh.job import refresh
+from cohortline.plans.refresh.incremental import BOTH_RESULTS, MASTER_LISTS, refresh_incrementally
+from cohortline.plans.refresh.job import RUN_SUMMARY, RefreshError, refresh
+from cohortline.plans.refresh.release import SUBJECT_CODES, publish_release
 from cohortline.plans.samples.collection import build_sample_collection
 from cohortline.plans.timeline.build import build_timeline
 from cohortline.sources.schemas import SAMPLE_COLLECTION, TIMELINE, TableSchema
-from cohortline.sources.store import Store, StoredTable, Version
+from cohortline.sources.store import WRITTEN_IN, Store, StoredTable, Version
 from cohortline.sources.study import Study
 
 FIRST_RUN_CUTOFF = datetime(2022, 7, 1)
 CHANGE_LOG_CUTOFF = datetime(2023, 1, 1)
 INCREMENT_CUTOFF = datetime(2023, 4, 1)
+DELAY_END = datetime(2023, 5, 1)
 
 
 class RunStopped(BaseException):
@@ -120,10 +124,86 @@ def incremental_timeline_refresh(
     cutoff: datetime = INCREMENT_CUTOFF,
 ) -> DataFrame:
     """Catch the earlier timeline up incrementally, and mark the rows of those who were rebuilt."""
-    study, table = Study.read(spark, data_dir), Store(spark, store_dir).table(TIMELINE)
-    refresh_timeline_incrementally(study.loaded_before(cutoff), table)
-    rebuilt = refresh_timeline_incrementally(study, table).withColumn("rebuilt", F.lit(True))
-    return lookup(table.read(), rebuilt, "participant_id", "left").fillna({"rebuilt": False})
+    study, store = Study.read(spark, data_dir), Store(spark, store_dir)
+    refresh_incrementally(study.loaded_before(cutoff), store, [TIMELINE])
+    rebuilt = refresh_incrementally(study, store, [TIMELINE]).withColumn("rebuilt", F.lit(True))
+    timeline = store.table(TIMELINE).read()
+    return lookup(timeline, rebuilt, "participant_id", "left").fillna({"rebuilt": False})
+
+
+def incremental_study_refresh(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Keep both results in step through three deliveries, the last of which comes late.
+
+    It brings a month of rows that are older than those of the second, and the people who were
+    anchored late. The result says which delivery last changed each row of each table.
+    """
+    study, store = Study.read(spark, data_dir), Store(spark, store_dir)
+
+    def delivery(name: str) -> Column:
+        if name in MASTER_LISTS:
+            return or_else(F.when(F.col("anchor_date") >= FIRST_RUN_CUTOFF.date(), 3), 1)
+        is_early = F.col("loaded_at") < zoneless(INCREMENT_CUTOFF)
+        return F.when(is_early, 1).when(F.col("loaded_at") >= zoneless(DELAY_END), 2).otherwise(3)
+
+    def delivered(number: int) -> Study:
+        return Study(lambda name: study.table(name).where(delivery(name) <= number))
+
+    for number in (1, 2, 3):
+        refresh_incrementally(delivered(number), store, notes={"delivery": number})
+    return results_with_note(store, "delivery", "timeline_delivery", "sample_delivery")
+
+
+def refresh_error_report(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    cutoff: datetime = FIRST_RUN_CUTOFF,
+) -> DataFrame:
+    """Have the store refuse both results in the second of three runs, and return all summaries."""
+
+    def refuse_results(schema: TableSchema, _: DataFrame) -> None:
+        if schema in BOTH_RESULTS:
+            raise OSError(f"refused: {schema.name}")
+
+    study, store = Study.read(spark, data_dir), Store(spark, store_dir)
+    refresh(study.loaded_before(cutoff), store)
+    with suppress(RefreshError):
+        refresh(study, Store(spark, store.location, gate=refuse_results))
+    refresh(study, store)
+    return store.table(RUN_SUMMARY).read()
+
+
+def research_data_release(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    cutoff: datetime = FIRST_RUN_CUTOFF,
+) -> DataFrame:
+    """Publish two coded releases, and return the second beside the private code list."""
+    study, location = Study.read(spark, data_dir), Store(spark, store_dir).location
+    releases, private = Store(spark, f"{location}/releases"), Store(spark, f"{location}/private")
+    publish_release(study.loaded_before(cutoff), 1, releases, private)
+    release = publish_release(study, 2, releases, private)
+    decoded = lookup(release, private.table(SUBJECT_CODES).read(), "subject_code")
+    leading = [*TIMELINE.key, "subject_code", "first_release"]
+    return decoded.select(*leading, *[name for name in release.columns if name not in leading])
+
+
+def results_with_note(store: Store, note: str, timeline_name: str, sample_name: str) -> DataFrame:
+    """Both results side by side, each row with a numeric note of the write that last changed it."""
+
+    def with_note(table: StoredTable, name: str) -> DataFrame:
+        notes = [table.version(n).notes.get(note) for n in range(table.latest().number + 1)]
+        noted = F.get(F.lit(notes), F.col(WRITTEN_IN)).cast("int")
+        return table.read_with_origin().withColumn(name, noted).drop(WRITTEN_IN)
+
+    timeline = with_note(store.table(TIMELINE), timeline_name)
+    samples = with_note(store.table(SAMPLE_COLLECTION), sample_name)
+    columns = {**TIMELINE.columns, **SAMPLE_COLLECTION.columns}
+    both = timeline.join(samples, list(TIMELINE.key), "full")
+    return both.select(*columns, timeline_name, sample_name)
 
 
 def _publish_twice(

@@ -16,9 +16,7 @@ from cohortline.sources.store import Store
 from cohortline.sources.study import Study
 from cohortline.vocabulary import ACCRUAL, DEFAULT_ANCHOR, SUBMITTED, UNKNOWN_DAY, UNKNOWN_QUANTITY
 
-DEFAULT_ANCHOR_USERS = TableSchema(
-    "participants_with_default_anchor", {"participant_id": "string"}, key=("participant_id",)
-)
+DEFAULT_ANCHOR_USERS = TableSchema("participants_with_default_anchor", {"participant_id": "string"})
 
 
 def schedule_visits(study: Study, people: Groups) -> DataFrame:

@@ -117,6 +117,11 @@ def _with_assigned_visit(history: SortedGroups, description: Column, **also: Run
     return history.rows.withColumn("assigned", assigned).where(F.col("assigned").isNotNull())
 
 
+def build_test_timeline(study: Study) -> DataFrame:
+    """One row per submitted visit, with its latest test and the dose before that test."""
+    return per_participant(study, summarize_tests_by_visit, TEST_TABLES + DOSE_TABLES)
+
+
 def assign_tests_to_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each dated test and attach it to the participant's next submitted visit."""
     return per_participant(Study.read(spark, data_dir), assign_tests, TEST_TABLES)
@@ -131,5 +136,4 @@ def dose_before_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_test_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submitted visit's latest test result, the dose before that test and the days between."""
-    study = Study.read(spark, data_dir)
-    return per_participant(study, summarize_tests_by_visit, TEST_TABLES + DOSE_TABLES)
+    return build_test_timeline(Study.read(spark, data_dir))

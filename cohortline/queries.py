@@ -35,7 +35,10 @@ from cohortline.plans.quality.links import broken_reference_audit, specimen_mixu
 from cohortline.plans.quality.sites import site_data_quality
 from cohortline.plans.refresh.extract import database_extract_and_append
 from cohortline.plans.refresh.rehearsals import (
+    incremental_study_refresh,
     incremental_timeline_refresh,
+    refresh_error_report,
+    research_data_release,
     resume_stopped_refresh,
     study_refresh_run,
     timeline_change_log,
@@ -128,6 +131,9 @@ __all__ = [
     "upsert_sample_collection",
     "timeline_change_log",
     "incremental_timeline_refresh",
+    "incremental_study_refresh",
+    "refresh_error_report",
+    "research_data_release",
     # Data quality
     "align_visits_by_day",
     "quarantine_void_records",

@@ -3,24 +3,33 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class TableSchema:
-    """A table's name, its columns with their Spark types, and its unique key if it has one."""
+    """A table's name, its columns with their Spark types, and its unique key if it has one.
+
+    A table without a key can name the column by which its stored rows are ``looked_up_by``.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    looked_up_by: str | None = None
+
+    @property
+    def lookup_column(self) -> str | None:
+        """The column by which a store arranges the table, if any: the first of its key."""
+        return self.key[0] if self.key else self.looked_up_by
 
     @property
     def ddl(self) -> str:
         """The columns in the form that Spark's readers take as a schema."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
-    def conform(self, rows: DataFrame, *also: str) -> DataFrame:
+    def conform(self, rows: DataFrame, *also: Column | str) -> DataFrame:
         """The rows in this table's column order and types, followed by the columns ``also``."""
         declared = [F.col(name).cast(kind) for name, kind in self.columns.items()]
         return rows.select(*declared, *also)
@@ -197,8 +206,4 @@ SAMPLE_COLLECTION = TableSchema(
     },
     key=("participant_id", "visit_index"),
 )
-DATA_ISSUES = TableSchema(
-    "data_issue_report",
-    {"participant_id": "string", "issue": "string"},
-    key=("participant_id", "issue"),
-)
+DATA_ISSUES = TableSchema("data_issue_report", {"participant_id": "string", "issue": "string"})

@@ -3,9 +3,12 @@
 Plain Parquet can be neither updated nor safely overwritten while it is read. So every write goes
 to a new folder, and a small version file, created last, lists the folders that make up the table::
 
-    <store>/<table>/data/<id>/     a full copy of the table, or the rows that one upsert changed
+    <store>/<table>/data/<id>/part=7/    one part of a full copy, or of what one upsert changed
     <store>/<table>/versions/3.json
 
+A table is dealt into parts by a hash of its lookup column, and sorted by that column within each.
+Reading or changing some keys therefore opens only their parts, and only such parts get rewritten.
+
 A write that stops halfway has no version file and is never seen. Nothing is deleted, so earlier
 versions stay readable. A table takes one writer at a time.
 """
@@ -15,8 +18,9 @@ from __future__ import annotations
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,16 +28,28 @@ from pyspark.sql import functions as F
 
 from cohortline.operators import changes
 from cohortline.operators.changes import CHANGE_TYPE, OLD_VALUES
-from cohortline.operators.frames import stack
+from cohortline.operators.frames import shuffle_partitions, stack
+from cohortline.operators.keys import KeySet, part_of
 from cohortline.sources.files import SharedPath
 from cohortline.sources.schemas import TableSchema
 from cohortline.sources.scratch import output_folder
 
 logger = logging.getLogger(__name__)
 
-# A table is rewritten as one folder once this many folders of changed rows have piled up.
+# The parts of a newly written table; by default as many as a shuffle has partitions.
+PARTS_SETTING = "spark.cohortline.tableParts"
+
+# A part is rewritten as one folder once this many folders of changed rows have piled up on it.
 MAX_PATCHES = 8
 
+# The column with the number of the version that last wrote a row.
+WRITTEN_IN = "written_in"
+
+_PART = "part"
+
+# A lookup reads whole Parquet pages, so they are kept short.
+_WRITE_OPTIONS = {"parquet.page.row.count.limit": "1000"}
+
 Notes = Mapping[str, object]
 Gate = Callable[[TableSchema, DataFrame], None]
 
@@ -42,21 +58,22 @@ Gate = Callable[[TableSchema, DataFrame], None]
 class Version:
     """A published state of a table. Number 0 is the empty table before the first write.
 
-    ``folders`` make up the table, later ones overriding earlier ones. ``written`` is the folder
-    that this version added, and ``counts`` gives its rows by change type. ``notes`` are the
-    writer's own; they are published with the rows, so they can record how far a job has come.
+    ``folders`` make up the table, later ones overriding earlier ones; each comes with those of its
+    parts that still count. ``written`` is the folder that this version added, ``columns`` its
+    schema, and ``counts`` gives its rows by change type. ``rows`` is the table's size, where that
+    is known without counting. ``notes`` are the writer's own; they are published with the rows, so
+    they can record how far a job has come.
     """
 
     number: int = 0
-    folders: Sequence[str] = ()
+    parts: int = 0
+    folders: Mapping[str, Sequence[int]] = field(default_factory=dict)
     written: str | None = None
+    columns: str | None = None
     counts: Mapping[str, int] = field(default_factory=dict)
+    rows: int | None = 0
     notes: Notes = field(default_factory=dict)
 
-    def made_of(self, folders: Sequence[str]) -> Version:
-        """This version with other folders as its content."""
-        return Version(self.number, list(folders), self.written, self.counts, self.notes)
-
     @property
     def inserted(self) -> int:
         """The number of keys that the write added."""
@@ -67,6 +84,15 @@ class Version:
         """The number of existing keys whose values the write changed."""
         return self.counts.get(changes.UPDATED, 0)
 
+    def only(self, parts: Collection[int]) -> Version:
+        """This version without any other parts."""
+        kept = {name: [n for n in held if n in parts] for name, held in self.folders.items()}
+        return replace(self, folders={name: held for name, held in kept.items() if held})
+
+    def on_top_of(self, earlier: Version, rows: int | None) -> Version:
+        """This version's folders added to those of another, which makes a table of ``rows``."""
+        return replace(self, folders={**earlier.folders, **self.folders}, rows=rows)
+
 
 class Store:
     """A folder of tables. Without a location, a new one is made in the shared folder.
@@ -115,23 +141,43 @@ class StoredTable:
             bound *= 2
         return self.version(bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1)
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The table's rows in a version, by default the newest."""
-        folders = (version or self.latest()).folders
-        if not folders:
-            return self.schema.empty(self.spark)
-        key = list(self.schema.key)
-        if len(folders) == 1 or not key:
-            return self._scan(*folders)
-        base, *patches = map(self._scan, folders)
-        patched = stack(rows.withColumn("_patch", F.lit(i)) for i, rows in enumerate(patches))
-        untouched = base.join(patched.select(key), key, "left_anti")
-        newest = changes.last_per_key(patched, key, "_patch") if len(patches) > 1 else patched
-        return self.schema.conform(stack([untouched, newest]))
+    def read(self, version: Version | None = None, among: KeySet | None = None) -> DataFrame:
+        """The rows of a version, by default the newest; all, or those with some lookup values."""
+        return self.read_with_origin(version, among).drop(WRITTEN_IN)
+
+    def read_with_origin(
+        self, version: Version | None = None, among: KeySet | None = None
+    ) -> DataFrame:
+        """As ``read``, with the number of the version that last wrote each row."""
+        version = version or self.latest()
+        if among and version.folders:
+            version = version.only(among.parts(version.parts))
+
+        def scan(paths: list[str]) -> DataFrame:
+            rows = self._scan(paths, f"{self.schema.ddl}, {WRITTEN_IN} int")
+            rows = rows.select(*self.schema.columns, WRITTEN_IN)
+            return among.narrow(rows, self.schema.lookup_column) if among else rows
+
+        key, based, bases, patches = list(self.schema.key), set(), [], []
+        for folder, parts in version.folders.items():
+            for part in parts:
+                (patches if key and part in based else bases).append(self._part_path(folder, part))
+            based.update(parts)
+        if not patches:
+            return scan(bases)
+        patched = scan(patches)
+        untouched = scan(bases).join(patched.select(key), key, "left_anti")
+        if len(version.folders) > 2:
+            patched = changes.last_per_key(patched, key, WRITTEN_IN)
+        return stack([patched, untouched])
+
+    def count(self, version: Version) -> int:
+        """The number of rows in a version."""
+        return self.read(version).count() if version.rows is None else version.rows
 
     def written_rows(self, version: Version) -> DataFrame:
         """The rows that a version wrote, with any change labels and old values they carried."""
-        return self.spark.read.parquet(self._data_folder(version.written))
+        return self._scan([self.data_folder(version.written)], version.columns).drop(_PART)
 
     def read_with_changes(self, upsert: Version) -> DataFrame:
         """The whole table after an upsert, each row labelled inserted, updated or unchanged."""
@@ -144,74 +190,112 @@ class StoredTable:
         self, rows: DataFrame, notes: Notes | None = None, partition_by: Sequence[str] = ()
     ) -> Version:
         """Publish the rows as the table's whole content."""
-        return self._publish(self._write(self.latest(), rows, notes, partition_by))
+        afresh = replace(self.latest(), parts=0)
+        return self._publish(self._write(afresh, rows, notes, partition_by))
 
     def upsert(
-        self, batch: DataFrame, notes: Notes | None = None, scope: DataFrame | None = None
+        self, batch: DataFrame, notes: Notes | None = None, scope: KeySet | None = None
     ) -> Version:
         """Insert new keys, update changed ones and keep the rest, writing only what differs.
 
-        A batch with conflicting rows for one key is refused whole. ``scope`` lists values of key
-        columns to which the batch is confined, which spares shuffling the other stored rows.
+        A batch with conflicting rows for one key is refused whole. ``scope`` holds lookup values to
+        which the batch is confined, which spares reading the other stored rows.
         """
         current = self.latest()
-        stored = self.read(current)
-        if scope is not None:
-            stored = stored.join(scope, scope.columns, "left_semi")
+        stored = self.read(current, scope)
         different = changes.changed_rows(stored, self.schema.conform(batch), self.schema.key)
         draft = self._write(current, different, notes)
-        if not any(draft.counts.values()):
-            return self._publish(draft.made_of(current.folders))
-        return self._publish_patch(current, draft)
+        rows = None if current.rows is None else current.rows + draft.inserted
+        return self._publish(self._compacted(draft.on_top_of(current, rows)))
 
     def put(self, rows: DataFrame, notes: Notes | None = None) -> Version:
         """Set the rows of some keys, one row each, without reading what is stored."""
         current = self.latest()
-        return self._publish_patch(current, self._write(current, rows, notes))
+        draft = self._write(current, rows, notes)
+        total = current.rows if not draft.folders else None if current.folders else draft.rows
+        return self._publish(self._compacted(draft.on_top_of(current, total)))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> Version:
-        """Add rows to a table that has no key. Its earlier files are never rewritten."""
+        """Add rows that the table does not hold yet. Its earlier files are never rewritten."""
         current = self.latest()
-        draft = self._write(current, rows, notes)
-        return self._publish(draft.made_of([*current.folders, draft.written]))
+        return self._publish(self._write(current, rows, notes).on_top_of(current, rows=None))
 
-    def compact(self) -> str:
-        """Rewrite the table as one folder that any Parquet reader can use, and return its path."""
-        return self._data_folder(self.replace(self.read()).written)
+    def export(self) -> str:
+        """Copy the table to one plain folder that any Parquet reader can use, and return its path."""
+        folder = f"{self.location}/exports/{uuid4().hex}"
+        self.read().write.parquet(folder)
+        return folder
+
+    def data_folder(self, folder: str) -> str:
+        """The path of one of a version's folders."""
+        return f"{self.location}/data/{folder}"
 
     def _write(
         self, after: Version, rows: DataFrame, notes: Notes | None, partition_by: Sequence[str] = ()
     ) -> Version:
         """Write the rows to a new folder, and draft the version that would consist of them."""
-        folder, counts = uuid4().hex, {}
-        path = self._data_folder(folder)
+        number, folder = after.number + 1, uuid4().hex
+        configured = int(self.spark.conf.get(PARTS_SETTING, str(shuffle_partitions(rows))))
+        parts = (after.parts or configured) if self.schema.lookup_column else 1
         audit_columns = [name for name in (CHANGE_TYPE, OLD_VALUES) if name in rows.columns]
-        self.schema.conform(rows, *audit_columns).write.partitionBy(*partition_by).parquet(path)
-        if CHANGE_TYPE in audit_columns:
-            labels = self.spark.read.schema(f"{CHANGE_TYPE} string").parquet(path)
-            counts = changes.count_changes(labels)
-        return Version(after.number + 1, [folder], folder, counts, {**after.notes, **(notes or {})})
-
-    def _publish_patch(self, current: Version, draft: Version) -> Version:
-        patched = draft.made_of([*current.folders, draft.written])
-        if len(current.folders) > MAX_PATCHES:
-            patched = draft.made_of(self._write(current, self.read(patched), notes=None).folders)
-        return self._publish(patched)
+        rows = self.schema.conform(rows, *audit_columns)
+        self._write_parts(rows.withColumn(WRITTEN_IN, F.lit(number)), folder, parts, partition_by)
+
+        labels = self._scan([self.data_folder(folder)], f"{_PART} int, {CHANGE_TYPE} string")
+        filled, counts = set(), Counter()
+        for part, label, count in labels.groupBy(_PART, CHANGE_TYPE).count().collect():
+            filled.add(part or 0)
+            counts[label] += count
+        changes.refuse_conflicts(counts)
+        return Version(
+            number=number,
+            parts=parts,
+            folders={folder: sorted(filled)} if filled else {},
+            written=folder,
+            columns=", ".join(f"{name} {kind}" for name, kind in rows.dtypes),
+            counts={label: count for label, count in counts.items() if label},
+            rows=counts.total(),
+            notes={**after.notes, **(notes or {})},
+        )
+
+    def _write_parts(
+        self, rows: DataFrame, folder: str, parts: int, partition_by: Sequence[str] = ()
+    ) -> None:
+        if column := self.schema.lookup_column:
+            partition_by = [_PART]
+            # Rebalancing gathers each part's rows, but splits a part that a heavy key swells.
+            dealt = rows.withColumn(_PART, part_of(column, parts)).hint("rebalance", _PART)
+            rows = dealt.sortWithinPartitions(_PART, column)
+        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by)
+        writer.parquet(self.data_folder(folder))
+
+    def _compacted(self, version: Version) -> Version:
+        """The version with those parts rewritten that have too many patches."""
+        depths = Counter(part for parts in version.folders.values() for part in parts)
+        due = {part for part, depth in depths.items() if depth > MAX_PATCHES + 1}
+        if not due:
+            return version
+        folder = uuid4().hex
+        self._write_parts(self.read_with_origin(version.only(due)), folder, version.parts)
+        others = version.only(depths.keys() - due)
+        return replace(version, folders={**others.folders, folder: sorted(due)})
 
     def _publish(self, version: Version) -> Version:
         if self._gate:
             self._gate(self.schema, self.read(version))
         self._version_file(version.number).create_text(json.dumps(asdict(version)))
         summary = f": {version.inserted} added, {version.updated} updated" if version.counts else ""
-        logger.info("published version %d of %s%s", version.number, self.location, summary)
+        place = self.data_folder(version.written)
+        logger.info("published %s version %d in %s%s", self.schema.name, version.number, place, summary)
         return version
 
-    def _scan(self, *folders: str) -> DataFrame:
-        rows = self.spark.read.schema(self.schema.ddl).parquet(*map(self._data_folder, folders))
-        return rows.select(*self.schema.columns)
+    def _scan(self, paths: Sequence[str], columns: str) -> DataFrame:
+        rows = self.spark.read.schema(columns).parquet(*paths)
+        return rows if paths else rows.limit(0)
 
-    def _data_folder(self, folder: str) -> str:
-        return f"{self.location}/data/{folder}"
+    def _part_path(self, folder: str, part: int) -> str:
+        path = self.data_folder(folder)
+        return f"{path}/{_PART}={part}" if self.schema.lookup_column else path
 
     def _version_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/versions/{number}.json")

@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 from functools import cache
-from threading import Lock
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.functions.dates import zoneless
 from cohortline.functions.text import participant_of
+from cohortline.operators.skew import HeavyKeys, Narrowing
 from cohortline.sources.schemas import INPUT_TABLES
 
 # These reach a participant only through a visit, whatever name their labels carry.
-_SAMPLE_TABLES = ("biospecimens", "aliquots", "vial_receipts")
+SAMPLE_TABLES = ("biospecimens", "aliquots", "vial_receipts")
 
 
 def owner_of_rows(table: str) -> Column:
@@ -31,6 +32,7 @@ class Study:
     """The eleven input tables, each opened when a plan first uses it.
 
     ``open_table`` maps a table name to its rows, so ``Study(spark.table)`` reads a catalog.
+    If ``heavy_participants`` are given, plans do not probe for them.
     """
 
     participants = _table("participants")
@@ -45,9 +47,12 @@ class Study:
     aliquots = _table("aliquots")
     vial_receipts = _table("vial_receipts")
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self, open_table: Callable[[str], DataFrame], heavy_participants: HeavyKeys | None = None
+    ):
+        self.heavy_participants = heavy_participants
         self._open_table = cache(open_table)
-        self._opening = Lock()
+        self._opening = RLock()
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Study:
@@ -65,7 +70,11 @@ class Study:
 
     def with_tables(self, **tables: DataFrame) -> Study:
         """This study with some of its tables exchanged."""
-        return Study(lambda name: tables[name] if name in tables else self.table(name))
+
+        def open_table(name: str) -> DataFrame:
+            return tables[name] if name in tables else self.table(name)
+
+        return Study(open_table, self.heavy_participants)
 
     def loaded_before(self, moment: datetime) -> Study:
         """The study as it stood at an earlier time. Tables without load times stay whole."""
@@ -77,20 +86,11 @@ class Study:
 
         return Study(open_table)
 
-    def where_participant(self, keep: Callable[[Column], Column]) -> Study:
-        """The part of the study about the participants whose id passes a test."""
-        return self._narrowed(lambda rows, owner: rows.where(keep(owner)))
-
-    def of_participants(self, chosen: DataFrame) -> Study:
-        """The part of the study about the participants that a table lists."""
-        ids = chosen.select(F.col("participant_id").alias("chosen_id"))
-        return self._narrowed(
-            lambda rows, owner: rows.join(ids, owner == F.col("chosen_id"), "left_semi")
-        )
+    def narrowed(self, narrow: Narrowing) -> Study:
+        """The study with ``narrow(rows, participant)`` applied to all tables but the samples."""
 
-    def _narrowed(self, narrow: Callable[[DataFrame, Column], DataFrame]) -> Study:
         def open_table(name: str) -> DataFrame:
             rows = self.table(name)
-            return rows if name in _SAMPLE_TABLES else narrow(rows, owner_of_rows(name))
+            return rows if name in SAMPLE_TABLES else narrow(rows, owner_of_rows(name))
 
         return Study(open_table)

@@ -7,16 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cohortline.functions.records import shot_preference
+from cohortline.operators.skew import lookup
 from cohortline.plans.vaccination.shots import shots_among
 from cohortline.sources.schemas import ACCRUAL_DOSES, TableSchema
-from cohortline.sources.store import Store
+from cohortline.sources.store import Notes, Store
 from cohortline.sources.study import Study
-from cohortline.streaming.sinks import append_to, keep_current
+from cohortline.streaming.sinks import append_unseen, for_each_batch
 from cohortline.streaming.uploads import replay
 
 DOSE_REPORTS = TableSchema(
     "distinct_dose_reports",
     {name: kind for name, kind in ACCRUAL_DOSES.columns.items() if name != "loaded_at"},
+    looked_up_by="participant_id",
+)
+DATED_SHOTS = TableSchema(
+    "dated_shots",
+    {
+        "participant_id": "string",
+        "study_day": "double",
+        "dose_status": "string",
+        "vaccine_type": "string",
+    },
+    looked_up_by="participant_id",
 )
 LATEST_DOSES = TableSchema(
     "latest_doses",
@@ -35,38 +47,40 @@ LATEST_DOSES = TableSchema(
 def pass_on_new_reports(doses: DataFrame, store: Store) -> DataStreamWriter:
     """Append each distinct report once. Repeats can come at any time, so none is forgotten.
 
-    A stream's ``dropDuplicates`` would send every copy of a report to one task, whereas an
-    aggregation merges copies before the shuffle. ``current_timestamp`` is fixed for each batch,
-    so a report is new if its first sighting is also its latest.
+    The table itself is the memory. A stream's ``dropDuplicates`` would keep a second copy of it,
+    and send every repeat of a report to one task.
     """
-    sightings = doses.withColumn("seen", F.current_timestamp()).groupBy(*DOSE_REPORTS.columns)
-    reports = sightings.agg((F.min("seen") == F.max("seen")).alias("is_new"))
-    return append_to(reports.where("is_new"), store.table(DOSE_REPORTS), mode="update")
+    reports = store.table(DOSE_REPORTS)
+    return for_each_batch(doses, reports, partial(append_unseen, reports))
+
+
+def summarize_shots(shots: DataFrame) -> DataFrame:
+    """Each participant's latest dated shot, the shot day before it and their number of shot days."""
+    days = shots.groupBy("participant_id", "study_day").agg(F.min(shot_preference()).alias("shot"))
+    latest = days.groupBy("participant_id").agg(
+        F.max("study_day").alias("last_day"),
+        F.max_by("shot", "study_day").alias("latest"),
+        F.count("*").alias("shot_days"),
+    )
+    both = lookup(days, latest, "participant_id", sized_by=shots)
+    earlier_day = F.when(F.col("study_day") < F.col("last_day"), F.col("study_day"))
+    states = both.groupBy(*latest.columns).agg(F.max(earlier_day).alias("previous_day"))
+    return states.select("*", "latest.dose_status", "latest.vaccine_type")
 
 
 def track_latest_doses(doses: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep each participant's latest shot, the shot day before it and their number of shot days.
+    """Keep each participant's vaccination state in ``latest_doses``.
 
-    The state holds one shot and the distinct days, whose number the calendar bounds. Repeats and
-    arrival order leave no trace in it.
+    The distinct shots are kept as rows of a table, so a participant may have any number. Repeats
+    and arrival order leave no trace there.
     """
-    latest = F.min(F.struct(-F.col("study_day"), shot_preference().alias("shot")))["shot"]
-    days = F.sort_array(F.collect_set("study_day"), asc=False)
-    state = (
-        shots_among(doses)
-        .where(F.col("study_day").isNotNull())
-        .groupBy("participant_id")
-        .agg(latest.alias("latest"), days.alias("days"))
-        .select(
-            "participant_id",
-            F.get("days", 0).alias("last_day"),
-            "latest.dose_status",
-            "latest.vaccine_type",
-            F.get("days", 1).alias("previous_day"),
-            F.size("days").alias("shot_days"),
-        )
-    )
-    return keep_current(state, store.table(LATEST_DOSES))
+    shots, states = store.table(DATED_SHOTS), store.table(LATEST_DOSES)
+
+    def add_shots(batch: DataFrame, notes: Notes) -> None:
+        people = append_unseen(shots, batch)
+        states.put(summarize_shots(shots.read(among=people)), notes)
+
+    return for_each_batch(shots_among(doses).dropna(subset="study_day"), states, add_shots)
 
 
 def stream_new_doses(spark: SparkSession, data_dir: str) -> DataFrame:

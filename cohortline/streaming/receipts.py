@@ -10,11 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from cohortline.functions.columns import or_else
 from cohortline.functions.dates import MICROS_PER_SECOND, epoch_micros
 from cohortline.operators.frames import stack
+from cohortline.operators.keys import KeySet
 from cohortline.operators.skew import lookup
-from cohortline.plans.samples.vials import is_pbmc, keyed_by_aliquot, received_serum_volume
+from cohortline.plans.samples.vials import is_pbmc, received_serum_volume
 from cohortline.sources.schemas import VIAL_RECEIPTS, TableSchema
-from cohortline.sources.scratch import materialize
-from cohortline.sources.store import Notes, Store
+from cohortline.sources.scratch import materialize, temporary_folder
+from cohortline.sources.store import Notes, Store, StoredTable
 from cohortline.sources.study import Study
 from cohortline.streaming.sinks import append_to, for_each_batch
 from cohortline.streaming.uploads import replay
@@ -33,6 +34,11 @@ RECEIVED_TOTALS = TableSchema(
     },
     key=("visit_id",),
 )
+PLACED_VIALS = TableSchema(
+    "placed_vials",
+    {"current_label": "string", "visit_id": "string", "aliquot_volume": "decimal(18,4)"},
+    key=("current_label",),
+)
 UNPLACED_RECEIPTS = TableSchema("quarantined_receipts", VIAL_RECEIPTS.columns, VIAL_RECEIPTS.key)
 CONFIRMED_VIALS = TableSchema(
     "confirmed_vials",
@@ -42,34 +48,41 @@ CONFIRMED_VIALS = TableSchema(
         "received_volume": "decimal(18,4)",
         "delay_seconds": "bigint",
     },
-    key=("aliquot_id",),
 )
 
 
-def add_receipts(batch: DataFrame, notes: Notes, study: Study, store: Store) -> None:
-    """Add a batch of receipts to the stored totals, and quarantine those that reach no visit."""
-    vials = study.aliquots.join(keyed_by_aliquot(batch), "aliquot_id")
+def place_vials(study: Study) -> DataFrame:
+    """Each vial that reaches a visit, with that visit, under the label that its receipt will have."""
     specimens = study.biospecimens.select("specimen_id", "visit_id").dropna()
-    placed = materialize(
-        lookup(vials, specimens, "specimen_id", sized_by=study.aliquots).select(
-            F.col("aliquot_id").alias("current_label"),
-            "visit_id",
-            F.lit(1).alias("receipts"),
-            or_else(is_pbmc("material_type").cast("int"), 0).alias("pbmc_received"),
-            or_else(received_serum_volume(), 0).alias("serum_received"),
-        )
-    )
-    store.table(UNPLACED_RECEIPTS).put(batch.join(placed, "current_label", "left_anti"))
+    placed = lookup(study.aliquots, specimens, "specimen_id")
+    return placed.withColumnRenamed("aliquot_id", "current_label")
+
 
+def add_receipts(batch: DataFrame, notes: Notes, vials: StoredTable, store: Store) -> None:
+    """Add a batch of receipts to the stored totals, and quarantine those that reach no visit."""
+    named = vials.read(among=KeySet(batch.select("current_label")))
+    receipts = materialize(batch.join(named, "current_label", "left"))
+    store.table(UNPLACED_RECEIPTS).put(receipts.where(F.isnull("visit_id")))
+    placed = receipts.where(F.isnotnull("visit_id")).select(
+        "visit_id",
+        F.lit(1).alias("receipts"),
+        or_else(is_pbmc("material_type").cast("int"), 0).alias("pbmc_received"),
+        or_else(received_serum_volume(), 0).alias("serum_received"),
+    )
     totals = store.table(RECEIVED_TOTALS)
-    so_far = totals.read().join(placed.select("visit_id").distinct(), "visit_id", "left_semi")
+    so_far = totals.read(among=KeySet(placed.select("visit_id")))
     sums = [F.sum(name).alias(name) for name in so_far.columns if name != "visit_id"]
     totals.put(stack([so_far, placed]).groupBy("visit_id").agg(*sums), notes)
 
 
 def maintain_received_totals(receipts: DataFrame, study: Study, store: Store) -> DataStreamWriter:
-    """Keep each visit's receipts, cell vials and exact serum volume in ``received_totals``."""
-    write = partial(add_receipts, study=study, store=store)
+    """Keep each visit's receipts, cell vials and exact serum volume in ``received_totals``.
+
+    The vials are traced to their visits once, when the job starts, and laid out by label.
+    """
+    vials = Store(store.spark, temporary_folder(store.spark)).table(PLACED_VIALS)
+    vials.replace(place_vials(study))
+    write = partial(add_receipts, vials=vials, store=store)
     return for_each_batch(receipts, store.table(RECEIVED_TOTALS), write)
 
 
@@ -121,7 +134,6 @@ def stream_received_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_vial_receipt_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay listings and receipts as two streams, and return the vials that were confirmed."""
     store = Store(spark)
-    # A replay delivers rows in the order of their load times, so any lateness bound is safe.
-    job = partial(confirm_vials, store=store, max_lateness="1 day")
+    job = partial(confirm_vials, store=store)
     replay(Study.read(spark, data_dir), ["aliquots", "vial_receipts"], job)
     return store.table(CONFIRMED_VIALS).read()

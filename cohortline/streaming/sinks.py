@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortline.sources.scratch import scratch_scope
+from cohortline.operators.keys import KeySet
+from cohortline.sources.scratch import materialize, scratch_scope
 from cohortline.sources.store import Notes, StoredTable
 
 
@@ -38,6 +39,17 @@ def keep_current(aggregates: DataFrame, table: StoredTable) -> DataStreamWriter:
     return for_each_batch(aggregates, table, table.put, mode="update")
 
 
-def append_to(rows: DataFrame, table: StoredTable, mode: str = "append") -> DataStreamWriter:
+def append_to(rows: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Append every row that the stream emits."""
-    return for_each_batch(rows, table, table.append, mode)
+    return for_each_batch(rows, table, table.append)
+
+
+def append_unseen(table: StoredTable, batch: DataFrame, notes: Notes | None = None) -> KeySet:
+    """Append the distinct rows of a batch that the table lacks, and return its lookup values.
+
+    Null equals null, and doing this twice adds nothing.
+    """
+    rows = materialize(table.schema.conform(batch).distinct())
+    named = KeySet(rows.select(table.schema.lookup_column))
+    table.append(rows.subtract(table.read(among=named)), notes)
+    return named

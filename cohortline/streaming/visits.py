@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortline.plans.refresh.incremental import rebuild_participants
+from cohortline.operators.keys import KeySet
+from cohortline.plans.refresh.incremental import results_to_keep, sources_of, upsert_results
 from cohortline.plans.timeline.build import build_timeline
 from cohortline.sources.schemas import SUBMITTED_VISITS, TIMELINE, TableSchema
+from cohortline.sources.selection import about_participants, laid_out
 from cohortline.sources.store import Notes, Store
 from cohortline.sources.study import Study
 from cohortline.streaming.sinks import for_each_batch, keep_current
@@ -45,22 +47,34 @@ def maintain_timeline(visits: DataFrame, study: Study, store: Store) -> DataStre
     """Keep the stored timeline equal to a full build over the visits that the store has seen.
 
     One visit can renumber and re-date all others of its participant, so each batch is added to the
-    store's visit table and the participants that it names are rebuilt. The job carries on from a
-    refresh; a new store first gets the timeline of the accrual feed alone.
+    store's visit table and the participants that it names are rebuilt. The other tables are laid
+    out for such lookups once, when the job starts.
+
+    The job carries on from a refresh, and then keeps the sample table in step too. A new store
+    first gets the timeline of the accrual feed alone.
     """
     seen, timeline = store.table(SUBMITTED_VISITS), store.table(TIMELINE)
+    if timeline.latest().number == 0:
+        so_far = study.with_tables(submitted_visits=seen.read())
+        timeline.replace(build_timeline(so_far), {"begun_by_stream": True})
+    elif seen.latest().number == 0 and "begun_by_stream" not in timeline.latest().notes:
+        raise ValueError(f"{store.location} lacks the visits behind its timeline; refresh it first")
+    results = results_to_keep(store, [TIMELINE])
+    static_tables = [name for name in sources_of(results) if name != SUBMITTED_VISITS.name]
+    find_static = laid_out(store.spark, study, static_tables)
 
-    def study_so_far() -> Study:
-        return study.with_tables(submitted_visits=seen.read())
+    def find(name: str, column: str, keys: KeySet) -> DataFrame:
+        is_static = name in static_tables
+        return find_static(name, column, keys) if is_static else keys.narrow(seen.read(), column)
 
     def add_visits(batch: DataFrame, notes: Notes) -> None:
         arrived = seen.written_rows(seen.put(batch))
-        rebuild_participants(study_so_far(), timeline, arrived, notes)
+        people = KeySet(arrived.select("participant_id").dropna())
+        theirs = about_participants(find, people)
+        # The timeline's notes mark the batch as done, so it is published last.
+        for schema in reversed(results):
+            upsert_results(theirs, store, [schema], notes, scope=people)
 
-    if timeline.latest().number == 0:
-        timeline.replace(build_timeline(study_so_far()), {"begun_by_stream": True})
-    elif seen.latest().number == 0 and "begun_by_stream" not in timeline.latest().notes:
-        raise ValueError(f"{store.location} lacks the visits behind its timeline; refresh it first")
     return for_each_batch(visits, timeline, add_visits)
 
 

@@ -67,3 +67,12 @@ def test_stream_catches_up(store, tmp_path):
     write_table(tmp_path / "submitted_visits" / "upload.parquet", "submitted_visits", VISITS)
     main(["stream", "first-visits", "--landing", str(tmp_path), "--store", store.location])
     assert_rows(store.table(FIRST_VISITS).read(), [("p", 10, "v1", 2)])
+
+
+def test_query_publishes_where_it_is_told(folder, store, caplog):
+    main(["query", "vial_custody_export", "--input", folder, "--store", store.location])
+    (export,) = Path(store.location).glob("vial_custody/data/*")
+    assert sorted(path.name for path in export.glob("site=*")) == ["site=v1", "site=v2"]
+    assert str(export) in caplog.text
+    with pytest.raises(SystemExit, match="publishes no table"):
+        main(["query", "participant_universe", "--input", folder, "--store", store.location])

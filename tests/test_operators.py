@@ -100,8 +100,27 @@ def test_as_of_join(spark, groups, ties_come_before, tied):
 
 
 def test_probe_finds_only_heavy_keys(lopsided):
-    assert list(find_heavy_keys(lopsided.select("key"), row_limit=1000)) == [0]
-    assert find_heavy_keys(lopsided.select("key"), row_limit=20_000) == {}
+    assert_rows(find_heavy_keys(lopsided.select("key"), row_limit=1000).keys, [(0,)])
+    assert find_heavy_keys(lopsided.select("key"), row_limit=20_000).keys is None
+
+
+def test_any_number_of_heavy_keys_is_split_off(spark, configure):
+    def name_plan(rows, groups):
+        return rows.withColumn("plan", F.lit(type(groups).__name__))
+
+    configure(HEAVY_ROWS_SETTING, 2)
+    rows = spark.range(20_000).select((F.col("id") % 7_000).alias("key"))
+    plans = per_key("key", [rows], name_plan).groupBy("plan").agg(F.count_distinct("key"))
+    assert_rows(plans, [("HeavyGroups", 6_000), ("Groups", 1_000)])
+
+
+def test_a_chain_of_heavy_totals_reads_its_input_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    rows = spark.range(100).select(F.udf(lambda _: reads.add(1) or 0, "int")("id").alias("key"))
+    for name in "abc":
+        rows = HeavyGroups("key", tasks=4).totals(rows, **{name: F.count("*")})
+    assert_rows(rows, [(0, 100, 100, 100)] * 100)
+    assert reads.value == 100
 
 
 def test_identical_rows_of_a_heavy_key_are_numbered_by_many_tasks(lopsided):

@@ -1,18 +1,27 @@
 """The refresh as a job: repeatability, failures, restarts and increments."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
-from cohortline import Study
+from cohortline import Study, queries
 from cohortline.plans.master_data.repair import REPAIRS, store_repairs
-from cohortline.plans.refresh.incremental import refresh_timeline_incrementally
-from cohortline.plans.refresh.job import RUN_SUMMARY, refresh, run_refresh
+from cohortline.plans.refresh.incremental import BOTH_RESULTS, refresh_incrementally
+from cohortline.plans.refresh.job import (
+    REFRESHED_TABLES,
+    RUN_SUMMARY,
+    RefreshError,
+    refresh,
+    run_refresh,
+)
 from cohortline.plans.refresh.rehearsals import FIRST_RUN_CUTOFF, RunStopped
+from cohortline.plans.refresh.release import SUBJECT_CODES, release_schema
 from cohortline.sources.schemas import DATA_ISSUES, INPUT_TABLES, SAMPLE_COLLECTION, TIMELINE
 from cohortline.sources.store import Store
-from tests.support.compare import assert_matches_definition, assert_rows
-from tests.support.tables import LATE
+from tests.support.compare import assert_matches_definition, assert_rows, select
+from tests.support.messy import messy_tables
+from tests.support.tables import EARLY, LATE
 
 
 def stopping_at(store, table_name, error):
@@ -60,20 +69,44 @@ def test_run_survives_a_stop_at_every_stage_and_then_has_nothing_to_do(spark, me
 
     third_run = run_refresh(spark, messy_dir, store.location)
     assert_rows(third_run.select("run_number", "inserted", "updated"), [(3, 0, 0)] * 5)
+    for table in map(store.table, REFRESHED_TABLES):
+        assert not list(Path(table.data_folder(table.latest().written)).rglob("*.parquet"))
 
 
 def test_failure_is_recorded_and_a_plain_rerun_takes_newer_input(spark, messy_dir, store):
     study = Study.read(spark, messy_dir)
     failing = stopping_at(store, TIMELINE.name, OSError("no space left"))
-    with pytest.raises(OSError):
+    with pytest.raises(RefreshError, match=f"{TIMELINE.name}: OSError: no space left"):
         refresh(study.loaded_before(FIRST_RUN_CUTOFF), failing)
-    errors = store.table(RUN_SUMMARY).read().select("run_number", "error")
-    assert_rows(errors, [(1, "OSError: no space left")])
+    errors = store.table(RUN_SUMMARY).read().select("run_number", "table_name", "error_text")
+    assert_rows(errors.dropna(), [(1, TIMELINE.name, "OSError: no space left")])
 
     refresh(study, store)
     assert_results_are_current(store, messy_dir)
 
 
+def test_each_failed_table_is_reported_with_its_own_error(spark, messy_dir):
+    report = {row[:2]: row for row in queries.refresh_error_report(spark, messy_dir).collect()}
+    undisturbed = select(messy_dir, "FROM study_refresh_run", "study_refresh_run")
+    counts = {row[:2]: row[2:] for row in undisturbed}
+    assert len(report) == 15
+    for schema in REFRESHED_TABLES:
+        first, second = counts[1, schema.name], counts[2, schema.name]
+        later_runs = [("stored", *second, None, True), ("stored", 0, 0, second[2], None, False)]
+        if schema in BOTH_RESULTS:
+            error = f"OSError: refused: {schema.name}"
+            later_runs = [("failed", 0, 0, first[2], error, True), ("stored", *second, None, False)]
+        outcomes = [report[number, schema.name][2:] for number in (1, 2, 3)]
+        assert outcomes == [("stored", *first, None, False), *later_runs]
+
+
+def test_results_are_not_built_from_master_data_that_failed(spark, messy_dir, store):
+    with pytest.raises(RefreshError):
+        refresh(Study.read(spark, messy_dir), stopping_at(store, "participants", OSError()))
+    statuses = store.table(RUN_SUMMARY).read().groupBy("status").count()
+    assert_rows(statuses, [("stored", 2), ("failed", 1), ("skipped", 2)])
+
+
 def test_absurd_values_do_not_stop_the_run(spark, study_dir, store):
     huge = "9" * 400
     folder = study_dir(
@@ -106,6 +139,27 @@ def test_corrections_in_the_source_reach_the_store(spark, study_dir, store):
     )
 
 
+def test_corrections_need_no_new_load_time(spark, study_dir, store):
+    def refresh_with(*visits):
+        reported = [("p", 1, 0, "A", "site")]
+        tables = {"participants": [("p", date(2021, 1, 3))], "accrual_visits": reported}
+        summary = run_refresh(spark, study_dir(submitted_visits=visits, **tables), store.location)
+        return {row.table_name: row.updated for row in summary.collect()}
+
+    first, stale = ("v1", "p", 1, 10, "A", "x"), ("v4", "p", 4, 500, "old", "x")
+    refresh_with(first, ("v2", "p", 2, 385, "A", "typo"), ("v3", "p", 3, 20, "A"), stale)
+    updated = refresh_with(first, ("v2", "p", 3, 20, "A", None), ("v3", "p", 2, 20, "A"), stale)
+
+    assert [updated[schema.name] for schema in REFRESHED_TABLES] == [0, 0, 2, 1, 1]
+    timeline = store.table(TIMELINE).read().select("visit_index", "visit_id", "study_day")
+    assert_rows(timeline, [(1, "v1", 0), (2, "v3", 10), (3, "v2", 10), (4, "v4", 490)])
+    samples = store.table(SAMPLE_COLLECTION).read().where("visit_index = 3")
+    assert_rows(samples.select("event_date"), [(date(2021, 1, 13),)])
+    visits = store.table(INPUT_TABLES["submitted_visits"])
+    written = visits.written_rows(visits.latest()).select("visit_number", "classification")
+    assert_rows(written, [(3, None), (2, None)])
+
+
 def test_increment_rebuilds_only_participants_with_new_rows(spark, study_dir, store):
     folder = study_dir(
         participants=[("late",), ("quiet",)],
@@ -116,9 +170,9 @@ def test_increment_rebuilds_only_participants_with_new_rows(spark, study_dir, st
         ],
     )
     study, table = Study.read(spark, folder), store.table(TIMELINE)
-    refresh_timeline_incrementally(study.loaded_before(datetime(2022, 1, 1)), table)
+    refresh_incrementally(study.loaded_before(datetime(2022, 1, 1)), store)
 
-    assert_rows(refresh_timeline_incrementally(study, table), [("late",)])
+    assert_rows(refresh_incrementally(study, store), [("late",)])
     caught_up = table.latest()
     assert_rows(table.written_rows(caught_up).select("participant_id"), [("late",)] * 2)
     assert_rows(
@@ -126,5 +180,77 @@ def test_increment_rebuilds_only_participants_with_new_rows(spark, study_dir, st
         [("first", 1, 0), ("second", 2, 20), ("only", 1, 0)],
     )
 
-    assert refresh_timeline_incrementally(study, table).isEmpty()
+    assert refresh_incrementally(study, store).isEmpty()
     assert table.latest() == caught_up
+
+
+def test_increment_sees_rows_with_old_load_times_and_survives_a_stop(spark, study_dir, store):
+    before = {
+        "participants": [("a",), ("quiet",), ("donor",)],
+        "submitted_visits": [
+            ("v", "a", 1, 5, None, None, LATE),
+            ("w", "quiet", 1, 5),
+            ("x", "donor", 1, 5),
+            ("y", "unlisted", 1, 5),
+        ],
+        "biospecimens": [("s", "x", "someone else", "Serum")],
+        "aliquots": [("vial", "s", 2.0)],
+    }
+    added = {
+        "participants": [("unlisted",)],
+        "submitted_visits": [("z", "a", 2, 1, None, None, LATE)],
+        "vial_receipts": [("vial", "SERUM", 1.5, "In", EARLY)],
+    }
+    after = study_dir(**{name: before.get(name, []) + added.get(name, []) for name in INPUT_TABLES})
+    refresh_incrementally(Study.read(spark, study_dir(**before)), store)
+    with pytest.raises(RunStopped):
+        refresh_incrementally(Study.read(spark, after), stopping_at(store, TIMELINE.name, RunStopped))
+
+    rebuilt = refresh_incrementally(Study.read(spark, after), store, [TIMELINE])
+    assert_rows(rebuilt, [("a",), ("unlisted",), ("donor",)])
+    for schema in BOTH_RESULTS:
+        assert_matches_definition(store.table(schema).read(), schema.name, after)
+
+
+def test_each_row_names_the_delivery_that_last_changed_it(spark, messy_dir, study_dir):
+    def delivery(name, row):
+        values = {"loaded_at": EARLY, **dict(zip(INPUT_TABLES[name].columns, row))}
+        if (values.get("anchor_date") or date.min) >= date(2022, 7, 1):
+            return 3
+        month = f"{values['loaded_at']:%Y-%m}"
+        return 1 if month < "2023-04" else 3 if month == "2023-04" else 2
+
+    tables, first_seen = messy_tables(seed=1), [{}, {}]
+    for number in (1, 2, 3):
+        folder = study_dir(
+            **{name: [r for r in tables[name] if delivery(name, r) <= number] for name in tables}
+        )
+        first_seen = [
+            {row: seen.get(row, number) for row in select(folder, f"FROM {each.name}", each.name)}
+            for each, seen in zip(BOTH_RESULTS, first_seen)
+        ]
+    timeline, samples = (sorted(seen.items(), key=lambda item: item[0][:2]) for seen in first_seen)
+    expected = [(*visit, *sample[2:], m, n) for (visit, m), (sample, n) in zip(timeline, samples)]
+    assert len({row[-2:] for row in expected}) > 2
+    assert_rows(queries.incremental_study_refresh(spark, messy_dir), expected)
+
+
+def test_releases_are_coded_and_codes_last(spark, messy_dir, store):
+    expected = """
+        SELECT participant_id, visit_index, t.cohort, t.study_day, t.dose_status, t.vaccine_type,
+            t.days_since_dose, data_status, serum_received, pbmc_received, test_result
+        FROM visit_vaccination_timeline t
+        JOIN sample_collection USING (participant_id, visit_index)
+        LEFT JOIN visit_test_timeline USING (participant_id, visit_index)
+    """
+    uses = (TIMELINE.name, SAMPLE_COLLECTION.name, "visit_test_timeline")
+    result = queries.research_data_release(spark, messy_dir, store.location)
+    assert_rows(result.drop("subject_code", "first_release"), select(messy_dir, expected, *uses))
+
+    codes = Store(spark, f"{store.location}/private").table(SUBJECT_CODES).read().collect()
+    assert len({row.subject_code for row in codes}) == len(codes)
+    first = Store(spark, f"{store.location}/releases").table(release_schema(1)).read()
+    assert not {"participant_id", "visit_id", "event_date"} & set(first.columns)
+    early = [(row.subject_code,) for row in codes if row.first_release == 1]
+    assert_rows(first.select("subject_code").distinct(), early)
+    assert_rows(queries.research_data_release(spark, messy_dir, store.location), result)

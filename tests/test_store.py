@@ -1,13 +1,18 @@
 """Publishing and upserting stored tables."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cohortline.operators.changes import ConflictingRowsError
+from cohortline.operators.keys import KeySet
 from cohortline.sources.schemas import TableSchema
 from cohortline.sources.store import MAX_PATCHES, Store
 from tests.support.compare import assert_rows
+from tests.support.plans import rows_scanned
 
 SCHEMA = TableSchema("things", {"id": "string", "text": "string", "amount": "double"}, ("id",))
 
@@ -44,7 +49,7 @@ def test_upsert_inserts_updates_and_keeps(table, rows):
     ]
     assert_rows(table.read_with_changes(version), expected)
     assert_rows(table.read(), [row[:-1] for row in expected])
-    assert_rows(table.spark.read.parquet(table.compact()), [row[:-1] for row in expected])
+    assert_rows(table.spark.read.parquet(table.export()), [row[:-1] for row in expected])
 
 
 def test_repeated_upsert_changes_nothing(table, rows):
@@ -106,3 +111,40 @@ def test_patches_are_compacted_and_old_versions_stay_readable(table, rows):
     assert table.latest().notes == {"origin": "test", "last": MAX_PATCHES + 1}
     assert_rows(table.read(), [("a", "x", MAX_PATCHES + 1), ("b", "x", -1.0)])
     assert_rows(table.read(table.version(first.number)), [("a", "x", -1.0), ("b", "x", -1.0)])
+
+
+@pytest.fixture
+def large_table(spark, table):
+    table.replace(spark.range(80_000).withColumns({"text": F.lit("x"), "amount": F.lit(0)}))
+    return table
+
+
+def rows_on_disk(table):
+    files = Path(table.location).rglob("*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def test_one_key_is_read_from_one_page_of_one_part(large_table, rows):
+    found = large_table.read(among=KeySet(rows(("4711",)).select("id")))
+    assert_rows(found, [("4711", "x", 0.0)])
+    assert len(found.inputFiles()) == 1
+    assert rows_scanned(found.select("*")) <= 1_000
+
+
+def test_any_number_of_keys_can_be_looked_up(spark, large_table):
+    keys = KeySet(spark.range(79_000, 81_000).select(F.col("id").cast("string")))
+    assert large_table.read(among=keys).count() == 1_000
+
+
+def test_upserts_of_one_key_write_and_compact_only_its_part(large_table, rows):
+    untouched, scope = set(large_table.read().inputFiles()), KeySet(rows(("7",)).select("id"))
+    for number in range(1, MAX_PATCHES + 1):
+        large_table.upsert(rows(("7", "x", number)), scope=scope)
+    assert rows_on_disk(large_table) == 80_000 + MAX_PATCHES
+
+    version = large_table.upsert(rows(("7", "last", 0.0)), scope=scope)
+    assert len(untouched - set(large_table.read().inputFiles())) == 1
+    assert rows_on_disk(large_table) < 80_000 * (1 + 1.1 / version.parts)
+    assert version.rows == large_table.read().count() == 80_000
+    origins = large_table.read_with_origin().groupBy("text", "written_in").count()
+    assert_rows(origins, [("x", 1, 79_999), ("last", version.number, 1)])

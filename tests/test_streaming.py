@@ -3,20 +3,22 @@
 from datetime import datetime, timedelta
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cohortline import Study
 from cohortline.cli import STREAM_JOBS
-from cohortline.plans.refresh.incremental import refresh_timeline_incrementally
+from cohortline.plans.refresh.incremental import BOTH_RESULTS, refresh_incrementally
 from cohortline.plans.refresh.job import refresh
 from cohortline.sources.schemas import TIMELINE
-from cohortline.sources.store import StoredTable
+from cohortline.sources.store import PARTS_SETTING, StoredTable
 from cohortline.streaming import doses, monitoring, receipts, visits
 from cohortline.streaming.uploads import catch_up, read_uploads
 from tests.support.compare import assert_matches_definition, assert_rows
 from tests.support.messy import messy_tables
+from tests.support.plans import rows_scanned
 from tests.support.tables import EARLY, LATE, write_table
 
 TABLES = messy_tables(seed=2)
@@ -106,13 +108,14 @@ def test_timeline_stream_carries_on_only_from_a_refresh(spark, landing, store, f
     first, second = random_halves("submitted_visits")
     study = Study.read(spark, study_dir(**{**TABLES, "submitted_visits": first}))
     stream = landing.upload("submitted_visits", second)
-    refresh_timeline_incrementally(study, store.table(TIMELINE))
+    refresh_incrementally(study, store, [TIMELINE])
     with pytest.raises(ValueError, match="refresh it first"):
         visits.maintain_timeline(stream, study, store)
 
     refresh(study, store)
     catch_up(visits.maintain_timeline(stream, study, store))
-    assert_matches_definition(store.table(TIMELINE).read(), TIMELINE.name, folder)
+    for schema in BOTH_RESULTS:
+        assert_matches_definition(store.table(schema).read(), schema.name, folder)
 
 
 def test_each_receipt_is_counted_once_or_quarantined(spark, landing, store, folder, monkeypatch):
@@ -131,6 +134,26 @@ def test_each_receipt_is_counted_once_or_quarantined(spark, landing, store, fold
     assert 0 < quarantined == len(TABLES["vial_receipts"]) - counted
 
 
+def test_a_small_batch_reads_a_small_share_of_the_vials(
+    spark, landing, store, medium_dir, configure, monkeypatch
+):
+    configure(PARTS_SETTING, 200)
+    study = Study.read(spark, medium_dir)
+    labels = study.aliquots.select("aliquot_id").orderBy(F.xxhash64("aliquot_id")).take(10)
+    job = receipts.maintain_received_totals(landing.upload("vial_receipts", labels), study, store)
+
+    read, lookups = StoredTable.read, []
+
+    def noting_read(table, *arguments, **options):
+        lookups.append(read(table, *arguments, **options))
+        return lookups[-1]
+
+    monkeypatch.setattr(StoredTable, "read", noting_read)
+    monkeypatch.setattr(Study, "table", lambda *_: pytest.fail("a batch opened a static table"))
+    catch_up(job)
+    assert 10 <= sum(map(rows_scanned, lookups)) < 2_000
+
+
 def test_new_doses_are_appended_once_and_never_rewritten(landing, store, folder, monkeypatch):
     table, files = store.table(doses.DOSE_REPORTS), []
     for rows in random_halves("accrual_doses"):
@@ -150,6 +173,24 @@ def test_vials_are_confirmed_whichever_side_comes_first(landing, store, folder):
     assert_matches_definition(confirmed, "stream_vial_receipt_match", folder)
 
 
+@pytest.mark.parametrize("shuffled", [False, True], ids=["table order", "random order"])
+def test_the_matching_query_loses_nothing_to_batch_boundaries(
+    spark, landing, medium_dir, monkeypatch, shuffled
+):
+    def in_three_uploads(_, names, job):
+        tables = {name: pq.read_table(f"{medium_dir}/{name}.parquet").to_pylist() for name in names}
+        for rows in tables.values() if shuffled else ():
+            Random(len(rows)).shuffle(rows)
+        for third in range(3):
+            parts = (rows[third * len(rows) // 3 : (third + 1) * len(rows) // 3] for rows in tables.values())
+            uploads = [[row.values() for row in part] for part in parts]
+            catch_up(job(*map(landing.upload, names, uploads)))
+
+    monkeypatch.setattr(receipts, "replay", in_three_uploads)
+    matches = receipts.stream_vial_receipt_match(spark, medium_dir)
+    assert_matches_definition(matches, "stream_vial_receipt_match", medium_dir)
+
+
 def test_lateness_bound_lets_old_vials_be_forgotten(landing, store):
     streams = (
         landing.upload(table, [(f"{table} {at}", None, None, None, at) for at in (EARLY, LATE)])
