@@ -4,30 +4,25 @@ Only the histogram of piece lengths reaches the planner; see ``configurations``.
 for every piece, and the pieces of a length are numbered in parallel to find theirs.
 """
 
-import json
 from collections import Counter
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cohortline.llm.arrays import binary_array, byte_slices, byte_view, offsets_of, ranges
 from cohortline.llm.configurations import Configuration, plan_sequences
 from cohortline.llm.corpus import texts_by_id
 from cohortline.llm.tasks import Batches, call_on_batches, map_batches
-from cohortline.llm.wordwise import BATCH_BYTES, Words, encode_portion, in_portions, token_lists
+from cohortline.llm.token_ids import load_encoder
+from cohortline.llm.wordwise import BATCH_BYTES
 from cohortline.operators.frames import shuffle_partitions
 from cohortline.sources.scratch import materialize
 
 TOKEN_ID = np.dtype("<u4")
 
-# The bytes that begin a white-space character in UTF-8.
-_WHITE_SPACE_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize each ``text``, append ``end_id``, and cut what is longer than ``capacity``.
@@ -38,12 +33,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     that share one count as one document, with the greatest text. Other columns are ignored.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    by_word = _tokens_stay_within_words(json.loads(definition))
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
             for part in byte_slices(batch["text"], BATCH_BYTES):
-                ids = _encode(_tokenizer(definition), batch["text"][part], by_word)
+                ids = load_encoder(definition).encode(batch["text"][part])
                 yield _pieces(batch["doc_id"][part], ids, capacity, end_id)
 
     columns = "doc_id long, piece int, start long, length long, ids binary"
@@ -121,36 +115,6 @@ def _numbered_by_length(pieces: DataFrame) -> DataFrame:
     return salted.join(parts, ["length", "salt"]).select("row", number.alias("number"))
 
 
-def _tokens_stay_within_words(definition: dict) -> bool:
-    """Whether the tokenizer treats what follows a space regardless of what came before it."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
-            for token in definition["added_tokens"]
-        )
-    )
-
-
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array, by_word: bool) -> pa.ListArray:
-    data, offsets = byte_view(texts)
-    spaces = np.flatnonzero(data[:-1] == ord(" ")) if by_word else np.empty(0, int)
-    words = Words(data, offsets, spaces[~np.isin(data[spaces + 1], _WHITE_SPACE_STARTS)])
-    portions = (encode_portion(tokenizer, portion) for portion in in_portions(words.distinct))
-    return words.joined(token_lists(portions))
-
-
 def _pieces(doc_ids: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
     ends = ids.offsets.to_numpy()
     tokens = np.insert(ids.values.to_numpy().view(TOKEN_ID), ends[1:], end_id)
