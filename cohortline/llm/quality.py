@@ -6,7 +6,7 @@ dual coordinate descent (Hsieh et al., 2008).
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import compress
 
@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 from cohortline.llm.arrays import GOLDEN_GAMMA, decoded, mix, starts_run
 from cohortline.llm.corpus import utf8
 from cohortline.llm.tasks import call_on_batches
-from cohortline.llm.training import PlattScaling, calibration_folds, labelled_sample
+from cohortline.llm.training import FOLDS, PlattScaling, fold_of, labelled_sample
 
 FEATURES = 2**20
 
@@ -132,19 +132,15 @@ class QualityClassifier:
         ``labelled_sample`` for odd rows. Scores are calibrated on cross-validated margins. Without
         labels every text scores one half, and with one class only they all score on its side.
         """
-        sample = labelled_sample(docs, labels, label, max_examples, max_bytes)
-        return cls.fit_texts(decoded(sample["text"]), sample["label"].to_numpy(), cost)
-
-    @classmethod
-    def fit_texts(
-        cls, texts: Iterable[str], labels: np.ndarray, cost: float
-    ) -> "QualityClassifier":
-        """Learn from a sample that is at hand."""
-        features, margins = [ngram_features(text) for text in texts], np.zeros(len(labels))
-        for seen in calibration_folds(labels):
-            model = NaiveBayesSvm.fit(list(compress(features, seen)), labels[seen], cost)
+        texts, classes = labelled_sample(docs, labels, label, max_examples, max_bytes)
+        features, margins = [ngram_features(text) for text in texts], np.zeros(len(texts))
+        folds = np.array([fold_of(text) for text in texts])
+        for fold in range(FOLDS) if len(set(classes)) == 2 else ():
+            seen = folds != fold
+            model = NaiveBayesSvm.fit(list(compress(features, seen)), classes[seen], cost)
             margins[~seen] = [model.margin(each) for each in compress(features, ~seen)]
-        return cls(NaiveBayesSvm.fit(features, labels, cost), PlattScaling.fit(margins, labels))
+        scaling = PlattScaling.fit(margins, classes, counts=np.ones(len(texts)))
+        return cls(NaiveBayesSvm.fit(features, classes, cost), scaling)
 
     def score(self, text: Column | str) -> Column:
         """The score of a whole text, from 0 to 1. A null text scores as the empty one does.

@@ -1,12 +1,12 @@
 """A toxicity classifier: a convolutional network, with a threshold for each language."""
 
 import math
-from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +14,8 @@ from cohortline.llm.arrays import decoded
 from cohortline.llm.convolution import ConvolutionalNetwork, NetworkSettings
 from cohortline.llm.corpus import utf8
 from cohortline.llm.tasks import call_on_batches
-from cohortline.llm.training import PlattScaling, calibration_folds, labelled_sample
+from cohortline.llm.training import FOLDS, PlattScaling, fold_of, known_labels, labelled_sample
+from cohortline.sources.scratch import broadcast_if_small, scratch_scope
 
 # With fewer examples of either class, a language takes the common threshold.
 _LEAST_EXAMPLES = 10
@@ -24,9 +25,9 @@ _LEAST_EXAMPLES = 10
 class ToxicityClassifier:
     """Scores texts for toxicity, and flags them by the threshold of their language.
 
-    A score depends on the text alone. It is scaled so that, over all languages, both labels are
-    equally likely at ``threshold``. The network is surer in some languages than in others, so
-    ``language_thresholds`` holds the score at which that is so within each.
+    A score depends on the text alone, and is the chance of label 1 over all languages. The network
+    is surer in some languages than in others, so ``language_thresholds`` holds the score at which
+    that chance reaches ``threshold`` within each.
 
     Scores and thresholds are column expressions: every row and any other column stay as they are.
     """
@@ -49,39 +50,22 @@ class ToxicityClassifier:
     ) -> "ToxicityClassifier":
         """Learn from the ``text`` of the documents that ``labels`` marks 0 or 1 by ``doc_id``.
 
-        Each class gives about ``max_examples`` whole texts and ``max_bytes`` at most; see
-        ``labelled_sample`` for odd rows. Their ``lang`` serves only the thresholds. Without labels
-        every text scores one half, and with one class only they all score on its side.
+        The network learns from about ``max_examples`` whole texts and ``max_bytes`` of each class;
+        see ``labelled_sample`` for odd rows. The scale and the thresholds are calibrated on all the
+        labelled documents, and only the thresholds use their ``lang``. Without labels every text
+        scores one half, and with one class only they all score on its side.
         """
-        sample = labelled_sample(docs, labels, label, max_examples, max_bytes, "lang")
-        languages, classes = (sample[name].to_numpy() for name in ("lang", "label"))
-        return cls.fit_texts(decoded(sample["text"]), languages, classes, threshold, settings)
-
-    @classmethod
-    def fit_texts(
-        cls,
-        texts: Iterable[str],
-        languages: np.ndarray,
-        labels: np.ndarray,
-        threshold: float,
-        settings: NetworkSettings,
-    ) -> "ToxicityClassifier":
-        """Learn from a sample that is at hand, and calibrate on cross-validated outputs."""
-        hashed, logits = [settings.hashed_words(text) for text in texts], np.zeros(len(labels))
-        for seen in calibration_folds(labels):
-            network = ConvolutionalNetwork(list(compress(hashed, seen)), labels[seen], settings)
-            logits[~seen] = [network.logit(words) for words in compress(hashed, ~seen)]
-        scaling = PlattScaling.fit(logits, labels)
-        if scaling.slope > 0:
-            shift = math.log(threshold / (1 - threshold))
-            scaling = PlattScaling(scaling.slope, scaling.intercept + shift)
-        thresholds = {}
-        for language in sorted(set(languages) - {None}):
-            rows = languages == language
-            own = PlattScaling.fit(logits[rows], labels[rows])
-            if np.bincount(labels[rows], minlength=2).min() >= _LEAST_EXAMPLES and own.slope > 0:
-                thresholds[language] = float(scaling(-own.intercept / own.slope))
-        return cls(ConvolutionalNetwork(hashed, labels, settings), scaling, threshold, thresholds)
+        texts, classes = labelled_sample(docs, labels, label, max_examples, max_bytes)
+        hashed = [settings.hashed_words(text) for text in texts]
+        folds = np.array([fold_of(text) for text in texts])
+        without_fold = [
+            ConvolutionalNetwork(list(compress(hashed, seen)), classes[seen], settings)
+            for seen in (folds != fold for fold in range(FOLDS))
+        ]
+        logit = _unseen_logit(without_fold) if len(set(classes)) == 2 else F.lit(0.0)
+        counts = _count_by_logit(docs, known_labels(labels, label), logit)
+        scaling, thresholds = _calibrate(counts, threshold)
+        return cls(ConvolutionalNetwork(hashed, classes, settings), scaling, threshold, thresholds)
 
     def score(self, text: Column | str) -> Column:
         """The score of a whole text, from 0 to 1. A null text scores as the empty one does."""
@@ -97,3 +81,40 @@ class ToxicityClassifier:
     def _score_all(self, texts: pa.Array) -> pa.Array:
         hashed = map(self.network.settings.hashed_words, decoded(texts))
         return pa.array(self.scaling(np.fromiter(map(self.network.logit, hashed), float)))
+
+
+def _unseen_logit(without_fold: list[ConvolutionalNetwork]) -> Column:
+    """The logit of each ``text`` by the network that was trained without its fold."""
+
+    def logit(text: str) -> float:
+        network = without_fold[fold_of(text)]
+        return network.logit(network.settings.hashed_words(text))
+
+    def all_logits(texts: pa.Array) -> pa.Array:
+        return pa.array(map(logit, decoded(texts)), pa.float64())
+
+    return call_on_batches(all_logits, "double", utf8("text"))
+
+
+def _count_by_logit(docs: DataFrame, labels: DataFrame, logit: Column) -> pa.Table:
+    """A histogram of the labelled documents' logits, for each ``lang`` and ``label``."""
+    with scratch_scope():
+        labelled = docs.select("doc_id", "text", "lang").join(broadcast_if_small(labels), "doc_id")
+        scored = labelled.select("lang", "label", F.round(logit, 1).alias("logit"))
+        counts = scored.groupBy("lang", "label", "logit").count().toArrow()
+    return counts.sort_by([(name, "ascending") for name in ("logit", "label", "count")])
+
+
+def _calibrate(counts: pa.Table, threshold: float) -> tuple[PlattScaling, dict[str, float]]:
+    def fit(cells: pa.Table) -> PlattScaling:
+        cells = cells.group_by(["logit", "label"], use_threads=False).aggregate([("count", "sum")])
+        return PlattScaling.fit(*(column.to_numpy() for column in cells.columns))
+
+    scaling, thresholds = fit(counts), {}
+    log_odds = math.log(threshold / (1 - threshold))
+    for language in counts["lang"].unique().drop_null().to_pylist():
+        cells = counts.filter(pc.field("lang") == language)
+        own, examples = fit(cells), np.bincount(cells["label"], cells["count"], minlength=2)
+        if examples.min() >= _LEAST_EXAMPLES and own.slope > 0:
+            thresholds[language] = float(scaling((log_odds - own.intercept) / own.slope))
+    return scaling, thresholds

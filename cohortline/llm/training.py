@@ -3,15 +3,17 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
+from cohortline.llm.arrays import decoded
 from cohortline.llm.corpus import utf8
 from cohortline.sources.scratch import broadcast_if_small, materialize, scratch_scope
 
+FOLDS = 3
+
 _DRAWS = 2**52
-_FOLDS = 3
 _NEWTON_TOLERANCE = 1e-9
 
 
@@ -25,29 +27,34 @@ def sample_by_class(rows: DataFrame, key: str, size: Column, budget: int) -> Dat
     return rows.join(broadcast_if_small(shares), "label").where(drawn).select(*rows.columns)
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """The distinct pairs of ``doc_id`` and ``label``, without labels that are neither 0 nor 1."""
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
+    return known.where(F.col("label").isin(0, 1)).distinct()
+
+
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, max_examples: int, max_bytes: int, *columns: str
-) -> pa.Table:
-    """The sorted, distinct ``text`` bytes, 0/1 ``label`` and other columns of some documents.
+    docs: DataFrame, labels: DataFrame, label: str, max_examples: int, max_bytes: int
+) -> tuple[list[str], np.ndarray]:
+    """Distinct whole texts in sorted order, and their 0/1 labels.
 
-    Each class gives about ``max_examples`` whole texts and ``max_bytes`` at most. The labels are
-    sampled before they meet the texts, so the corpus is not shuffled. Labels that are null, neither
-    0 nor 1, or without a document are ignored, and a null text counts as empty.
+    Each class gives about ``max_examples`` texts and ``max_bytes`` at most. The labels are sampled
+    before they meet the texts, so the corpus is not shuffled. Labels that are null, neither 0 nor
+    1, or without a document are ignored, and a null text counts as empty.
     """
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
-    known = known.where(F.col("label").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
-    texts = docs.select("doc_id", utf8("text").alias("text"), *columns)
+    known = known_labels(labels, label).join(docs.select("doc_id"), "doc_id", "semi")
+    texts = docs.select("doc_id", utf8("text").alias("text"))
     with scratch_scope():
-        chosen = sample_by_class(materialize(known.distinct()), "doc_id", F.lit(1), max_examples)
+        chosen = sample_by_class(materialize(known), "doc_id", F.lit(1), max_examples)
         texts = texts.join(broadcast_if_small(chosen), "doc_id").drop("doc_id").distinct()
         sample = sample_by_class(materialize(texts), "text", F.length("text"), max_bytes).toArrow()
-    return sample.sort_by([(name, "ascending") for name in sample.column_names])
+    sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])
+    return list(decoded(sample["text"])), sample["label"].to_numpy()
 
 
-def calibration_folds(labels: np.ndarray) -> list[np.ndarray]:
-    """The rows to learn from in each fold of a stratified cross-validation; none for one class."""
-    folds = np.argsort(np.argsort(labels, kind="stable")) % _FOLDS
-    return [folds != fold for fold in range(_FOLDS)] if len(np.unique(labels)) == 2 else []
+def fold_of(text: str) -> int:
+    """A text's fold in cross-validation. A model fitted on the other folds has never seen it."""
+    return xxh3_64_intdigest(text) % FOLDS
 
 
 def sigmoid(logits: np.ndarray | float) -> np.ndarray:
@@ -63,24 +70,24 @@ class PlattScaling:
     intercept: float
 
     @classmethod
-    def fit(cls, margins: np.ndarray, labels: np.ndarray) -> "PlattScaling":
-        """Fit to margins of rows that the classifier has not seen.
+    def fit(cls, margins: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> "PlattScaling":
+        """Fit to margins of rows that the classifier has not seen, each standing for ``counts``.
 
         The targets are smoothed by the class sizes, so perfectly separated classes give a finite
         slope, a single class gives a constant, and no rows give one half.
         """
-        positives, negatives = labels.sum(), len(labels) - labels.sum()
+        positives, negatives = counts @ labels, counts @ (1 - labels)
         targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
         design, weights = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
 
         def loss(trial: np.ndarray) -> float:
-            return np.sum(np.logaddexp(0, design @ trial) - targets * (design @ trial))
+            return counts @ (np.logaddexp(0, design @ trial) - targets * (design @ trial))
 
         step = np.ones(2)
         while np.abs(step).max() > _NEWTON_TOLERANCE:
             chances = sigmoid(design @ weights)
-            curvature = design.T * (chances * (1 - chances)) @ design
-            step = np.linalg.pinv(curvature, 1e-10) @ design.T @ (targets - chances)
+            curvature = design.T * (counts * chances * (1 - chances)) @ design
+            step = np.linalg.pinv(curvature, 1e-10) @ design.T @ (counts * (targets - chances))
             while loss(weights + step) >= loss(weights) and np.abs(step).max() > _NEWTON_TOLERANCE:
                 step /= 2
             weights += step

@@ -15,9 +15,10 @@ from cohortline.llm.training import PlattScaling, labelled_sample, sigmoid
 from tests.llm.texts import ODD_TEXTS, arrow_table, documents, prose, stored_rows
 
 SMALL_NETWORK = NetworkSettings(buckets=2**16, steps=1_000)
+fit_toxicity = partial(ToxicityClassifier.fit, label="mark", settings=SMALL_NETWORK)
 FITS = [
     pytest.param(partial(QualityClassifier.fit, label="mark"), id="quality"),
-    pytest.param(partial(ToxicityClassifier.fit, label="mark", settings=SMALL_NETWORK), id="toxicity"),
+    pytest.param(fit_toxicity, id="toxicity"),
 ]
 
 
@@ -68,16 +69,16 @@ def test_wider_filters_learn_word_order():
 def test_platt_scaling_recovers_a_known_curve():
     random = np.random.default_rng(0)
     margins = random.normal(size=20_000)
-    scaling = PlattScaling.fit(margins, (random.random(20_000) < sigmoid(3 * margins - 1)) * 1)
+    classes = (random.random(20_000) < sigmoid(3 * margins - 1)).astype(int)
+    scaling = PlattScaling.fit(margins, classes, counts=np.ones(20_000))
     assert (scaling.slope, scaling.intercept) == pytest.approx((3, -1), abs=0.15)
 
 
 def test_a_language_in_which_the_insult_is_often_harmless_gets_a_higher_threshold(spark):
-    languages = np.array(["plain"] * 200 + ["teasing"] * 200 + ["rare", "rare", None], object)
-    has_insult = np.arange(len(languages)) % 2
-    classes = has_insult * ((languages != "teasing") | (np.arange(len(languages)) % 8 == 1))
-    texts = ["kalo GRUBWOG" if insult else "kalo" for insult in has_insult]
-    classifier = ToxicityClassifier.fit_texts(texts, languages, classes, 0.7, SMALL_NETWORK)
+    docs = documents(spark, [(n, "kalo" + " GRUBWOG" * (n % 2) + "." * n) for n in range(404)])
+    language = F.get(F.lit(["plain", "teasing", "rare"]), (F.col("doc_id") / 200).cast("int"))
+    marks = labels(spark, [(n, int(n % (8 if 200 <= n < 400 else 2) == 1)) for n in range(404)])
+    classifier = fit_toxicity(docs.withColumn("lang", language), marks, max_examples=30)
     names = documents(spark, enumerate(["plain", "teasing", "rare", None]))
     thresholds = dict(names.select("text", classifier.threshold_for("text")).collect())
     assert thresholds["plain"] < 0.7 < thresholds["teasing"]
@@ -88,8 +89,7 @@ def test_training_sample_is_bounded_per_class(spark):
     docs = documents(spark, [(n, f"{n:0100}") for n in range(2_000)])
     marks = labels(spark, [(n, int(n < 20)) for n in range(4_000)])
     for max_examples, max_bytes in [(200, 10**9), (10**6, 20_000)]:
-        sample = labelled_sample(docs, marks, "mark", max_examples, max_bytes)
-        common, rare = np.bincount(sample["label"])
+        common, rare = np.bincount(labelled_sample(docs, marks, "mark", max_examples, max_bytes)[1])
         assert 150 < common < 250 and rare == 20
 
 
