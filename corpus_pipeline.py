@@ -22,6 +22,9 @@ from cohortline.sources.scratch import output_folder, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.5
 
+# A text that even its best language cannot compress is in none of them.
+MAX_BITS_PER_BYTE = 8
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what a classifier trained on the folder's ``labels`` accepts; without labels, all.
@@ -40,7 +43,9 @@ def drop_unidentified_language(spark: SparkSession, docs: DataFrame, sf_dir: str
     identifier = LanguageIdentifier.fit(docs)
     if not identifier.trees:
         return docs.where(has_letter("text"))
-    return docs.where(identifier.identify("text")["score"] >= MIN_LANGUAGE_SCORE)
+    found = identifier.identify("text")
+    is_compressed = found["bits_per_byte"] < MAX_BITS_PER_BYTE
+    return docs.where((found["score"] >= MIN_LANGUAGE_SCORE) & is_compressed)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
