@@ -107,7 +107,8 @@ def add_by_best_fit(plan: Counter[Configuration], counts: list[int]) -> Counter[
         pieces = counts[length]
         while pieces:
             at = bisect_left(groups, (length,))
-            room, content, sequences = groups.pop(at) if at < len(groups) else (capacity, (), pieces)
+            new_sequences = capacity, (), pieces
+            room, content, sequences = groups.pop(at) if at < len(groups) else new_sequences
             copies = min(room // length, pieces)
             filled = min(sequences, pieces // copies)
             grown = _configuration(Counter(dict(content)) + Counter({length: copies}))

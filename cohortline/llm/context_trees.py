@@ -18,7 +18,7 @@ _BEFORE_START = 0xFF
 
 
 def byte_grams(data: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
-    """Each byte of some adjoining texts, together with the ``order`` bytes before it in its text."""
+    """Each byte of some adjoining texts, with the ``order`` bytes before it in its text."""
     grams = data.astype(np.int64)
     earlier, firsts = data, offsets[offsets < len(data)]
     for distance in range(1, order + 1):

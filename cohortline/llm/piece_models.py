@@ -148,7 +148,8 @@ def _fields(message: bytes) -> dict[int, list]:
         if wire_type == _VARINT:
             value, at = _varint(message, at)
         else:
-            size, at = _varint(message, at) if wire_type == _SIZED else (_FIXED_SIZES[wire_type], at)
+            is_sized = wire_type == _SIZED
+            size, at = _varint(message, at) if is_sized else (_FIXED_SIZES[wire_type], at)
             value, at = message[at : at + size], at + size
         fields[number].append(value)
     return fields

@@ -109,7 +109,8 @@ class RepeatedPassages:
         keyed = self._keyed_runs(probed.withColumn("doc_id", one_in), np.empty(0, int))
         loads = keyed.groupBy("key").agg(F.sum(F.col("windows") * F.col("doc_id")).alias("load"))
         crowded = loads.where(F.col("load") > self.suffixes_per_sort)
-        return crowded.select(F.pmod("key", F.lit(CROWDED_SLOTS))).distinct().toArrow()[0].to_numpy()
+        slots = crowded.select(F.pmod("key", F.lit(CROWDED_SLOTS))).distinct()
+        return slots.toArrow()[0].to_numpy()
 
     def _segment_batches(self, batches: Batches) -> Batches:
         """One row per run, with the bytes that its windows cover. A known copy needs none."""

@@ -50,7 +50,8 @@ class SeekableWriter:
         content, self._frame = self._frame, bytearray()
         packed = self._compressor.compress(content)
         self._stream.write(packed)
-        self._entries.append(struct.pack(_TABLE_ENTRY, len(packed), len(content), _checksum(content)))
+        entry = struct.pack(_TABLE_ENTRY, len(packed), len(content), _checksum(content))
+        self._entries.append(entry)
 
 
 class SeekableReader:

@@ -105,7 +105,8 @@ def test_empty_table(spark):
 
 def test_query_is_within_one_sequence_of_the_lower_bound(spark, medium_dir):
     rows = stored_rows(medium_dir, "documents", "doc_id", "text")
-    expected = [(*row[:4], zlib.crc32(row[4])) for row in plain_pieces(rows, tokenizer_path(), 2048)]
+    pieces = plain_pieces(rows, tokenizer_path(), 2048)
+    expected = [(*place, zlib.crc32(ids)) for *place, ids in pieces]
     placed = pack_documents(spark, medium_dir).collect()
     assert_rows([row[:5] for row in placed], expected)
     sizes = sequence_sizes(placed)

@@ -4,7 +4,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.texts import ODD_TEXTS, stored_rows
+from tests.llm.texts import ODD_TEXTS, documents, stored_rows
+from tests.support.compare import assert_rows
 
 CLASHING = ("score", "label", "spans", "row", "component_id", "length")
 
@@ -47,3 +48,10 @@ def test_planted_cases(spark, medium_dir, tmp_path):
 
 def test_empty_corpus(spark, small_dir, tmp_path):
     assert run_on(spark, small_dir, tmp_path, lambda docs: []) == ([{}] * 4, [])
+
+
+def test_texts_in_no_learned_language_are_dropped(spark, small_dir):
+    known = spark.read.parquet(f"{small_dir}/documents.parquet")
+    others = documents(spark, [(-1, "日本語の文章です"), (-2, "Это русский текст"), (-3, "12 34")])
+    docs = known.unionByName(others, allowMissingColumns=True)
+    assert_rows(corpus_pipeline.drop_unidentified_language(spark, docs, small_dir), known)

@@ -32,4 +32,5 @@ def arrow_table(rows: Iterable[tuple], **columns: pa.DataType) -> pa.Table:
 
 def stored_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of a Parquet table, read without Spark."""
-    return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet").select(columns).to_pydict().values()))
+    table = pq.read_table(f"{data_dir}/{name}.parquet").select(columns)
+    return list(zip(*table.to_pydict().values()))
