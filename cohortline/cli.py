@@ -67,7 +67,8 @@ def _release(options: Namespace) -> None:
     """Publish a numbered, coded analysis table for outside researchers."""
     spark = build_session()
     stores = Store(spark, options.store), Store(spark, options.codes)
-    print(f"released {publish_release(_study(spark, options), options.number, *stores).count()} rows")
+    release = publish_release(_study(spark, options), options.number, *stores)
+    print(f"released {release.count()} rows")
 
 
 def _export(options: Namespace) -> None:

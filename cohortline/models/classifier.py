@@ -44,9 +44,8 @@ def predict_probability(rows: DataFrame, predictors: Sequence[str], label: str)
     the place of the predictors.
     """
     rows = materialize(rows)
-    values = F.array(
-        [F.concat_ws("=", F.lit(f"{name}/{n}"), name) for name in predictors for n in range(_HASHES)]
-    ).alias("values")
+    salts = [(f"{name}/{number}", name) for name in predictors for number in range(_HASHES)]
+    values = F.array([F.concat_ws("=", F.lit(salt), name) for salt, name in salts]).alias("values")
     cells = (
         rows.where(F.col(label).isNotNull() & ~F.col("held_out"))
         .groupBy(*predictors, label)

@@ -62,7 +62,7 @@ def maximize(rows: DataFrame, likelihood: Likelihood) -> list[float]:
         (value,), gradient, curvature = trial.agg(*sums).first()
         is_flat = abs(value - best_value) < _LEAST_GAIN * (1 + abs(value))
         if is_flat and np.abs(step).max() > _LONG_STEP:
-            warnings.warn("not converged: a coefficient grows without end", NoSingleMaximumWarning)
+            warnings.warn("a coefficient grows without end", NoSingleMaximumWarning)
             return best.tolist()
         if value >= best_value:
             best, best_value = best + step, value
@@ -72,5 +72,5 @@ def maximize(rows: DataFrame, likelihood: Likelihood) -> list[float]:
             step /= 2
         if np.abs(step).max() < _TOLERANCE:
             if rank < len(best):
-                warnings.warn("not converged: a coefficient is undetermined", NoSingleMaximumWarning)
+                warnings.warn("a coefficient is undetermined", NoSingleMaximumWarning)
             return (best + step).tolist()

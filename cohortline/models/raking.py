@@ -40,7 +40,7 @@ def rake(cells: DataFrame, margins: tuple[str, str], sweeps: int) -> DataFrame:
         return both.groupBy(margin).agg(F.try_divide(F.sum("people"), weighted).alias("factor"))
 
     first, second = margins
-    of_first, of_second = (cells.select(each, F.lit(1.0).alias("factor")).distinct() for each in margins)
+    of_first, of_second = (cells.groupBy(each).agg(F.lit(1.0).alias("factor")) for each in margins)
     for sweep in range(1, sweeps + 1):
         of_first = fit(first, of_second)
         of_second = fit(second, of_first)

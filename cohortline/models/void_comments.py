@@ -107,7 +107,7 @@ def weigh_receipts(comments: DataFrame) -> DataFrame:
 def rank_candidates(comments: DataFrame, examples: Sequence[str] = LISTED_COMMENTS) -> DataFrame:
     """The unlisted ones of the counted comments, with their chances of being a withdrawal.
 
-    ``score`` weighs both kinds of evidence, and gives each table's candidates a ``rank`` for review.
+    ``score`` is the greater chance, and gives each table's candidates a ``rank`` for review.
     Comments that a review has confirmed can be added to the ``examples``, to teach their words.
     """
     is_candidate = ~F.col("is_listed") & (F.trim("comment") != "")

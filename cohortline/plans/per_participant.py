@@ -27,7 +27,7 @@ def per_participant(
     heavy = study.heavy_participants
     if heavy is None or row_limit:
         heavy = find_heavy_participants(study, sized_by, row_limit)
-    return heavy.split("participant_id", lambda narrow, people: plan(study.narrowed(narrow), people))
+    return heavy.split("participant_id", lambda keep, people: plan(study.narrowed(keep), people))
 
 
 def find_heavy_participants(

@@ -23,7 +23,7 @@ _DIGEST = "delivered_digest"
 
 
 def with_earlier_repairs(delivered: Study, store: Store) -> Study:
-    """The study with its master tables as stored, plus what has been delivered or corrected since."""
+    """The study with its master tables as stored, plus what was delivered or corrected since."""
     merged = {
         schema.name: _merge(schema, _stored_table(store, schema), delivered.table(schema.name))
         for schema in MASTER_TABLES

@@ -40,19 +40,21 @@ RELEASED_COLUMNS = {
 
 
 def release_schema(number: int) -> TableSchema:
-    """Each release is a table of its own. It is stored in order of code, which hides that of ids."""
+    """Each release is a table of its own, stored in order of code, which hides that of ids."""
     return TableSchema(f"release_{number}", RELEASED_COLUMNS, key=("subject_code", "visit_index"))
 
 
 def publish_release(study: Study, number: int, releases: Store, private: Store) -> DataFrame:
-    """Publish one row per timeline visit, and return it as stored. Known people keep their codes."""
+    """Publish one row per timeline visit, and return it as stored. People keep their codes."""
     key, codes = list(TIMELINE.key), private.table(SUBJECT_CODES)
     with scratch_scope():
         samples = build_sample_collection(study).select(*key, "serum_received", "pbmc_received")
         tests = build_test_timeline(study).select(*key, "test_result")
-        visits = materialize(build_timeline(study).join(samples, key, "left").join(tests, key, "left"))
-        _code_newcomers(visits, codes, number)
-        return releases.publish(release_schema(number), lookup(visits, codes.read(), "participant_id"))
+        timeline = materialize(build_timeline(study))
+        _code_newcomers(timeline, codes, number)
+        coded = lookup(timeline, codes.read(), "participant_id")
+        visits = coded.join(samples, key, "left").join(tests, key, "left")
+        return releases.publish(release_schema(number), visits)
 
 
 def _code_newcomers(visits: DataFrame, codes: StoredTable, number: int) -> None:

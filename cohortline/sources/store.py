@@ -221,7 +221,7 @@ class StoredTable:
         return self._publish(self._write(current, rows, notes).on_top_of(current, rows=None))
 
     def export(self) -> str:
-        """Copy the table to one plain folder that any Parquet reader can use, and return its path."""
+        """Copy the table to one plain folder for any Parquet reader, and return its path."""
         folder = f"{self.location}/exports/{uuid4().hex}"
         self.read().write.parquet(folder)
         return folder
@@ -286,7 +286,7 @@ class StoredTable:
         self._version_file(version.number).create_text(json.dumps(asdict(version)))
         summary = f": {version.inserted} added, {version.updated} updated" if version.counts else ""
         place = self.data_folder(version.written)
-        logger.info("published %s version %d in %s%s", self.schema.name, version.number, place, summary)
+        logger.info("published version %d in %s%s", version.number, place, summary)
         return version
 
     def _scan(self, paths: Sequence[str], columns: str) -> DataFrame:

@@ -55,7 +55,7 @@ def pass_on_new_reports(doses: DataFrame, store: Store) -> DataStreamWriter:
 
 
 def summarize_shots(shots: DataFrame) -> DataFrame:
-    """Each participant's latest dated shot, the shot day before it and their number of shot days."""
+    """Each participant's latest shot, the shot day before it and their number of shot days."""
     days = shots.groupBy("participant_id", "study_day").agg(F.min(shot_preference()).alias("shot"))
     latest = days.groupBy("participant_id").agg(
         F.max("study_day").alias("last_day"),

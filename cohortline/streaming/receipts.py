@@ -52,7 +52,7 @@ CONFIRMED_VIALS = TableSchema(
 
 
 def place_vials(study: Study) -> DataFrame:
-    """Each vial that reaches a visit, with that visit, under the label that its receipt will have."""
+    """Each vial that reaches a visit, with that visit, under the label of its receipt."""
     specimens = study.biospecimens.select("specimen_id", "visit_id").dropna()
     placed = lookup(study.aliquots, specimens, "specimen_id")
     return placed.withColumnRenamed("aliquot_id", "current_label")

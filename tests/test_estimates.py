@@ -81,7 +81,8 @@ def test_models_answer_where_the_data_cannot_decide(spark, study_dir):
 
 
 def test_a_predictor_that_separates_the_outcomes_is_reported(spark):
-    cells = [(0, 0.0, 1.0, 5), (0, 0.0, 0.0, 4), (0, 1.0, 1.0, 2), (0, 1.0, 0.0, 3), (1, 1.0, 0.0, 6)]
+    cells = [(0, 0.0, 1.0, 5), (0, 0.0, 0.0, 4), (0, 1.0, 1.0, 2), (0, 1.0, 0.0, 3)]
+    cells.append((1, 1.0, 0.0, 6))
     table = spark.createDataFrame(cells, [*PREDICTORS, "outcome", "count"]).coalesce(1).cache()
     with pytest.warns(NoSingleMaximumWarning):
         assert maximize(table, logistic_likelihood())[1] < -20

@@ -261,10 +261,10 @@ def test_receipt_delay_quantiles(run):
     result = run(
         "approx_receipt_delay_quantiles",
         aliquots=[(label,) for label in [*delays, "33_never"]],
-        vial_receipts=[(label, None, None, None, days_later(days)) for label, days in delays.items()],
+        vial_receipts=[(label, None, None, None, days_later(n)) for label, n in delays.items()],
     )
-    expected = [("11", 100, -1, 3, 8, 70, 70), ("22", 1, *[0] * 5), ("(all)", 101, -1, 3, 8, 70, 70)]
-    assert_rows(result, expected)
+    by_site = [("11", 100, -1, 3, 8, 70, 70), ("22", 1, 0, 0, 0, 0, 0)]
+    assert_rows(result, [*by_site, ("(all)", 101, -1, 3, 8, 70, 70)])
 
 
 # One participant gave serum 13 and 14 days after a shot. Another has only been reported.
@@ -303,8 +303,8 @@ def test_sample_availability_cube(run):
 
 
 def test_top_serum_series(run):
-    draws = [("11_often", 0.14), ("11_often", 0.14), ("11_much", 9.0), ("22_trace", 0.04), (None, 5.0)]
-    draws += [(f"11_{number}", 1.0) for number in range(9)]
+    draws = [("11_often", 0.14), ("11_often", 0.14), ("11_much", 9.0), ("22_trace", 0.04)]
+    draws += [(None, 5.0)] + [(f"11_{number}", 1.0) for number in range(9)]
     result = run(
         "top_serum_series",
         submitted_visits=[(str(n), person) for n, (person, _) in enumerate(draws)],
@@ -445,7 +445,8 @@ def test_dose_sequence_audit(run):
     statuses = [("Dose 1 of 2", 0), ("Dose 1 of 2", 0), ("Dose 2 of 2", 0), ("Unvaccinated", 0)]
     statuses += [("Dose 2 of 2", 14), ("Unvaccinated", 20), ("Dose 3", 27), ("Booster 2", 99)]
     doses = [(ANN, status, None, day) for status, day in statuses]
-    result = run("dose_sequence_audit", submitted_doses=[*doses, (ANN, "Booster 1", "", 50, VOID_DOSE)])
+    doses.append((ANN, "Booster 1", None, 50, VOID_DOSE))
+    result = run("dose_sequence_audit", submitted_doses=doses)
     expected = [
         ("Dose 1 of 2", 0, "same_day"),
         ("Dose 2 of 2", 0, "same_day"),
@@ -578,7 +579,7 @@ def test_data_issue_report(run):
         submitted_visits=[("v", ANN, 1, 0)],
         accrual_visits=[(BOB, 1, 0, None, None, "NAN"), (BOB, 1, 0, None, None, " 4.5 ")],
         accrual_doses=[(ANN, 1, "Dose 3", None, "Not reported"), (BOB, 1, "Dose 3", None, "n/a")],
-        test_reports=[(ANN, None, None, "3"), (BOB, None, None, "N/A"), (CAT, "Negative", None, "1")],
+        test_reports=[(ANN, None, None, "3"), (BOB, None, None, "N/A"), (CAT, "PCR", None, "1")],
     )
     expected = [
         (ANN, "doses_without_visits"),

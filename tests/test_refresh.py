@@ -203,10 +203,11 @@ def test_increment_sees_rows_with_old_load_times_and_survives_a_stop(spark, stud
     }
     after = study_dir(**{name: before.get(name, []) + added.get(name, []) for name in INPUT_TABLES})
     refresh_incrementally(Study.read(spark, study_dir(**before)), store)
+    study = Study.read(spark, after)
     with pytest.raises(RunStopped):
-        refresh_incrementally(Study.read(spark, after), stopping_at(store, TIMELINE.name, RunStopped))
+        refresh_incrementally(study, stopping_at(store, TIMELINE.name, RunStopped))
 
-    rebuilt = refresh_incrementally(Study.read(spark, after), store, [TIMELINE])
+    rebuilt = refresh_incrementally(study, store, [TIMELINE])
     assert_rows(rebuilt, [("a",), ("unlisted",), ("donor",)])
     for schema in BOTH_RESULTS:
         assert_matches_definition(store.table(schema).read(), schema.name, after)

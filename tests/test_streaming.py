@@ -182,8 +182,10 @@ def test_the_matching_query_loses_nothing_to_batch_boundaries(
         for rows in tables.values() if shuffled else ():
             Random(len(rows)).shuffle(rows)
         for third in range(3):
-            parts = (rows[third * len(rows) // 3 : (third + 1) * len(rows) // 3] for rows in tables.values())
-            uploads = [[row.values() for row in part] for part in parts]
+            uploads = [
+                [row.values() for at, row in enumerate(rows) if 3 * at // len(rows) == third]
+                for rows in tables.values()
+            ]
             catch_up(job(*map(landing.upload, names, uploads)))
 
     monkeypatch.setattr(receipts, "replay", in_three_uploads)
