@@ -12,12 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortline.llm.arrays import binary_array, byte_slices, byte_view, offsets_of, ranges
+from cohortline.llm.arrays import binary_array, byte_slices, offsets_of, ranges
 from cohortline.llm.configurations import Configuration, plan_sequences
 from cohortline.llm.corpus import texts_by_id
-from cohortline.llm.tasks import Batches, call_on_batches, map_batches
+from cohortline.llm.tasks import BATCH_BYTES, Batches, call_on_batches, map_batches
 from cohortline.llm.token_ids import load_encoder
-from cohortline.llm.wordwise import BATCH_BYTES
 from cohortline.operators.frames import shuffle_partitions
 from cohortline.sources.scratch import materialize
 
@@ -104,7 +103,7 @@ class _Slots:
 def _numbered_by_length(pieces: DataFrame) -> DataFrame:
     """Each piece as a ``row``, with a ``number`` from 0 among those of its length.
 
-    Many pieces have the same length, so they are numbered within salted parts whose sizes are known.
+    Many pieces have the same length, so they are numbered within salted parts of known sizes.
     """
     salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shuffle_partitions(pieces)))
     salted = pieces.select("length", salt.alias("salt"), F.struct("*").alias("row"))

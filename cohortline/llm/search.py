@@ -2,8 +2,8 @@
 
 Queries are dealt into blocks and candidates into shards, both of a bounded size. Each block meets
 each shard in a tile, where a matrix product scores them and a partial selection keeps ``k`` per
-query. A query's lists are then merged in a tree. Scores exist only inside tiles, so what is shuffled
-is each vector once per tile and ``k`` hits per query and shard.
+query. A query's lists are then merged in a tree. Scores exist only inside tiles, so what is
+shuffled is each vector once per tile and ``k`` hits per query and shard.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegralType
 
 from cohortline.llm.arrays import offsets_of
 from cohortline.llm.corpus import one_row_per_id
-from cohortline.llm.tasks import ship_library
+from cohortline.llm.tasks import prepare_session
 from cohortline.operators.frames import shuffle_partitions
 
 _SCORES_AT_ONCE = 2**21
@@ -46,7 +46,7 @@ class ExactSearch:
 
         With ``skip_own``, the candidate with the query's own id is not a hit.
         """
-        ship_library(candidates.sparkSession)
+        prepare_session(candidates.sparkSession)
         queries, candidates = _usable(queries), _usable(candidates)
         kinds = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
         integral = all(isinstance(kind, IntegralType) for kind in kinds)
@@ -84,7 +84,9 @@ class ExactSearch:
             shards = math.ceil(shards / self.fan_in)
         return lists
 
-    def _search_tile(self, block: pa.Table, shard: pa.Table, kind: type, skip_own: bool) -> pa.Table:
+    def _search_tile(
+        self, block: pa.Table, shard: pa.Table, kind: type, skip_own: bool
+    ) -> pa.Table:
         """Each query's best hits, best first. ``precedence`` is the id inverted, to sort with."""
         shard = shard.sort_by("vec_id")
         query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()

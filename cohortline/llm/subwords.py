@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 from cohortline.llm.arrays import byte_slices, byte_view, offsets_of, slices
 from cohortline.llm.corpus import utf8
 from cohortline.llm.piece_models import SPACE_MARKER, PieceModel
-from cohortline.llm.tasks import call_on_batches
-from cohortline.llm.wordwise import BATCH_BYTES, Words, encode_portion, in_portions, token_lists
+from cohortline.llm.tasks import BATCH_BYTES, call_on_batches
+from cohortline.llm.wordwise import Words, encode_portion, in_portions, token_lists
 
 _SPACE = ord(" ")
 _TOKENS_PER_CALL = 2**16

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -17,27 +18,53 @@ from cohortline.sources.scratch import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+# Both the JVM and the Python worker hold a few batches outside the heap.
+BATCH_BYTES = 2**24
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """Pass each partition through a function of its record batches."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    prepare_session(rows.sparkSession)
+
+    def call(batches: Batches) -> Batches:
+        with _returning_memory():
+            yield from function(batches)
+
+    return rows.mapInArrow(call, schema)
 
 
 def call_on_batches(function: Callable[..., pa.Array], kind: str, *columns: Column) -> Column:
     """The column of type ``kind`` that a function computes from arrays of the given columns."""
-    ship_library(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     def call(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        with _returning_memory():
+            return function(*arrays)
 
     return F.arrow_udf(call, kind)(*columns)
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session sets their size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Python workers are reused, and would otherwise keep the peak memory of earlier stages."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield
+    pa.system_memory_pool().release_unused()
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send the library's modules to the executors. One that runs from a zip is there already."""
     root = Path(cohortline.__file__).parent
     if not root.is_dir():

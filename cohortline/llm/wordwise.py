@@ -1,6 +1,6 @@
 """Converting texts word by word, so that a batch pays for each distinct word only once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +10,6 @@ from cohortline.llm.arrays import binary_array, byte_slices
 
 TOKEN_LISTS = pa.list_(pa.int32())
 
-# Longer batches repeat more words; this one keeps a task's arrays to about 100 MB.
-BATCH_BYTES = 2**24
-
 _BYTES_PER_CALL = 2**17
 
 
