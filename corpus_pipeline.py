@@ -22,8 +22,8 @@ from cohortline.sources.scratch import output_folder, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.5
 
-# A text that even its best language cannot compress is in none of them.
-MAX_BITS_PER_BYTE = 8
+# A text that costs far more than its raw bytes, even in its best language, is in none of them.
+MAX_BITS_PER_BYTE = 12
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
