@@ -1,8 +1,9 @@
 """A convolutional text classifier (Kim, 2014) over hashed word embeddings, in NumPy.
 
 A word's vector is the sum of hashed embeddings, of the word and of its first few letters, so that
-inflected forms share what is learned. Filters of several widths slide over the vectors, each keeps
-its greatest response in the text, and a logistic unit weighs those.
+inflected forms share what is learned. Filters of several widths slide over the vectors, and max pooling
+keeps each one's two greatest responses in the text, so that one stray word counts for less than
+several. A logistic unit weighs those.
 """
 
 import re
@@ -32,8 +33,9 @@ class NetworkSettings:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    maxima: int = 2
     steps: int = 8_000
-    learning_rate: float = 0.03
+    learning_rate: float = 0.02
     word_dropout: float = 0.1
 
     def hashed_words(self, text: str) -> np.ndarray:
@@ -57,8 +59,9 @@ class ConvolutionalNetwork:
         self._reach = (np.arange(widths.max()) < widths[:, None])[:, :, None]
         self.filters = (random.normal(0, 0.1, shape) * self._reach).astype(np.float32)
         self.filters[:, :, 0] += self._reach[:, :, 0] / widths[:, None]
-        self.filter_biases = np.zeros(len(widths), np.float32)
-        self.output = np.full(len(widths), 1 / len(widths), np.float32)
+        self.filter_biases = np.zeros((len(widths), 1), np.float32)
+        self.output = np.zeros((len(widths), settings.maxima), np.float32)
+        self.output[:, 0] = 1 / len(widths)
         self.output_bias = np.zeros(1, np.float32)
         # Pooling sends gradients only to the words that win it. Starting one dimension at each
         # term's association with label 1 lets telling words win from the first step on.
@@ -69,26 +72,27 @@ class ConvolutionalNetwork:
     def logit(self, words: np.ndarray) -> float:
         """The log odds of label 1 for a whole hashed text, however long."""
         vectors, overlap = self._vectors(words), self.filters.shape[1] - 1
-        pooled = np.zeros(len(self.filters), np.float32)
+        greatest = np.empty((len(self.filters), 0), np.float32)
         for first in range(0, len(vectors) - overlap, _WINDOWS_AT_ONCE):
             responses = self._responses(vectors[first : first + _WINDOWS_AT_ONCE + overlap])
-            pooled = np.maximum(pooled, responses.max(axis=1) + self.filter_biases)
-        return float(self.output @ pooled + self.output_bias[0])
+            greatest, _ = self._max_pool(np.hstack([greatest, responses]))
+        pooled = np.maximum(greatest + self.filter_biases, 0)
+        return float(np.vdot(self.output, pooled) + self.output_bias[0])
 
     def gradients(
         self, words: np.ndarray, label: int
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """The log loss's gradients: of ``dense_parameters``, then some buckets with theirs."""
         vectors, width = self._vectors(words), self.filters.shape[1]
-        responses = self._responses(vectors)
-        pooled = np.maximum(responses.max(axis=1) + self.filter_biases, 0)
-        error = sigmoid(self.output @ pooled + self.output_bias) - label
-        at_filters = error * self.output * (pooled > 0)
-        winners = responses.argmax(axis=1)[:, None] + np.arange(width)
-        of_filters = at_filters[:, None, None] * vectors[winners] * self._reach
+        greatest, places = self._max_pool(self._responses(vectors))
+        pooled = np.maximum(greatest + self.filter_biases, 0)
+        error = sigmoid(np.vdot(self.output, pooled) + self.output_bias) - label
+        at_pooled = error * self.output * (pooled > 0)
+        winners = places[:, :, None] + np.arange(width)
+        of_filters = (at_pooled[:, :, None, None] * vectors[winners]).sum(axis=1) * self._reach
         is_word = (winners >= width) & (winners < width + words.shape[1])
-        of_words = (at_filters[:, None, None] * self.filters)[is_word]
-        dense = [of_filters, at_filters, error * pooled, error]
+        of_words = (at_pooled[:, :, None, None] * self.filters[:, None])[is_word]
+        dense = [of_filters, at_pooled.sum(axis=1, keepdims=True), error * pooled, error]
         return dense, words[:, winners[is_word] - width].ravel(), np.tile(of_words, (len(words), 1))
 
     def dense_parameters(self) -> list[np.ndarray]:
@@ -122,6 +126,15 @@ class ConvolutionalNetwork:
         windows = np.hstack([vectors[at : len(vectors) - width + 1 + at] for at in range(width)])
         return self.filters.reshape(len(self.filters), -1) @ windows.T
 
+    def _max_pool(self, responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's greatest responses and their places. They are taken out of the array."""
+        filters, greatest = np.arange(len(responses)), np.empty_like(self.output)
+        places = np.empty(greatest.shape, np.intp)
+        for rank in range(self.settings.maxima):
+            places[:, rank] = best = responses.argmax(axis=1)
+            greatest[:, rank], responses[filters, best] = responses[filters, best], -np.inf
+        return greatest, places
+
 
 def _association(texts: Sequence[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
     """From 0 to 1: how surely a text with a term has label 1, beyond the share that all have."""
