@@ -16,6 +16,10 @@ class SharedPath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """This path in full, with the scheme of its file system."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._files.exists(self._path)

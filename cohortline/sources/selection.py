@@ -30,8 +30,8 @@ _PARENTS = {
 
 
 def scanning(study: Study) -> Finder:
-    """Find rows in the tables as they lie. How much is skipped depends on their order."""
-    return lambda name, column, keys: keys.narrow(study.table(name), column)
+    """Find rows by one scan of a table as it lies. How much that skips depends on its order."""
+    return lambda name, column, keys: materialize(keys.narrow(study.table(name), column))
 
 
 def laid_out(spark: SparkSession, study: Study, names: Sequence[str]) -> Finder:
@@ -53,7 +53,7 @@ def about_participants(find: Finder, people: KeySet) -> Study:
             return find(name, "participant_id", people)
         column, parent = _PARENTS[name]
         parents = KeySet(chosen.table(parent).select(*INPUT_TABLES[parent].key))
-        return materialize(find(name, column, parents))
+        return find(name, column, parents)
 
     chosen = Study(open_table)
     return chosen
