@@ -4,7 +4,6 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,6 +21,7 @@ Batches = Iterator[pa.RecordBatch]
 BATCH_BYTES = 2**24
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHIPPED_TO: set[str] = set()
 
 
 def map_batches(
@@ -48,7 +48,6 @@ def call_on_batches(function: Callable[..., pa.Array], kind: str, *columns: Colu
     return F.arrow_udf(call, kind)(*columns)
 
 
-@cache
 def prepare_session(spark: SparkSession) -> None:
     """Ship the library, and keep Arrow batches small unless the session sets their size."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
@@ -67,7 +66,8 @@ def _returning_memory() -> Iterator[None]:
 def _ship_library(spark: SparkSession) -> None:
     """Send the library's modules to the executors. One that runs from a zip is there already."""
     root = Path(cohortline.__file__).parent
-    if not root.is_dir():
+    application = spark.sparkContext.applicationId
+    if application in _SHIPPED_TO or not root.is_dir():
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -77,3 +77,4 @@ def _ship_library(spark: SparkSession) -> None:
     location = f"{folder}/cohortline-{Path(folder).name}.zip"
     SharedPath(spark, location).create_bytes(content.getvalue())
     spark.sparkContext.addPyFile(location)
+    _SHIPPED_TO.add(application)

@@ -9,6 +9,7 @@ index does not name is what a lost attempt left, and is never read.
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 from uuid import uuid4
@@ -26,6 +27,7 @@ from cohortline.llm.tasks import Batches, map_batches
 from cohortline.llm.warc_records import RESPONSE, Record, format_record, parse_record, record_id
 from cohortline.operators.frames import shuffle_partitions
 from cohortline.operators.skew import lookup
+from cohortline.sources.files import SharedPath
 from cohortline.sources.scratch import broadcast_if_small, materialize, scratch_scope
 
 _INDEX = pa.schema(
@@ -47,7 +49,7 @@ _FRAMES_TOGETHER = 16
 
 @dataclass(frozen=True)
 class WarcArchive:
-    """The archive in a folder, given as an absolute path or a URI that Spark and PyArrow can open.
+    """The archive in a shared folder, on a file system that both Spark and PyArrow can open.
 
     Larger frames compress better; smaller ones make fetching a single record cheaper.
     """
@@ -75,9 +77,8 @@ class WarcArchive:
         with scratch_scope():
             revisits = _revisits(pages.where(F.length("payload") >= min_revisit_bytes))
             marked = pages.join(broadcast_if_small(revisits), "page_id", "left")
-            index = map_batches(
-                marked, lambda batches: self._write_bundle(batches, date), from_arrow_schema(_INDEX)
-            )
+            write = partial(self._write_bundle, self._bundles_uri(pages.sparkSession), date)
+            index = map_batches(marked, write, from_arrow_schema(_INDEX))
             index.write.parquet(f"{self.folder}/index")
 
     def index(self, spark: SparkSession) -> DataFrame:
@@ -94,14 +95,19 @@ class WarcArchive:
         # A fixed count, since Spark would size the partitions by the places, not by the records.
         places = places.repartition(shuffle_partitions(places), "bundle", stretch)
         places = places.sortWithinPartitions(*places.columns)
-        return map_batches(places, self._fetch_batches, from_arrow_schema(_RECORDS))
+        fetch = partial(self._fetch_batches, self._bundles_uri(entries.sparkSession))
+        return map_batches(places, fetch, from_arrow_schema(_RECORDS))
 
-    def _write_bundle(self, batches: Batches, date: str) -> Batches:
+    def _bundles_uri(self, spark: SparkSession) -> str:
+        """PyArrow would take a path without a scheme for a local one, and calls S3 by its name."""
+        return SharedPath(spark, f"{self.folder}/bundles").uri().replace("s3a://", "s3://", 1)
+
+    def _write_bundle(self, uri: str, date: str, batches: Batches) -> Batches:
         batches = filter(len, batches)
         first = next(batches, None)
         if first is None:
             return
-        files, folder = FileSystem.from_uri(f"{self.folder}/bundles")
+        files, folder = FileSystem.from_uri(uri)
         files.create_dir(folder)
         bundle = f"{uuid4().hex}.warc.zst"
         with files.open_output_stream(f"{folder}/{bundle}", compression=None) as stream:
@@ -114,8 +120,8 @@ class WarcArchive:
                 yield _batch(entries, _INDEX)
             writer.finish()
 
-    def _fetch_batches(self, batches: Batches) -> Batches:
-        files, folder = FileSystem.from_uri(f"{self.folder}/bundles")
+    def _fetch_batches(self, uri: str, batches: Batches) -> Batches:
+        files, folder = FileSystem.from_uri(uri)
         places = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
         for bundle, in_bundle in groupby(places, itemgetter(0)):
             with files.open_input_file(f"{folder}/{bundle}") as file:
