@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortline.llm.arrays import GOLDEN_GAMMA, mix, one_by_one, starts_run
 from cohortline.llm.corpus import utf8
-from cohortline.llm.shingles import SHINGLE_WORDS, shingle_set
+from cohortline.llm.shingles import SHINGLE_WORDS, hash_range, shingle_set
 from cohortline.llm.tasks import call_on_batches
 
 _WORD_BITS = 32
@@ -82,7 +82,7 @@ class Fingerprinter:
     def _packed(self, shingles: np.ndarray, probes: np.ndarray) -> bytes:
         if not len(shingles):
             return bytes(self.bins * self.bits // 8)
-        bins = (shingles >> np.uint64(32)).view(np.int64) * self.bins >> 32
+        bins = hash_range(shingles, self.bins)
         is_least = starts_run(bins)
         filled, minima = bins[is_least], np.zeros(self.bins, np.uint64)
         minima[filled] = shingles[is_least]

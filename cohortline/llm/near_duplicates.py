@@ -9,6 +9,9 @@ documents that remain and returns one link per document. There are two sweeps:
    however large, in linear time.
 2. In each bucket that still holds several groups, the documents outside the largest group meet all
    others. So no pair that shares a bucket stays unexamined unless it is connected already.
+
+Pages of one template crowd into the same buckets without being near duplicates. Before the second
+sweep, a crowded bucket sheds those that have too many shingles of their own to reach the threshold.
 """
 
 from collections.abc import Iterator
@@ -32,7 +35,7 @@ from cohortline.llm.arrays import (
 )
 from cohortline.llm.corpus import one_row_per_id, run_and_store, texts_by_id
 from cohortline.llm.setsketch import REGISTER, SetSketch
-from cohortline.llm.shingles import SHINGLE_WORDS, shingle_set
+from cohortline.llm.shingles import SHINGLE_WORDS, count_private_shingles, shingle_set
 from cohortline.llm.tasks import Batches, map_batches
 from cohortline.operators.components import connected_components
 from cohortline.operators.frames import stack
@@ -87,7 +90,8 @@ class NearDuplicates:
 
         first_links = self._links(self._tiles_around_pivots(members), candidates)
         first_groups = materialize(_components(first_links))
-        tiles = self._tiles_between_groups(_with_component(members, first_groups))
+        mixed = self._mixed_buckets(_with_component(members, first_groups))
+        tiles = _tiles_between_groups(self._without_loners(mixed, candidates))
         groups = _components(stack([first_groups, self._links(tiles, candidates)]))
 
         by_set = _with_component(sets, groups).select("digest", "component_id")
@@ -120,7 +124,8 @@ class NearDuplicates:
         pivots = placed.select("tile", F.col("pivot").alias("doc_id"), F.lit(0).alias("band"))
         return _sides(pivots.distinct(), placed, rank=F.col("doc_id"))
 
-    def _tiles_between_groups(self, members: DataFrame) -> DataFrame:
+    def _mixed_buckets(self, members: DataFrame) -> DataFrame:
+        """The members of buckets with several groups, with the tiles' ``rows`` and ``columns``."""
         members = materialize(members)
         groups = members.groupBy("bucket", "component_id").agg(F.sum("places").alias("places"))
         buckets = groups.groupBy("bucket").agg(
@@ -128,15 +133,23 @@ class NearDuplicates:
             self._blocks(F.sum("places") - F.max("places")).alias("rows"),
             self._blocks(F.sum("places")).alias("columns"),
         )
-        mixed = materialize(lookup(members, buckets.where(F.col("rows") > 0), "bucket"))
-        in_largest = F.col("component_id") == F.col("largest")
-        left = mixed.where(~in_largest).withColumn("column", _every_block("columns"))
-        right = mixed.withColumn("row", _every_block("rows"))
-        return _sides(
-            left.withColumn("tile", F.xxhash64("bucket", _own_block("rows"), "column")),
-            right.withColumn("tile", F.xxhash64("bucket", "row", _own_block("columns"))),
-            rank=F.when(in_largest, _LAST_RANK).otherwise(F.col("component_id")),
-        )
+        return materialize(lookup(members, buckets.where(F.col("rows") > 0), "bucket"))
+
+    def _without_loners(self, mixed: DataFrame, candidates: DataFrame) -> DataFrame:
+        is_crowded = F.col("rows") > 1
+        crowd = mixed.where(is_crowded).select("doc_id")
+        if crowd.isEmpty():
+            return mixed
+        texts = candidates.join(crowd.distinct(), "doc_id").select("doc_id", "text")
+        counted = candidates.join(count_private_shingles(texts, self.shingle_words), "doc_id")
+        shared, least = F.col("n_shingles") - F.col("private"), self._exact_threshold()
+        loners = counted.where(shared * least.denominator < F.col("n_shingles") * least.numerator)
+        is_shed = is_crowded & (F.col("doc_id") == F.col("loner"))
+        staying = mixed.join(loners.select(F.col("doc_id").alias("loner")), is_shed, "left_anti")
+        return self._mixed_buckets(staying.drop("largest", "rows", "columns"))
+
+    def _exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator()
 
     def _blocks(self, places: Column) -> Column:
         return F.ceil(places / self.tile_side)
@@ -182,7 +195,7 @@ class NearDuplicates:
 
     def _confirm_batches(self, batches: Batches) -> Batches:
         """Link each document to the least one that it reaches within its tile, by full sets."""
-        threshold = Fraction(self.threshold).limit_denominator()
+        threshold = self._exact_threshold()
         for batch in whole_groups(batches, "tile"):
             ids, texts = batch["doc_id"].to_numpy(), batch["text"]
             least = ids.copy()
@@ -196,6 +209,17 @@ class NearDuplicates:
             yield pa.record_batch({"doc_id": ids, "component_id": least}).filter(least != ids)
 
 
+def _tiles_between_groups(mixed: DataFrame) -> DataFrame:
+    in_largest = F.col("component_id") == F.col("largest")
+    left = mixed.where(~in_largest).withColumn("column", _every_block("columns"))
+    right = mixed.withColumn("row", _every_block("rows"))
+    return _sides(
+        left.withColumn("tile", F.xxhash64("bucket", _own_block("rows"), "column")),
+        right.withColumn("tile", F.xxhash64("bucket", "row", _own_block("columns"))),
+        rank=F.when(in_largest, _LAST_RANK).otherwise(F.col("component_id")),
+    )
+
+
 def _own_block(blocks: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
 

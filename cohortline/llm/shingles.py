@@ -1,9 +1,14 @@
 """A text as the set of its word shingles."""
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from cohortline.llm.arrays import GOLDEN_GAMMA, mix, starts_run
+from cohortline.llm.arrays import GOLDEN_GAMMA, mix, one_by_one, runs, starts_run, whole_groups
+from cohortline.llm.tasks import Batches, map_batches
+from cohortline.operators.frames import shuffle_partitions
 
 SHINGLE_WORDS = 5
 
@@ -23,3 +28,46 @@ def shingle_set(text: bytes, width: int = SHINGLE_WORDS) -> np.ndarray:
         shingles = shingles * GOLDEN_GAMMA + hashes[place : place + count]
     shingles = np.sort(mix(shingles))
     return shingles[starts_run(shingles)]
+
+
+def count_private_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """Each ``doc_id`` whose ``text`` has shingles that no other has, counted as ``private``.
+
+    A batch sends each of its distinct shingles once, in one list for each range of hashes.
+    """
+    parts = shuffle_partitions(texts)
+
+    def deal(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            sets = [shingle_set(text, width) for text in one_by_one(batch["text"])]
+            owners = np.repeat(batch["doc_id"].to_numpy(), [len(each) for each in sets])
+            shingles, owners = _sole_owners(np.concatenate(sets), pa.array(owners))
+            edges = np.searchsorted(hash_range(shingles, parts), np.arange(parts + 1))
+            lists = {
+                "shingles": pa.ListArray.from_arrays(edges, shingles.view(np.int64)),
+                "owners": pa.ListArray.from_arrays(edges, owners),
+            }
+            yield pa.record_batch({"part": np.arange(parts), **lists}).filter(np.diff(edges) > 0)
+
+    def count(batches: Batches) -> Batches:
+        for batch in whole_groups(batches, "part"):
+            shingles, owners = batch["shingles"].flatten().to_numpy(), batch["owners"].flatten()
+            tally = _sole_owners(shingles, owners)[1].drop_null().value_counts()
+            yield pa.record_batch(tally.flatten(), names=["doc_id", "private"])
+
+    dealt = map_batches(texts, deal, "part long, shingles array<long>, owners array<long>")
+    by_part = dealt.repartition("part").sortWithinPartitions("part")
+    counts = map_batches(by_part, count, "doc_id long, private long")
+    return counts.groupBy("doc_id").agg(F.sum("private").alias("private"))
+
+
+def hash_range(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """In which of so many equal ranges each hash lies."""
+    return (hashes >> np.uint64(32)).view(np.int64) * ranges >> 32
+
+
+def _sole_owners(shingles: np.ndarray, owners: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The distinct shingles, sorted, each with its owner, or with null if it has several."""
+    order = np.argsort(shingles)
+    firsts, holders = runs(starts_run(shingles[order]))
+    return shingles[order[firsts]], owners.take(pa.array(order[firsts], mask=holders > 1))

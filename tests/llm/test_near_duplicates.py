@@ -86,6 +86,21 @@ def test_no_link_is_lost_when_large_borderline_groups_span_many_tiles(spark):
     assert_rows(NearDuplicates(tile_side=4).groups(docs), groups_by_all_pairs(rows, 5, 80))
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    links, tile_rows = NearDuplicates._links, []
+
+    def counting_links(finder, tiles, candidates):
+        tile_rows.append(tiles.count())
+        return links(finder, tiles, candidates)
+
+    monkeypatch.setattr(NearDuplicates, "_links", counting_links)
+    pages = [f"{prose('template', 140)} {prose(seed, 60)}" for seed in range(600)]
+    rows = list(enumerate([*pages, edited(pages[300], 1, 0), edited(pages[500], 2, 0)]))
+    groups = NearDuplicates(tile_side=4).groups(documents(spark, rows))
+    assert_rows(groups, groups_by_all_pairs(rows, 5, 80))
+    assert sum(tile_rows) < 3 * len(rows)
+
+
 def test_first_of_each_group_is_kept_with_its_columns(spark):
     four, five, six = (" ".join(f"w{n}" for n in range(size + 4)) for size in (4, 5, 7))
     rows = [(7, four), (3, five), (3, five), (9, six), (1, None), (2, None), (None, "no id")]
