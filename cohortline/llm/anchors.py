@@ -31,6 +31,9 @@ _BYTES_IN_A_BATCH = 2**21
 _REMEMBERED_BYTES = 2**24
 _PLACE_BITS = np.uint64(2**24 - 1)
 
+# The ``doc_id``, ``start`` and ``windows`` of some runs.
+Places = dict[str, np.ndarray]
+
 
 class AnchorRuns:
     """Cuts one task's texts into runs of windows that share a key.
@@ -60,29 +63,32 @@ class AnchorRuns:
     def _cut_stretch(
         self, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray
     ) -> Iterator[pa.RecordBatch]:
-        def located(firsts: np.ndarray, windows: np.ndarray) -> dict[str, np.ndarray]:
+        def located(firsts: np.ndarray, windows: np.ndarray) -> Places:
             texts = np.searchsorted(offsets, firsts, "right") - 1
             starts = (firsts - offsets[texts]).astype(np.int32)
             return {"doc_id": ids[texts], "start": starts, "windows": windows.astype(np.int32)}
 
         keys, firsts, windows = _anchor_runs(data, offsets, self._window)
         crowded = self._is_crowded[keys % np.uint64(CROWDED_SLOTS)]
-        ordinary = located(firsts[~crowded], windows[~crowded])
-        yield _run_batch(keys[~crowded], ordinary, np.zeros((~crowded).sum(), bool))
+        yield _keyed(keys[~crowded], located(firsts[~crowded], windows[~crowded]))
         if not crowded.any():
             return
-        keys, firsts, windows = keys[crowded], firsts[crowded], windows[crowded]
-        places = located(firsts, windows)
-        copies = self._met_earlier(data, firsts, places)
-        yield _run_batch(keys, places, copies).filter(copies)
-        singles = ranges(firsts[~copies], windows[~copies])
-        places = located(singles, np.ones_like(singles))
+        firsts, windows = firsts[crowded], windows[crowded]
+        is_copy = np.zeros(len(data), bool)
+        met = self._met_earlier(data, firsts, located(firsts, windows))
+        is_copy[ranges(firsts[met], windows[met])] = True
+        singles = ranges(firsts[~met], windows[~met])
+        is_copy[singles] = self._met_earlier(data, singles, located(singles, np.ones_like(singles)))
+        singles = singles[~is_copy[singles]]
         keys = _substring_hashes(data, self._window)[singles]
-        yield _run_batch(keys, places, self._met_earlier(data, singles, places))
+        yield _keyed(keys, located(singles, np.ones_like(singles)))
+
+        starts = starts_run(is_copy)
+        starts[offsets[(offsets >= 0) & (offsets < len(data))]] = True
+        firsts, windows = runs(starts)
+        yield _copies(located(firsts[is_copy[firsts]], windows[is_copy[firsts]]))
 
-    def _met_earlier(
-        self, data: np.ndarray, firsts: np.ndarray, places: dict[str, np.ndarray]
-    ) -> np.ndarray:
+    def _met_earlier(self, data: np.ndarray, firsts: np.ndarray, places: Places) -> np.ndarray:
         """Whether each run is known to be a later copy. Forgetting a run only costs work."""
         if self._remembered_bytes > _REMEMBERED_BYTES:
             self._earliest, self._remembered_bytes = {}, 0
@@ -97,13 +103,15 @@ class AnchorRuns:
         return np.array(copies, bool)
 
 
-def _run_batch(
-    keys: np.ndarray, places: dict[str, np.ndarray], copies: np.ndarray
-) -> pa.RecordBatch:
+def _keyed(keys: np.ndarray, places: Places, is_copy: bool = False) -> pa.RecordBatch:
+    marks = np.full(len(keys), is_copy)
+    return pa.record_batch({"key": keys.view(np.int64), **places, "is_copy": marks})
+
+
+def _copies(places: Places) -> pa.RecordBatch:
     """Known copies have nothing to meet, so they get keys that scatter them."""
-    scattered = mix(places["doc_id"].astype(np.uint64)) + places["start"].astype(np.uint64)
-    keys = np.where(copies, scattered, keys).view(np.int64)
-    return pa.record_batch({"key": keys, **places, "is_copy": copies})
+    keys = mix(places["doc_id"].astype(np.uint64)) + places["start"].astype(np.uint64)
+    return _keyed(keys, places, is_copy=True)
 
 
 def _anchor_runs(
