@@ -74,7 +74,7 @@ def _ship_library(spark: SparkSession) -> None:
         for module in root.rglob("*.py"):
             archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
     folder = TemporaryFolder(spark, f"{shared_folder(spark)}/cohortline/code").location
-    location = f"{folder}/cohortline-{Path(folder).name}.zip"
-    SharedPath(spark, location).create_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(location)
+    file = SharedPath(spark, f"{folder}/cohortline-{Path(folder).name}.zip")
+    file.create_bytes(content.getvalue())
+    spark.sparkContext.addPyFile(file.uri())
     _SHIPPED_TO.add(application)
