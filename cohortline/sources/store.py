@@ -242,7 +242,8 @@ class StoredTable:
         self._write_parts(rows.withColumn(WRITTEN_IN, F.lit(number)), folder, parts, partition_by)
 
         labels = self._scan([self.data_folder(folder)], f"{_PART} int, {CHANGE_TYPE} string")
-        filled, counts = set(), Counter()
+        reported = (changes.INSERTED, changes.UPDATED) if CHANGE_TYPE in audit_columns else ()
+        filled, counts = set(), Counter(dict.fromkeys(reported, 0))
         for part, label, count in labels.groupBy(_PART, CHANGE_TYPE).count().collect():
             filled.add(part or 0)
             counts[label] += count
