@@ -77,7 +77,7 @@ def _bytes_per_token(definition: dict) -> np.ndarray | None:
         return None
     sizes = {number: len(token) for token, number in model["vocab"].items()}
     sizes |= {token["id"]: len(token["content"].encode()) for token in added}
-    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
 
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
