@@ -1,9 +1,9 @@
 """A convolutional text classifier (Kim, 2014) over hashed word embeddings, in NumPy.
 
 A word's vector is the sum of hashed embeddings, of the word and of its first few letters, so that
-inflected forms share what is learned. Filters of several widths slide over the vectors, and max pooling
-keeps each one's two greatest responses in the text, so that one stray word counts for less than
-several. A logistic unit weighs those.
+inflected forms share what is learned. Filters of several widths slide over the vectors. Max pooling
+keeps each filter's two greatest responses in the text, so that one stray word counts for less than
+several, and a logistic unit weighs those.
 """
 
 import re

@@ -111,7 +111,7 @@ def _unit(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """Scores texts by how likely a reviewer is to give them the label 1."""
+    """Scores texts by their chance of deserving the label 1."""
 
     model: NaiveBayesSvm
     scaling: PlattScaling

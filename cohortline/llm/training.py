@@ -71,7 +71,7 @@ class PlattScaling:
 
     @classmethod
     def fit(cls, margins: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> "PlattScaling":
-        """Fit to margins of rows that the classifier has not seen, each standing for ``counts``.
+        """Fit to margins of rows that the classifier has not seen, ``counts`` of each.
 
         The targets are smoothed by the class sizes, so perfectly separated classes give a finite
         slope, a single class gives a constant, and no rows give one half.
