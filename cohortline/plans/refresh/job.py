@@ -76,7 +76,7 @@ def refresh(study: Study, store: Store, resume: bool = False) -> DataFrame:
         run.attempt(ALL, partial(run.store_tables, study))
     version = summary.append(RUN_SUMMARY.from_records(store.spark, run.outcomes()))
     if run.errors:
-        raise RefreshError(run.errors)
+        raise RefreshError(run.errors) from next(iter(run.errors.values()))
     return summary.written_rows(version).drop("status", "error_text", "run_failed")
 
 
@@ -94,7 +94,7 @@ class _Run:
         try:
             job()
         except Exception as error:
-            logger.exception("run %d failed on %s", self._number, name)
+            logger.error("run %d could not store %s: %s", self._number, name, _describe(error))
             self.errors[name] = error
 
     def store_tables(self, delivered: Study) -> None:
