@@ -27,7 +27,11 @@ _PRIOR_COUNT = 8
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The shape of the network, and how long and fast it learns."""
+    """The shape of the network, and how long and fast it learns.
+
+    A step reads one whole text. If the texts are so long that ``steps`` of them would exceed
+    ``training_words``, there are only as many steps as that allows.
+    """
 
     buckets: int = 2**19
     dimensions: int = 8
@@ -35,6 +39,7 @@ class NetworkSettings:
     filters_per_width: int = 8
     maxima: int = 2
     steps: int = 8_000
+    training_words: int = 10_000_000
     learning_rate: float = 0.02
     word_dropout: float = 0.1
 
@@ -103,7 +108,8 @@ class ConvolutionalNetwork:
         self, texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator
     ) -> None:
         """Stochastic gradient descent, at a rate that falls to zero."""
-        steps = self.settings.steps if len(labels) else 0
+        words = max(sum(text.shape[1] for text in texts), 1)
+        steps = min(self.settings.steps, self.settings.training_words * len(texts) // words)
         for rate in np.linspace(self.settings.learning_rate, 0, steps, dtype=np.float32):
             row = random.integers(len(labels))
             kept = random.random(texts[row].shape[1]) >= self.settings.word_dropout
