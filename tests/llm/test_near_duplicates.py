@@ -10,6 +10,7 @@ import pytest
 from cohortline.llm.near_duplicates import NearDuplicates
 from cohortline.llm.queries import group_near_duplicates
 from cohortline.llm.setsketch import SetSketch
+from cohortline.operators.skew import HEAVY_ROWS_SETTING
 from tests.llm.texts import ODD_TEXTS, documents, prose, stored_rows
 from tests.support.compare import assert_rows
 
@@ -101,6 +102,13 @@ def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch)
     assert sum(tile_rows) < 3 * len(rows)
 
 
+def test_groups_that_hold_a_third_of_all_rows_take_the_heavy_key_plan(spark, configure):
+    configure(HEAVY_ROWS_SETTING, 20)
+    texts = [prose("copy", 50)] * 60 + [prose(seed, 50) for seed in range(60)]
+    rows = list(enumerate(texts + [edited(prose("near", 200), 1, seed) for seed in range(60)]))
+    assert_rows(NearDuplicates().groups(documents(spark, rows)), groups_by_all_pairs(rows, 5, 80))
+
+
 def test_first_of_each_group_is_kept_with_its_columns(spark):
     four, five, six = (" ".join(f"w{n}" for n in range(size + 4)) for size in (4, 5, 7))
     rows = [(7, four), (3, five), (3, five), (9, six), (1, None), (2, None), (None, "no id")]

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from cohortline.llm import piece_models as kinds
 from cohortline.llm.piece_models import PieceModel
@@ -70,6 +70,15 @@ def test_unigram_model_that_squeezes_spaces(spark):
     assert_parity(spark, handmade_model(squeeze_spaces=True), plain)
 
 
+def test_unigram_model_with_a_character_map(spark):
+    # Messages in the wire format merge when they are concatenated.
+    rules = SentencePieceNormalizer(
+        rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True
+    )
+    model = rules.serialized_model_proto() + handmade_model(squeeze_spaces=True)
+    assert_parity(spark, model, [*ODD_TEXTS, "ａｂ\u3000the", "e\u0301 ﬁ ①", "a\u00a0\u00a0b\n"])
+
+
 def test_a_model_that_cannot_be_rebuilt_is_refused():
     with pytest.raises(ValueError, match="user-defined"):
         PieceModel.parse(handmade_model(extra_kind=kinds.USER_DEFINED))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortline.llm.queries import archive_pages
 from cohortline.llm.seekable import SeekableReader, SeekableWriter
 from cohortline.llm.warc import WarcArchive, resolve_revisits
+from cohortline.operators.skew import HEAVY_ROWS_SETTING
 from tests.llm.texts import arrow_table, prose, stored_rows
 from tests.support.compare import assert_rows
 
@@ -92,6 +93,15 @@ def test_single_records_are_fetched_despite_leftovers_of_lost_tasks(spark, tmp_p
         archive.write(pages(spark, PAGES[:1]))
 
 
+def test_a_payload_on_most_pages_is_stored_once(spark, tmp_path, configure):
+    configure(HEAVY_ROWS_SETTING, 20)
+    archive = WarcArchive(str(tmp_path))
+    archive.write(pages(spark, [(n, None, "Not found" if n else "Welcome") for n in range(300)]))
+    records = resolve_revisits(archive.fetch(archive.index(spark)), "payload")
+    expected = [(None, b"Welcome", 1), (None, b"Not found", 1), (1, b"Not found", 298)]
+    assert_rows(records.groupBy("refers_to", "payload").count(), expected)
+
+
 def test_empty_table(spark, tmp_path):
     archive = WarcArchive(str(tmp_path))
     archive.write(pages(spark, []))
