@@ -47,6 +47,9 @@ WRITTEN_IN = "written_in"
 
 _PART = "part"
 
+# Set on a row that only hides its key's earlier rows. Rewriting their part drops them all.
+_IS_REMOVED = "is_removed"
+
 # A lookup reads whole Parquet pages, so they are kept short.
 _WRITE_OPTIONS = {"parquet.page.row.count.limit": "1000"}
 
@@ -149,27 +152,8 @@ class StoredTable:
         self, version: Version | None = None, among: KeySet | None = None
     ) -> DataFrame:
         """As ``read``, with the number of the version that last wrote each row."""
-        version = version or self.latest()
-        if among and version.folders:
-            version = version.only(among.parts(version.parts))
-
-        def scan(paths: list[str]) -> DataFrame:
-            rows = self._scan(paths, f"{self.schema.ddl}, {WRITTEN_IN} int")
-            rows = rows.select(*self.schema.columns, WRITTEN_IN)
-            return among.narrow(rows, self.schema.lookup_column) if among else rows
-
-        key, based, bases, patches = list(self.schema.key), set(), [], []
-        for folder, parts in version.folders.items():
-            for part in parts:
-                (patches if key and part in based else bases).append(self._part_path(folder, part))
-            based.update(parts)
-        if not patches:
-            return scan(bases)
-        patched = scan(patches)
-        untouched = scan(bases).join(patched.select(key), key, "left_anti")
-        if len(version.folders) > 2:
-            patched = changes.last_per_key(patched, key, WRITTEN_IN)
-        return stack([patched, untouched])
+        rows = self._last_written(version or self.latest(), among)
+        return rows.where(F.isnull(_IS_REMOVED)).drop(_IS_REMOVED)
 
     def count(self, version: Version) -> int:
         """The number of rows in a version."""
@@ -208,11 +192,19 @@ class StoredTable:
         rows = None if current.rows is None else current.rows + draft.inserted
         return self._publish(self._compacted(draft.on_top_of(current, rows)))
 
-    def put(self, rows: DataFrame, notes: Notes | None = None) -> Version:
-        """Set the rows of some keys, one row each, without reading what is stored."""
+    def put(
+        self, rows: DataFrame, notes: Notes | None = None, removed: DataFrame | None = None
+    ) -> Version:
+        """Set the rows of some keys, one row each, without reading what is stored.
+
+        The keys in ``removed``, which must be other ones, leave the table in the same step.
+        """
         current = self.latest()
+        if removed is not None:
+            rows = stack([rows, removed.select(*self.schema.key, F.lit(True).alias(_IS_REMOVED))])
         draft = self._write(current, rows, notes)
-        total = current.rows if not draft.folders else None if current.folders else draft.rows
+        is_whole = removed is None and not current.folders
+        total = current.rows if not draft.folders else draft.rows if is_whole else None
         return self._publish(self._compacted(draft.on_top_of(current, total)))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> Version:
@@ -230,6 +222,28 @@ class StoredTable:
         """The path of one of a version's folders."""
         return f"{self.location}/data/{folder}"
 
+    def _last_written(self, version: Version, among: KeySet | None) -> DataFrame:
+        if among and version.folders:
+            version = version.only(among.parts(version.parts))
+
+        def scan(paths: list[str]) -> DataFrame:
+            rows = self._scan(paths, f"{self.schema.ddl}, {WRITTEN_IN} int, {_IS_REMOVED} boolean")
+            rows = rows.select(*self.schema.columns, WRITTEN_IN, _IS_REMOVED)
+            return among.narrow(rows, self.schema.lookup_column) if among else rows
+
+        key, based, bases, patches = list(self.schema.key), set(), [], []
+        for folder, parts in version.folders.items():
+            for part in parts:
+                (patches if key and part in based else bases).append(self._part_path(folder, part))
+            based.update(parts)
+        if not patches:
+            return scan(bases)
+        patched = scan(patches)
+        untouched = scan(bases).join(patched.select(key), key, "left_anti")
+        if len(version.folders) > 2:
+            patched = changes.last_per_key(patched, key, WRITTEN_IN)
+        return stack([patched, untouched])
+
     def _write(
         self, after: Version, rows: DataFrame, notes: Notes | None, partition_by: Sequence[str] = ()
     ) -> Version:
@@ -237,12 +251,12 @@ class StoredTable:
         number, folder = after.number + 1, uuid4().hex
         configured = int(self.spark.conf.get(PARTS_SETTING, str(shuffle_partitions(rows))))
         parts = (after.parts or configured) if self.schema.lookup_column else 1
-        audit_columns = [name for name in (CHANGE_TYPE, OLD_VALUES) if name in rows.columns]
-        rows = self.schema.conform(rows, *audit_columns)
+        marks = [name for name in (CHANGE_TYPE, OLD_VALUES, _IS_REMOVED) if name in rows.columns]
+        rows = self.schema.conform(rows, *marks)
         self._write_parts(rows.withColumn(WRITTEN_IN, F.lit(number)), folder, parts, partition_by)
 
         labels = self._scan([self.data_folder(folder)], f"{_PART} int, {CHANGE_TYPE} string")
-        reported = (changes.INSERTED, changes.UPDATED) if CHANGE_TYPE in audit_columns else ()
+        reported = (changes.INSERTED, changes.UPDATED) if CHANGE_TYPE in marks else ()
         filled, counts = set(), Counter(dict.fromkeys(reported, 0))
         for part, label, count in labels.groupBy(_PART, CHANGE_TYPE).count().collect():
             filled.add(part or 0)
@@ -278,8 +292,9 @@ class StoredTable:
             return version
         folder = uuid4().hex
         self._write_parts(self.read_with_origin(version.only(due)), folder, version.parts)
-        others = version.only(depths.keys() - due)
-        return replace(version, folders={**others.folders, folder: sorted(due)})
+        filled = self._scan([self.data_folder(folder)], f"{_PART} int").distinct().collect()
+        rewritten = replace(version, folders={folder: sorted(due)}).only({n for (n,) in filled})
+        return rewritten.on_top_of(version.only(depths.keys() - due), version.rows)
 
     def _publish(self, version: Version) -> Version:
         if self._gate:

@@ -17,7 +17,7 @@ from cohortline.sources.schemas import VIAL_RECEIPTS, TableSchema
 from cohortline.sources.scratch import materialize, temporary_folder
 from cohortline.sources.store import Notes, Store, StoredTable
 from cohortline.sources.study import Study
-from cohortline.streaming.sinks import append_to, for_each_batch
+from cohortline.streaming.sinks import for_each_batch, holds_batch
 from cohortline.streaming.uploads import replay
 
 # A receipt confirms a listing if it is loaded within this time of it, bounds included.
@@ -40,6 +40,17 @@ PLACED_VIALS = TableSchema(
     key=("current_label",),
 )
 UNPLACED_RECEIPTS = TableSchema("quarantined_receipts", VIAL_RECEIPTS.columns, VIAL_RECEIPTS.key)
+WAITING_VIALS = TableSchema(
+    "waiting_vials",
+    {
+        "aliquot_id": "string",
+        "specimen_id": "string",
+        "listed_at": "timestamp_ntz",
+        "received_volume": "decimal(18,4)",
+        "scanned_at": "timestamp_ntz",
+    },
+    key=("aliquot_id",),
+)
 CONFIRMED_VIALS = TableSchema(
     "confirmed_vials",
     {
@@ -86,41 +97,37 @@ def maintain_received_totals(receipts: DataFrame, study: Study, store: Store) ->
     return for_each_batch(receipts, store.table(RECEIVED_TOTALS), write)
 
 
-def confirm_vials(
-    aliquots: DataFrame, receipts: DataFrame, store: Store, max_lateness: str | None = None
-) -> DataStreamWriter:
+def pair_up(batch: DataFrame, notes: Notes, store: Store) -> None:
+    """Let a batch's listings and receipts meet each other, and those that were waiting for them."""
+    waiting, confirmed = store.table(WAITING_VIALS), store.table(CONFIRMED_VIALS)
+    earlier = waiting.read(among=KeySet(batch.select("aliquot_id")))
+    halves = stack([batch, earlier.withColumn("was_waiting", F.lit(True))])
+    values = [F.max(name).alias(name) for name in halves.columns if name != "aliquot_id"]
+    vials = materialize(halves.groupBy("aliquot_id").agg(*values))
+
+    delay = (epoch_micros("scanned_at") - epoch_micros("listed_at")) / MICROS_PER_SECOND
+    in_time = delay.between(EARLIEST_RECEIPT.total_seconds(), LATEST_RECEIPT.total_seconds())
+    if not holds_batch(confirmed, notes):
+        confirmed.append(vials.where(in_time).withColumn("delay_seconds", F.floor(delay)), notes)
+    released = vials.where(F.isnotnull(delay) & F.col("was_waiting"))
+    waiting.put(vials.where(F.isnull(delay)), notes, removed=released)
+
+
+def confirm_vials(aliquots: DataFrame, receipts: DataFrame, store: Store) -> DataStreamWriter:
     """Append each listed vial to ``confirmed_vials`` once its receipt has come, in either order.
 
-    ``max_lateness``, such as ``"30 days"``, promises how far behind the newest load time a row can
-    still land; vials are then forgotten once they can no longer be confirmed. Without it nothing
-    is forgotten and any order of arrival is safe.
+    A vial is listed once and scanned once. Whichever comes first stays in ``waiting_vials``, for
+    however long, until the other releases it. A join of the two streams would have to keep every
+    row for good, or lose late ones to a watermark.
     """
-    listings = aliquots.select(
-        "aliquot_id", "specimen_id", F.timestamp_micros(epoch_micros("loaded_at")).alias("listed")
-    )
+    listings = aliquots.select("aliquot_id", "specimen_id", F.col("loaded_at").alias("listed_at"))
     scans = receipts.select(
-        "current_label",
+        F.col("current_label").alias("aliquot_id"),
         "received_volume",
-        F.timestamp_micros(epoch_micros("loaded_at")).alias("scanned"),
-    )
-    if max_lateness:
-        listings = listings.withWatermark("listed", max_lateness)
-        scans = scans.withWatermark("scanned", max_lateness)
-
-    # Spark derives how long to keep state from this range. It has a day of slack because adding
-    # days to a timestamp follows the session's daylight-saving changes.
-    slack = timedelta(days=1)
-    in_reach = F.col("scanned").between(
-        F.col("listed") + F.lit(EARLIEST_RECEIPT - slack),
-        F.col("listed") + F.lit(LATEST_RECEIPT + slack),
-    )
-    delay = (F.unix_micros("scanned") - F.unix_micros("listed")) / MICROS_PER_SECOND
-    matches = (
-        listings.join(scans, (F.col("aliquot_id") == F.col("current_label")) & in_reach)
-        .where(delay.between(EARLIEST_RECEIPT.total_seconds(), LATEST_RECEIPT.total_seconds()))
-        .withColumn("delay_seconds", F.floor(delay))
+        F.col("loaded_at").alias("scanned_at"),
     )
-    return append_to(matches, store.table(CONFIRMED_VIALS))
+    write = partial(pair_up, store=store)
+    return for_each_batch(stack([listings, scans]), store.table(WAITING_VIALS), write)
 
 
 def stream_received_totals(spark: SparkSession, data_dir: str) -> DataFrame:

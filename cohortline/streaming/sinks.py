@@ -23,27 +23,28 @@ def for_each_batch(
     """
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
-        if table.latest().notes.get("batch_id") == batch_id:
+        notes = {"batch_id": batch_id}
+        if holds_batch(table, notes):
             # Spark still has to compute the batch, to bring its own state up to date.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
-            write(batch, {"batch_id": batch_id})
+            write(batch, notes)
 
     writer = rows.writeStream.option("checkpointLocation", f"{table.location}/checkpoint")
     return writer.outputMode(mode).foreachBatch(write_once)
 
 
+def holds_batch(table: StoredTable, notes: Notes) -> bool:
+    """Whether the batch with these notes is the last that was published to the table."""
+    return table.latest().notes.get("batch_id") == notes["batch_id"]
+
+
 def keep_current(aggregates: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Store the current row of each key of a streaming aggregation, writing only updated keys."""
     return for_each_batch(aggregates, table, table.put, mode="update")
 
 
-def append_to(rows: DataFrame, table: StoredTable) -> DataStreamWriter:
-    """Append every row that the stream emits."""
-    return for_each_batch(rows, table, table.append)
-
-
 def append_unseen(table: StoredTable, batch: DataFrame, notes: Notes | None = None) -> KeySet:
     """Append the distinct rows of a batch that the table lacks, and return its lookup values.
 

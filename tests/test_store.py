@@ -148,3 +148,19 @@ def test_upserts_of_one_key_write_and_compact_only_its_part(large_table, rows):
     assert version.rows == large_table.read().count() == 80_000
     origins = large_table.read_with_origin().groupBy("text", "written_in").count()
     assert_rows(origins, [("x", 1, 79_999), ("last", version.number, 1)])
+
+
+def test_a_removed_key_is_gone_until_it_is_put_again(table, rows):
+    assert table.count(table.put(rows(("a", "x"), ("b", "x")), removed=rows(("absent",)))) == 2
+    table.put(rows(("c", "x")), removed=rows(("a",)))
+    assert_rows(table.read().select("id"), [("b",), ("c",)])
+    assert table.read(among=KeySet(rows(("a",)).select("id"))).isEmpty()
+    assert table.upsert(rows(("a", "y"))).inserted == 1
+    assert_rows(table.read().select("id", "text"), [("a", "y"), ("b", "x"), ("c", "x")])
+
+
+def test_compaction_leaves_nothing_of_removed_keys(spark, table, rows, monkeypatch):
+    monkeypatch.setattr("cohortline.sources.store.MAX_PATCHES", 0)
+    table.replace(rows(("a", "x")))
+    assert table.put(SCHEMA.empty(spark), removed=rows(("a",))).folders == {}
+    assert table.read().isEmpty()

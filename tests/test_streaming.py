@@ -165,9 +165,12 @@ def test_new_doses_are_appended_once_and_never_rewritten(landing, store, folder,
     assert_matches_definition(table.read(), "stream_new_doses", folder)
 
 
-def test_vials_are_confirmed_whichever_side_comes_first(landing, store, folder):
-    for listed, scanned in zip(random_halves("aliquots"), random_halves("vial_receipts")):
+def test_vials_are_confirmed_once_whichever_side_comes_first(landing, store, folder, monkeypatch):
+    crash_points = (receipts.WAITING_VIALS, receipts.CONFIRMED_VIALS)
+    uploads = zip(random_halves("aliquots"), random_halves("vial_receipts"), crash_points)
+    for listed, scanned, schema in uploads:
         streams = landing.upload("aliquots", listed), landing.upload("vial_receipts", scanned)
+        crash_after_publishing(receipts.confirm_vials(*streams, store), schema, monkeypatch)
         catch_up(receipts.confirm_vials(*streams, store))
     confirmed = store.table(receipts.CONFIRMED_VIALS).read()
     assert_matches_definition(confirmed, "stream_vial_receipt_match", folder)
@@ -193,14 +196,20 @@ def test_the_matching_query_loses_nothing_to_batch_boundaries(
     assert_matches_definition(matches, "stream_vial_receipt_match", medium_dir)
 
 
-def test_lateness_bound_lets_old_vials_be_forgotten(landing, store):
-    streams = (
-        landing.upload(table, [(f"{table} {at}", None, None, None, at) for at in (EARLY, LATE)])
-        for table in ("aliquots", "vial_receipts")
-    )
-    query = receipts.confirm_vials(*streams, store, "1 day").trigger(availableNow=True).start()
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+def test_a_vial_waits_only_until_its_other_half_has_come(landing, store):
+    def waiting_after(listed, scanned):
+        streams = (
+            landing.upload(table, [(vial, None, None, None, at) for vial, at in rows.items()])
+            for table, rows in (("aliquots", listed), ("vial_receipts", scanned))
+        )
+        catch_up(receipts.confirm_vials(*streams, store))
+        return {row.aliquot_id for row in store.table(receipts.WAITING_VIALS).read().collect()}
+
+    listed, scanned = {"prompt": LATE, "slow": EARLY, "lost": EARLY}, {"prompt": LATE, "old": EARLY}
+    assert waiting_after(listed, scanned) == {"slow", "lost", "old"}
+    assert waiting_after({"old": EARLY}, {"slow": LATE}) == {"lost"}
+    confirmed = store.table(receipts.CONFIRMED_VIALS).read().select("aliquot_id")
+    assert_rows(confirmed, [("prompt",), ("old",)])
 
 
 def test_late_row_joins_two_sessions(landing, store):
