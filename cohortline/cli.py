@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortline import queries
 from cohortline.plans.master_data.repair import store_repairs
+from cohortline.plans.refresh.erasure import erase_participants
 from cohortline.plans.refresh.incremental import refresh_incrementally
 from cohortline.plans.refresh.job import REFRESHED_TABLES, refresh
 from cohortline.plans.refresh.release import publish_release
@@ -71,6 +72,13 @@ def _release(options: Namespace) -> None:
     print(f"released {release.count()} rows")
 
 
+def _erase(options: Namespace) -> None:
+    """Copy a store without the participants who have withdrawn their consent."""
+    spark = build_session()
+    store, cleaned = Store(spark, options.store), Store(spark, options.cleaned)
+    _show(erase_participants(store, spark.read.parquet(options.withdrawn), cleaned))
+
+
 def _export(options: Namespace) -> None:
     """Upsert the repaired master data and both results into existing database tables."""
     spark = build_session()
@@ -165,6 +173,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder in which uploads arrive")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
+    erase = command("erase", _erase)
+    erase.add_argument("--store", required=True, help="folder of the published tables")
+    erase.add_argument("--withdrawn", required=True, help="Parquet table with a participant_id")
+    erase.add_argument("--cleaned", required=True, help="new folder for the cleaned store")
+
     export = command("export", _export)
     export.add_argument("--store", required=True, help="folder of the published tables")
     export.add_argument("--database", required=True, help="JSON file that describes the target")

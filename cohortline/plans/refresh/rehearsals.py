@@ -1,13 +1,14 @@
 """The publishing jobs played through on a study's own load history.
 
-Each query runs a job on the rows loaded before a cutoff and then on all rows. That shows what late
+Most queries run a job on the rows loaded before a cutoff and then on all rows. That shows what late
 data does to the published tables without touching the real ones. Give an unused ``store_dir`` to
 look at the stored versions afterwards.
 """
 
 from collections.abc import Callable
 from contextlib import suppress
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,15 @@ from cohortline.functions.columns import or_else
 from cohortline.functions.dates import zoneless
 from cohortline.operators.changes import changed_values
 from cohortline.operators.skew import lookup
+from cohortline.parallel import run_together
+from cohortline.plans.refresh.erasure import PERSONAL_TABLES, erase_participants
 from cohortline.plans.refresh.incremental import BOTH_RESULTS, MASTER_LISTS, refresh_incrementally
 from cohortline.plans.refresh.job import RUN_SUMMARY, RefreshError, refresh
 from cohortline.plans.refresh.release import SUBJECT_CODES, publish_release
 from cohortline.plans.samples.collection import build_sample_collection
 from cohortline.plans.timeline.build import build_timeline
 from cohortline.sources.schemas import SAMPLE_COLLECTION, TIMELINE, TableSchema
+from cohortline.sources.scratch import scratch_scope, temporary_folder
 from cohortline.sources.store import WRITTEN_IN, Store, StoredTable, Version
 from cohortline.sources.study import Study
 
@@ -29,6 +33,7 @@ FIRST_RUN_CUTOFF = datetime(2022, 7, 1)
 CHANGE_LOG_CUTOFF = datetime(2023, 1, 1)
 INCREMENT_CUTOFF = datetime(2023, 4, 1)
 DELAY_END = datetime(2023, 5, 1)
+WITHDRAWAL_MONTH = date(2020, 10, 1)
 
 
 class RunStopped(BaseException):
@@ -191,6 +196,27 @@ def research_data_release(
     return decoded.select(*leading, *[name for name in release.columns if name not in leading])
 
 
+def erase_withdrawn_participants(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Store the whole study, erase the people anchored in one month, and account for the rows.
+
+    Only the cleaned store remains afterwards.
+    """
+    study = Study.read(spark, data_dir)
+    withdrawn = study.participants.where(F.trunc("anchor_date", "month") == WITHDRAWAL_MONTH)
+    builds = {TIMELINE.name: build_timeline, SAMPLE_COLLECTION.name: build_sample_collection}
+
+    def fill(table: StoredTable) -> None:
+        name = table.schema.name
+        table.replace(builds[name](study) if name in builds else study.table(name))
+
+    with scratch_scope():
+        whole = Store(spark, temporary_folder(spark))
+        run_together(spark, [partial(fill, whole.table(schema)) for schema in PERSONAL_TABLES])
+        return erase_participants(whole, withdrawn, Store(spark, store_dir))
+
+
 def results_with_note(store: Store, note: str, timeline_name: str, sample_name: str) -> DataFrame:
     """Both results side by side, each row with a numeric note of the write that last changed it."""
 

@@ -35,6 +35,7 @@ from cohortline.plans.quality.links import broken_reference_audit, specimen_mixu
 from cohortline.plans.quality.sites import site_data_quality
 from cohortline.plans.refresh.extract import database_extract_and_append
 from cohortline.plans.refresh.rehearsals import (
+    erase_withdrawn_participants,
     incremental_study_refresh,
     incremental_timeline_refresh,
     refresh_error_report,
@@ -134,6 +135,7 @@ __all__ = [
     "incremental_study_refresh",
     "refresh_error_report",
     "research_data_release",
+    "erase_withdrawn_participants",
     # Data quality
     "align_visits_by_day",
     "quarantine_void_records",
