@@ -6,6 +6,7 @@ for every piece, and the pieces of a length are numbered in parallel to find the
 
 from collections import Counter
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from cohortline.llm.configurations import Configuration, plan_sequences
 from cohortline.llm.corpus import texts_by_id
 from cohortline.llm.tasks import BATCH_BYTES, Batches, call_on_batches, map_batches
 from cohortline.llm.token_ids import load_encoder
+from cohortline.llm.wordwise import memory_of
 from cohortline.operators.frames import shuffle_partitions
 from cohortline.sources.scratch import materialize
 
@@ -31,12 +33,12 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     A null or empty text gives the one piece ``[end_id]``. Rows without an id are left out, and rows
     that share one count as one document, with the greatest text. Other columns are ignored.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    definition, job = Path(tokenizer_path).read_text(encoding="utf-8"), uuid4()
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
             for part in byte_slices(batch["text"], BATCH_BYTES):
-                ids = load_encoder(definition).encode(batch["text"][part])
+                ids = load_encoder(definition).encode(batch["text"][part], memory_of(job))
                 yield _pieces(batch["doc_id"][part], ids, capacity, end_id)
 
     columns = "doc_id long, piece int, start long, length long, ids binary"

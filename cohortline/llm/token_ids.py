@@ -1,6 +1,8 @@
 """Token ids of many texts at once, with a tokenizer file of the ``tokenizers`` library."""
 
 import json
+import re
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -9,11 +11,16 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from cohortline.llm.arrays import binary_array, byte_view, offsets_of
-from cohortline.llm.wordwise import Words, encode_portion, in_portions, token_lists
+from cohortline.llm.wordwise import WordMemory, Words, encode_portion, in_portions, token_lists
 
 # The bytes that can begin a white-space character in UTF-8.
 _WHITE_SPACE_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+
+# An added token in which this is found would be cut apart along with the words.
+_INNER_CUT = re.compile(r"[ \n]|[A-Za-z][\x00-@]")
+
 # The library spends more on each text than on a word in it, so words are handed over in lines.
 _WORDS_PER_LINE = 128
 
@@ -21,8 +28,8 @@ _WORDS_PER_LINE = 128
 class Encoder:
     """Gives the ids that the tokenizer gives each whole text, without added special tokens.
 
-    A byte-level tokenizer treats what follows a space regardless of what came before it. For such
-    a one, each distinct word of a batch is encoded once.
+    A byte-level tokenizer treats a word regardless of what stands around it. For such a one, only
+    the distinct words of a batch are encoded, and of those only the ones that are not remembered.
     """
 
     def __init__(self, definition: str):
@@ -30,18 +37,36 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_sizes = _bytes_per_token(json.loads(definition))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        added_starts = [token.content.encode()[0] for token in added]
+        self._begins_word = ~np.isin(np.arange(256), _WHITE_SPACE_STARTS + added_starts)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array, memory: WordMemory | None = None) -> pa.ListArray:
         """The ids of some UTF-8 texts."""
         if self._token_sizes is None:
             return self._encode_whole(texts)
         data, offsets = byte_view(texts)
-        words = Words(data, offsets, _word_starts(data, offsets))
-        return words.joined(self._encode_words(words.distinct))
+        words = Words(data, offsets, self._cuts(data, offsets))
+        return words.joined((memory or WordMemory()).look_up(words.distinct, self._encode_words))
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Places at which adjoining texts can be cut without changing their ids.
+
+        They lie before a space and around a line break that a word of the same text follows, and
+        between an ASCII letter and a digit, common punctuation mark or control character.
+        """
+        is_mark = data < ord("A")
+        is_mark[offsets[offsets > 0] - 1] = False
+        marks = np.flatnonzero(is_mark)
+        kinds, before_word = data[marks], self._begins_word[data[1:][marks]]
+        breaks = marks[(kinds == ord("\n")) & before_word]
+        others = marks[kinds != ord(" ")]
+        spaces = marks[(kinds == ord(" ")) & before_word]
+        return np.concatenate([spaces, breaks, breaks + 1, others[_IS_LETTER[data[others - 1]]]])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, offsets = byte_view(words)
-        starts_line = ~np.isin(offsets, _word_starts(data, offsets), kind="table")
+        starts_line = ~np.isin(offsets, self._cuts(data, offsets), kind="table")
         starts_line[::_WORDS_PER_LINE] = True
         ids = self._encode_whole(binary_array(data, offsets[starts_line])).values
         token_offsets = offsets_of(self._token_sizes[ids.to_numpy()])
@@ -72,17 +97,10 @@ def _bytes_per_token(definition: dict) -> np.ndarray | None:
         or not splitter.get("use_regex", True)
         or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         or not model["vocab"].keys() >= set(ByteLevel.alphabet())
-        or any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(_INNER_CUT.search(token["content"]) for token in added)
     ):
         return None
     sizes = {number: len(token) for token, number in model["vocab"].items()}
     sizes |= {token["id"]: len(token["content"].encode()) for token in added}
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
-
-
-def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The spaces that are followed, within their own text, by something other than white space."""
-    is_space = data == ord(" ")
-    is_space[offsets[offsets > 0] - 1] = False
-    spaces = np.flatnonzero(is_space)
-    return spaces[~np.isin(data[spaces + 1], _WHITE_SPACE_STARTS)]

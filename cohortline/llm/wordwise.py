@@ -1,16 +1,20 @@
-"""Converting texts word by word, so that a batch pays for each distinct word only once."""
+"""Converting texts word by word, so that a worker seldom pays for the same word twice."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
+from uuid import UUID
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cohortline.llm.arrays import binary_array, byte_slices
+from cohortline.llm.arrays import binary_array, byte_slices, byte_view
 
 TOKEN_LISTS = pa.list_(pa.int32())
 
 _BYTES_PER_CALL = 2**17
+_REMEMBERED_BYTES = 12 * 2**20
 
 
 class Words:
@@ -36,6 +40,39 @@ class Words:
         return np.diff(np.searchsorted(failures, self._first_words)) == 0
 
 
+class WordMemory:
+    """The results for the words that were met most recently, up to ``max_bytes`` of words."""
+
+    def __init__(self, max_bytes: int = _REMEMBERED_BYTES):
+        self._max_bytes = max_bytes
+        self._words = pa.array([], pa.large_binary())
+        self._results: pa.Array | None = None
+
+    def look_up(self, words: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The result for each of some distinct words. Only the unknown ones are converted."""
+        places = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        unknown = words.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(unknown))
+        results = convert(unknown)
+        if self._results is not None:
+            results = pa.concat_arrays([self._results, results])
+
+        latest_first = np.concatenate([rows, np.flatnonzero(places < 0)])
+        known = pa.concat_arrays([self._words, unknown]).take(latest_first)
+        results = results.take(latest_first)
+        fitting = np.searchsorted(byte_view(known)[1][1:], self._max_bytes, "right")
+        self._words, self._results = known[:fitting], results[:fitting]
+        return results[: len(words)]
+
+
+@lru_cache(maxsize=1)
+def memory_of(job: UUID) -> WordMemory:
+    """The memory that a Python worker carries from one task of a job to the next."""
+    return WordMemory()
+
+
 def in_portions(texts: pa.Array) -> Iterator[list[str]]:
     """UTF-8 bytes as strings, in lists of a size that suits one call of a tokenizer."""
     for part in byte_slices(texts, _BYTES_PER_CALL):
