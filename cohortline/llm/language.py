@@ -33,11 +33,15 @@ class LanguageIdentifier:
     order: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 4, max_bytes: int = 2**23) -> "LanguageIdentifier":
+    def fit(
+        cls, docs: DataFrame, order: int = 4, max_bytes: int = 2**23, max_total_bytes: int = 2**26
+    ) -> "LanguageIdentifier":
         """Learn from ``text`` and ``lang``: about ``max_bytes`` of whole texts per language.
 
-        Rows without a language or a text teach nothing, and copies of a text count once. The
-        n-grams are counted on the cluster; only the counts are collected.
+        If that would exceed ``max_total_bytes``, the languages get equal shares of those instead,
+        so the model that every task holds stays small however many there are. Each language gives
+        one text at least. Rows without a language or a text teach nothing, and copies of a text
+        count once. The n-grams are counted on the cluster; only the counts are collected.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"the order must be between 0 and {MAX_ORDER}")
@@ -53,8 +57,10 @@ class LanguageIdentifier:
                         yield pa.record_batch({"label": label, "gram": grams, "n": counts})
 
         texts = docs.select(F.col("lang").cast("string").alias("label"), utf8("text").alias("text"))
+        languages = texts.select("label").dropna().distinct().count()
+        budget = min(max_bytes, max_total_bytes // max(languages, 1))
         with scratch_scope():
-            sample = sample_by_class(texts.dropna(), "text", F.length("text"), max_bytes).distinct()
+            sample = sample_by_class(texts.dropna(), "text", F.length("text"), budget).distinct()
             counts = map_batches(sample, count_grams, "label string, gram long, n long")
             counts = counts.groupBy("label", "gram").agg(F.sum("n").alias("n")).toArrow()
         trees = {}

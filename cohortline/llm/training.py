@@ -21,10 +21,12 @@ def sample_by_class(rows: DataFrame, key: str, size: Column, budget: int) -> Dat
     """For each ``label``, rows whose sizes add up to about ``budget``, or all if they are fewer.
 
     Rows are drawn by a hash of ``key``, so the sample depends on neither order nor partitioning.
+    The key with the least hash is always taken, so a class of long rows or of copies is not lost.
     """
-    shares = rows.groupBy("label").agg((budget / F.greatest(F.sum(size), F.lit(1))).alias("share"))
-    drawn = F.pmod(F.xxhash64(key), F.lit(_DRAWS)) / _DRAWS < F.col("share")
-    return rows.join(broadcast_if_small(shares), "label").where(drawn).select(*rows.columns)
+    draw = F.pmod(F.xxhash64(key), F.lit(_DRAWS)) / _DRAWS
+    share = F.greatest(budget / F.greatest(F.sum(size), F.lit(1)), F.min(F.when(size > 0, draw)))
+    shares = broadcast_if_small(rows.groupBy("label").agg(share.alias("share")))
+    return rows.join(shares, "label").where(draw <= F.col("share")).select(*rows.columns)
 
 
 def known_labels(labels: DataFrame, label: str) -> DataFrame:

@@ -75,6 +75,23 @@ def test_odd_rows_and_a_sampled_fit(spark):
     assert [each.lang for each in found[-2:]] == ["aa", "bb"]
 
 
+def test_many_languages_share_the_total_budget(spark):
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(1_200)])
+    labelled = docs.withColumn("lang", (F.col("doc_id") % 20).cast("string"))
+    fits = [
+        LanguageIdentifier.fit(labelled, **bound).code_lengths(pa.array([prose("new", 200)]))
+        for bound in ({"max_total_bytes": 20_000}, {"max_bytes": 1_000}, {})
+    ]
+    shared, each_bounded, whole = fits
+    assert shared.shape == (1, 20) and (shared == each_bounded).all() and (shared > whole).all()
+
+
+def test_a_language_made_of_copies_is_still_learned(spark):
+    docs = documents(spark, [(n, prose(n % 2, 50)) for n in range(2_000)])
+    labelled = docs.withColumn("lang", (F.col("doc_id") % 2).cast("string"))
+    assert list(LanguageIdentifier.fit(labelled, max_bytes=500).trees) == ["0", "1"]
+
+
 def test_ties_go_to_the_first_language(spark):
     docs = documents(spark, [(1, "abc"), (2, "abc")])
     labelled = docs.withColumn("lang", F.when(F.col("doc_id") == 1, "zz").otherwise("aa"))
