@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortline.llm.corpus import read_table
 from cohortline.llm.language import LanguageIdentifier
 from cohortline.llm.near_duplicates import NearDuplicates
-from cohortline.llm.packing import cut_into_pieces, pack
+from cohortline.llm.packing import assemble_sequences, cut_into_pieces, pack
 from cohortline.llm.quality import QualityClassifier
 from cohortline.llm.repeats import RepeatedPassages
 from cohortline.llm.search import ExactSearch
@@ -126,11 +126,18 @@ def pack_documents(
 
 def packing_list(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces of documents, with a checksum in place of their token ids."""
-    tokenizer = _tokenizer_file(tokenizer_dir, "byte_bpe_50k.json")
-    pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0)
+    pieces = _token_pieces(docs, tokenizer_dir)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(
+    docs: DataFrame, packing: DataFrame, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The token ids of each sequence that the documents' ``packing_list`` lays out."""
+    places = packing.select("doc_id", "piece", "sequence_id", "offset")
+    return assemble_sequences(_token_pieces(docs, tokenizer_dir).join(places, ["doc_id", "piece"]))
+
+
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, having learned from four fifths of the labels."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
@@ -140,6 +147,11 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 
+def _token_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = _tokenizer_file(tokenizer_dir, "byte_bpe_50k.json")
+    return cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0)
+
+
 def _tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
