@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before kept, and the data folder. All but
-the last return the columns that they were given.
+the last return the columns that they were given. The last lays out the sequences, and the command
+then fills them with their token ids.
 
     spark-submit --py-files cohortline.zip corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -15,7 +16,7 @@ from cohortline.llm.corpus import read_table
 from cohortline.llm.language import LanguageIdentifier, has_letter
 from cohortline.llm.near_duplicates import NearDuplicates
 from cohortline.llm.quality import QualityClassifier
-from cohortline.llm.queries import MIN_QUALITY, packing_list
+from cohortline.llm.queries import MIN_QUALITY, packing_list, training_sequences
 from cohortline.llm.repeats import RepeatedPassages
 from cohortline.session import build_session
 from cohortline.sources.scratch import output_folder, scratch_scope
@@ -96,9 +97,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def write_sequences(spark: SparkSession, output_dir: str) -> None:
+    """Write the token ids that a finished run has laid out to ``output_dir/sequences``."""
+    docs, packing = (spark.read.parquet(f"{output_dir}/{name}") for name, _ in STAGES[-2:])
+    training_sequences(docs, packing).write.parquet(f"{output_dir}/sequences")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="new folder for the result of each stage")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir, arguments.output_dir)
+    session = build_session()
+    run(session, arguments.data_dir, arguments.output_dir)
+    write_sequences(session, arguments.output_dir)
