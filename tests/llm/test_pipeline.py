@@ -1,5 +1,7 @@
 """The pipeline's stages take effect in turn, and leave clean documents alone."""
 
+import zlib
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -45,6 +47,13 @@ def test_planted_cases(spark, medium_dir, tmp_path):
     assert all(row["n_chars"] == len(row["text"]) for row in cut.values())
     assert {row.doc_id for row in packed} == cut.keys() == distinct.keys()
 
+    corpus_pipeline.write_sequences(spark, str(tmp_path / "stages"))
+    sequences = pq.read_table(tmp_path / "stages" / "sequences").to_pydict()
+    ids = dict(zip(sequences["sequence_id"], sequences["ids"]))
+    assert sum(map(len, ids.values())) == 4 * sum(row.length for row in packed)
+    for row in packed:
+        assert zlib.crc32(ids[row.sequence_id][4 * row.offset :][: 4 * row.length]) == row.ids_crc32
+
 
 def test_empty_corpus(spark, small_dir, tmp_path):
     assert run_on(spark, small_dir, tmp_path, lambda docs: []) == ([{}] * 4, [])
