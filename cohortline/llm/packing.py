@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from cohortline.llm.arrays import binary_array, byte_slices, offsets_of, ranges
 from cohortline.llm.configurations import Configuration, plan_sequences
 from cohortline.llm.corpus import texts_by_id
-from cohortline.llm.tasks import BATCH_BYTES, Batches, call_on_batches, map_batches
+from cohortline.llm.tasks import Batches, call_on_batches, map_batches
 from cohortline.llm.token_ids import load_encoder
-from cohortline.llm.wordwise import memory_of
+from cohortline.llm.wordwise import TEXT_BYTES_AT_ONCE, memory_of
 from cohortline.operators.frames import shuffle_partitions
 from cohortline.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
-            for part in byte_slices(batch["text"], BATCH_BYTES):
+            for part in byte_slices(batch["text"], TEXT_BYTES_AT_ONCE):
                 ids = load_encoder(definition).encode(batch["text"][part], memory_of(job))
                 yield _pieces(batch["doc_id"][part], ids, capacity, end_id)
 

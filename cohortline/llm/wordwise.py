@@ -13,8 +13,11 @@ from cohortline.llm.arrays import binary_array, byte_slices, byte_view
 
 TOKEN_LISTS = pa.list_(pa.int32())
 
+# Cutting texts into words takes many times their size in temporary arrays.
+TEXT_BYTES_AT_ONCE = 2**22
+
 _BYTES_PER_CALL = 2**17
-_REMEMBERED_BYTES = 12 * 2**20
+_REMEMBERED_BYTES = 2**22
 
 
 class Words:
