@@ -2,9 +2,10 @@
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from operator import eq
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,16 @@ from tokenizers import Tokenizer
 from cohortline.llm.arrays import byte_slices, byte_view, offsets_of, slices
 from cohortline.llm.corpus import utf8
 from cohortline.llm.piece_models import SPACE_MARKER, PieceModel
-from cohortline.llm.tasks import BATCH_BYTES, call_on_batches
-from cohortline.llm.wordwise import Words, encode_portion, in_portions, token_lists
+from cohortline.llm.tasks import call_on_batches
+from cohortline.llm.wordwise import (
+    TEXT_BYTES_AT_ONCE,
+    WordMemory,
+    Words,
+    encode_portion,
+    in_portions,
+    memory_of,
+    token_lists,
+)
 
 _SPACE = ord(" ")
 _TOKENS_PER_CALL = 2**16
@@ -61,15 +70,25 @@ class SubwordCodec:
         return call_on_batches(self._decode_all, "string", known.cast("array<int>"))
 
     def _encoded(self, text: Column | str, fields: str, verify: bool) -> Column:
+        job = uuid4()
+
         def encode_all(texts: pa.Array) -> pa.Array:
-            parts = byte_slices(texts, BATCH_BYTES)
-            return pa.concat_arrays([self._encode_part(texts[part], verify) for part in parts])
+            memory = memory_of(job)
+            parts = (texts[part] for part in byte_slices(texts, TEXT_BYTES_AT_ONCE))
+            return pa.concat_arrays([self._encode_part(part, verify, memory) for part in parts])
 
         return call_on_batches(encode_all, fields, utf8(text))
 
-    def _encode_part(self, texts: pa.Array, verify: bool) -> pa.StructArray:
-        tokenizer, by_word = _rebuilt(self.model, self.threads)
+    def _encode_part(self, texts: pa.Array, verify: bool, memory: WordMemory) -> pa.StructArray:
+        _, by_word = _rebuilt(self.model, self.threads)
         words = _spaced_words(texts, by_word)
+        encoded = memory.look_up(words.distinct, partial(self._encode_words, verify=verify))
+        ids, *checks = encoded.flatten()
+        verdicts = [words.all_hold(np.asarray(check)) for check in checks]
+        return pa.StructArray.from_arrays([words.joined(ids), *verdicts], names=encoded.type.names)
+
+    def _encode_words(self, words: pa.Array, verify: bool) -> pa.StructArray:
+        tokenizer, _ = _rebuilt(self.model, self.threads)
         checks: dict[str, list[bool]] = {"has_parity": [], "round_trips": []} if verify else {}
 
         def encode(spaced: list[str]) -> list[list[int]]:
@@ -81,8 +100,8 @@ class SubwordCodec:
                 checks["round_trips"] += map(eq, bare, tokenizer.decode_batch(ids))
             return ids
 
-        ids = words.joined(token_lists(map(encode, in_portions(words.distinct))))
-        verdicts = [words.all_hold(np.array(check, bool)) for check in checks.values()]
+        ids = token_lists(map(encode, in_portions(words)))
+        verdicts = [pa.array(check, pa.bool_()) for check in checks.values()]
         return pa.StructArray.from_arrays([ids, *verdicts], names=["ids", *checks])
 
     def _decode_all(self, ids: pa.Array) -> pa.Array:

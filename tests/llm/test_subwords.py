@@ -99,3 +99,8 @@ def test_query_has_parity_and_round_trips(spark, small_dir, byte_pair_model):
     expected = [(doc_id, processor.encode(text)) for doc_id, text in sorted(texts)]
     rows = sorted(encode_subwords(spark, small_dir).collect())
     assert rows == [(doc_id, len(ids), ids, True, True) for doc_id, ids in expected]
+
+
+def test_words_are_remembered_from_one_batch_to_the_next(spark, byte_pair_model, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    assert_parity(spark, byte_pair_model, TEXTS[:300] * 2)
