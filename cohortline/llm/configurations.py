@@ -2,28 +2,40 @@
 
 A configuration lists lengths that fit one sequence together. The program asks how often to use each
 so that all pieces are covered with the fewest sequences (Gilmore and Gomory, 1961). It is solved by
-multiplicative weights (Plotkin, Shmoys and Tardos, 1995): every length has a price, a knapsack
-finds the dearest configurations, and using one lowers the prices of its lengths. Time and memory
-depend on the capacity, not on the number of pieces.
+multiplicative weights: a length's price rises while it lacks slots and falls while it has too many,
+a configuration's use grows while it is worth more than a sequence and shrinks otherwise, and a
+knapsack finds the dearest configurations. The price of all pieces over that of the dearest
+configuration is a lower bound (Farley, 1990), and the search ends only when the total is within
+``GAP`` of it. Time and memory depend on the capacity, not on the number of pieces.
 """
 
 import math
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
 # Pairs of a length and how many pieces of it a sequence holds, longest first.
 Configuration = tuple[tuple[int, int], ...]
 
-# One step covers at most this share of a length's pieces.
-_STEP = 0.5
-# Covering all pieces of a length divides its price by e to this power.
-_DECAY = 0.02
-# A configuration is used while it is within this share of the dearest.
+# The fractional total exceeds the lower bound by at most this share, or by half a sequence.
+GAP = 0.001
+
+# The log of a use moves by this times its profit, and that of a price by this times its shortfall.
+# The steps are stable while the product of the two is below 1.
+_USE_STEP, _PRICE_STEP = 20.0, 0.04
+_STEPS_PER_KNAPSACK = 200
+# A configuration enters with this share of its greatest possible use, and leaves below the square.
+_SEED = 0.001
+
+# One step of the greedy first cover takes at most this share of a length's pieces.
+_GREEDY_STEP = 0.5
+# There, covering all pieces of a length divides its price by e to this power.
+_GREEDY_DECAY = 0.02
+# It uses a configuration while that is within this share of the dearest.
 _SLACK = 0.005
-# Prices start slightly above proportional, so that short pieces are kept for filling gaps.
+# Its prices are slightly above proportional, so that short pieces are kept for filling gaps.
 _PRICE_POWER = 1.05
 
 
@@ -31,43 +43,119 @@ def plan_sequences(counts: np.ndarray) -> Counter[Configuration]:
     """How many sequences to fill by each configuration, so that every piece has exactly one slot.
 
     ``counts[n]`` is the number of pieces of length ``n``, and the last index is the capacity.
+    Rounding can cost more than the program gains, so a plan that it started from stays if shorter.
     """
-    return _rounded(solve_relaxation(counts), counts)
+    starts = _first_covers(counts)
+    uses = _improved(starts, counts)
+    plans = [_rounded(cover, counts) for cover in starts]
+    if uses not in starts:
+        whole, left = _whole_uses(uses, counts, math.floor)
+        plans += [_rounded(uses, counts), _rounded(whole + _greedy_cover(np.array(left)), counts)]
+    return min(plans, key=Counter.total)
 
 
 def solve_relaxation(counts: np.ndarray) -> Counter[Configuration]:
-    """Fractional uses of configurations that cover all pieces with nearly the least total."""
+    """Fractional uses of configurations that cover all pieces within ``GAP`` of the least total."""
+    return _improved(_first_covers(counts), counts)
+
+
+def _first_covers(counts: np.ndarray) -> list[Counter[Configuration]]:
+    return [_greedy_cover(counts), add_by_best_fit(Counter(), counts.tolist())]
+
+
+def _greedy_cover(counts: np.ndarray) -> Counter[Configuration]:
+    """Use the dearest configurations, at nearly fixed prices, until their lengths run out."""
     demands, uncovered = counts.tolist(), (counts > 0).astype(float).tolist()
     prices = ((counts > 0) * np.arange(len(counts)) ** _PRICE_POWER).tolist()
     uses: Counter[Configuration] = Counter()
     while any(prices):
-        for configuration, floor in _dearest_configurations(np.array(prices)):
+        values, choices = best_fillings(np.array(prices))
+        floor = (1 - _SLACK) * values[-1]
+        for configuration in _dearest(np.array(prices), values, choices, floor):
             while all(prices[length] for length, _ in configuration) and (
                 sum(prices[length] * copies for length, copies in configuration) >= floor
             ):
                 amount = min(
-                    min(_STEP, uncovered[length]) * demands[length] / copies
+                    min(_GREEDY_STEP, uncovered[length]) * demands[length] / copies
                     for length, copies in configuration
                 )
                 uses[configuration] += amount
                 for length, copies in configuration:
                     share = amount * copies / demands[length]
                     uncovered[length] -= share
-                    prices[length] *= math.exp(-_DECAY * share) * (uncovered[length] > 1e-12)
+                    prices[length] *= math.exp(-_GREEDY_DECAY * share) * (uncovered[length] > 1e-12)
     return uses
 
 
-def _dearest_configurations(prices: np.ndarray) -> Iterator[tuple[Configuration, float]]:
-    """The dearest configuration around each length, longest first, if it is near the dearest."""
+def _improved(starts: list[Counter[Configuration]], counts: np.ndarray) -> Counter[Configuration]:
+    """Revise prices and uses until some cover is provably within ``GAP`` of the least total."""
+    demands, shares = counts.tolist(), (counts > 0) * np.linspace(0, 1, len(counts))
+    best, bound, prices = min(starts, key=Counter.total), shares @ counts, shares
+    uses = Counter({each: n / len(starts) for each, n in sum(starts, Counter()).items()})
+    while counts.any():
+        values, choices = best_fillings(prices)
+        bound = max(bound, prices @ counts / values[-1])
+        if best.total() - bound <= max(GAP * bound, 0.5):
+            break
+        for each in _dearest(prices, values, choices, floor=1):
+            uses[each] = max(uses[each], _SEED * _greatest_use(each, demands))
+        uses, prices = _reweighted(uses, np.maximum(prices, GAP / 10 * shares), counts)
+        uses = Counter(
+            {each: n for each, n in uses.items() if n >= _SEED**2 * _greatest_use(each, demands)}
+        )
+        best = min(best, _completed(uses, counts), key=Counter.total)
+    return best
+
+
+def _reweighted(
+    uses: Counter[Configuration], prices: np.ndarray, counts: np.ndarray
+) -> tuple[Counter[Configuration], np.ndarray]:
+    """The mean uses and prices over a run of multiplicative steps.
+
+    Prices answer to the cover that is expected one step ahead, or the two would circle each other.
+    """
+    owners, lengths, copies = np.array(
+        [(at, *pair) for at, configuration in enumerate(uses) for pair in configuration]
+    ).T.copy()
+    parts, wanted = copies / counts[lengths], counts > 0
+    amounts = np.array(list(uses.values()), float)
+    earlier = np.bincount(lengths, amounts[owners] * parts, len(counts))
+    mean_amounts, mean_prices = np.zeros(len(uses)), np.zeros(len(counts))
+    for _ in range(_STEPS_PER_KNAPSACK):
+        profits = np.bincount(owners, prices[lengths] * copies) - 1
+        amounts = amounts * np.exp((_USE_STEP * profits).clip(-1, 1))
+        covered = np.bincount(lengths, amounts[owners] * parts, len(counts))
+        shortfalls, earlier = wanted - (2 * covered - earlier), covered
+        prices = np.minimum(prices * np.exp((_PRICE_STEP * shortfalls).clip(-1, 1)), 2)
+        mean_amounts += amounts / _STEPS_PER_KNAPSACK
+        mean_prices += prices / _STEPS_PER_KNAPSACK
+    return Counter(dict(zip(uses, mean_amounts.tolist()))), mean_prices
+
+
+def _completed(uses: Counter[Configuration], counts: np.ndarray) -> Counter[Configuration]:
+    """The uses, and sequences of a single length for whatever they leave uncovered."""
+    left, cover = counts.tolist(), uses.copy()
+    for configuration, amount in uses.items():
+        for length, copies in configuration:
+            left[length] -= amount * copies
+    for length, pieces in enumerate(left):
+        if pieces > 0:
+            copies = (len(counts) - 1) // length
+            cover[((length, copies),)] += pieces / copies
+    return cover
+
+
+def _dearest(
+    prices: np.ndarray, values: np.ndarray, choices: list[int], floor: float
+) -> Iterator[Configuration]:
+    """The dearest configuration around each length, longest first, if it is worth ``floor``."""
     capacity = len(prices) - 1
-    values, choices = best_fillings(prices)
-    floor = (1 - _SLACK) * values[capacity]
     for length in np.flatnonzero((prices > 0) & (prices + values[::-1] >= floor))[::-1].tolist():
         lengths, room = Counter([length]), capacity - length
         while choices[room]:
             lengths[choices[room]] += 1
             room -= choices[room]
-        yield _configuration(lengths), floor
+        yield _configuration(lengths)
 
 
 def best_fillings(prices: np.ndarray) -> tuple[np.ndarray, list[int]]:
@@ -86,14 +174,21 @@ def best_fillings(prices: np.ndarray) -> tuple[np.ndarray, list[int]]:
 
 
 def _rounded(uses: Counter[Configuration], counts: np.ndarray) -> Counter[Configuration]:
-    """Whole uses as far as the pieces last, and the few pieces left placed by best fit."""
+    """The nearest whole uses, and the few pieces left placed by best fit."""
+    return add_by_best_fit(*_whole_uses(uses, counts, round))
+
+
+def _whole_uses(
+    uses: Counter[Configuration], counts: np.ndarray, whole: Callable[[float], int]
+) -> tuple[Counter[Configuration], list[int]]:
+    """Whole uses as far as the pieces last, and the pieces of each length that are left."""
     left, plan = counts.tolist(), Counter()
     for configuration, amount in uses.most_common():
         available = min(left[length] // copies for length, copies in configuration)
-        plan[configuration] = min(round(amount), available)
+        plan[configuration] = min(whole(amount), available)
         for length, copies in configuration:
             left[length] -= plan[configuration] * copies
-    return add_by_best_fit(+plan, left)
+    return +plan, left
 
 
 def add_by_best_fit(plan: Counter[Configuration], counts: list[int]) -> Counter[Configuration]:
@@ -126,5 +221,9 @@ def _configuration(lengths: Counter[int]) -> Configuration:
     return tuple(sorted(lengths.items(), reverse=True))
 
 
+def _greatest_use(configuration: Configuration, counts: list[float]) -> float:
+    return min(counts[length] / copies for length, copies in configuration)
+
+
 def _tokens(configuration: Configuration) -> int:
     return sum(length * copies for length, copies in configuration)

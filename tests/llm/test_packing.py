@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortline.llm.configurations import (
+    GAP,
     add_by_best_fit,
     best_fillings,
     plan_sequences,
@@ -73,6 +74,30 @@ def test_the_program_finds_an_optimum_that_best_fit_misses():
     assert plan_sequences(counts).total() == 9_000
 
 
+@pytest.mark.parametrize(
+    "spikes, least",
+    [
+        # No two pieces of 1,100 share a sequence, and each has room for the others beside it.
+        ({1100: 60_000, 512: 60_000}, 60_000),
+        ({1100: 60_000, 512: 30_000, 680: 30_000}, 60_000),
+        # Best fit puts two pieces of 760 together, where 760 and twice 600 is better.
+        ({1100: 60_000, 760: 90_000, 600: 120_000}, 110_000),
+    ],
+)
+def test_large_groups_of_copies_are_planned_within_the_gap(spikes, least):
+    counts = np.zeros(2049, np.int64)
+    counts[list(spikes)] = list(spikes.values())
+    for plan in solve_relaxation(counts), plan_sequences(counts):
+        assert least <= round(plan.total()) <= least * (1 + GAP)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_a_plan_is_never_longer_than_best_fit(seed):
+    draw, counts = np.random.default_rng(seed), np.zeros(257, np.int64)
+    counts[draw.integers(20, 180, 6)] = draw.integers(1, 10_000, 6)
+    assert plan_sequences(counts).total() <= add_by_best_fit(Counter(), counts.tolist()).total()
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_equal_plain_tokenization(spark, name):
     mixed = ["".join(random.Random(seed).choices(FRAGMENTS, k=seed % 14)) for seed in range(1_500)]
