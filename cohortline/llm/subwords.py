@@ -9,6 +9,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 
 from cohortline.llm.arrays import byte_slices, byte_view, offsets_of, slices
 from cohortline.llm.corpus import utf8
-from cohortline.llm.piece_models import SPACE_MARKER, PieceModel
+from cohortline.llm.piece_models import BYTE, NORMAL, SPACE_MARKER, Piece, PieceModel
 from cohortline.llm.tasks import call_on_batches
 from cohortline.llm.wordwise import (
     TEXT_BYTES_AT_ONCE,
@@ -30,6 +31,7 @@ from cohortline.llm.wordwise import (
 
 _SPACE = ord(" ")
 _TOKENS_PER_CALL = 2**16
+_NOT_UTF8 = b"\xff"
 
 
 @dataclass(frozen=True)
@@ -57,9 +59,9 @@ class SubwordCodec:
     def encode_verified(self, text: Column | str) -> Column:
         """A struct of the ``ids`` and two checks of them.
 
-        ``has_parity`` says that the ``sentencepiece`` library gives the same ids, and
-        ``round_trips`` that decoding gives the text back. Where the model encodes words apart, both
-        are checked on every word of the text.
+        ``has_parity`` says that the ``sentencepiece`` library gives the same ids; where the model
+        encodes words apart, that is checked on every word of the text. ``round_trips`` says that
+        decoding the whole list of ids gives the whole text back.
         """
         fields = "ids array<int>, has_parity boolean, round_trips boolean"
         return self._encoded(text, fields, verify=True)
@@ -84,12 +86,16 @@ class SubwordCodec:
         words = _spaced_words(texts, by_word)
         encoded = memory.look_up(words.distinct, partial(self._encode_words, verify=verify))
         ids, *checks = encoded.flatten()
-        verdicts = [words.all_hold(np.asarray(check)) for check in checks]
-        return pa.StructArray.from_arrays([words.joined(ids), *verdicts], names=encoded.type.names)
+        fields = {"ids": words.joined(ids)}
+        if verify:
+            fields["has_parity"] = words.all_hold(np.asarray(checks[0]))
+            decoded = self._decode_all(fields["ids"])
+            fields["round_trips"] = pc.equal(decoded.cast(texts.type), texts)
+        return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
     def _encode_words(self, words: pa.Array, verify: bool) -> pa.StructArray:
         tokenizer, _ = _rebuilt(self.model, self.threads)
-        checks: dict[str, list[bool]] = {"has_parity": [], "round_trips": []} if verify else {}
+        checks: dict[str, list[bool]] = {"has_parity": []} if verify else {}
 
         def encode(spaced: list[str]) -> list[list[int]]:
             bare = [word[1:] for word in spaced]
@@ -97,7 +103,6 @@ class SubwordCodec:
             if verify:
                 expected = _processor(self.model).encode(bare, num_threads=self.threads)
                 checks["has_parity"] += map(eq, ids, expected)
-                checks["round_trips"] += map(eq, bare, tokenizer.decode_batch(ids))
             return ids
 
         ids = token_lists(map(encode, in_portions(words)))
@@ -105,9 +110,23 @@ class SubwordCodec:
         return pa.StructArray.from_arrays([ids, *verdicts], names=["ids", *checks])
 
     def _decode_all(self, ids: pa.Array) -> pa.Array:
+        """Join the bytes of each list's pieces, which is far cheaper than decoding one by one.
+
+        Where that is not valid UTF-8, the tokenizer decodes the list instead.
+        """
         tokenizer, _ = _rebuilt(self.model, self.threads)
-        parts = slices(ids.value_lengths().to_numpy(), _TOKENS_PER_CALL)
-        texts = (text for part in parts for text in tokenizer.decode_batch(ids[part].to_pylist()))
+        spellings, prefix = _spellings(self.model)
+        texts = []
+        for part in slices(ids.value_lengths().to_numpy(), _TOKENS_PER_CALL):
+            lists = ids[part]
+            pieces = spellings.take(lists.flatten().to_numpy().clip(max=len(spellings) - 1))
+            offsets = offsets_of(lists.value_lengths().to_numpy())
+            joined = pc.binary_join(pa.LargeListArray.from_arrays(offsets, pieces), b"")
+            for at, spelled in enumerate(joined.to_pylist()):
+                try:
+                    texts.append(spelled.decode().removeprefix(prefix).replace(SPACE_MARKER, " "))
+                except UnicodeDecodeError:
+                    texts.append(tokenizer.decode(lists[at].as_py()))
         return pa.array(texts, pa.string())
 
 
@@ -124,6 +143,22 @@ def _processor(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
 
 
+@lru_cache(maxsize=1)
+def _spellings(model: bytes) -> tuple[pa.Array, str]:
+    """The bytes of each piece, and the dummy prefix that starts a text.
+
+    Control and unknown pieces are not UTF-8, nor is a last entry that stands for ids out of range.
+    """
+
+    def spelling(piece: Piece) -> bytes:
+        if piece.kind == BYTE:
+            return bytes([int(piece.text.strip("<>"), 16)])
+        return piece.text.encode() if piece.kind == NORMAL else _NOT_UTF8
+
+    parsed = PieceModel.parse(model)
+    return pa.array([*map(spelling, parsed.pieces), _NOT_UTF8]), SPACE_MARKER * parsed.dummy_prefix
+
+
 def _spaced_words(texts: pa.Array, by_word: bool) -> Words:
     """Parts that each start with the space that the model's dummy prefix stands for.
 

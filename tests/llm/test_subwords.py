@@ -5,6 +5,7 @@ import random
 import struct
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
@@ -13,6 +14,7 @@ from cohortline.llm import piece_models as kinds
 from cohortline.llm.piece_models import PieceModel
 from cohortline.llm.queries import encode_subwords
 from cohortline.llm.subwords import SubwordCodec
+from cohortline.llm.wordwise import WordMemory, Words
 from tests.llm.texts import ODD_TEXTS, documents, prose, stored_rows
 
 FRAGMENTS = [" ", " ", "   ", "\n", "a", "b", "ab", "the", "é", "𝔘", "▁", "<s>", "<0x41>", "<unk>"]
@@ -93,6 +95,18 @@ def test_decoding_skips_what_is_not_text(spark, byte_pair_model):
     assert documents(spark, []).select(codec.encode("text")).collect() == []
 
 
+def test_ids_that_are_joined_wrongly_do_not_round_trip(byte_pair_model, monkeypatch):
+    join = Words.joined
+
+    def backwards(words, lists):
+        return pa.array([ids[::-1] for ids in join(words, lists).to_pylist()], lists.type)
+
+    monkeypatch.setattr(Words, "joined", backwards)
+    texts = pa.array([b"a b", b"a a", b""])
+    encoded = SubwordCodec(byte_pair_model)._encode_part(texts, True, WordMemory())
+    assert encoded.field("round_trips").to_pylist() == [False, True, True]
+
+
 def test_query_has_parity_and_round_trips(spark, small_dir, byte_pair_model):
     processor = SentencePieceProcessor(model_proto=byte_pair_model)
     texts = stored_rows(small_dir, "documents", "doc_id", "text")
