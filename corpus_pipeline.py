@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.llm.corpus import read_table
-from cohortline.llm.language import LanguageIdentifier, has_letter
+from cohortline.llm.language_filter import keep_identified
 from cohortline.llm.near_duplicates import NearDuplicates
 from cohortline.llm.quality import QualityClassifier
 from cohortline.llm.queries import MIN_QUALITY, packing_list, training_sequences
@@ -23,7 +23,7 @@ from cohortline.sources.scratch import output_folder, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.5
 
-# A text that costs far more than its raw bytes, even in its best language, is in none of them.
+# The ceiling for the shortest texts. Longer ones meet a lower limit that their language sets.
 MAX_BITS_PER_BYTE = 12
 
 
@@ -41,12 +41,7 @@ def drop_unidentified_language(spark: SparkSession, docs: DataFrame, sf_dir: str
 
     Null texts and texts without a letter go. If no row names a language, all others stay.
     """
-    identifier = LanguageIdentifier.fit(docs)
-    if not identifier.trees:
-        return docs.where(has_letter("text"))
-    found = identifier.identify("text")
-    is_compressed = found["bits_per_byte"] < MAX_BITS_PER_BYTE
-    return docs.where((found["score"] >= MIN_LANGUAGE_SCORE) & is_compressed)
+    return keep_identified(docs, MIN_LANGUAGE_SCORE, MAX_BITS_PER_BYTE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

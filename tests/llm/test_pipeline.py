@@ -4,9 +4,10 @@ import zlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.texts import ODD_TEXTS, documents, stored_rows
+from tests.llm.texts import ODD_TEXTS, documents, prose, stored_rows
 from tests.support.compare import assert_rows
 
 CLASHING = ("score", "label", "spans", "row", "component_id", "length")
@@ -64,3 +65,12 @@ def test_texts_in_no_learned_language_are_dropped(spark, small_dir):
     others = documents(spark, [(-1, "日本語の文章です"), (-2, "Это русский текст"), (-3, "12 34")])
     docs = known.unionByName(others, allowMissingColumns=True)
     assert_rows(corpus_pipeline.drop_unidentified_language(spark, docs, small_dir), known)
+
+
+def test_foreign_texts_in_a_known_script_are_dropped_whatever_their_label(spark, small_dir):
+    known = spark.read.parquet(f"{small_dir}/documents.parquet")
+    # Made-up languages in Latin letters: one text is wrongly labelled, the other not at all.
+    others = documents(spark, [(-1, prose(1, 300, ("zhu", "qi", "ww", "by"))), (-2, prose(2, 300))])
+    others = others.withColumn("lang", F.when(F.col("doc_id") == -1, "en"))
+    docs = known.unionByName(others, allowMissingColumns=True)
+    assert_rows(corpus_pipeline.drop_unidentified_language(spark, docs, small_dir), known)
