@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 from cohortline.llm.arrays import GOLDEN_GAMMA, decoded, mix, starts_run
 from cohortline.llm.corpus import utf8
 from cohortline.llm.tasks import call_on_batches
-from cohortline.llm.training import FOLDS, PlattScaling, fold_of, labelled_sample
+from cohortline.llm.training import FOLDS, PlattScaling, class_sizes, fold_of, labelled_sample
 
 FEATURES = 2**20
 
@@ -129,7 +129,8 @@ class QualityClassifier:
         """Learn from the ``text`` of the documents that ``labels`` marks 0 or 1 by ``doc_id``.
 
         Each class gives about ``max_examples`` whole texts and ``max_bytes`` at most; see
-        ``labelled_sample`` for odd rows. Scores are calibrated on cross-validated margins. Without
+        ``labelled_sample`` for odd rows. Scores are calibrated on cross-validated margins, with
+        each class weighted up to all its labelled documents, so sampling keeps their odds. Without
         labels every text scores one half, and with one class only they all score on its side.
         """
         texts, classes = labelled_sample(docs, labels, label, max_examples, max_bytes)
@@ -139,7 +140,8 @@ class QualityClassifier:
             seen = folds != fold
             model = NaiveBayesSvm.fit(list(compress(features, seen)), classes[seen], cost)
             margins[~seen] = [model.margin(each) for each in compress(features, ~seen)]
-        scaling = PlattScaling.fit(margins, classes, counts=np.ones(len(texts)))
+        stands_for = class_sizes(docs, labels, label)[classes] / np.bincount(classes)[classes]
+        scaling = PlattScaling.fit(margins, classes, counts=stands_for)
         return cls(NaiveBayesSvm.fit(features, classes, cost), scaling)
 
     def score(self, text: Column | str) -> Column:

@@ -54,6 +54,12 @@ def labelled_sample(
     return list(decoded(sample["text"])), sample["label"].to_numpy()
 
 
+def class_sizes(docs: DataFrame, labels: DataFrame, label: str) -> np.ndarray:
+    """How many documents are labelled 0 and 1: those that ``labelled_sample`` draws from."""
+    known = known_labels(labels, label).join(docs.select("doc_id"), "doc_id", "semi")
+    return np.array(known.agg(*(F.count_if(F.col("label") == each) for each in (0, 1))).first())
+
+
 def fold_of(text: str) -> int:
     """A text's fold in cross-validation. A model fitted on the other folds has never seen it."""
     return xxh3_64_intdigest(text) % FOLDS

@@ -93,6 +93,16 @@ def test_training_sample_is_bounded_per_class(spark):
         assert 150 < common < 250 and rare == 20
 
 
+@pytest.mark.parametrize("bound", [{"max_examples": 150}, {"max_bytes": 20_000}])
+def test_sampling_keeps_the_odds_of_the_quality_classes(spark, bound):
+    # The texts say nothing about the labels, so a score can only be the share of good ones.
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(1_700)])
+    marks = labels(spark, [(n, int(n >= 0 and n % 7 > 0)) for n in range(-500, 1_400)])
+    score = QualityClassifier.fit(docs, marks, "mark", **bound).score("text")
+    unseen = docs.where(F.col("doc_id") >= 1_400)
+    assert unseen.agg(F.mean(score)).first()[0] == pytest.approx(6 / 7, abs=0.03)
+
+
 @pytest.mark.parametrize("fit", FITS)
 def test_odd_rows(spark, fit):
     rows = [(n, marked(n) if n % 2 else prose(n, 20)) for n in range(80)]
