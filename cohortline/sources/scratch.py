@@ -42,9 +42,7 @@ def output_folder(spark: SparkSession) -> str:
 
 def temporary_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts until the enclosing ``scratch_scope`` or application ends."""
-    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/cohortline/work")
-    _FOLDERS_IN_SCOPE.get([]).append(folder)
-    return folder.location
+    return _new_folder(spark).location
 
 
 @contextmanager
@@ -75,6 +73,28 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if folder.size() <= MAX_BROADCAST_BYTES else stored
 
 
+class Relay:
+    """Materializes the passes of a loop, and discards each as soon as the next is written."""
+
+    def __init__(self) -> None:
+        self._last: TemporaryFolder | None = None
+
+    def hand_on(self, rows: DataFrame) -> DataFrame:
+        """As ``materialize``. What the previous call returned cannot be read afterwards."""
+        folder = _new_folder(rows.sparkSession)
+        stored = _write_and_read(rows, f"{folder.location}/rows")
+        if self._last:
+            self._last.discard()
+        self._last = folder
+        return stored
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/cohortline/work")
+    _FOLDERS_IN_SCOPE.get([]).append(folder)
+    return folder
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
