@@ -63,6 +63,13 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def padded_matrix(lists: pa.Array, kind: type, width: int) -> np.ndarray:
+    """Lists of numbers without nulls as the rows of a matrix, filled up with zeros."""
+    matrix = np.zeros((len(lists), width), kind)
+    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten()
+    return matrix
+
+
 def byte_slices(values: pa.Array, limit: int) -> Iterator[slice]:
     """Slices of about ``limit`` bytes. No value is ever cut."""
     return slices(np.diff(byte_view(values)[1]), limit)

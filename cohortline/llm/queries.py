@@ -1,5 +1,6 @@
 """Ready-made queries: each applies one operator to a whole table in a folder."""
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,15 +8,18 @@ from pyspark.sql import functions as F
 
 from cohortline.llm.corpus import read_table
 from cohortline.llm.language import LanguageIdentifier
+from cohortline.llm.line_index import LineIndex
 from cohortline.llm.near_duplicates import NearDuplicates
 from cohortline.llm.packing import assemble_sequences, cut_into_pieces, pack
 from cohortline.llm.quality import QualityClassifier
+from cohortline.llm.quantization import MAX_ERROR, ProductQuantizer
 from cohortline.llm.repeats import RepeatedPassages
 from cohortline.llm.search import ExactSearch
 from cohortline.llm.subwords import SubwordCodec
 from cohortline.llm.toxicity import ToxicityClassifier
 from cohortline.llm.warc import WarcArchive, resolve_revisits
-from cohortline.sources.scratch import output_folder
+from cohortline.operators.skew import lookup
+from cohortline.sources.scratch import broadcast_if_small, output_folder, temporary_folder
 
 MIN_QUALITY = 0.3
 SEQUENCE_TOKENS = 2048
@@ -79,12 +83,7 @@ def encode_subwords(
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest inner product in 1/256 steps."""
-
-    def in_steps(value: Column) -> Column:
-        return F.when(F.abs(value) < float("inf"), F.floor(256 * value.cast("double")))
-
-    vectors = read_table(spark, data_dir, "embeddings")
-    vectors = vectors.withColumn("embedding", F.transform("embedding", in_steps))
+    vectors = _integer_embeddings(spark, data_dir)
     return ExactSearch(k=5).search(vectors.where(F.col("vec_id") % 50 == 0), vectors)
 
 
@@ -147,6 +146,49 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 
+def drop_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the lines that ten documents or more share, and account for what each one loses."""
+    docs = read_table(spark, data_dir, "documents")
+    index = LineIndex(min_documents=10).insert(docs, temporary_folder(spark))
+    return index.cut(docs).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped").cast("long").alias("n_dropped"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code every vector in 16 bytes, with its squared error in 1/256 steps and that of its label.
+
+    Rows without a label count as having the same one.
+    """
+    quantizer = ProductQuantizer(parts=16, entries=64, rounds=2)
+    compression = quantizer.compress(_integer_embeddings(spark, data_dir), carry=["label"])
+    # Inside a struct, a null label joins like any other.
+    codes = compression.codes.withColumn("label", F.struct("label"))
+    total = F.least(F.sum(F.col("error").cast("decimal(38, 0)")), F.lit(MAX_ERROR)).cast("long")
+    totals = broadcast_if_small(codes.groupBy("label").agg(total.alias("label_error")))
+    entries = ",".join(map(str, compression.codebooks.ravel().tolist()))
+    return lookup(codes, totals, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def _integer_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vectors in steps of 1/256, rounded down. A component that is not finite becomes null."""
+
+    def in_steps(value: Column) -> Column:
+        return F.when(F.abs(value) < float("inf"), F.floor(256 * value.cast("double")))
+
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vectors.withColumn("embedding", F.transform("embedding", in_steps))
+
+
 def _token_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer = _tokenizer_file(tokenizer_dir, "byte_bpe_50k.json")
     return cut_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0)

@@ -3,11 +3,14 @@
 import random
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.definitions import sql_definition
+
 SYLLABLES = ("ka", "lo", "mi", "ren", "tu", "sa", "é", "ñor", "vex", "pli", "do", "an")
 
 ODD_TEXTS = [None, "", " \t\r\n", "x", "12 345 !?", "日本語の文章 🙂", "a\x00b", "two  spaces  "]
@@ -34,3 +37,10 @@ def stored_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of a Parquet table, read without Spark."""
     table = pq.read_table(f"{data_dir}/{name}.parquet").select(columns)
     return list(zip(*table.to_pydict().values()))
+
+
+def defined_rows(data_dir: str, table: str, definition: str) -> list[tuple]:
+    """What a SQL definition returns for a table in a folder, according to DuckDB."""
+    connection = duckdb.connect()
+    connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    return connection.sql(sql_definition(definition)).fetchall()
