@@ -16,6 +16,9 @@ UNCHANGED = "unchanged"
 KEPT = "kept"
 REFUSED = "refused"
 
+# The change types whose numbers a write reports.
+COUNTED = (INSERTED, UPDATED, REFUSED)
+
 
 class ConflictingRowsError(ValueError):
     """A batch holds differing rows for one key, or a row without a key."""
@@ -30,7 +33,7 @@ def count_changes(labelled: DataFrame) -> dict[str, int]:
 
 def refuse_conflicts(counts: Mapping[str, int]) -> None:
     """Raise if the numbers of rows by change type include refused ones."""
-    if REFUSED in counts:
+    if counts.get(REFUSED):
         raise ConflictingRowsError(f"{counts[REFUSED]} keys are null or have differing rows")
 
 
@@ -78,14 +81,19 @@ def merge_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataF
     )
 
 
-def changed_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def changed_rows(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], buckets: int | None = None
+) -> DataFrame:
     """The rows of a batch that the table lacks or holds otherwise, labelled inserted or updated.
 
     Identical rows count once. A key that has a null part or differing rows is labelled refused.
+    If the table has so many ``buckets`` by its key, the batch is sent to those.
     """
     values = _values(stored, key)
     old = stored.select(*key, values.alias(OLD_VALUES))
     new = batch.groupBy(*key).agg(F.min(values).alias("_new"), F.max(values).alias("_rival"))
+    if buckets:
+        new = new.repartition(buckets, *key)
     has_null_key = F.array_contains(F.array(*[F.isnull(part) for part in key]), True)
     label = first_label(
         {
@@ -120,10 +128,13 @@ def changed_values(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
     )
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """For each key, the row with the greatest ``order``, found by partial aggregation."""
-    latest = rows.groupBy(*key).agg(F.max_by(_values(rows, key), order).alias("_last"))
-    return latest.select(*key, "_last.*").select(rows.columns)
+def without_superseded(
+    rows: DataFrame, updates: DataFrame, key: Sequence[str], order: str
+) -> DataFrame:
+    """The rows whose key has no update of a greater ``order``. They keep their partitioning."""
+    newer = updates.select([F.col(name).alias(f"_newer_{name}") for name in (*key, order)])
+    same_key = [F.col(name) == F.col(f"_newer_{name}") for name in key]
+    return rows.join(newer, [*same_key, F.col(order) < F.col(f"_newer_{order}")], "left_anti")
 
 
 def _values(rows: DataFrame, key: Sequence[str]) -> Column:

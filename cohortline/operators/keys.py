@@ -1,55 +1,88 @@
-"""Narrowing large tables to the keys that a small change names."""
+"""Narrowing large tables to the keys that a change names.
 
-from pyspark.sql import Column, DataFrame
+Any number of keys is described by a few ranges: they are sorted, and cut at their widest gaps. The
+ranges reach the scan, where Parquet skips the files, row groups and pages outside them. So a table
+in about the keys' order is read in proportion to the stretches that they occupy. A join with the
+keys then drops the other rows of those stretches.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortline.functions.columns import ColumnOrName, as_column
 from cohortline.sources.scratch import broadcast_if_small
 
-# Up to this many keys are spelled out in a filter, which lets a scan skip pages or use an index.
-_LISTED_KEYS = 200
-
-# Spark hands a list of up to ten values to Parquet one by one, but a longer one only as a range.
-_KEYS_PER_LIST = 10
+# More ranges would fit scattered keys better, but their filter would be too long to be compiled.
+MAX_RANGES = 48
 
 _KEY = "_wanted_key"
 
 
-def part_of(key: ColumnOrName, parts: int) -> Column:
-    """Which of so many parts of a table holds a key."""
-    return F.pmod(F.hash(key), F.lit(parts))
-
-
 class KeySet:
-    """The distinct values of a one-column table, however many. Null is a value like any other."""
+    """The distinct values of a one-column table, however many. Null is none, and matches nothing.
+
+    ``ranges`` holds the first and last key of each of up to ``MAX_RANGES`` stretches, in order.
+    """
 
     def __init__(self, values: DataFrame):
-        self._keys = broadcast_if_small(values.toDF(_KEY).distinct())
-        some = [key for (key,) in self._keys.take(_LISTED_KEYS + 1)]
-        self._listed = some if len(some) <= _LISTED_KEYS else None
-        self._parts: dict[int, set[int]] = {}
+        self._keys = broadcast_if_small(values.toDF(_KEY).dropna().distinct())
+        self.ranges = _cut_at_widest_gaps(self._keys)
+        self._filters: dict[str, Column] = {}
 
     def as_table(self, name: str) -> DataFrame:
         """The keys, in a column of that name."""
         return self._keys.toDF(name)
 
-    def narrow(self, rows: DataFrame, key: ColumnOrName) -> DataFrame:
+    def around(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows within the ranges: all that have one of the keys, and maybe some between."""
+        if column not in self._filters:
+            self._filters[column] = _is_within(F.col(column), self.ranges)
+        return rows.where(self._filters[column])
+
+    def matching(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows that have one of the keys, without any help for the scan."""
+        return rows.join(self._keys, F.col(column) == F.col(_KEY), "left_semi")
+
+    def narrow(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows that have one of the keys."""
-        key = as_column(key)
-        if self._listed is None:
-            return rows.join(self._keys, key.eqNullSafe(F.col(_KEY)), "left_semi")
-        is_listed = _is_among(key, [each for each in self._listed if each is not None])
-        return rows.where(is_listed | key.isNull() if None in self._listed else is_listed)
-
-    def parts(self, parts: int) -> set[int]:
-        """Which of so many parts of a table can hold the keys."""
-        if parts not in self._parts:
-            numbers = self._keys.select(part_of(_KEY, parts)).distinct()
-            self._parts[parts] = {number for (number,) in numbers.collect()}
-        return self._parts[parts]
-
-
-def _is_among(key: Column, values: list) -> Column:
-    if len(values) <= _KEYS_PER_LIST:
-        return key.isin(values) if values else F.lit(False)
-    return _is_among(key, values[::2]) | _is_among(key, values[1::2])
+        return self.matching(self.around(rows, column), column)
+
+
+def _cut_at_widest_gaps(keys: DataFrame) -> list[tuple]:
+    """Each cut opens a range and closes one. That before a slice's first key closes its last."""
+    slices = min(max(len(keys.inputFiles()), 1), MAX_RANGES // 2)
+    sliced = keys.repartitionByRange(slices, _KEY).withColumn("slice", F.spark_partition_id())
+    whole_slice = Window.partitionBy("slice")
+    gaps = sliced.select(
+        F.lag(_KEY).over(whole_slice.orderBy(_KEY)).alias("before"),
+        F.col(_KEY).alias("after"),
+        F.max(_KEY).over(whole_slice).alias("last"),
+    )
+    widest = gaps.orderBy(F.when(F.isnotnull("before"), _closeness("before", "after")), "after")
+    cuts = widest.select("after", F.coalesce("before", "last")).take(MAX_RANGES)
+    return list(zip(*map(sorted, zip(*cuts))))
+
+
+def _closeness(lesser: str, greater: str) -> Column:
+    """Two ids are the closer the later they first differ, and the less they do there."""
+    one, other = (F.col(name).cast("string") for name in (lesser, greater))
+    places = F.sequence(F.lit(1), F.length(other))
+    agreeing = F.transform(places, lambda at: F.startswith(one, F.left(other, at)))
+    parting = F.array_position(agreeing, False).cast("int")
+    return F.struct(parting, F.ascii(F.substr(one, parting)) - F.ascii(F.substr(other, parting)))
+
+
+def _is_within(key: Column, ranges: Sequence[tuple]) -> Column:
+    if not ranges:
+        return F.lit(False)
+    return (key >= ranges[0][0]) & (key <= ranges[-1][1]) & _is_in_no_gap(key, ranges)
+
+
+def _is_in_no_gap(key: Column, ranges: Sequence[tuple]) -> Column:
+    """A binary search spelled out in comparisons, which Parquet's statistics can answer as well."""
+    if len(ranges) == 1:
+        return F.lit(True)
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    below, above = key <= lower[-1][1], key >= upper[0][0]
+    return (below & _is_in_no_gap(key, lower)) | (above & _is_in_no_gap(key, upper))

@@ -20,8 +20,12 @@ def best_anchor() -> Column:
 
 
 def repair_anchors(study: Study) -> DataFrame:
-    """The master list with known accrual anchors copied in, rows labelled."""
+    """The master list with known accrual anchors copied in, rows labelled.
+
+    ``is_reported`` says whether the accrual feed gives the participant an anchor.
+    """
     both = study.participants.join(accrual_anchors(study), "participant_id", "left")
+    both = both.withColumn("is_reported", F.isnotnull("accrual_anchor"))
     return update_columns(both, {"anchor_date": best_anchor()}).drop("accrual_anchor")
 
 

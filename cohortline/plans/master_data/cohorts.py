@@ -18,16 +18,18 @@ from cohortline.vocabulary import NO_COHORT
 def apply_accrual_cohorts(study: Study, people: Groups) -> DataFrame:
     """Submitted visits with the participant's latest accrual cohort copied in, rows labelled.
 
-    The classification follows only where the cohort itself changes.
+    The classification follows only where the cohort itself changes. ``is_reported`` says whether
+    the accrual feed gives the participant a cohort.
     """
     latest = F.max(F.struct("visit_number", "cohort", "site_cohort")).alias("reported")
     cohorts = study.accrual_visits.where(names_a_cohort()).groupBy("participant_id").agg(latest)
     visits = people.lookup(study.submitted_visits, cohorts, "left")
+    visits = visits.withColumn("is_reported", F.isnotnull("reported"))
     values = {
         "cohort": F.col("reported.cohort"),
         "classification": or_else("reported.site_cohort", NO_COHORT),
     }
-    is_outdated = F.col("reported").isNotNull() & differs("cohort", "reported.cohort")
+    is_outdated = F.col("is_reported") & differs("cohort", "reported.cohort")
     return update_columns(visits, values, where=is_outdated).drop("reported")
 
 

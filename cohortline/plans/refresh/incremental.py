@@ -39,7 +39,7 @@ SOURCE_PROGRESS = TableSchema(
     key=("portion", "table_name"),
 )
 
-_BUILDS = {TIMELINE.name: build_timeline, SAMPLE_COLLECTION.name: build_sample_collection}
+BUILDS = {TIMELINE.name: build_timeline, SAMPLE_COLLECTION.name: build_sample_collection}
 
 
 def results_to_keep(store: Store, wanted: Sequence[TableSchema]) -> list[TableSchema]:
@@ -63,7 +63,7 @@ def upsert_results(
     study = probed_once(study, EVENT_TABLES)
 
     def upsert(schema: TableSchema) -> None:
-        store.table(schema).upsert(_BUILDS[schema.name](study), notes, scope)
+        store.table(schema).upsert(BUILDS[schema.name](study), notes, scope)
 
     run_together(store.spark, [partial(upsert, schema) for schema in results])
 
@@ -77,18 +77,19 @@ def refresh_incrementally(
     """Rebuild everyone whom a new row reaches, also through their samples, and return their ids.
 
     Progress is noted after the results are published, so a stopped run loses nothing. The first
-    call on a store rebuilds everyone, and a call without new rows writes nothing.
+    call on a store rebuilds everyone, as does one that wants a result which the store lacks. Apart
+    from those, a call without new rows writes nothing.
     """
     results, progress = results_to_keep(store, wanted), store.table(SOURCE_PROGRESS)
     sources = {name: study.table(name) for name in sources_of(results)}
     states = stack(_portion_states(name, rows) for name, rows in sources.items())
     changed = materialize(changed_rows(progress.read(), states, SOURCE_PROGRESS.key))
     firsts = dict(changed.groupBy("table_name").agg(F.min("portion")).collect())
-    if not firsts:
-        return TIMELINE.empty(store.spark).select("participant_id")
-    if progress.latest().number == 0:
+    if not all(table.latest().number for table in (progress, *map(store.table, results))):
         upsert_results(study, store, results, notes)
         rebuilt = store.table(results[0]).read().select("participant_id").distinct()
+    elif not firsts:
+        return TIMELINE.empty(store.spark).select("participant_id")
     else:
         news = {name: _rows_in(name, sources[name], changed, firsts[name]) for name in firsts}
         people = owners_of(scanning(study), news)

@@ -71,10 +71,12 @@ def refresh(study: Study, store: Store, resume: bool = False) -> DataFrame:
     right as long as the input has not changed since.
     """
     summary = store.table(RUN_SUMMARY)
-    run = _Run(store, summary.latest().number + 1, resume)
+    number = summary.latest().notes.get("run_number", 0) + 1
+    run = _Run(store, number, resume)
     with scratch_scope():
         run.attempt(ALL, partial(run.store_tables, study))
-    version = summary.append(RUN_SUMMARY.from_records(store.spark, run.outcomes()))
+    outcomes = RUN_SUMMARY.from_records(store.spark, run.outcomes())
+    version = summary.put(outcomes, {"run_number": number})
     if run.errors:
         raise RefreshError(run.errors) from next(iter(run.errors.values()))
     return summary.written_rows(version).drop("status", "error_text", "run_failed")

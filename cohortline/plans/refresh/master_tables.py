@@ -3,6 +3,10 @@
 A stored row differs from its delivered row either because it was repaired, or because the source
 has since been corrected. To tell which, each is stored with a digest of the row as delivered. While
 that digest holds, the stored row stands; otherwise the delivered row takes over and is repaired.
+
+A repair lasts only as long as its cause. Once the accrual feed gives a participant no anchor or no
+cohort any more, the row is as delivered again. So the results never depend on earlier runs, and
+equal those of a direct build or an increment.
 """
 
 from dataclasses import replace
@@ -25,7 +29,7 @@ _DIGEST = "delivered_digest"
 def with_earlier_repairs(delivered: Study, store: Store) -> Study:
     """The study with its master tables as stored, plus what was delivered or corrected since."""
     merged = {
-        schema.name: _merge(schema, _stored_table(store, schema), delivered.table(schema.name))
+        schema.name: _merge(schema, store.table(with_digest(schema)), delivered.table(schema.name))
         for schema in MASTER_TABLES
     }
     return delivered.with_tables(**merged)
@@ -43,12 +47,24 @@ def store_changes(merged: Study, store: Store, schema: TableSchema, notes: Notes
             UNCHANGED: F.col("is_fresh"),
         }
     )
-    labelled = schema.conform(REPAIRS[schema.name](merged), _DIGEST, label.alias(CHANGE_TYPE))
-    return _stored_table(store, schema).put(labelled.dropna(subset=CHANGE_TYPE), notes)
+    repaired = _without_lapsed_repairs(schema, REPAIRS[schema.name](merged))
+    labelled = schema.conform(repaired, _DIGEST, "was_stored", label.alias(CHANGE_TYPE))
+    table = store.table(with_digest(schema))
+    return table.put(labelled.dropna(subset=CHANGE_TYPE), notes, ~or_else("was_stored", False))
+
+
+def with_digest(schema: TableSchema) -> TableSchema:
+    """A master table as it is stored."""
+    return replace(schema, columns={**schema.columns, _DIGEST: "bigint"})
 
 
-def _stored_table(store: Store, schema: TableSchema) -> StoredTable:
-    return store.table(replace(schema, columns={**schema.columns, _DIGEST: "bigint"}))
+def _without_lapsed_repairs(schema: TableSchema, repaired: DataFrame) -> DataFrame:
+    """Offsets have no such repairs: they are derived afresh, and unused without a visit."""
+    if schema is VISIT_OFFSETS:
+        return repaired
+    has_lapsed = ~F.col("is_reported") & F.isnotnull("delivered")
+    row = F.when(has_lapsed, F.col("delivered")).otherwise(F.struct(*schema.columns))
+    return repaired.withColumns({name: row[name] for name in schema.columns})
 
 
 def _merge(schema: TableSchema, table: StoredTable, delivered: DataFrame) -> DataFrame:
@@ -58,14 +74,17 @@ def _merge(schema: TableSchema, table: StoredTable, delivered: DataFrame) -> Dat
     digest = F.xxhash64(*schema.columns, *map(F.isnull, schema.columns))
     old = table.read().select(*key, row.alias("stored"), F.col(_DIGEST).alias("known_digest"))
     new = schema.conform(delivered).select(*key, row.alias("delivered"), digest.alias(_DIGEST))
-    is_fresh = F.isnotnull("delivered") & differs(_DIGEST, "known_digest")
+    is_current = F.isnotnull("delivered")
     if "loaded_at" in schema.columns:
         # A stream may have stored a later upload of the row than the source shows yet.
-        is_fresh &= or_else(F.col("delivered.loaded_at") >= F.col("stored.loaded_at"), True)
+        is_current &= or_else(F.col("delivered.loaded_at") >= F.col("stored.loaded_at"), True)
+    is_fresh = is_current & differs(_DIGEST, "known_digest")
     merged = old.join(new, key, "full").select(
         F.when(is_fresh, F.col("delivered")).otherwise(F.col("stored")).alias("row"),
         F.coalesce(_DIGEST, "known_digest").alias(_DIGEST),
         F.coalesce("stored", "delivered").alias("before"),
+        F.when(is_current, F.col("delivered")).alias("delivered"),
+        F.isnotnull("stored").alias("was_stored"),
         is_fresh.alias("is_fresh"),
     )
-    return merged.select("row.*", _DIGEST, "before", "is_fresh")
+    return merged.select("row.*", "*").drop("row")

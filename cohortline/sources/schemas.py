@@ -19,9 +19,14 @@ class TableSchema:
     key: tuple[str, ...] = ()
     looked_up_by: str | None = None
 
+    @property
+    def arranged_by(self) -> tuple[str, ...]:
+        """The columns by which a store buckets and sorts the table, if any."""
+        return self.key or ((self.looked_up_by,) if self.looked_up_by else ())
+
     @property
     def lookup_column(self) -> str | None:
-        """The column by which a store arranges the table, if any: the first of its key."""
+        """The column by whose values stored rows can be found cheaply, if any."""
         return self.key[0] if self.key else self.looked_up_by
 
     @property
@@ -89,6 +94,7 @@ ACCRUAL_VISITS = TableSchema(
         "pbmc_plan_text": "string",
         "loaded_at": "timestamp_ntz",
     },
+    looked_up_by="participant_id",
 )
 SUBMITTED_DOSES = TableSchema(
     "submitted_doses",
@@ -100,6 +106,7 @@ SUBMITTED_DOSES = TableSchema(
         "dose_comment": "string",
         "loaded_at": "timestamp_ntz",
     },
+    looked_up_by="participant_id",
 )
 ACCRUAL_DOSES = TableSchema(
     "accrual_doses",
@@ -111,6 +118,7 @@ ACCRUAL_DOSES = TableSchema(
         "study_day_text": "string",
         "loaded_at": "timestamp_ntz",
     },
+    looked_up_by="participant_id",
 )
 TEST_REPORTS = TableSchema(
     "test_reports",
@@ -121,6 +129,7 @@ TEST_REPORTS = TableSchema(
         "raw_day_text": "string",
         "loaded_at": "timestamp_ntz",
     },
+    looked_up_by="visit_id",
 )
 BIOSPECIMENS = TableSchema(
     "biospecimens",

@@ -3,11 +3,12 @@
 Plain Parquet can be neither updated nor safely overwritten while it is read. So every write goes
 to a new folder, and a small version file, created last, lists the folders that make up the table::
 
-    <store>/<table>/data/<id>/part=7/    one part of a full copy, or of what one upsert changed
+    <store>/<table>/data/<id>/      a full copy, or what one write changed
     <store>/<table>/versions/3.json
 
-A table is dealt into parts by a hash of its lookup column, and sorted by that column within each.
-Reading or changing some keys therefore opens only their parts, and only such parts get rewritten.
+Each folder is a Spark bucketed table. Its buckets, the table's parts, go by a hash of the whole
+key, so none is heavy, and a join on the key leaves the stored rows where they are. Each is sorted
+by key, so reading some keys skips the pages of the others. Only parts that change get rewritten.
 
 A write that stops halfway has no version file and is never seen. Nothing is deleted, so earlier
 versions stay readable. A table takes one writer at a time.
@@ -23,13 +24,14 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.operators import changes
 from cohortline.operators.changes import CHANGE_TYPE, OLD_VALUES
-from cohortline.operators.frames import shuffle_partitions, stack
-from cohortline.operators.keys import KeySet, part_of
+from cohortline.operators.frames import stack
+from cohortline.operators.keys import KeySet
+from cohortline.sources.buckets import Buckets
 from cohortline.sources.files import SharedPath
 from cohortline.sources.schemas import TableSchema
 from cohortline.sources.scratch import output_folder
@@ -45,13 +47,10 @@ MAX_PATCHES = 8
 # The column with the number of the version that last wrote a row.
 WRITTEN_IN = "written_in"
 
-_PART = "part"
+# The note with the number of the last batch that a stream has published.
+LAST_BATCH = "batch_id"
 
-# Set on a row that only hides its key's earlier rows. Rewriting their part drops them all.
-_IS_REMOVED = "is_removed"
-
-# A lookup reads whole Parquet pages, so they are kept short.
-_WRITE_OPTIONS = {"parquet.page.row.count.limit": "1000"}
+_IS_NEW = "_is_new"
 
 Notes = Mapping[str, object]
 Gate = Callable[[TableSchema, DataFrame], None]
@@ -61,15 +60,17 @@ Gate = Callable[[TableSchema, DataFrame], None]
 class Version:
     """A published state of a table. Number 0 is the empty table before the first write.
 
-    ``folders`` make up the table, later ones overriding earlier ones; each comes with those of its
-    parts that still count. ``written`` is the folder that this version added, ``columns`` its
-    schema, and ``counts`` gives its rows by change type. ``rows`` is the table's size, where that
-    is known without counting. ``notes`` are the writer's own; they are published with the rows, so
-    they can record how far a job has come.
+    The table has so many ``parts``, if it is ``bucketed_by`` any columns, and else one. ``folders``
+    make it up, later ones overriding earlier ones; each comes with those of its parts that still
+    count. ``written`` is the folder that this version added, ``columns`` its schema, and ``counts``
+    gives its rows by change type. ``rows`` is the table's size, where that is known without
+    counting. ``notes`` are the writer's own; they are published with the rows, so they can record
+    how far a job has come.
     """
 
     number: int = 0
     parts: int = 0
+    bucketed_by: Sequence[str] = ()
     folders: Mapping[str, Sequence[int]] = field(default_factory=dict)
     written: str | None = None
     columns: str | None = None
@@ -77,6 +78,11 @@ class Version:
     rows: int | None = 0
     notes: Notes = field(default_factory=dict)
 
+    @property
+    def buckets(self) -> Buckets:
+        """How the rows are dealt into parts."""
+        return Buckets(self.bucketed_by, self.parts)
+
     @property
     def inserted(self) -> int:
         """The number of keys that the write added."""
@@ -92,9 +98,17 @@ class Version:
         kept = {name: [n for n in held if n in parts] for name, held in self.folders.items()}
         return replace(self, folders={name: held for name, held in kept.items() if held})
 
-    def on_top_of(self, earlier: Version, rows: int | None) -> Version:
-        """This version's folders added to those of another, which makes a table of ``rows``."""
-        return replace(self, folders={**earlier.folders, **self.folders}, rows=rows)
+    def patches(self) -> dict[str, list[int]]:
+        """The folders with those of their parts that lie on top of an earlier folder's."""
+        covered, on_top = set(), {}
+        for name, held in self.folders.items():
+            on_top[name] = sorted(covered.intersection(held))
+            covered.update(held)
+        return {name: held for name, held in on_top.items() if held}
+
+    def with_folder(self, folder: str, parts: Collection[int]) -> Version:
+        """This version with some parts of another folder on top."""
+        return replace(self, folders={**self.folders, folder: sorted(parts)}) if parts else self
 
 
 class Store:
@@ -153,7 +167,7 @@ class StoredTable:
     ) -> DataFrame:
         """As ``read``, with the number of the version that last wrote each row."""
         rows = self._last_written(version or self.latest(), among)
-        return rows.where(F.isnull(_IS_REMOVED)).drop(_IS_REMOVED)
+        return among.matching(rows, self.schema.lookup_column) if among else rows
 
     def count(self, version: Version) -> int:
         """The number of rows in a version."""
@@ -161,7 +175,7 @@ class StoredTable:
 
     def written_rows(self, version: Version) -> DataFrame:
         """The rows that a version wrote, with any change labels and old values they carried."""
-        return self._scan([self.data_folder(version.written)], version.columns).drop(_PART)
+        return self.spark.read.schema(version.columns).parquet(self.data_folder(version.written))
 
     def read_with_changes(self, upsert: Version) -> DataFrame:
         """The whole table after an upsert, each row labelled inserted, updated or unchanged."""
@@ -174,7 +188,8 @@ class StoredTable:
         self, rows: DataFrame, notes: Notes | None = None, partition_by: Sequence[str] = ()
     ) -> Version:
         """Publish the rows as the table's whole content."""
-        afresh = replace(self.latest(), parts=0)
+        afresh = self._emptied(self.latest())
+        rows = afresh.buckets.gather(self._conformed(rows, is_new=F.lit(True)))
         return self._publish(self._write(afresh, rows, notes, partition_by))
 
     def upsert(
@@ -185,32 +200,27 @@ class StoredTable:
         A batch with conflicting rows for one key is refused whole. ``scope`` holds lookup values to
         which the batch is confined, which spares reading the other stored rows.
         """
-        current = self.latest()
-        stored = self.read(current, scope)
-        different = changes.changed_rows(stored, self.schema.conform(batch), self.schema.key)
-        draft = self._write(current, different, notes)
-        rows = None if current.rows is None else current.rows + draft.inserted
-        return self._publish(self._compacted(draft.on_top_of(current, rows)))
+        current, key = self._current(), self.schema.key
+        stored = self._last_written(current, scope).drop(WRITTEN_IN)
+        # The batch is shuffled once, to the stored parts. There it is compared and written.
+        different = changes.changed_rows(stored, self.schema.conform(batch), key, current.parts)
+        rows = self._conformed(different, is_new=F.col(CHANGE_TYPE) == changes.INSERTED)
+        return self._publish(self._compacted(self._write(current, rows, notes)))
 
     def put(
-        self, rows: DataFrame, notes: Notes | None = None, removed: DataFrame | None = None
+        self, rows: DataFrame, notes: Notes | None = None, is_new: Column | None = None
     ) -> Version:
         """Set the rows of some keys, one row each, without reading what is stored.
 
-        The keys in ``removed``, which must be other ones, leave the table in the same step.
+        A table without a key gains all the rows. One with a key keeps track of its size only if
+        ``is_new`` tells which of them it lacked.
         """
-        current = self.latest()
-        if removed is not None:
-            rows = stack([rows, removed.select(*self.schema.key, F.lit(True).alias(_IS_REMOVED))])
-        draft = self._write(current, rows, notes)
-        is_whole = removed is None and not current.folders
-        total = current.rows if not draft.folders else draft.rows if is_whole else None
-        return self._publish(self._compacted(draft.on_top_of(current, total)))
-
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> Version:
-        """Add rows that the table does not hold yet. Its earlier files are never rewritten."""
-        current = self.latest()
-        return self._publish(self._write(current, rows, notes).on_top_of(current, rows=None))
+        current = self._current()
+        if not (self.schema.key and current.folders):
+            is_new = F.lit(True)
+        current = replace(current, rows=None if is_new is None else self.count(current))
+        rows = current.buckets.gather(self._conformed(rows, F.lit(is_new).cast("boolean")))
+        return self._publish(self._compacted(self._write(current, rows, notes)))
 
     def export(self) -> str:
         """Copy the table to one plain folder for any Parquet reader, and return its path."""
@@ -222,79 +232,85 @@ class StoredTable:
         """The path of one of a version's folders."""
         return f"{self.location}/data/{folder}"
 
-    def _last_written(self, version: Version, among: KeySet | None) -> DataFrame:
-        if among and version.folders:
-            version = version.only(among.parts(version.parts))
-
-        def scan(paths: list[str]) -> DataFrame:
-            rows = self._scan(paths, f"{self.schema.ddl}, {WRITTEN_IN} int, {_IS_REMOVED} boolean")
-            rows = rows.select(*self.schema.columns, WRITTEN_IN, _IS_REMOVED)
-            return among.narrow(rows, self.schema.lookup_column) if among else rows
-
-        key, based, bases, patches = list(self.schema.key), set(), [], []
-        for folder, parts in version.folders.items():
-            for part in parts:
-                (patches if key and part in based else bases).append(self._part_path(folder, part))
-            based.update(parts)
-        if not patches:
-            return scan(bases)
-        patched = scan(patches)
-        untouched = scan(bases).join(patched.select(key), key, "left_anti")
-        if len(version.folders) > 2:
-            patched = changes.last_per_key(patched, key, WRITTEN_IN)
-        return stack([patched, untouched])
+    def _current(self) -> Version:
+        latest = self.latest()
+        return latest if latest.number else self._emptied(latest)
+
+    def _emptied(self, version: Version) -> Version:
+        """A version without its rows, in the parts that a new table gets."""
+        columns, settings = list(self.schema.arranged_by), self.spark.conf
+        parts = int(settings.get(PARTS_SETTING, settings.get("spark.sql.shuffle.partitions")))
+        return Version(version.number, parts if columns else 1, columns, notes=version.notes)
+
+    def _last_written(self, version: Version, near: KeySet | None) -> DataFrame:
+        """Each key's last row; of all keys, or at least of those with some lookup values."""
+        column, key = self.schema.lookup_column, list(self.schema.key)
+        if near and version.folders and version.bucketed_by == [column]:
+            version = version.only(version.buckets.holding(near.as_table(column)))
+
+        def scan(folders: Mapping[str, Sequence[int]]) -> DataFrame:
+            rows = self._scan(version, folders)
+            return near.around(rows, column) if near else rows
+
+        rows, patches = scan(version.folders), version.patches()
+        if not (key and patches):
+            return rows
+        return changes.without_superseded(rows, scan(patches), key, WRITTEN_IN)
+
+    def _scan(self, version: Version, folders: Mapping[str, Sequence[int]]) -> DataFrame:
+        buckets, columns = version.buckets, f"{self.schema.ddl}, {WRITTEN_IN} int"
+        files = ",".join(buckets.files(f"data/{name}", parts) for name, parts in folders.items())
+        pattern, reader = f"{self.location}/{{{files}}}", self.spark.read.schema(columns)
+        # A bucketed scan has one task per part. That is too many if most are left out, and too few
+        # if a part can be heavy because its rows have no key.
+        if self.schema.key and 2 * len(set().union(*version.folders.values())) > version.parts:
+            return buckets.read(self.spark, pattern, columns)
+        rows = reader.parquet(pattern) if folders else reader.parquet().limit(0)
+        return rows.select(*self.schema.columns, WRITTEN_IN)
+
+    def _conformed(self, rows: DataFrame, is_new: Column) -> DataFrame:
+        marks = [name for name in (CHANGE_TYPE, OLD_VALUES) if name in rows.columns]
+        return self.schema.conform(rows, *marks, is_new.alias(_IS_NEW))
 
     def _write(
         self, after: Version, rows: DataFrame, notes: Notes | None, partition_by: Sequence[str] = ()
     ) -> Version:
-        """Write the rows to a new folder, and draft the version that would consist of them."""
-        number, folder = after.number + 1, uuid4().hex
-        configured = int(self.spark.conf.get(PARTS_SETTING, str(shuffle_partitions(rows))))
-        parts = (after.parts or configured) if self.schema.lookup_column else 1
-        marks = [name for name in (CHANGE_TYPE, OLD_VALUES, _IS_REMOVED) if name in rows.columns]
-        rows = self.schema.conform(rows, *marks)
-        self._write_parts(rows.withColumn(WRITTEN_IN, F.lit(number)), folder, parts, partition_by)
-
-        labels = self._scan([self.data_folder(folder)], f"{_PART} int, {CHANGE_TYPE} string")
-        reported = (changes.INSERTED, changes.UPDATED) if CHANGE_TYPE in marks else ()
-        filled, counts = set(), Counter(dict.fromkeys(reported, 0))
-        for part, label, count in labels.groupBy(_PART, CHANGE_TYPE).count().collect():
-            filled.add(part or 0)
-            counts[label] += count
-        changes.refuse_conflicts(counts)
-        return Version(
+        """Write the rows to a new folder, and draft the version that adds it to another.
+
+        The writing tasks do the counting. Spark takes each one's counts once, even if it reruns.
+        """
+        number, folder, buckets = after.number + 1, uuid4().hex, after.buckets
+        labels = changes.COUNTED if CHANGE_TYPE in rows.columns else ()
+        observation = Observation()
+        rows = rows.observe(
+            observation,
+            F.count_if(_IS_NEW).alias("added"),
+            F.collect_set(buckets.of_row()).alias("filled"),
+            *[F.count_if(F.col(CHANGE_TYPE) == label).alias(label) for label in labels],
+        ).drop(_IS_NEW)
+        numbered = rows.withColumn(WRITTEN_IN, F.lit(number))
+        buckets.write(numbered, self.data_folder(folder), partition_by)
+        seen = observation.get
+        changes.refuse_conflicts(seen)
+        return replace(
+            after.with_folder(folder, seen["filled"]),
             number=number,
-            parts=parts,
-            folders={folder: sorted(filled)} if filled else {},
             written=folder,
             columns=", ".join(f"{name} {kind}" for name, kind in rows.dtypes),
-            counts={label: count for label, count in counts.items() if label},
-            rows=counts.total(),
+            counts={label: seen[label] for label in labels},
+            rows=None if after.rows is None else after.rows + seen["added"],
             notes={**after.notes, **(notes or {})},
         )
 
-    def _write_parts(
-        self, rows: DataFrame, folder: str, parts: int, partition_by: Sequence[str] = ()
-    ) -> None:
-        if column := self.schema.lookup_column:
-            partition_by = [_PART]
-            # Rebalancing gathers each part's rows, but splits a part that a heavy key swells.
-            dealt = rows.withColumn(_PART, part_of(column, parts)).hint("rebalance", _PART)
-            rows = dealt.sortWithinPartitions(_PART, column)
-        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by)
-        writer.parquet(self.data_folder(folder))
-
     def _compacted(self, version: Version) -> Version:
         """The version with those parts rewritten that have too many patches."""
         depths = Counter(part for parts in version.folders.values() for part in parts)
         due = {part for part, depth in depths.items() if depth > MAX_PATCHES + 1}
         if not due:
             return version
-        folder = uuid4().hex
-        self._write_parts(self.read_with_origin(version.only(due)), folder, version.parts)
-        filled = self._scan([self.data_folder(folder)], f"{_PART} int").distinct().collect()
-        rewritten = replace(version, folders={folder: sorted(due)}).only({n for (n,) in filled})
-        return rewritten.on_top_of(version.only(depths.keys() - due), version.rows)
+        folder, rows = uuid4().hex, self.read_with_origin(version.only(due))
+        version.buckets.write(version.buckets.gather(rows), self.data_folder(folder))
+        return version.only(depths.keys() - due).with_folder(folder, due)
 
     def _publish(self, version: Version) -> Version:
         if self._gate:
@@ -305,13 +321,5 @@ class StoredTable:
         logger.info("published version %d in %s%s", version.number, place, summary)
         return version
 
-    def _scan(self, paths: Sequence[str], columns: str) -> DataFrame:
-        rows = self.spark.read.schema(columns).parquet(*paths)
-        return rows if paths else rows.limit(0)
-
-    def _part_path(self, folder: str, part: int) -> str:
-        path = self.data_folder(folder)
-        return f"{path}/{_PART}={part}" if self.schema.lookup_column else path
-
     def _version_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/versions/{number}.json")

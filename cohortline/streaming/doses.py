@@ -7,28 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cohortline.functions.records import shot_preference
+from cohortline.operators.frames import stack
+from cohortline.operators.keys import KeySet
 from cohortline.operators.skew import lookup
 from cohortline.plans.vaccination.shots import shots_among
 from cohortline.sources.schemas import ACCRUAL_DOSES, TableSchema
+from cohortline.sources.scratch import materialize
 from cohortline.sources.store import Notes, Store
 from cohortline.sources.study import Study
-from cohortline.streaming.sinks import append_unseen, for_each_batch
+from cohortline.streaming.sinks import AppendedTable, for_each_batch
+from cohortline.streaming.state import distinct_rows
 from cohortline.streaming.uploads import replay
 
 DOSE_REPORTS = TableSchema(
     "distinct_dose_reports",
     {name: kind for name, kind in ACCRUAL_DOSES.columns.items() if name != "loaded_at"},
-    looked_up_by="participant_id",
-)
-DATED_SHOTS = TableSchema(
-    "dated_shots",
-    {
-        "participant_id": "string",
-        "study_day": "double",
-        "dose_status": "string",
-        "vaccine_type": "string",
-    },
-    looked_up_by="participant_id",
 )
 LATEST_DOSES = TableSchema(
     "latest_doses",
@@ -43,52 +36,63 @@ LATEST_DOSES = TableSchema(
     key=("participant_id",),
 )
 
+_DAY = ("participant_id", "study_day")
+
 
 def pass_on_new_reports(doses: DataFrame, store: Store) -> DataStreamWriter:
-    """Append each distinct report once. Repeats can come at any time, so none is forgotten.
+    """Append each distinct report once. Repeats can come at any time, so none is forgotten."""
+    return AppendedTable(store, DOSE_REPORTS).append(distinct_rows(DOSE_REPORTS.conform(doses)))
+
+
+def track_latest_doses(doses: DataFrame, store: Store) -> DataStreamWriter:
+    """Keep each participant's vaccination state in ``latest_doses``.
 
-    The table itself is the memory. A stream's ``dropDuplicates`` would keep a second copy of it,
-    and send every repeat of a report to one task.
+    The stream remembers each shot day under its own key, so a participant may have any number,
+    and announces each day once. All else follows from a batch and its participants' stored rows.
     """
-    reports = store.table(DOSE_REPORTS)
-    return for_each_batch(doses, reports, partial(append_unseen, reports))
+    states = store.table(LATEST_DOSES)
+    shots = shots_among(doses).dropna(subset="study_day")
+    new_days = distinct_rows(shots.select(*_DAY)).withColumn("shot_days", F.lit(1))
+
+    def advance(batch: DataFrame, notes: Notes) -> None:
+        news = materialize(batch)
+        known = states.read(among=KeySet(news.select("participant_id")))
+        states.put(_summarize(stack([news, _as_days(known)])), notes)
+
+    reports = shots.select(*_DAY, shot_preference().alias("shot"))
+    return for_each_batch(stack([reports, new_days]), states, advance)
+
+
+def _as_days(states: DataFrame) -> DataFrame:
+    """Stored states as their two latest days, the last of which stands for all in the count."""
+    latest_two = F.posexplode(F.array("last_day", "previous_day")).alias("age", "study_day")
+    is_last = F.col("age") == 0
+    return states.select("*", latest_two).select(
+        *_DAY,
+        F.when(is_last, shot_preference()).alias("shot"),
+        F.when(is_last, F.col("shot_days")).alias("shot_days"),
+    )
 
 
-def summarize_shots(shots: DataFrame) -> DataFrame:
+def _summarize(facts: DataFrame) -> DataFrame:
     """Each participant's latest shot, the shot day before it and their number of shot days."""
-    days = shots.groupBy("participant_id", "study_day").agg(F.min(shot_preference()).alias("shot"))
+    total = F.sum("shot_days").alias("shot_days")
+    days = materialize(facts.groupBy(*_DAY).agg(F.min("shot").alias("shot"), total))
     latest = days.groupBy("participant_id").agg(
-        F.max("study_day").alias("last_day"),
-        F.max_by("shot", "study_day").alias("latest"),
-        F.count("*").alias("shot_days"),
+        F.max("study_day").alias("last_day"), F.max_by("shot", "study_day").alias("latest"), total
     )
-    both = lookup(days, latest, "participant_id", sized_by=shots)
+    both = lookup(days.select(*_DAY), latest, "participant_id")
     earlier_day = F.when(F.col("study_day") < F.col("last_day"), F.col("study_day"))
     states = both.groupBy(*latest.columns).agg(F.max(earlier_day).alias("previous_day"))
     return states.select("*", "latest.dose_status", "latest.vaccine_type")
 
 
-def track_latest_doses(doses: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep each participant's vaccination state in ``latest_doses``.
-
-    The distinct shots are kept as rows of a table, so a participant may have any number. Repeats
-    and arrival order leave no trace there.
-    """
-    shots, states = store.table(DATED_SHOTS), store.table(LATEST_DOSES)
-
-    def add_shots(batch: DataFrame, notes: Notes) -> None:
-        people = append_unseen(shots, batch)
-        states.put(summarize_shots(shots.read(among=people)), notes)
-
-    return for_each_batch(shots_among(doses).dropna(subset="study_day"), states, add_shots)
-
-
 def stream_new_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the accrual doses as a stream, and return the reports that were passed on."""
     store = Store(spark)
     job = partial(pass_on_new_reports, store=store)
     replay(Study.read(spark, data_dir), ["accrual_doses"], job)
-    return store.table(DOSE_REPORTS).read()
+    return AppendedTable(store, DOSE_REPORTS).read()
 
 
 def stream_latest_dose(spark: SparkSession, data_dir: str) -> DataFrame:

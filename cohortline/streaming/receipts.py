@@ -17,7 +17,7 @@ from cohortline.sources.schemas import VIAL_RECEIPTS, TableSchema
 from cohortline.sources.scratch import materialize, temporary_folder
 from cohortline.sources.store import Notes, Store, StoredTable
 from cohortline.sources.study import Study
-from cohortline.streaming.sinks import for_each_batch, holds_batch
+from cohortline.streaming.sinks import AppendedTable, for_each_batch
 from cohortline.streaming.uploads import replay
 
 # A receipt confirms a listing if it is loaded within this time of it, bounds included.
@@ -40,17 +40,6 @@ PLACED_VIALS = TableSchema(
     key=("current_label",),
 )
 UNPLACED_RECEIPTS = TableSchema("quarantined_receipts", VIAL_RECEIPTS.columns, VIAL_RECEIPTS.key)
-WAITING_VIALS = TableSchema(
-    "waiting_vials",
-    {
-        "aliquot_id": "string",
-        "specimen_id": "string",
-        "listed_at": "timestamp_ntz",
-        "received_volume": "decimal(18,4)",
-        "scanned_at": "timestamp_ntz",
-    },
-    key=("aliquot_id",),
-)
 CONFIRMED_VIALS = TableSchema(
     "confirmed_vials",
     {
@@ -97,37 +86,20 @@ def maintain_received_totals(receipts: DataFrame, study: Study, store: Store) ->
     return for_each_batch(receipts, store.table(RECEIVED_TOTALS), write)
 
 
-def pair_up(batch: DataFrame, notes: Notes, store: Store) -> None:
-    """Let a batch's listings and receipts meet each other, and those that were waiting for them."""
-    waiting, confirmed = store.table(WAITING_VIALS), store.table(CONFIRMED_VIALS)
-    earlier = waiting.read(among=KeySet(batch.select("aliquot_id")))
-    halves = stack([batch, earlier.withColumn("was_waiting", F.lit(True))])
-    values = [F.max(name).alias(name) for name in halves.columns if name != "aliquot_id"]
-    vials = materialize(halves.groupBy("aliquot_id").agg(*values))
-
-    delay = (epoch_micros("scanned_at") - epoch_micros("listed_at")) / MICROS_PER_SECOND
-    in_time = delay.between(EARLIEST_RECEIPT.total_seconds(), LATEST_RECEIPT.total_seconds())
-    if not holds_batch(confirmed, notes):
-        confirmed.append(vials.where(in_time).withColumn("delay_seconds", F.floor(delay)), notes)
-    released = vials.where(F.isnotnull(delay) & F.col("was_waiting"))
-    waiting.put(vials.where(F.isnull(delay)), notes, removed=released)
-
-
 def confirm_vials(aliquots: DataFrame, receipts: DataFrame, store: Store) -> DataStreamWriter:
     """Append each listed vial to ``confirmed_vials`` once its receipt has come, in either order.
 
-    A vial is listed once and scanned once. Whichever comes first stays in ``waiting_vials``, for
-    however long, until the other releases it. A join of the two streams would have to keep every
-    row for good, or lose late ones to a watermark.
+    An upload can land any time after its load time, so a watermark would lose matches. The join
+    has none, and its state keeps three values of every listing and receipt, on disk.
     """
-    listings = aliquots.select("aliquot_id", "specimen_id", F.col("loaded_at").alias("listed_at"))
-    scans = receipts.select(
-        F.col("current_label").alias("aliquot_id"),
-        "received_volume",
-        F.col("loaded_at").alias("scanned_at"),
-    )
-    write = partial(pair_up, store=store)
-    return for_each_batch(stack([listings, scans]), store.table(WAITING_VIALS), write)
+    loaded, label = epoch_micros("loaded_at"), F.col("current_label")
+    listings = aliquots.select("aliquot_id", "specimen_id", loaded.alias("listed"))
+    scans = receipts.select(label.alias("aliquot_id"), "received_volume", loaded.alias("scanned"))
+    delay = (F.col("scanned") - F.col("listed")) / MICROS_PER_SECOND
+    in_time = delay.between(EARLIEST_RECEIPT.total_seconds(), LATEST_RECEIPT.total_seconds())
+    matches = listings.join(scans, "aliquot_id").where(in_time)
+    confirmed = AppendedTable(store, CONFIRMED_VIALS)
+    return confirmed.append(matches.withColumn("delay_seconds", F.floor(delay)))
 
 
 def stream_received_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,4 +115,4 @@ def stream_vial_receipt_match(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark)
     job = partial(confirm_vials, store=store)
     replay(Study.read(spark, data_dir), ["aliquots", "vial_receipts"], job)
-    return store.table(CONFIRMED_VIALS).read()
+    return AppendedTable(store, CONFIRMED_VIALS).read()

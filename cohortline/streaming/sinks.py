@@ -5,9 +5,36 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from cohortline.operators.keys import KeySet
-from cohortline.sources.scratch import materialize, scratch_scope
-from cohortline.sources.store import Notes, StoredTable
+from cohortline.sources.files import SharedPath
+from cohortline.sources.schemas import TableSchema
+from cohortline.sources.scratch import scratch_scope
+from cohortline.sources.store import LAST_BATCH, Notes, Store, StoredTable
+from cohortline.streaming.state import keep_state_on_disk
+
+
+class AppendedTable:
+    """A table of a store to which one stream only ever adds rows, through Spark's file sink.
+
+    The sink logs the files of each batch when all are written, and Spark's readers go by that log.
+    So a batch never looks at earlier ones, and one that is run again is not added twice.
+    """
+
+    def __init__(self, store: Store, schema: TableSchema):
+        self.spark = store.spark
+        self.location = f"{store.location}/{schema.name}"
+        self.schema = schema
+        self._rows = f"{self.location}/rows"
+
+    def append(self, stream: DataFrame) -> DataStreamWriter:
+        """A job that adds every row of the stream."""
+        writer = _writer(self.schema.conform(stream), self.location)
+        return writer.format("parquet").option("path", self._rows)
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        if not SharedPath(self.spark, self._rows).exists():
+            return self.schema.empty(self.spark)
+        return self.spark.read.schema(self.schema.ddl).parquet(self._rows)
 
 
 def for_each_batch(
@@ -23,21 +50,14 @@ def for_each_batch(
     """
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
-        notes = {"batch_id": batch_id}
-        if holds_batch(table, notes):
+        if table.latest().notes.get(LAST_BATCH) == batch_id:
             # Spark still has to compute the batch, to bring its own state up to date.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
-            write(batch, notes)
-
-    writer = rows.writeStream.option("checkpointLocation", f"{table.location}/checkpoint")
-    return writer.outputMode(mode).foreachBatch(write_once)
-
+            write(batch, {LAST_BATCH: batch_id})
 
-def holds_batch(table: StoredTable, notes: Notes) -> bool:
-    """Whether the batch with these notes is the last that was published to the table."""
-    return table.latest().notes.get("batch_id") == notes["batch_id"]
+    return _writer(rows, table.location).outputMode(mode).foreachBatch(write_once)
 
 
 def keep_current(aggregates: DataFrame, table: StoredTable) -> DataStreamWriter:
@@ -45,12 +65,6 @@ def keep_current(aggregates: DataFrame, table: StoredTable) -> DataStreamWriter:
     return for_each_batch(aggregates, table, table.put, mode="update")
 
 
-def append_unseen(table: StoredTable, batch: DataFrame, notes: Notes | None = None) -> KeySet:
-    """Append the distinct rows of a batch that the table lacks, and return its lookup values.
-
-    Null equals null, and doing this twice adds nothing.
-    """
-    rows = materialize(table.schema.conform(batch).distinct())
-    named = KeySet(rows.select(table.schema.lookup_column))
-    table.append(rows.subtract(table.read(among=named)), notes)
-    return named
+def _writer(rows: DataFrame, location: str) -> DataStreamWriter:
+    keep_state_on_disk(rows.sparkSession)
+    return rows.writeStream.option("checkpointLocation", f"{location}/checkpoint")

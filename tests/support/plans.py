@@ -18,10 +18,3 @@ def physical_plan(rows: DataFrame) -> str:
 def operators(rows: DataFrame) -> Counter:
     """How often each physical operator occurs in the plan."""
     return Counter(re.findall(r"^\(\d+\) (\w+)", physical_plan(rows), re.MULTILINE))
-
-
-def rows_scanned(rows: DataFrame) -> int:
-    """Run a plan without a shuffle, and count the rows that its scans take out of their files."""
-    rows.collect()
-    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))

@@ -22,6 +22,7 @@ from cohortline.sources.store import Store
 from tests.support.compare import assert_matches_definition, assert_rows, select
 from tests.support.messy import messy_tables
 from tests.support.tables import EARLY, LATE
+from tests.support.work import measured
 
 
 def stopping_at(store, table_name, error):
@@ -213,6 +214,40 @@ def test_increment_sees_rows_with_old_load_times_and_survives_a_stop(spark, stud
         assert_matches_definition(store.table(schema).read(), schema.name, after)
 
 
+def test_increment_builds_in_full_a_result_that_the_store_lacks(spark, small_dir, store):
+    study = Study.read(spark, small_dir)
+    refresh_incrementally(study, store, [TIMELINE])
+    refresh_incrementally(study, store)
+    for schema in BOTH_RESULTS:
+        assert_matches_definition(store.table(schema).read(), schema.name, small_dir)
+    assert refresh_incrementally(study, store).isEmpty()
+
+
+def test_a_repair_ends_with_its_cause_in_a_refresh_as_in_an_increment(spark, study_dir, store):
+    def study_reporting(anchor, cohort):
+        return study_dir(
+            participants=[("p", date(2021, 1, 3))],
+            accrual_participants=[("p", anchor)],
+            submitted_visits=[("v", "p", 1, 10, "own", "own class")],
+            accrual_visits=[("p", 1, 0, cohort, "site class")],
+        )
+
+    incremental, withdrawn = Store(spark), study_reporting(None, None)
+    for folder in (study_reporting(date(2021, 2, 7), "reported"), withdrawn):
+        refresh_incrementally(Study.read(spark, folder), incremental)
+        with measured(spark) as work:
+            summary = run_refresh(spark, folder, store.location)
+
+    for schema in BOTH_RESULTS:
+        for each in (store, incremental):
+            assert_matches_definition(each.table(schema).read(), schema.name, withdrawn)
+    for name in ("participants", "submitted_visits"):
+        assert_rows(store.table(INPUT_TABLES[name]).read(), select(withdrawn, f"FROM {name}"))
+    assert_rows(summary.select("updated", "total_rows"), [(0, 1), *[(1, 1)] * 4])
+    recounts = [node for node in work.nodes("HashAggregate") if "keys=[], " in node["simpleString"]]
+    assert not any("count(1)" in node["simpleString"] for node in recounts)
+
+
 def test_each_row_names_the_delivery_that_last_changed_it(spark, messy_dir, study_dir):
     def delivery(name, row):
         values = {"loaded_at": EARLY, **dict(zip(INPUT_TABLES[name].columns, row))}

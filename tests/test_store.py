@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cohortline.operators.changes import ConflictingRowsError
 from cohortline.operators.keys import KeySet
 from cohortline.sources.schemas import TableSchema
-from cohortline.sources.store import MAX_PATCHES, Store
+from cohortline.sources.store import MAX_PATCHES, PARTS_SETTING, Store
 from tests.support.compare import assert_rows
-from tests.support.plans import rows_scanned
+from tests.support.work import measured, nodes_below
 
 SCHEMA = TableSchema("things", {"id": "string", "text": "string", "amount": "double"}, ("id",))
 
@@ -124,11 +124,12 @@ def rows_on_disk(table):
     return sum(pq.read_metadata(file).num_rows for file in files)
 
 
-def test_one_key_is_read_from_one_page_of_one_part(large_table, rows):
+def test_one_key_is_read_from_one_page_of_one_part(spark, large_table, rows):
     found = large_table.read(among=KeySet(rows(("4711",)).select("id")))
-    assert_rows(found, [("4711", "x", 0.0)])
-    assert len(found.inputFiles()) == 1
-    assert rows_scanned(found.select("*")) <= 1_000
+    with measured(spark) as work:
+        assert_rows(found, [("4711", "x", 0.0)])
+    assert sum(large_table.location in file for file in found.inputFiles()) == 1
+    assert 1 <= work.rows_read("amount") <= 1_000
 
 
 def test_any_number_of_keys_can_be_looked_up(spark, large_table):
@@ -150,17 +151,41 @@ def test_upserts_of_one_key_write_and_compact_only_its_part(large_table, rows):
     assert_rows(origins, [("x", 1, 79_999), ("last", version.number, 1)])
 
 
-def test_a_removed_key_is_gone_until_it_is_put_again(table, rows):
-    assert table.count(table.put(rows(("a", "x"), ("b", "x")), removed=rows(("absent",)))) == 2
-    table.put(rows(("c", "x")), removed=rows(("a",)))
-    assert_rows(table.read().select("id"), [("b",), ("c",)])
-    assert table.read(among=KeySet(rows(("a",)).select("id"))).isEmpty()
-    assert table.upsert(rows(("a", "y"))).inserted == 1
-    assert_rows(table.read().select("id", "text"), [("a", "y"), ("b", "x"), ("c", "x")])
-
-
-def test_compaction_leaves_nothing_of_removed_keys(spark, table, rows, monkeypatch):
-    monkeypatch.setattr("cohortline.sources.store.MAX_PATCHES", 0)
-    table.replace(rows(("a", "x")))
-    assert table.put(SCHEMA.empty(spark), removed=rows(("a",))).folders == {}
-    assert table.read().isEmpty()
+@pytest.mark.parametrize("parts", [8, 5])
+def test_an_upsert_shuffles_nothing_but_its_batch(spark, store, configure, parts):
+    def visits(count, text):
+        return spark.range(count).selectExpr("id DIV 3 AS person", "id % 3 AS n", f"'{text}' text")
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(PARTS_SETTING, parts)
+    columns = {"person": "string", "n": "int", "text": "string"}
+    table = store.table(TableSchema("visits", columns, key=("person", "n")))
+    table.replace(visits(900, "first"))
+    for count, text, counts in [(300, "a", (0, 300)), (600, "a", (0, 300)), (999, "b", (99, 900))]:
+        with measured(spark) as work:
+            version = table.upsert(visits(count, text))
+        assert (version.inserted, version.updated) == counts
+        shuffles = work.nodes("Exchange")
+        assert work.scans() and not any(list(nodes_below(each, "Scan")) for each in shuffles)
+        assert work.rows_shuffled() == count * (1 if parts == 8 else 2)
+        assert len(table.written_rows(version).inputFiles()) == parts
+    assert not spark.catalog.listTables(pattern="cohortline_*")
+
+
+def test_counts_and_sizes_come_from_the_writes_alone(spark, table, rows):
+    with measured(spark) as work:
+        table.replace(rows(("a", "x"), ("b", "x")))
+        version = table.put(rows(("b", "y"), ("c", "y")), is_new=F.col("id") == "c")
+        assert table.count(version) == 3
+    assert not work.scans()
+
+    assert table.put(rows(("c", "z"), ("d", "z"))).rows is None
+    assert table.put(rows(("e", "z")), is_new=F.lit(True)).rows == 5
+
+
+def test_a_table_without_a_key_gains_every_row_and_piles_up_no_folders(store, rows):
+    log = store.table(TableSchema("log", SCHEMA.columns))
+    for _ in range(MAX_PATCHES + 3):
+        version = log.put(rows(("a", "x", 1.0)))
+    assert (len(version.folders), version.rows) == (2, MAX_PATCHES + 3)
+    assert_rows(log.read(), [("a", "x", 1.0)] * version.rows)

@@ -1,6 +1,7 @@
 """Stream jobs under uploads in random order, restarts and a repeated batch."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -15,14 +16,18 @@ from cohortline.plans.refresh.job import refresh
 from cohortline.sources.schemas import TIMELINE
 from cohortline.sources.store import PARTS_SETTING, StoredTable
 from cohortline.streaming import doses, monitoring, receipts, visits
+from cohortline.streaming.sinks import AppendedTable
 from cohortline.streaming.uploads import catch_up, read_uploads
 from tests.support.compare import assert_matches_definition, assert_rows
 from tests.support.messy import messy_tables
-from tests.support.plans import rows_scanned
 from tests.support.tables import EARLY, LATE, write_table
+from tests.support.work import measured
 
 TABLES = messy_tables(seed=2)
 
+# After the file sink has logged a batch, and after it has only written the files.
+CRASH_POINTS = [(), ("rows/_spark_metadata",)]
+
 
 class Landing:
     """A folder in which a test lets uploads arrive."""
@@ -32,7 +37,8 @@ class Landing:
 
     def upload(self, table, rows):
         self.uploads += 1
-        write_table(self.folder / table / f"{self.uploads}.parquet", table, rows)
+        write_table(draft := self.folder / table / ".draft", table, rows)
+        draft.rename(draft.with_name(f"{self.uploads}.parquet"))
         return read_uploads(self.spark, table, str(self.folder / table))
 
 
@@ -66,6 +72,15 @@ def crash_after_publishing(job, schema, monkeypatch):
         catch_up(job)
 
 
+def run_last_batch_again(job, table, *forgetting):
+    """Run a job as if it had died before it noted its last batch in these logs."""
+    for log in ("checkpoint/commits", *forgetting):
+        last = max(Path(table.location, log).glob("[0-9]*"), key=lambda entry: int(entry.name))
+        for file in (last, *last.parent.glob(f".{last.name}.crc")):
+            file.unlink()
+    catch_up(job)
+
+
 @pytest.mark.parametrize(
     "job_name, schema, definition",
     [
@@ -142,38 +157,74 @@ def test_a_small_batch_reads_a_small_share_of_the_vials(
     labels = study.aliquots.select("aliquot_id").orderBy(F.xxhash64("aliquot_id")).take(10)
     job = receipts.maintain_received_totals(landing.upload("vial_receipts", labels), study, store)
 
-    read, lookups = StoredTable.read, []
-
-    def noting_read(table, *arguments, **options):
-        lookups.append(read(table, *arguments, **options))
-        return lookups[-1]
-
-    monkeypatch.setattr(StoredTable, "read", noting_read)
     monkeypatch.setattr(Study, "table", lambda *_: pytest.fail("a batch opened a static table"))
-    catch_up(job)
-    assert 10 <= sum(map(rows_scanned, lookups)) < 2_000
+    with measured(spark) as work:
+        catch_up(job)
+    assert 10 <= work.rows_read() < 2_000
 
 
-def test_new_doses_are_appended_once_and_never_rewritten(landing, store, folder, monkeypatch):
-    table, files = store.table(doses.DOSE_REPORTS), []
-    for rows in random_halves("accrual_doses"):
+def test_new_doses_are_appended_once_and_never_rewritten(landing, store, folder):
+    table, files = AppendedTable(store, doses.DOSE_REPORTS), []
+    assert table.read().isEmpty()
+    for rows, forgetting in zip(random_halves("accrual_doses"), CRASH_POINTS):
         job = doses.pass_on_new_reports(landing.upload("accrual_doses", rows), store)
-        crash_after_publishing(job, doses.DOSE_REPORTS, monkeypatch)
         catch_up(job)
+        run_last_batch_again(job, table, *forgetting)
         files.append(set(table.read().inputFiles()))
     assert files[0] < files[1]
     assert_matches_definition(table.read(), "stream_new_doses", folder)
 
 
-def test_vials_are_confirmed_once_whichever_side_comes_first(landing, store, folder, monkeypatch):
-    crash_points = (receipts.WAITING_VIALS, receipts.CONFIRMED_VIALS)
-    uploads = zip(random_halves("aliquots"), random_halves("vial_receipts"), crash_points)
-    for listed, scanned, schema in uploads:
+def test_the_thirtieth_batch_reads_no_more_than_the_third(spark, landing, store, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    first = ("p", 0, None, "N/A", "14")
+    query = doses.pass_on_new_reports(landing.upload("accrual_doses", [first]), store).start()
+
+    def files_and_rows_read(number):
+        query.processAllAvailable()
+        with measured(spark) as work:
+            landing.upload("accrual_doses", [(*first, LATE), ("p", number)])
+            query.processAllAvailable()
+        return work.files_read(), work.rows_read()
+
+    try:
+        assert {files_and_rows_read(number) for number in range(1, 30)} == {(1, 2)}
+        (state,) = query.lastProgress.stateOperators
+    finally:
+        query.stop()
+    assert state.numRowsTotal == AppendedTable(store, doses.DOSE_REPORTS).read().count() == 30
+    assert "rocksdbGetCount" in state.customMetrics
+
+
+def test_copies_of_one_report_are_merged_before_the_shuffle(spark, landing, store):
+    stream = landing.upload("accrual_doses", [("p", 1), ("p", 1), (None, None)] * 20_000)
+    with measured(spark) as work:
+        catch_up(doses.pass_on_new_reports(stream, store))
+    assert 2 <= work.rows_shuffled() < 20
+    assert AppendedTable(store, doses.DOSE_REPORTS).read().count() == 2
+
+
+def test_a_late_dose_reads_one_stored_row_however_long_the_history(spark, landing, store):
+    def upload(days, status):
+        rows = [("p", 1, status, None, str(day)) for day in days]
+        catch_up(doses.track_latest_doses(landing.upload("accrual_doses", rows), store))
+
+    upload(range(0, 10_000, 2), "Dose 3")
+    with measured(spark) as work:
+        upload([0, 9_997, 9_998], "Booster 1")
+    assert work.rows_read("last_day") == 1 and work.rows_read() < 50
+    state = ("p", 9_998, "Booster 1", None, 9_997, 5_001)
+    assert_rows(store.table(doses.LATEST_DOSES).read(), [state])
+
+
+def test_vials_are_confirmed_once_whichever_side_comes_first(landing, store, folder):
+    confirmed = AppendedTable(store, receipts.CONFIRMED_VIALS)
+    uploads = zip(random_halves("aliquots"), random_halves("vial_receipts"), CRASH_POINTS)
+    for listed, scanned, forgetting in uploads:
         streams = landing.upload("aliquots", listed), landing.upload("vial_receipts", scanned)
-        crash_after_publishing(receipts.confirm_vials(*streams, store), schema, monkeypatch)
         catch_up(receipts.confirm_vials(*streams, store))
-    confirmed = store.table(receipts.CONFIRMED_VIALS).read()
-    assert_matches_definition(confirmed, "stream_vial_receipt_match", folder)
+        run_last_batch_again(receipts.confirm_vials(*streams, store), confirmed, *forgetting)
+    assert_matches_definition(confirmed.read(), "stream_vial_receipt_match", folder)
 
 
 @pytest.mark.parametrize("shuffled", [False, True], ids=["table order", "random order"])
@@ -196,20 +247,21 @@ def test_the_matching_query_loses_nothing_to_batch_boundaries(
     assert_matches_definition(matches, "stream_vial_receipt_match", medium_dir)
 
 
-def test_a_vial_waits_only_until_its_other_half_has_come(landing, store):
-    def waiting_after(listed, scanned):
+def test_a_vial_waits_for_its_other_half_without_being_read_again(spark, landing, store):
+    def confirmed_after(listed, scanned):
         streams = (
             landing.upload(table, [(vial, None, None, None, at) for vial, at in rows.items()])
             for table, rows in (("aliquots", listed), ("vial_receipts", scanned))
         )
-        catch_up(receipts.confirm_vials(*streams, store))
-        return {row.aliquot_id for row in store.table(receipts.WAITING_VIALS).read().collect()}
+        with measured(spark) as work:
+            catch_up(receipts.confirm_vials(*streams, store))
+        assert work.rows_read() == len(listed) + len(scanned)
+        confirmed = AppendedTable(store, receipts.CONFIRMED_VIALS).read()
+        return sorted(row.aliquot_id for row in confirmed.collect())
 
     listed, scanned = {"prompt": LATE, "slow": EARLY, "lost": EARLY}, {"prompt": LATE, "old": EARLY}
-    assert waiting_after(listed, scanned) == {"slow", "lost", "old"}
-    assert waiting_after({"old": EARLY}, {"slow": LATE}) == {"lost"}
-    confirmed = store.table(receipts.CONFIRMED_VIALS).read().select("aliquot_id")
-    assert_rows(confirmed, [("prompt",), ("old",)])
+    assert confirmed_after(listed, scanned) == ["prompt"]
+    assert confirmed_after({"old": EARLY}, {"slow": LATE}) == ["old", "prompt"]
 
 
 def test_late_row_joins_two_sessions(landing, store):
