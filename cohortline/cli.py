@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortline import queries
 from cohortline.plans.master_data.repair import store_repairs
+from cohortline.plans.quality.ledger import record_findings
+from cohortline.plans.refresh.audit import audit_results
 from cohortline.plans.refresh.erasure import erase_participants
 from cohortline.plans.refresh.incremental import refresh_incrementally
 from cohortline.plans.refresh.job import REFRESHED_TABLES, refresh
 from cohortline.plans.refresh.release import publish_release
 from cohortline.session import build_session
 from cohortline.sources.database import Database, TableNames
+from cohortline.sources.files import SharedPath
+from cohortline.sources.schemas import INPUT_TABLES
+from cohortline.sources.staging import load_delivery, staged_study
 from cohortline.sources.store import Store
 from cohortline.sources.study import Study
 from cohortline.streaming import doses, monitoring, receipts, visits
@@ -44,6 +49,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(options)
 
 
+def _load(options: Namespace) -> None:
+    """Add a numbered delivery of some input tables to a staged study, for repeated runs."""
+    spark = build_session()
+    files = {name: SharedPath(spark, f"{options.input}/{name}.parquet") for name in INPUT_TABLES}
+    study = Study.read(spark, options.input)
+    delivery = {name: study.table(name) for name, file in files.items() if file.exists()}
+    if not delivery:
+        raise SystemExit(f"{options.input} holds no input table")
+    load_delivery(delivery, Store(spark, options.staged), options.number)
+
+
 def _refresh(options: Namespace) -> None:
     """Repair the master data, then rebuild and upsert the timeline and the sample table."""
     spark = build_session()
@@ -64,6 +80,20 @@ def _increment(options: Namespace) -> None:
     print(f"rebuilt {rebuilt.count()} participants")
 
 
+def _audit(options: Namespace) -> None:
+    """List the stored result rows that are missing, outdated or without a visit; change nothing."""
+    spark = build_session()
+    audit_results(_study(spark, options), Store(spark, options.store)).write.parquet(options.output)
+    _show(spark.read.parquet(options.output).groupBy("table_name", "finding").count())
+
+
+def _findings(options: Namespace) -> None:
+    """Enter a numbered run's findings in the correction ledger, and write each site's open ones."""
+    spark = build_session()
+    ledger = record_findings(_study(spark, options), Store(spark, options.store), options.number)
+    _show(ledger.groupBy("check_name", "status").count())
+
+
 def _release(options: Namespace) -> None:
     """Publish a numbered, coded analysis table for outside researchers."""
     spark = build_session()
@@ -126,8 +156,10 @@ def _stream(options: Namespace) -> None:
 def _study(spark: SparkSession, options: Namespace) -> Study:
     if options.input:
         return Study.read(spark, options.input)
+    if options.staged:
+        return staged_study(Store(spark, options.staged))
     if not options.database:
-        raise SystemExit("this job needs --input or --database")
+        raise SystemExit("this job needs --input, --staged or --database")
     return _database(spark, options.database).fetch_study()
 
 
@@ -154,15 +186,25 @@ def _parser() -> argparse.ArgumentParser:
         subparser = command(name, run)
         source = subparser.add_mutually_exclusive_group(required=run is not _stream)
         source.add_argument("--input", help="folder with the study's Parquet tables")
+        source.add_argument("--staged", help="folder into which deliveries have been loaded")
         source.add_argument("--database", help="JSON file that describes a JDBC source")
         subparser.add_argument("--store", required=True, help="folder of the published tables")
         return subparser
 
+    load = command("load", _load)
+    load.add_argument("number", type=int)
+    load.add_argument("--input", required=True, help="folder with the delivered Parquet tables")
+    load.add_argument("--staged", required=True, help="folder of the staged study")
+
     storing_command("refresh", _refresh).add_argument(
         "--resume", action="store_true", help="skip the tables that a stopped run has stored"
     )
     storing_command("repair", _repair)
     storing_command("increment", _increment)
+    storing_command("findings", _findings).add_argument("number", type=int)
+    storing_command("audit", _audit).add_argument(
+        "--output", required=True, help="new folder for the findings"
+    )
 
     release = storing_command("release", _release)
     release.add_argument("number", type=int)

@@ -4,6 +4,7 @@ Each definition is a ``.sql`` file beside the code of its query, and can build o
 
     -- uses: a, b                 makes the definitions a and b available as tables
     -- uses as of 2022-07-01: a   makes earlier_a available: a over the rows loaded before that day
+    -- uses as of 2023-01-01: a as b   makes that table available as b instead
 """
 
 import re
@@ -34,7 +35,8 @@ def _define(name: str, tables: dict[str, str]) -> None:
     for cutoff, names in _USES.findall(text):
         for used in names.split(", "):
             if cutoff:
-                tables[f"earlier_{used}"] = sql_definition(used, cutoff)
+                used, _, alias = used.partition(" as ")
+                tables[alias or f"earlier_{used}"] = sql_definition(used, cutoff)
             elif used not in tables:
                 _define(used, tables)
     tables[name] = text

@@ -3,17 +3,20 @@
 Which keys count as heavy changes how the work is spread, never the result.
 """
 
+from __future__ import annotations
+
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.operators.frames import shuffle_partitions, stack
 from cohortline.operators.groups import Groups, HeavyGroups
-from cohortline.sources.scratch import broadcast_if_small
+from cohortline.sources.scratch import broadcast_if_small, materialize
 
 HEAVY_ROWS_SETTING = "spark.cohortline.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 200_000
@@ -50,6 +53,45 @@ class HeavyKeys:
         return rows.join(self.keys, key.eqNullSafe(F.col(_KEY)), how)
 
 
+@dataclass(frozen=True)
+class KeyCounts:
+    """Each key's number of rows in some tables: a summary that spares probing those for heavy keys.
+
+    ``rows`` has the key and then a count named after each table, and ``largest`` the greatest of
+    each count. Counts add up, so the summary of a growing table is kept from its new rows alone.
+    """
+
+    rows: DataFrame
+    largest: Mapping[str, int]
+
+    def plus(self, keys: Mapping[str, DataFrame]) -> KeyCounts:
+        """The summary after some tables have gained rows, given as one column of their keys."""
+        key, *tables = self.rows.columns
+        added = [rows.toDF(key).withColumn(table, F.lit(1)) for table, rows in keys.items()]
+        sums = [F.zeroifnull(F.sum(table)).alias(table) for table in tables]
+        merged = materialize(stack([self.rows, *added]).groupBy(key).agg(*sums))
+        largest = merged.agg(*[F.zeroifnull(F.max(table)).alias(table) for table in tables])
+        return KeyCounts(merged, largest.first().asDict())
+
+    def covers(self, tables: Sequence[str]) -> bool:
+        """Whether all of these tables are counted."""
+        return set(tables) <= self.largest.keys()
+
+    def heavy(self, tables: Sequence[str], row_limit: int | None = None) -> HeavyKeys:
+        """The keys with over ``row_limit`` rows in some tables together.
+
+        If the largest counts allow none, nothing is read. Otherwise a heavy key exceeds its share
+        of the limit in one table, and Parquet skips the pages of the summary where no count does.
+        """
+        row_limit = row_limit or heavy_row_limit(self.rows.sparkSession)
+        if sum(self.largest[table] for table in tables) <= row_limit:
+            return HeavyKeys()
+        counts = [F.col(table) for table in tables]
+        large = self.rows.where(reduce(or_, [each > row_limit // len(counts) for each in counts]))
+        totals = large.select(self.rows.columns[0], reduce(add, counts))
+        return _above(totals.toDF(_KEY, "count"), row_limit)
+
+
 def heavy_row_limit(spark: SparkSession) -> int:
     """The number of rows above which a key is spread over several tasks."""
     return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
@@ -60,12 +102,16 @@ def find_heavy_keys(keys: DataFrame, row_limit: int | None = None) -> HeavyKeys:
     row_limit = row_limit or heavy_row_limit(keys.sparkSession)
     fraction = min(1.0, _PROBED_ROWS / row_limit)
     counts = keys.toDF(_KEY).sample(fraction, seed=0).groupBy(_KEY).count()
-    heavy = counts.where(F.col("count") > row_limit * fraction)
+    return _above(counts, row_limit * fraction)
+
+
+def _above(counts: DataFrame, limit: float) -> HeavyKeys:
+    heavy = counts.where(F.col("count") > limit)
     (seen,) = heavy.agg(F.sum("count")).first()
     if not seen:
         return HeavyKeys()
-    tasks = math.ceil(_TASKS_AT_THE_LIMIT * seen / (fraction * row_limit))
-    return HeavyKeys(broadcast_if_small(heavy.select(_KEY)), min(tasks, shuffle_partitions(keys)))
+    tasks = math.ceil(_TASKS_AT_THE_LIMIT * seen / limit)
+    return HeavyKeys(broadcast_if_small(heavy.select(_KEY)), min(tasks, shuffle_partitions(heavy)))
 
 
 def per_key(

@@ -33,7 +33,13 @@ def per_participant(
 def find_heavy_participants(
     study: Study, sized_by: Sequence[str], row_limit: int | None = None
 ) -> HeavyKeys:
-    """The participants who have too many rows in some tables for one task."""
+    """The participants who have too many rows in some tables for one task.
+
+    They are read from the study's stored counts if it has those, and else probed for.
+    """
+    counts = study.layout.rows_by_participant
+    if counts and counts.covers(sized_by):
+        return counts.heavy(sized_by, row_limit)
     owners = stack(
         study.table(name).select(owner_of_rows(name).alias("participant_id")) for name in sized_by
     )
@@ -42,4 +48,4 @@ def find_heavy_participants(
 
 def probed_once(study: Study, sized_by: Sequence[str]) -> Study:
     """The study with its heavy participants known, for a job that runs several plans on it."""
-    return Study(study.table, find_heavy_participants(study, sized_by))
+    return Study(study.table, find_heavy_participants(study, sized_by), study.layout)

@@ -5,6 +5,7 @@ readable. The erasure therefore writes a new store that has never held them. Its
 to that one and destroys the old.
 """
 
+import json
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,12 +14,20 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.text import participant_of
 from cohortline.parallel import run_together
+from cohortline.plans.quality.ledger import LEDGER
+from cohortline.plans.refresh.incremental import BOTH_RESULTS
+from cohortline.plans.refresh.job import RUN_SUMMARY
+from cohortline.plans.refresh.master_tables import MASTER_TABLES, with_digest
 from cohortline.sources.files import SharedPath
-from cohortline.sources.schemas import INPUT_TABLES, SAMPLE_COLLECTION, TIMELINE, TableSchema
+from cohortline.sources.schemas import INPUT_TABLES, TableSchema
 from cohortline.sources.scratch import broadcast_if_small, scratch_scope
-from cohortline.sources.store import Store
+from cohortline.sources.staging import PARTICIPANT_ROWS
+from cohortline.sources.store import LAST_BATCH, Store
 
-PERSONAL_TABLES = (*INPUT_TABLES.values(), TIMELINE, SAMPLE_COLLECTION)
+PERSONAL_TABLES = (*INPUT_TABLES.values(), *BOTH_RESULTS)
+
+# What jobs remember of earlier runs is cleaned and copied too, but is no part of the report.
+_COPIED_TABLES = (*PERSONAL_TABLES, RUN_SUMMARY, PARTICIPANT_ROWS, LEDGER)
 
 # A row is erased because it names the participant, or else because its parent is erased.
 NAMED, LINKED = "named_rows", "linked_rows"
@@ -29,14 +38,15 @@ ERASURE_REPORT = TableSchema(
 )
 
 # The ids that begin with that of a participant.
-_PREFIXED_IDS = ("visit_id", "specimen_id", "aliquot_id", "current_label")
+_PREFIXED_IDS = ("visit_id", "specimen_id", "aliquot_id", "current_label", "record_id")
 
-# Each table that follows a parent table, with the column that links them. Parents come first.
+# Each table that follows a parent table, with the column that links them.
 _LINKS = {
     "test_reports": ("visit_id", "submitted_visits"),
     "biospecimens": ("visit_id", "submitted_visits"),
     "aliquots": ("specimen_id", "biospecimens"),
     "vial_receipts": ("current_label", "aliquots"),
+    LEDGER.name: ("record_id", "vial_receipts"),
 }
 
 _REASON = "_erased_as"
@@ -48,19 +58,50 @@ def erase_participants(store: Store, withdrawn: DataFrame, cleaned: Store) -> Da
     ``withdrawn`` lists any number of them by ``participant_id``. Ids compare exactly, and null
     matches nothing. The counts of each table's erased and kept rows are returned, and stored as
     ``erasure_report``. Reports and the tables of streams are not copied; their jobs rebuild them.
+
+    The same call finishes an erasure that has stopped, and changes nothing after one that has not.
+    It is refused if the list or the store has changed since, as is a target with any other content.
     """
-    target = SharedPath(cleaned.spark, cleaned.location)
-    if target.exists() and target.size():
-        raise FileExistsError(f"{cleaned.location} is not empty, so it may hold rows to be erased")
+    report = cleaned.table(ERASURE_REPORT)
     with scratch_scope():
         people = _distinct_ids(withdrawn, "participant_id")
-        marked = {schema.name: _with_named(store, schema, people) for schema in PERSONAL_TABLES}
-        for name, (column, parent) in _LINKS.items():
+        _claim(cleaned, _describe(store, people))
+        if not report.latest().number:
+            lines = _copy_tables(store, people, cleaned)[: len(PERSONAL_TABLES)]
+            report.replace(ERASURE_REPORT.from_records(store.spark, lines))
+    return report.read()
+
+
+def _describe(store: Store, people: DataFrame) -> str:
+    """What tells one erasure from another. It holds a checksum of the list, and no id."""
+    listed, checksum = people.dropna().agg(F.count("*"), F.bit_xor(F.hash("_id"))).first()
+    versions = {schema.name: store.table(schema).latest().written for schema in _COPIED_TABLES}
+    return json.dumps({"listed": listed, "checksum": checksum, "versions": versions})
+
+
+def _claim(cleaned: Store, erasure: str) -> None:
+    """Mark an empty store as the target of this erasure, or make sure that it is already."""
+    target = SharedPath(cleaned.spark, cleaned.location)
+    claim = SharedPath(cleaned.spark, f"{cleaned.location}/erasure.json")
+    if not (target.exists() and target.size()):
+        claim.create_text(erasure)
+    elif not (claim.exists() and claim.read_text() == erasure):
+        raise FileExistsError(f"{cleaned.location} has other content, maybe rows to be erased")
+
+
+def _copy_tables(store: Store, people: DataFrame, cleaned: Store) -> list[dict[str, object]]:
+    marked = {schema.name: _with_named(store, schema, people) for schema in _COPIED_TABLES}
+    for schema in _COPIED_TABLES:
+        if schema.name in _LINKS and store.table(schema).latest().number:
+            column, parent = _LINKS[schema.name]
             gone = _distinct_ids(marked[parent].dropna(subset=_REASON), *INPUT_TABLES[parent].key)
-            marked[name] = _mark(marked[name], [F.col(column)], gone, LINKED)
-        copies = [partial(_copy, marked[each.name], each, cleaned) for each in PERSONAL_TABLES]
-        counts = run_together(store.spark, copies)
-    return cleaned.publish(ERASURE_REPORT, ERASURE_REPORT.from_records(store.spark, counts))
+            marked[schema.name] = _mark(marked[schema.name], [F.col(column)], gone, LINKED)
+    copies = [partial(_copy, marked[each.name], each, store, cleaned) for each in _COPIED_TABLES]
+    return run_together(store.spark, copies)
+
+
+def _as_stored(schema: TableSchema) -> TableSchema:
+    return with_digest(schema) if schema in MASTER_TABLES else schema
 
 
 def _with_named(store: Store, schema: TableSchema, people: DataFrame) -> DataFrame:
@@ -69,9 +110,9 @@ def _with_named(store: Store, schema: TableSchema, people: DataFrame) -> DataFra
     A result row belongs to its participant alone, even if its visit's id points to someone else.
     """
     names = [F.col("participant_id")] if "participant_id" in schema.columns else []
-    if schema.name in INPUT_TABLES:
+    if schema not in BOTH_RESULTS:
         names += [participant_of(column) for column in _PREFIXED_IDS if column in schema.columns]
-    rows = store.table(schema).read().withColumn(_REASON, F.lit(None).cast("string"))
+    rows = store.table(_as_stored(schema)).read().withColumn(_REASON, F.lit(None).cast("string"))
     return _mark(rows, names, people, NAMED)
 
 
@@ -91,8 +132,15 @@ def _distinct_ids(rows: DataFrame, column: str) -> DataFrame:
     return broadcast_if_small(rows.select(F.col(column).alias("_id")).distinct())
 
 
-def _copy(marked: DataFrame, schema: TableSchema, cleaned: Store) -> dict[str, object]:
-    """Store the unmarked rows, and return the table's line of the report."""
+def _copy(
+    marked: DataFrame, schema: TableSchema, store: Store, cleaned: Store
+) -> dict[str, object]:
+    """Store the unmarked rows with the table's notes, unless done, and return its report line."""
+    original, target = store.table(schema).latest(), cleaned.table(_as_stored(schema))
     erased = dict(marked.dropna(subset=_REASON).groupBy(_REASON).count().collect())
-    kept = cleaned.table(schema).replace(marked.where(F.isnull(_REASON)))
-    return {"table_name": schema.name, NAMED: 0, LINKED: 0, **erased, "kept_rows": kept.rows}
+    if original.number and not target.latest().number:
+        # A stream's checkpoint stays behind, so its batches will be numbered anew.
+        notes = {name: note for name, note in original.notes.items() if name != LAST_BATCH}
+        target.replace(marked.where(F.isnull(_REASON)), notes)
+    kept = target.latest().rows
+    return {"table_name": schema.name, NAMED: 0, LINKED: 0, **erased, "kept_rows": kept}

@@ -5,7 +5,7 @@ data does to the published tables without touching the real ones. Give an unused
 look at the stored versions afterwards.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date, datetime
 from functools import partial
@@ -18,16 +18,25 @@ from cohortline.functions.dates import zoneless
 from cohortline.operators.changes import changed_values
 from cohortline.operators.skew import lookup
 from cohortline.parallel import run_together
+from cohortline.plans.quality.ledger import record_findings
 from cohortline.plans.refresh.erasure import PERSONAL_TABLES, erase_participants
-from cohortline.plans.refresh.incremental import BOTH_RESULTS, MASTER_LISTS, refresh_incrementally
+from cohortline.plans.refresh.incremental import (
+    BOTH_RESULTS,
+    BUILDS,
+    MASTER_LISTS,
+    refresh_incrementally,
+)
 from cohortline.plans.refresh.job import RUN_SUMMARY, RefreshError, refresh
 from cohortline.plans.refresh.release import SUBJECT_CODES, publish_release
 from cohortline.plans.samples.collection import build_sample_collection
+from cohortline.plans.samples.totals import build_sample_totals
 from cohortline.plans.timeline.build import build_timeline
+from cohortline.plans.timeline.events import EVENT_TABLES, build_event_order
 from cohortline.sources.schemas import SAMPLE_COLLECTION, TIMELINE, TableSchema
 from cohortline.sources.scratch import scratch_scope, temporary_folder
+from cohortline.sources.staging import load_delivery, staged_study
 from cohortline.sources.store import WRITTEN_IN, Store, StoredTable, Version
-from cohortline.sources.study import Study
+from cohortline.sources.study import SAMPLE_TABLES, Study
 
 FIRST_RUN_CUTOFF = datetime(2022, 7, 1)
 CHANGE_LOG_CUTOFF = datetime(2023, 1, 1)
@@ -205,11 +214,10 @@ def erase_withdrawn_participants(
     """
     study = Study.read(spark, data_dir)
     withdrawn = study.participants.where(F.trunc("anchor_date", "month") == WITHDRAWAL_MONTH)
-    builds = {TIMELINE.name: build_timeline, SAMPLE_COLLECTION.name: build_sample_collection}
 
     def fill(table: StoredTable) -> None:
         name = table.schema.name
-        table.replace(builds[name](study) if name in builds else study.table(name))
+        table.replace(BUILDS[name](study) if name in BUILDS else study.table(name))
 
     with scratch_scope():
         whole = Store(spark, temporary_folder(spark))
@@ -217,6 +225,32 @@ def erase_withdrawn_participants(
         return erase_participants(whole, withdrawn, Store(spark, store_dir))
 
 
+def site_correction_ledger(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Check the study as it stood at three times, and return how each finding came and went."""
+    study, store = Study.read(spark, data_dir), Store(spark, store_dir)
+    for number, cutoff in enumerate((FIRST_RUN_CUTOFF, CHANGE_LOG_CUTOFF), start=1):
+        record_findings(study.loaded_before(cutoff), store, number)
+    return record_findings(study, store, 3)
+
+
+def staged_sample_totals(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Load the samples in two deliveries, and total each visit's vials where their receipts lie."""
+    tables = ["submitted_visits", *SAMPLE_TABLES]
+    return build_sample_totals(_stage(Study.read(spark, data_dir), tables, Store(spark, store_dir)))
+
+
+def staged_event_order(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Load visits and doses in two deliveries, and order them without probing for heavy keys."""
+    tables = [*MASTER_LISTS, *EVENT_TABLES]
+    return build_event_order(_stage(Study.read(spark, data_dir), tables, Store(spark, store_dir)))
+
+
 def results_with_note(store: Store, note: str, timeline_name: str, sample_name: str) -> DataFrame:
     """Both results side by side, each row with a numeric note of the write that last changed it."""
 
@@ -232,6 +266,16 @@ def results_with_note(store: Store, note: str, timeline_name: str, sample_name:
     return both.select(*columns, timeline_name, sample_name)
 
 
+def _stage(study: Study, names: Sequence[str], store: Store) -> Study:
+    """Load some tables in two deliveries. The master lists come whole with the first."""
+    early = study.loaded_before(INCREMENT_CUTOFF)
+    load_delivery({name: early.table(name) for name in names}, store, 1)
+    is_late = F.col("loaded_at") >= zoneless(INCREMENT_CUTOFF)
+    late = {name: study.table(name).where(is_late) for name in names if name not in MASTER_LISTS}
+    load_delivery(late, store, 2)
+    return staged_study(store)
+
+
 def _publish_twice(
     table: StoredTable, build: Callable[[Study], DataFrame], study: Study, cutoff: datetime
 ) -> tuple[Version, Version]:

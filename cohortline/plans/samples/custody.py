@@ -58,7 +58,7 @@ def trace_custody(study: Study) -> DataFrame:
     aliquots = study.aliquots.select("specimen_id", "aliquot_id", "aliquot_volume")
     chains = stack(
         [
-            with_receipts(lookup(aliquots, specimens, "specimen_id"), study),
+            lookup(with_receipts(aliquots, study), specimens, "specimen_id", sized_by=aliquots),
             _childless(specimens, aliquots, "specimen_id"),
             _childless(visits, all_specimens, "visit_id"),
         ]

@@ -80,6 +80,13 @@ def with_sample_totals(visits: DataFrame, study: Study, unique_by: list[str]) ->
     )
 
 
+def build_sample_totals(study: Study) -> DataFrame:
+    """The totals of each submitted visit, in their published types."""
+    visits = with_sample_totals(study.submitted_visits, study, ["visit_id"])
+    totals = [F.col(name).cast(kind) for name, kind in TOTAL_TYPES.items()]
+    return visits.select("visit_id", *totals)
+
+
 def _sum_where(condition: Column, value: Column) -> Column:
     """Other rows add 0, so the sum is null only if every row qualifies and has a null value."""
     return F.sum(F.when(condition, value).otherwise(0))
@@ -87,7 +94,4 @@ def _sum_where(condition: Column, value: Column) -> Column:
 
 def visit_sample_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submitted, received and erroneous serum and cell vials of each submitted visit."""
-    study = Study.read(spark, data_dir)
-    visits = with_sample_totals(study.submitted_visits, study, ["visit_id"])
-    totals = [F.col(name).cast(kind) for name, kind in TOTAL_TYPES.items()]
-    return visits.select("visit_id", *totals)
+    return build_sample_totals(Study.read(spark, data_dir))

@@ -78,7 +78,12 @@ def listing_row_limit(spark: SparkSession) -> int:
     return min(heavy_row_limit(spark), _MAX_REPORTS_LISTED_IN_ONE_TASK)
 
 
+def build_dose_list(study: Study) -> DataFrame:
+    """Every participant's reconciled doses, one row per entry."""
+    limit = listing_row_limit(study.submitted_doses.sparkSession)
+    return per_participant(study, list_doses, DOSE_LIST_TABLES, limit)
+
+
 def reconcile_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dose list per participant from both feeds, preferring the submitted day."""
-    study = Study.read(spark, data_dir)
-    return per_participant(study, list_doses, DOSE_LIST_TABLES, listing_row_limit(spark))
+    return build_dose_list(Study.read(spark, data_dir))

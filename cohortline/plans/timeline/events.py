@@ -170,10 +170,15 @@ def _both_histories(study: Study, people: Groups) -> SortedGroups:
     return order_events(records, people)
 
 
+def build_event_order(study: Study) -> DataFrame:
+    """Every participant's visits and doses, each with its position in its feed's history."""
+    limit = listing_row_limit(study.submitted_doses.sparkSession)
+    return per_participant(study, list_events, EVENT_TABLES, limit)
+
+
 def participant_event_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each participant's visits and doses, interleaved into one ordered history per feed."""
-    study = Study.read(spark, data_dir)
-    return per_participant(study, list_events, EVENT_TABLES, listing_row_limit(spark))
+    return build_event_order(Study.read(spark, data_dir))
 
 
 def visit_dose_state(spark: SparkSession, data_dir: str) -> DataFrame:

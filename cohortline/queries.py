@@ -10,6 +10,7 @@ from cohortline.models.vial_loss import vial_loss_model
 from cohortline.models.visit_patterns import visit_pattern_clusters
 from cohortline.models.void_comments import suggest_void_comments
 from cohortline.plans.infections.episodes import breakthrough_infections, infection_episodes
+from cohortline.plans.infections.exposure import visit_exposure_history
 from cohortline.plans.infections.follow_up import incidence_by_dose_count, time_to_infection_curve
 from cohortline.plans.infections.matching import matched_controls
 from cohortline.plans.master_data.anchors import sync_anchor_dates
@@ -41,6 +42,9 @@ from cohortline.plans.refresh.rehearsals import (
     refresh_error_report,
     research_data_release,
     resume_stopped_refresh,
+    site_correction_ledger,
+    staged_event_order,
+    staged_sample_totals,
     study_refresh_run,
     timeline_change_log,
     upsert_sample_collection,
@@ -136,6 +140,8 @@ __all__ = [
     "refresh_error_report",
     "research_data_release",
     "erase_withdrawn_participants",
+    "staged_sample_totals",
+    "staged_event_order",
     # Data quality
     "align_visits_by_day",
     "quarantine_void_records",
@@ -147,6 +153,7 @@ __all__ = [
     "broken_reference_audit",
     "specimen_mixup_clusters",
     "site_data_quality",
+    "site_correction_ledger",
     # Vaccination
     "vaccination_course_summary",
     "vaccination_periods",
@@ -159,6 +166,7 @@ __all__ = [
     "incidence_by_dose_count",
     "time_to_infection_curve",
     "matched_controls",
+    "visit_exposure_history",
     # Participation
     "follow_up_gaps",
     "visit_retention",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 from functools import cache
 from threading import RLock
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.dates import zoneless
 from cohortline.functions.text import participant_of
-from cohortline.operators.skew import HeavyKeys, Narrowing
+from cohortline.operators.skew import HeavyKeys, KeyCounts, Narrowing
 from cohortline.sources.schemas import INPUT_TABLES
 
 # These reach a participant only through a visit, whatever name their labels carry.
@@ -24,6 +25,14 @@ def owner_of_rows(table: str) -> Column:
     return participant_of("visit_id") if table == "test_reports" else F.col("participant_id")
 
 
+@dataclass(frozen=True)
+class Layout:
+    """What is known of how a study's tables are stored. It shapes plans, and never a result."""
+
+    rows_by_participant: KeyCounts | None = None
+    vials_beside_receipts: bool = False
+
+
 def _table(name: str) -> property:
     return property(lambda study: study.table(name), doc=f"The {name} table.")
 
@@ -48,9 +57,13 @@ class Study:
     vial_receipts = _table("vial_receipts")
 
     def __init__(
-        self, open_table: Callable[[str], DataFrame], heavy_participants: HeavyKeys | None = None
+        self,
+        open_table: Callable[[str], DataFrame],
+        heavy_participants: HeavyKeys | None = None,
+        layout: Layout = Layout(),
     ):
         self.heavy_participants = heavy_participants
+        self.layout = layout
         self._open_table = cache(open_table)
         self._opening = RLock()
 
@@ -74,7 +87,7 @@ class Study:
         def open_table(name: str) -> DataFrame:
             return tables[name] if name in tables else self.table(name)
 
-        return Study(open_table, self.heavy_participants)
+        return Study(open_table, self.heavy_participants, self.layout)
 
     def loaded_before(self, moment: datetime) -> Study:
         """The study as it stood at an earlier time. Tables without load times stay whole."""
@@ -84,7 +97,7 @@ class Study:
                 return self.table(name)
             return self.table(name).where(F.col("loaded_at") < zoneless(moment))
 
-        return Study(open_table)
+        return Study(open_table, layout=self.layout)
 
     def narrowed(self, narrow: Narrowing) -> Study:
         """The study with ``narrow(rows, participant)`` applied to all tables but the samples."""
@@ -93,4 +106,4 @@ class Study:
             rows = self.table(name)
             return rows if name in SAMPLE_TABLES else narrow(rows, owner_of_rows(name))
 
-        return Study(open_table)
+        return Study(open_table, layout=self.layout)

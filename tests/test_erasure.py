@@ -7,8 +7,10 @@ import pytest
 
 from cohortline import Study
 from cohortline.cli import main
+from cohortline.plans.quality.ledger import LEDGER, record_findings
 from cohortline.plans.refresh.erasure import erase_participants
-from cohortline.plans.refresh.job import refresh
+from cohortline.plans.refresh.job import REFRESHED_TABLES, RUN_SUMMARY, refresh
+from cohortline.plans.refresh.rehearsals import RunStopped
 from cohortline.sources.schemas import INPUT_TABLES, PARTICIPANTS, TIMELINE
 from cohortline.sources.store import Store
 from tests.support.compare import assert_rows
@@ -75,6 +77,7 @@ def test_no_file_of_the_cleaned_store_names_them(spark, store, study_dir, withdr
         return Study.read(spark, study_dir(participants=zip(people), submitted_visits=visits))
 
     refresh(study_of(GONE, STAYS), store)
+    record_findings(study_of(GONE, STAYS), store, 1)
     listing, cleaned = tmp_path / "withdrawn.parquet", Store(spark, str(tmp_path / "cleaned"))
     write_table(listing, "participants", [(GONE,)])
     stores = ["--store", store.location, "--cleaned", cleaned.location]
@@ -85,8 +88,41 @@ def test_no_file_of_the_cleaned_store_names_them(spark, store, study_dir, withdr
 
     again = erase_participants(cleaned, withdrawn, Store(spark))
     assert again.where("named_rows + linked_rows > 0").isEmpty()
-    assert refresh(study_of(STAYS), cleaned).where("inserted + updated > 0").isEmpty()
+    next_run = refresh(study_of(STAYS), cleaned)
+    assert_rows(next_run.select("run_number", "inserted", "updated"), [(2, 0, 0)] * 5)
+    assert cleaned.table(RUN_SUMMARY).read().count() == 10
+    for table in map(cleaned.table, REFRESHED_TABLES):
+        assert table.written_rows(table.latest()).isEmpty()
     assert_rows(cleaned.table(TIMELINE).read().select("participant_id"), [(STAYS,)])
+    assert_rows(cleaned.table(LEDGER).read().select("record_id"), [(STAYS,)])
+
+
+def test_the_same_call_resumes_and_then_changes_nothing(spark, store, study_dir, withdrawn):
+    def stop_at_doses(schema, _):
+        if schema.name == "submitted_doses":
+            raise RunStopped
+
+    tables = {name: NAMED[name] + KEPT[name] for name in ("participants", "submitted_doses")}
+    whole, cleaned = Study.read(spark, study_dir(**tables)), Store(spark)
+    for name in tables:
+        store.publish(INPUT_TABLES[name], whole.table(name))
+    with pytest.raises(RunStopped):
+        erase_participants(store, withdrawn, Store(spark, cleaned.location, stop_at_doses))
+    copied = cleaned.table(PARTICIPANTS).latest()
+
+    report = erase_participants(store, withdrawn, cleaned)
+    assert cleaned.table(PARTICIPANTS).latest() == copied
+    lines = [("participants", 1, 0, 2), ("submitted_doses", 2, 0, 3)]
+    assert_rows(report.where("kept_rows > 0"), lines)
+    files = set(Path(cleaned.location).rglob("*"))
+    assert_rows(erase_participants(store, withdrawn, cleaned), report)
+    assert set(Path(cleaned.location).rglob("*")) == files
+
+    with pytest.raises(FileExistsError):
+        erase_participants(store, whole.participants, cleaned)
+    store.publish(PARTICIPANTS, whole.participants)
+    with pytest.raises(FileExistsError):
+        erase_participants(store, withdrawn, cleaned)
 
 
 def test_a_store_with_earlier_versions_is_refused_as_the_target(store, withdrawn):

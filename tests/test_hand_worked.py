@@ -505,6 +505,33 @@ def test_breakthrough_infections(run):
     assert_rows(result, expected)
 
 
+def test_visit_exposure_history(run):
+    days = {ANN: [10, 11, 23, 24, 200, None], BOB: [6], CAT: [6, 8], None: [1]}
+    shots = [(ANN, 10), (ANN, 10), (ANN, None), (BOB, 5), (CAT, 7)]
+    positives = [(ANN, "23.9"), (ANN, "30"), (ANN, "114"), (BOB, "5"), (CAT, "5")]
+    result = run(
+        "visit_exposure_history",
+        submitted_visits=[(f"{who} {day}", who, 1, day) for who in days for day in days[who]],
+        submitted_doses=[
+            *[(who, "Dose 1 of 1", None, day) for who, day in shots],
+            (ANN, "Dose 3", None, 0, VOID_DOSE),
+        ],
+        test_reports=[(who, "Positive", None, day) for who, day in positives],
+    )
+    expected = [
+        (f"{ANN} 10", "none", 0, 0, None, None, None),
+        (f"{ANN} 11", "vaccinated", 1, 0, 1, None, None),
+        (f"{ANN} 23", "vaccinated", 1, 0, 13, None, None),
+        (f"{ANN} 24", "vaccinated_then_infected", 1, 1, 14, 1, None),
+        (f"{ANN} 200", "vaccinated_then_infected", 1, 2, 190, 86, 86),
+        (f"{BOB} 6", "infected_then_vaccinated", 1, 1, 1, 1, None),
+        (f"{CAT} 6", "infected", 0, 1, None, 1, None),
+        (f"{CAT} 8", "infected_then_vaccinated", 1, 1, 1, 3, None),
+        *[(visit, "unknown", *[None] * 5) for visit in (f"{ANN} None", "None 1")],
+    ]
+    assert_rows(result.drop("participant_id"), expected)
+
+
 def test_follow_up_gaps(run):
     days = {ANN: [5, 5, 15, 25, 36, 58], BOB: [0, 10, 20, 40, None], CAT: [0, 1, 500]}
     visits = [(person, day) for person in days for day in days[person]]
