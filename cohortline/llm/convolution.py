@@ -29,8 +29,7 @@ _PRIOR_COUNT = 8
 class NetworkSettings:
     """The shape of the network, and how long and fast it learns.
 
-    A step reads one whole text. If the texts are so long that ``steps`` of them would exceed
-    ``training_words``, there are only as many steps as that allows.
+    Each of the ``epochs`` takes one step on every whole text, however long, in a new random order.
     """
 
     buckets: int = 2**19
@@ -38,8 +37,7 @@ class NetworkSettings:
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     maxima: int = 2
-    steps: int = 8_000
-    training_words: int = 10_000_000
+    epochs: int = 3
     learning_rate: float = 0.02
     word_dropout: float = 0.1
 
@@ -108,10 +106,9 @@ class ConvolutionalNetwork:
         self, texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator
     ) -> None:
         """Stochastic gradient descent, at a rate that falls to zero."""
-        words = max(sum(text.shape[1] for text in texts), 1)
-        steps = min(self.settings.steps, self.settings.training_words * len(texts) // words)
-        for rate in np.linspace(self.settings.learning_rate, 0, steps, dtype=np.float32):
-            row = random.integers(len(labels))
+        rows = [row for _ in range(self.settings.epochs) for row in random.permutation(len(texts))]
+        rates = np.linspace(self.settings.learning_rate, 0, len(rows), endpoint=False)
+        for row, rate in zip(rows, rates.astype(np.float32)):
             kept = random.random(texts[row].shape[1]) >= self.settings.word_dropout
             dense, buckets, of_buckets = self.gradients(texts[row][:, kept], int(labels[row]))
             for parameter, gradient in zip(self.dense_parameters(), dense):

@@ -12,7 +12,7 @@ from cohortline.llm.arrays import byte_slices, byte_view
 from cohortline.llm.context_trees import MAX_ORDER, ContextTree, byte_grams
 from cohortline.llm.corpus import utf8
 from cohortline.llm.tasks import Batches, call_on_batches, map_batches
-from cohortline.llm.training import sample_by_class
+from cohortline.llm.training import checked_language_count, sample_by_class
 from cohortline.sources.scratch import scratch_scope
 
 UNDETERMINED = "und"
@@ -57,8 +57,7 @@ class LanguageIdentifier:
                         yield pa.record_batch({"label": label, "gram": grams, "n": counts})
 
         texts = docs.select(F.col("lang").cast("string").alias("label"), utf8("text").alias("text"))
-        languages = texts.select("label").dropna().distinct().count()
-        budget = min(max_bytes, max_total_bytes // max(languages, 1))
+        budget = min(max_bytes, max_total_bytes // max(checked_language_count(docs), 1))
         with scratch_scope():
             sample = sample_by_class(texts.dropna(), "text", F.length("text"), budget).distinct()
             counts = map_batches(sample, count_grams, "label string, gram long, n long")

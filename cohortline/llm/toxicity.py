@@ -14,12 +14,16 @@ from cohortline.llm.arrays import decoded
 from cohortline.llm.convolution import ConvolutionalNetwork, NetworkSettings
 from cohortline.llm.corpus import utf8
 from cohortline.llm.tasks import call_on_batches
-from cohortline.llm.training import FOLDS, PlattScaling, fold_of, known_labels, labelled_sample
+from cohortline.llm.training import (
+    FOLDS,
+    PlattScaling,
+    checked_language_count,
+    fold_of,
+    known_labels,
+    labelled_sample,
+)
 from cohortline.sources.scratch import broadcast_if_small, scratch_scope
 
-# With fewer examples of either class, a language takes the common threshold.
-_LEAST_EXAMPLES = 10
-
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
@@ -46,6 +50,7 @@ class ToxicityClassifier:
         threshold: float = 0.7,
         max_examples: int = 3_000,
         max_bytes: int = 2**24,
+        prior_examples: int = 20,
         settings: NetworkSettings = NetworkSettings(),
     ) -> "ToxicityClassifier":
         """Learn from the ``text`` of the documents that ``labels`` marks 0 or 1 by ``doc_id``.
@@ -54,6 +59,10 @@ class ToxicityClassifier:
         see ``labelled_sample`` for odd rows. The scale and the thresholds are calibrated on all the
         labelled documents, and only the thresholds use their ``lang``. Without labels every text
         scores one half, and with one class only they all score on its side.
+
+        Every language is calibrated as if it also had ``prior_examples`` that are like the whole
+        corpus. So the fewer it has of its own, the nearer it stays to ``threshold``. It keeps that
+        exactly if higher scores do not make label 1 likelier in it, since no other would be better.
         """
         texts, classes = labelled_sample(docs, labels, label, max_examples, max_bytes)
         hashed = [settings.hashed_words(text) for text in texts]
@@ -64,7 +73,7 @@ class ToxicityClassifier:
         ]
         logit = _unseen_logit(without_fold) if len(set(classes)) == 2 else F.lit(0.0)
         counts = _count_by_logit(docs, known_labels(labels, label), logit)
-        scaling, thresholds = _calibrate(counts, threshold)
+        scaling, thresholds = _calibrate(counts, threshold, prior_examples)
         return cls(ConvolutionalNetwork(hashed, classes, settings), scaling, threshold, thresholds)
 
     def score(self, text: Column | str) -> Column:
@@ -98,6 +107,7 @@ def _unseen_logit(without_fold: list[ConvolutionalNetwork]) -> Column:
 
 def _count_by_logit(docs: DataFrame, labels: DataFrame, logit: Column) -> pa.Table:
     """A histogram of the labelled documents' logits, for each ``lang`` and ``label``."""
+    checked_language_count(docs)
     with scratch_scope():
         labelled = docs.select("doc_id", "text", "lang").join(broadcast_if_small(labels), "doc_id")
         scored = labelled.select("lang", "label", F.round(logit, 1).alias("logit"))
@@ -105,16 +115,22 @@ def _count_by_logit(docs: DataFrame, labels: DataFrame, logit: Column) -> pa.Tab
     return counts.sort_by([(name, "ascending") for name in ("logit", "label", "count")])
 
 
-def _calibrate(counts: pa.Table, threshold: float) -> tuple[PlattScaling, dict[str, float]]:
-    def fit(cells: pa.Table) -> PlattScaling:
+def _calibrate(
+    counts: pa.Table, threshold: float, prior_examples: int
+) -> tuple[PlattScaling, dict[str, float]]:
+    def histogram(cells: pa.Table) -> np.ndarray:
         cells = cells.group_by(["logit", "label"], use_threads=False).aggregate([("count", "sum")])
-        return PlattScaling.fit(*(column.to_numpy() for column in cells.columns))
+        return np.array([column.to_numpy() for column in cells.columns], float)
 
-    scaling, thresholds = fit(counts), {}
+    common, thresholds = histogram(counts), {}
+    scaling, total = PlattScaling.fit(*common), common[-1].sum()
     log_odds = math.log(threshold / (1 - threshold))
     for language in counts["lang"].unique().drop_null().to_pylist():
-        cells = counts.filter(pc.field("lang") == language)
-        own, examples = fit(cells), np.bincount(cells["label"], cells["count"], minlength=2)
-        if examples.min() >= _LEAST_EXAMPLES and own.slope > 0:
+        examples = histogram(counts.filter(pc.field("lang") == language))
+        logits, labels, weights = np.hstack([common, examples])
+        weights[: common.shape[1]] *= prior_examples / total
+        # At the corpus's total weight, the targets are smoothed as little as on the common scale.
+        own = PlattScaling.fit(logits, labels, weights * total / weights.sum())
+        if own.slope > 0:
             thresholds[language] = float(scaling((log_odds - own.intercept) / own.slope))
     return scaling, thresholds

@@ -13,6 +13,9 @@ from cohortline.sources.scratch import broadcast_if_small, materialize, scratch_
 
 FOLDS = 3
 
+# Every task holds a model or a threshold for each language. There are fewer living ones than this.
+MAX_LANGUAGES = 10_000
+
 _DRAWS = 2**52
 _NEWTON_TOLERANCE = 1e-9
 
@@ -29,6 +32,14 @@ def sample_by_class(rows: DataFrame, key: str, size: Column, budget: int) -> Dat
     return rows.join(shares, "label").where(draw <= F.col("share")).select(*rows.columns)
 
 
+def checked_language_count(docs: DataFrame) -> int:
+    """The number of values of ``lang``. More than ``MAX_LANGUAGES`` are refused."""
+    languages = docs.select("lang").dropna().distinct().count()
+    if languages > MAX_LANGUAGES:
+        raise ValueError(f"lang has {languages} values, too many to be languages")
+    return languages
+
+
 def known_labels(labels: DataFrame, label: str) -> DataFrame:
     """The distinct pairs of ``doc_id`` and ``label``, without labels that are neither 0 nor 1."""
     known = labels.select("doc_id", F.col(label).cast("int").alias("label"))

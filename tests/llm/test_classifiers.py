@@ -1,5 +1,8 @@
 """The quality and toxicity classifiers: their optimizers, odd rows, and held-out accuracy."""
 
+import math
+import re
+from collections import Counter
 from functools import partial
 
 import numpy as np
@@ -8,13 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortline.llm.convolution import ConvolutionalNetwork, NetworkSettings
-from cohortline.llm.quality import QualityClassifier, fit_hinge_loss
+from cohortline.llm.quality import NaiveBayesSvm, QualityClassifier, fit_hinge_loss, ngram_features
 from cohortline.llm.queries import score_quality, score_toxicity
 from cohortline.llm.toxicity import ToxicityClassifier
 from cohortline.llm.training import PlattScaling, labelled_sample, sigmoid
 from tests.llm.texts import ODD_TEXTS, arrow_table, documents, prose, stored_rows
 
-SMALL_NETWORK = NetworkSettings(buckets=2**16, steps=1_000)
+SMALL_NETWORK = NetworkSettings(buckets=2**16, epochs=15)
 fit_toxicity = partial(ToxicityClassifier.fit, label="mark", settings=SMALL_NETWORK)
 FITS = [
     pytest.param(partial(QualityClassifier.fit, label="mark"), id="quality"),
@@ -37,8 +40,71 @@ def test_coordinate_descent_finds_the_widest_margin():
     assert [*weights[:2], bias] == pytest.approx([0.5, 0, 0], abs=0.03)
 
 
+def plain_ngrams(text):
+    tokens = re.findall(r"\w+|[^\w\s]+|\n", text)
+    shapes = [
+        (token.isupper(), token.isalpha(), token == before, len(token) > 3)
+        if token.isalnum()
+        else ("symbols", token)
+        for before, token in zip([None, *tokens], tokens)
+    ]
+    return {
+        tuple(items[at : at + size])
+        for items, order in [(tokens, 2), (shapes, 5)]
+        for size in range(1, order + 1)
+        for at in range(len(items) - size + 1)
+    }
+
+
+def test_features_and_log_count_ratios_equal_plain_counting():
+    texts = [prose(1, 8), f"{prose(1, 4)}.\nka ka 12", marked(2, 5), marked(3, 2), "", "a_b !!!"]
+    classes, features = np.array([1, 1, 0, 0, 0, 0]), [ngram_features(text) for text in texts]
+    model = NaiveBayesSvm.fit(features, classes, cost=100)
+    grams = [plain_ngrams(text) for text in texts]
+    good, bad = (Counter(gram for each in part for gram in each) for part in (grams[:2], grams[2:]))
+    for own, hashed, label in zip(grams, features, classes):
+        ratios = [math.log((good[gram] / 3 + 1 / 3) / (bad[gram] / 5 + 1 / 3)) for gram in own]
+        assert sorted(model.ratios[hashed]) == pytest.approx(sorted(ratios), abs=1e-6)
+        assert (2 * label - 1) * model.margin(hashed) > 0.9
+
+
+@pytest.mark.parametrize("text", ["", "one", marked(5, 40)])
+def test_forward_pass_equals_plain_loops(text, monkeypatch):
+    monkeypatch.setattr("cohortline.llm.convolution._WINDOWS_AT_ONCE", 7)
+    settings = NetworkSettings(buckets=512)
+    texts = [settings.hashed_words(each) for each in (marked(1, 6), prose(2, 6))]
+    network = ConvolutionalNetwork(texts, np.array([1, 0]), settings)
+    for parameter in (network.embeddings, network.output, network.filter_biases):
+        parameter += np.random.default_rng(0).normal(0, 0.2, parameter.shape)
+
+    words, padding = settings.hashed_words(text), [np.zeros(settings.dimensions)] * 3
+    vectors = padding + [sum(network.embeddings[bucket] for bucket in word) for word in words.T]
+    vectors, expected = vectors + padding, network.output_bias[0]
+    for weights, (bias,), output in zip(network.filters, network.filter_biases, network.output):
+        places = range(len(vectors) - 2)
+        responses = [sum(map(np.dot, weights, vectors[at : at + 3])) for at in places]
+        for factor, response in zip(output, sorted(responses, reverse=True)):
+            expected += factor * max(response + bias, 0)
+    assert network.logit(words) == pytest.approx(expected, abs=1e-4)
+
+
+def test_every_text_is_trained_on_in_every_epoch_whatever_its_length(monkeypatch):
+    gradients, seen = ConvolutionalNetwork.gradients, []
+
+    def noting_gradients(network, words, label):
+        seen.append(words.shape[1])
+        return gradients(network, words, label)
+
+    monkeypatch.setattr(ConvolutionalNetwork, "gradients", noting_gradients)
+    lengths = [*range(20), 50_000, 500_000]
+    texts = [np.zeros((6, length), np.int32) for length in lengths]
+    ConvolutionalNetwork(texts, np.arange(22) % 2, NetworkSettings(buckets=8, word_dropout=0))
+    assert [sorted(seen[at : at + 22]) for at in range(0, len(seen), 22)] == [lengths] * 3
+    assert seen[:22] != seen[22:44]
+
+
 def test_network_gradients_equal_finite_differences():
-    settings = NetworkSettings(buckets=512, steps=50)
+    settings = NetworkSettings(buckets=512, epochs=25)
     texts = [settings.hashed_words(text) for text in (marked(1, 6), prose(2, 6))]
     network = ConvolutionalNetwork(texts, np.array([1, 0]), settings)
     network.embeddings += np.random.default_rng(0).normal(0, 0.2, network.embeddings.shape)
@@ -55,7 +121,7 @@ def test_network_gradients_equal_finite_differences():
 
 
 def test_wider_filters_learn_word_order():
-    settings = NetworkSettings(buckets=2**12, steps=4_000)
+    settings = NetworkSettings(buckets=2**12, epochs=20)
     classes = np.arange(300) % 2
     phrases = ["grub wog" if label else "wog grub" for label in classes]
     texts = [
@@ -75,14 +141,15 @@ def test_platt_scaling_recovers_a_known_curve():
 
 
 def test_a_language_in_which_the_insult_is_often_harmless_gets_a_higher_threshold(spark):
-    docs = documents(spark, [(n, "kalo" + " GRUBWOG" * (n % 2) + "." * n) for n in range(404)])
+    docs = documents(spark, [(n, "kalo" + " GRUBWOG" * (n % 2) + "." * n) for n in range(409)])
     language = F.get(F.lit(["plain", "teasing", "rare"]), (F.col("doc_id") / 200).cast("int"))
-    marks = labels(spark, [(n, int(n % (8 if 200 <= n < 400 else 2) == 1)) for n in range(404)])
+    marks = labels(spark, [(n, int(n % (8 if 200 <= n < 400 else 2) == 1)) for n in range(409)])
     classifier = fit_toxicity(docs.withColumn("lang", language), marks, max_examples=30)
     names = documents(spark, enumerate(["plain", "teasing", "rare", None]))
     thresholds = dict(names.select("text", classifier.threshold_for("text")).collect())
-    assert thresholds["plain"] < 0.7 < thresholds["teasing"]
-    assert thresholds["rare"] == thresholds[None] == 0.7
+    # The nine examples of the rare language are like those of the plain one.
+    assert thresholds["plain"] < thresholds["rare"] < 0.7 < thresholds["teasing"]
+    assert thresholds[None] == 0.7
 
 
 def test_training_sample_is_bounded_per_class(spark):
@@ -106,7 +173,7 @@ def test_sampling_keeps_the_odds_of_the_quality_classes(spark, bound):
 @pytest.mark.parametrize("fit", FITS)
 def test_odd_rows(spark, fit):
     rows = [(n, marked(n) if n % 2 else prose(n, 20)) for n in range(80)]
-    rows += [rows[0], (None, "no id"), *enumerate(ODD_TEXTS, start=100)]
+    rows += [rows[0], (None, "no id"), *enumerate([*ODD_TEXTS, prose(0, 150_000)], start=100)]
     marks = [(n, n % 2) for n in range(60)] + [(0, 0), (None, 1), (61, None), (62, 7), (100, 0)]
     docs = documents(spark, rows, "label", "share", "score")
     docs = docs.withColumn("lang", F.when(F.col("doc_id") > 5, "xx"))

@@ -60,6 +60,20 @@ def test_the_chances_of_all_bytes_add_up_to_one(context):
     assert np.exp2(-tree_of(TRAINING, 3).code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_the_fit_counts_each_distinct_text_of_each_language(spark):
+    texts = {"aa": TRAINING, "bb": [prose(seed, 30, OTHER_SYLLABLES) for seed in range(4)]}
+    docs = documents(spark, [*enumerate(texts["aa"] * 2), *enumerate(texts["bb"], start=100)])
+    labelled = docs.withColumn("lang", F.when(F.col("doc_id") < 100, "aa").otherwise("bb"))
+    unseen = f"{prose('new', 20)} zhuqi"
+    (bits,) = LanguageIdentifier.fit(labelled).code_lengths(pa.array([unseen])).tolist()
+    assert bits == pytest.approx([textbook_bits(each, unseen, 4) for each in texts.values()])
+
+
+def test_more_values_than_there_are_languages_are_refused(spark):
+    with pytest.raises(ValueError, match="too many to be languages"):
+        LanguageIdentifier.fit(spark.range(10_001).selectExpr("string(id) lang", "'words' text"))
+
+
 def test_odd_rows_and_a_sampled_fit(spark):
     training = [(n, prose(n, 50)) for n in range(40)] + [(0, prose(0, 50)), (1, None), (None, "q")]
     training += [(n, prose(n, 50, OTHER_SYLLABLES)) for n in range(40, 80)]
