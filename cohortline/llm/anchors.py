@@ -40,7 +40,8 @@ class AnchorRuns:
 
     An anchor that is too frequent for one task is not used as a key. Its runs are marked
     ``is_copy`` if this task has met the same bytes at an earlier place of the corpus. The others
-    are cut into single windows, which are marked likewise, or keyed by all their bytes.
+    are cut into single windows, which are marked likewise, or keyed by all their bytes. Each batch
+    is taken in the order of its ids, so it sends such bytes once at most, however its rows lie.
     """
 
     def __init__(self, window: int, crowded_slots: np.ndarray):
@@ -52,7 +53,7 @@ class AnchorRuns:
 
     def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of ``RUN_COLUMNS`` that cover every window of every ``text`` once."""
-        for batch in batches:
+        for batch in (each.sort_by("doc_id") for each in batches):
             for part in byte_slices(batch["text"], _BYTES_IN_A_BATCH):
                 ids = batch["doc_id"][part].to_numpy()
                 data, offsets = byte_view(batch["text"][part])

@@ -47,9 +47,10 @@ class RepeatedPassages:
     overlap, never cross documents, and are judged on the input, so a first copy always stays.
     ``suffixes_per_sort`` is about the most that a task holds at once; it never changes the result.
 
-    A null text counts as empty, and a text shorter than ``min_bytes`` loses nothing. Rows without a
-    ``doc_id`` are left out, and rows that share one count as one document, with the greatest text.
-    Columns other than ``doc_id`` and ``text`` play no part. An empty table gives an empty result.
+    A null text counts as empty, a text shorter than ``min_bytes`` loses nothing, and a very long
+    one is taken whole, its suffixes being spread like any others. Rows without a ``doc_id`` are
+    left out, and rows that share one count as one document, with the greatest text. Columns other
+    than ``doc_id`` and ``text`` play no part. An empty table gives an empty result.
     """
 
     min_bytes: int = 100
@@ -62,7 +63,7 @@ class RepeatedPassages:
     def cut(self, docs: DataFrame) -> DataFrame:
         """Each ``doc_id`` with its ``n_bytes``, the removed ``spans`` and the ``kept`` bytes."""
         spans = F.coalesce("spans", F.array())
-        return _beside(texts_by_id(docs), self.find(docs), "left").select(
+        return texts_by_id(docs).join(self.find(docs), "doc_id", "left").select(
             "doc_id",
             F.length("text").cast("long").alias("n_bytes"),
             spans.alias("spans"),
@@ -79,7 +80,7 @@ class RepeatedPassages:
         kept = _without_spans(utf8("row.text"), F.col("spans"), whole_characters=True)
         text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(kept.cast("string"))
         edited = F.col("row").withField("text", text).alias("row")
-        return _beside(rows, self.find(docs), "left").select(edited).select("row.*")
+        return rows.join(self.find(docs), "doc_id", "left").select(edited).select("row.*")
 
     def _find(self, texts: DataFrame) -> DataFrame:
         keyed = self._keyed_runs(texts, self._crowded_slots(texts))
@@ -87,7 +88,7 @@ class RepeatedPassages:
         wanted = keyed.withColumn("wanted", shared | F.col("is_copy")).where("wanted")
         wanted = materialize(_listed_by_document(wanted.drop("wanted")))
         segments = map_batches(
-            _beside(texts, wanted, "inner"), self._segment_batches, f"{RUN_COLUMNS}, segment binary"
+            texts.join(wanted, "doc_id"), self._segment_batches, f"{RUN_COLUMNS}, segment binary"
         )
         matches = map_batches(
             _in_key_order(segments), self._match_batches, "doc_id long, start long, stop long"
@@ -157,11 +158,6 @@ class RepeatedPassages:
         return pa.record_batch({"doc_id": places["doc_id"], "start": starts, "stop": stops})
 
 
-def _beside(texts: DataFrame, notes: DataFrame, how: str) -> DataFrame:
-    """Join notes on documents to them without sorting the texts, which are far larger."""
-    return texts.join(notes.hint("shuffle_hash"), "doc_id", how)
-
-
 def _listed_by_document(rows: DataFrame) -> DataFrame:
     """Each document's rows as its sorted ``items``, of which it has fewer than bytes."""
     item = F.struct(*[name for name in rows.columns if name != "doc_id"])
@@ -172,8 +168,8 @@ def _listed_by_document(rows: DataFrame) -> DataFrame:
 def _in_key_order(segments: DataFrame) -> DataFrame:
     """Bring each key's runs together, in corpus order.
 
-    Every task may have sent the same single window of a crowded anchor. Only the first of those
-    keeps its bytes, so a sort stays small however many tasks there are.
+    Every batch may have sent the same single window of a crowded anchor. Only the first of those
+    keeps its bytes, so a sort stays small however many batches there are.
     """
     previous = F.lag("segment").over(Window.partitionBy("key").orderBy("doc_id", "start"))
     resent = (F.col("windows") == 1) & F.col("segment").eqNullSafe(previous)

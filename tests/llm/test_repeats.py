@@ -9,13 +9,16 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cohortline.llm.corpus import texts_by_id
 from cohortline.llm.queries import cut_repeated_passages
 from cohortline.llm.repeats import RepeatedPassages
 from cohortline.llm.suffixes import longest_previous_factors, suffix_array
+from cohortline.sources.scratch import materialize
 from tests.llm.texts import ODD_TEXTS, documents, prose, stored_rows
 from tests.support.compare import assert_rows
+from tests.support.work import measured
 
 
 def cut_by_scanning(rows, window):
@@ -85,6 +88,18 @@ def test_a_crowded_anchor_is_spread_over_many_keys(spark):
     assert greatest_load(finder._crowded_slots(texts)) <= 1_000
 
 
+def test_a_crowded_passage_costs_the_same_in_any_row_order(spark):
+    passage = prose("passage", 160)
+    rows = [(n, f"{prose(n, 30)} {passage} {prose(-n, 30)}") for n in range(1, 601)]
+    finder, shuffled = RepeatedPassages(suffixes_per_sort=2_000), []
+    for order in (F.asc("doc_id"), F.desc("doc_id")):
+        docs = materialize(documents(spark, rows).sortWithinPartitions(order))
+        with measured(spark) as work:
+            assert_rows(finder.cut(docs), cut_by_scanning(rows, 100))
+        shuffled.append(work.rows_shuffled())
+    assert max(shuffled) < min(1.1 * min(shuffled), len(rows) * len(passage) / 4)
+
+
 def test_removal_keeps_columns_and_valid_text(spark):
     shared = "".join(f"{n:04}" for n in range(25))
     rows = [(1, f"{shared}é"), (2, f"<{shared}è>"), (3, None), (4, "same"), (4, "same"), (None, "")]
