@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from cohortline.llm.corpus import utf8
 from cohortline.llm.language import LanguageIdentifier, has_letter
-from cohortline.sources.scratch import materialize
+from cohortline.sources.scratch import broadcast_if_small, materialize
 
 _RAW_BITS_PER_BYTE = 8
 
+# The text that the models of both halves learn from, in all.
+_SAMPLE_BYTES = 2**27
+
 # How many median deviations for its length a text may cost on top of the limit for long texts.
 _DEVIATIONS = 10
 
@@ -20,35 +23,39 @@ def keep_identified(docs: DataFrame, min_score: float, max_bits_per_byte: float)
     the bits a byte that the median text of its best language saves, less an allowance that shrinks
     with the root of its length. However short, it may cost no more than ``max_bits_per_byte``.
     Null texts and texts without a letter go. If no row names a language, all others stay.
+
+    Only the verdicts are stored, and the rejected rows are then taken out by ``doc_id`` and text.
     """
     # Capitals and the punctuation after a word are dear, but say little about the language.
     words = F.regexp_replace(F.lower("text"), r"\p{Punct}(?<=\p{L}.)\p{Punct}*", "")
-    halves = [F.crc32(utf8("text")) % 2 == half for half in (0, 1)]
-    fits = [
-        LanguageIdentifier.fit(docs.where(half).select("lang", words.alias("text")))
-        for half in halves
-    ]
-    if not any(fit.trees for fit in fits):
-        return docs.where(has_letter("text"))
-
-    # A language so rare that the other half lacks it keeps the only model that there is.
-    first, second = (
-        LanguageIdentifier(dict(sorted((own.trees | other.trees).items())), own.order).identify(
-            F.when(half, words)
-        )
-        for half, own, other in zip(halves, fits, fits[::-1])
-    )
-    judged = docs.select(
-        F.struct("*").alias("row"),
+    half = (F.crc32(utf8("text")) % 2).cast("string")
+    by_half = docs.select(F.concat(half, "lang").alias("lang"), words.alias("text"))
+    both = LanguageIdentifier.fit(by_half, max_total_bytes=_SAMPLE_BYTES)
+    lettered = docs.where(has_letter("text"))
+    if not both.trees:
+        return lettered
+
+    first, second = (_for_half(both, each).identify(F.when(half == each, words)) for each in "01")
+    identity = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    judged = lettered.select(
+        identity.alias("identity"),
         F.col("lang").cast("string").alias("named"),
         F.sqrt(F.octet_length("text")).alias("root_length"),
-        F.when(halves[0], first).otherwise(second).alias("found"),
+        F.when(half == "0", first).otherwise(second).alias("found"),
     )
-    judged = materialize(judged.select("row", "named", "root_length", "found.*"))
+    judged = materialize(judged.select("identity", "named", "root_length", "found.*"))
     limit = F.least(_limit_for_length(), F.lit(max_bits_per_byte))
     is_identified = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= limit)
-    with_costs = judged.join(F.broadcast(materialize(_usual_costs(judged))), "lang", "left")
-    return with_costs.where(is_identified).select("row.*")
+    with_costs = judged.join(broadcast_if_small(_usual_costs(judged)), "lang", "left")
+    rejected = broadcast_if_small(with_costs.where(~is_identified).select("identity").distinct())
+    rows = lettered.select(identity.alias("identity"), F.struct("*").alias("row"))
+    return rows.join(rejected, "identity", "left_anti").select("row.*")
+
+
+def _for_half(both: LanguageIdentifier, half: str) -> LanguageIdentifier:
+    """The other half's models. A language so rare that it lacks one keeps the only one there is."""
+    own_first = sorted(both.trees, key=lambda name: (name[1:], name[0] != half))
+    return LanguageIdentifier({name[1:]: both.trees[name] for name in own_first}, both.order)
 
 
 def _usual_costs(judged: DataFrame) -> DataFrame:
@@ -61,7 +68,7 @@ def _usual_costs(judged: DataFrame) -> DataFrame:
     own = own.select("lang", "bits_per_byte", "root_length").distinct()
     medians = own.groupBy("lang").agg(F.median(F.round("bits_per_byte", 2)).alias("median"))
     deviation = F.abs(F.col("bits_per_byte") - F.col("median")) * F.col("root_length")
-    by_language = own.join(F.broadcast(medians), "lang").groupBy("lang", "median")
+    by_language = own.join(broadcast_if_small(medians), "lang").groupBy("lang", "median")
     return by_language.agg(F.median(F.round(deviation, 1)).alias("deviation"))
 
 

@@ -1,5 +1,6 @@
 """The pipeline's stages take effect in turn, and leave clean documents alone."""
 
+import random
 import zlib
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from tests.llm.texts import ODD_TEXTS, documents, prose, stored_rows
 from tests.support.compare import assert_rows
 
 CLASHING = ("score", "label", "spans", "row", "component_id", "length")
+CLASHING += ("named", "found", "median", "identity")
 
 
 def run_on(spark, source_dir, folder, choose_rows):
@@ -56,6 +58,17 @@ def test_planted_cases(spark, medium_dir, tmp_path):
         assert zlib.crc32(ids[row.sequence_id][4 * row.offset :][: 4 * row.length]) == row.ids_crc32
 
 
+def test_a_very_long_text_goes_whole_through_every_stage(spark, small_dir, tmp_path):
+    quality = dict(stored_rows(small_dir, "labels", "doc_id", "quality"))
+    given = stored_rows(small_dir, "documents", "doc_id", "text", "lang")
+    words = " ".join(text for n, text, lang in given if quality.get(n) and lang == "en").split()
+    # A made-up document: words of the clean English ones, drawn at random.
+    long_row = {"doc_id": -1, "text": " ".join(random.Random(0).choices(words, k=200_000))}
+    stages, packed = run_on(spark, small_dir, tmp_path, lambda docs: [*docs, long_row])
+    assert all(stage[-1]["text"] == long_row["text"] for stage in stages)
+    assert sum(row.length for row in packed if row.doc_id == -1) > 200_000
+
+
 def test_empty_corpus(spark, small_dir, tmp_path):
     assert run_on(spark, small_dir, tmp_path, lambda docs: []) == ([{}] * 4, [])
 
