@@ -78,7 +78,7 @@ class PeriodicRuns:
         return marked.select("doc_id", "runs", _collapsed("text", "runs").alias("text"))
 
     def tiles(self, docs: DataFrame) -> DataFrame:
-        """Each tile's ``shortest`` period, ``first`` word number, ``boundaries`` and coded words."""
+        """Each tile's ``shortest`` period, ``first`` word, ``boundaries`` and coded ``words``."""
         return map_batches(texts_by_id(docs), self._tile_batches, _TILE_COLUMNS)
 
     def _solve(self, tiles: DataFrame) -> DataFrame:

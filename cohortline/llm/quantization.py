@@ -90,7 +90,7 @@ class ProductQuantizer:
             raise ValueError("use one part at least, and from 1 to 256 entries")
 
     def compress(self, vectors: DataFrame, carry: Sequence[str] = ()) -> Compression:
-        """Code each ``vec_id``: the columns to ``carry``, its ``code`` and its squared ``error``."""
+        """Code each ``vec_id``: the columns to ``carry``, its ``code`` and squared ``error``."""
         if not isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType):
             raise TypeError("scale and round the vectors to integers first")
         rows = vectors.where(F.forall("embedding", F.isnotnull)).select(

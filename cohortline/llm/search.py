@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from cohortline.llm.arrays import offsets_of
+from cohortline.llm.arrays import offsets_of, padded_matrix
 from cohortline.llm.corpus import one_row_per_id
 from cohortline.llm.tasks import prepare_session
 from cohortline.operators.frames import shuffle_partitions
 
 _SCORES_AT_ONCE = 2**21
+_COMPONENT_BYTES = 8
 _LONGS = np.iinfo(np.int64)
 
 
@@ -28,7 +29,8 @@ _LONGS = np.iinfo(np.int64)
 class ExactSearch:
     """Finds each query's ``k`` best candidates; equal scores go to the lesser ``vec_id``.
 
-    A tile has about ``tile_side`` vectors on each side, and a merge takes ``fan_in`` lists.
+    A tile has about ``tile_side`` vectors on each side, or as many fewer as keep that side within
+    ``side_bytes``, down to one very long vector. A merge takes ``fan_in`` lists.
 
     Integer vectors get exact long scores, which stop at the ends of that type's range; any others
     get double scores. A vector that is null or holds a null or non-finite component takes no part.
@@ -40,6 +42,7 @@ class ExactSearch:
     k: int = 10
     tile_side: int = 16_384
     fan_in: int = 32
+    side_bytes: int = 2**25
 
     def search(self, queries: DataFrame, candidates: DataFrame, skip_own: bool = True) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -74,7 +77,9 @@ class ExactSearch:
         )
 
     def _parts(self, vectors: DataFrame) -> int:
-        return max(math.ceil(vectors.count() / self.tile_side), 1)
+        rows, longest = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+        fitting = max(self.side_bytes // (_COMPONENT_BYTES * (longest or 1)), 1)
+        return max(math.ceil(rows / min(self.tile_side, fitting)), 1)
 
     def _merge(self, lists: DataFrame, shards: int) -> DataFrame:
         while shards > 1:
@@ -117,10 +122,7 @@ def _every_part(parts: int) -> Column:
 
 def _matrix(vectors: pa.Table, kind: type) -> np.ndarray:
     lists = vectors["embedding"].combine_chunks()
-    lengths = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lists), lengths.max(initial=0)), kind)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten()
-    return matrix
+    return padded_matrix(lists, kind, lists.value_lengths().to_numpy().max(initial=0))
 
 
 def _best_products(

@@ -39,7 +39,8 @@ class SubwordCodec:
     """A model file's content, and the threads that each Python worker encodes with.
 
     All three operations are column expressions, so every row and any other column stay as they are.
-    A null text or list of ids counts as an empty one.
+    A null text or list of ids counts as an empty one, a text of any length is encoded whole, and
+    an empty table gives no rows.
     """
 
     model: bytes

@@ -68,7 +68,8 @@ class WarcArchive:
         A missing url becomes ``urn:page:<id>``; white space and non-ASCII characters in one are
         percent-encoded. Rows without an id are left out, and rows that share one count as one page,
         with the greatest html. Other columns are ignored. An empty table gives an empty archive.
-        A folder that already holds an archive is refused.
+        A very long page is stored whole, in a frame as large as it needs. A folder that already
+        holds an archive is refused.
         """
         fetched_at = (fetched_at or datetime.now()).astimezone(timezone.utc)
         date = fetched_at.strftime("%Y-%m-%dT%H:%M:%SZ")

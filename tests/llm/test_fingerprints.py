@@ -5,7 +5,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cohortline.llm.arrays import GOLDEN_GAMMA, mix
 from cohortline.llm.fingerprints import Fingerprinter
+from cohortline.llm.shingles import shingle_set
 from tests.llm.texts import ODD_TEXTS, arrow_table, documents, prose
 
 
@@ -15,6 +17,31 @@ def likenesses(spark, fingerprinter, pairs):
     return [value for (value,) in prints.select(fingerprinter.likeness("one", "other")).collect()]
 
 
+def plain_fingerprint(text, bins, bits):
+    def scrambled(number):
+        return int(mix(np.array([number % 2**64], np.uint64))[0])
+
+    minima = {}
+    for shingle in shingle_set(text.encode()).tolist():
+        own_bin = (shingle >> 32) * bins >> 32
+        minima[own_bin] = min(shingle, minima.get(own_bin, shingle))
+    digits = ""
+    for target in range(bins):
+        draws = {n: scrambled((n * bins + target + 1) * int(GOLDEN_GAMMA)) for n in range(bins)}
+        attempt_at = sorted(draws, key=draws.get)
+        probed = sorted(range(bins), key=attempt_at.__getitem__)
+        source = next(n for n in [target, *probed] if n in minima)
+        digits += f"{scrambled(minima[source] + target):064b}"[-bits:]
+    return int(digits, 2).to_bytes(len(digits) // 8, "big")
+
+
+@pytest.mark.parametrize("bins, bits", [(96, 1), (64, 4)])
+def test_fingerprints_equal_plain_binning_probing_and_packing(spark, bins, bits):
+    rows = [(words, prose(words, words)) for words in (1, 7, 60, 2_000)]
+    prints = documents(spark, rows).select("doc_id", Fingerprinter(bins, bits).fingerprint("text"))
+    assert dict(prints.collect()) == {n: plain_fingerprint(text, bins, bits) for n, text in rows}
+
+
 @pytest.mark.parametrize("bits, size", [(1, 900), (2, 30), (4, 3), (4, 30), (4, 900), (8, 90)])
 def test_estimates_are_unbiased_for_sparse_and_full_bins(spark, bits, size):
     def words(trial, first):

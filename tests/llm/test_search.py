@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortline.llm.queries import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
 from cohortline.llm.search import ExactSearch
-from tests.llm.texts import arrow_table
+from tests.llm.texts import arrow_table, stored_rows
 from tests.support.compare import assert_rows
 
 
@@ -56,6 +56,21 @@ def test_empty_tables(spark, queries, candidates):
     assert ExactSearch().search(vectors(spark, queries), vectors(spark, candidates)).collect() == []
 
 
+def test_long_vectors_get_tiles_of_few_rows(spark):
+    draw = random.Random(0)
+    rows = [(n, draw.choices(range(-99, 99), k=4_096)) for n in range(40)]
+    table, search = vectors(spark, rows), ExactSearch(k=3, side_bytes=2**18)
+    assert search._parts(table) == 5
+    assert_rows(search.search(table, table), best_of_all_pairs(rows, rows, 3))
+
+
+def test_query_equals_scoring_every_pair(spark, small_dir):
+    given = stored_rows(small_dir, "embeddings", "vec_id", "embedding")
+    rows = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in given]
+    asked = [row for row in rows if row[0] % 50 == 0]
+    assert_rows(nearest_embeddings(spark, small_dir), best_of_all_pairs(asked, rows, 5))
+
+
 def test_query_equals_its_sql(spark, small_dir):
     connection = duckdb.connect()
     connection.read_parquet(f"{small_dir}/embeddings.parquet").create_view("embeddings")
