@@ -4,6 +4,9 @@ Each stage takes the session, the documents that the stage before kept, and the
 the last return the columns that they were given. The last lays out the sequences, and the command
 then fills them with their token ids.
 
+Every stage takes texts of any length whole, gives no rows for an empty table, and is not disturbed
+by further columns, whatever their names.
+
     spark-submit --py-files cohortline.zip corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
@@ -39,7 +42,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_unidentified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that are clearly in one of the languages that ``lang`` names in the corpus.
 
-    Null texts and texts without a letter go. If no row names a language, all others stay.
+    Null texts and texts without a letter go. If no row names a language, all others stay. Repeated
+    rows stay or go together. Of languages that fit a text equally well, the first by name counts.
     """
     return keep_identified(docs, MIN_LANGUAGE_SCORE, MAX_BITS_PER_BYTE)
 
