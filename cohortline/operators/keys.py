@@ -16,6 +16,9 @@ from cohortline.sources.scratch import broadcast_if_small
 # More ranges would fit scattered keys better, but their filter would be too long to be compiled.
 MAX_RANGES = 48
 
+# The steps of a binary search for the length of the prefix that two ids share.
+_PREFIX_STEPS = (32, 16, 8, 4, 2, 1)
+
 _KEY = "_wanted_key"
 
 
@@ -53,24 +56,26 @@ def _cut_at_widest_gaps(keys: DataFrame) -> list[tuple]:
     """Each cut opens a range and closes one. That before a slice's first key closes its last."""
     slices = min(max(len(keys.inputFiles()), 1), MAX_RANGES // 2)
     sliced = keys.repartitionByRange(slices, _KEY).withColumn("slice", F.spark_partition_id())
-    whole_slice = Window.partitionBy("slice")
+    in_order = Window.partitionBy("slice").orderBy(_KEY)
+    whole_slice = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     gaps = sliced.select(
-        F.lag(_KEY).over(whole_slice.orderBy(_KEY)).alias("before"),
+        F.lag(_KEY).over(in_order).alias("before"),
         F.col(_KEY).alias("after"),
         F.max(_KEY).over(whole_slice).alias("last"),
     )
-    widest = gaps.orderBy(F.when(F.isnotnull("before"), _closeness("before", "after")), "after")
-    cuts = widest.select("after", F.coalesce("before", "last")).take(MAX_RANGES)
+    cuts = _widest_first(gaps).select("after", F.coalesce("before", "last")).take(MAX_RANGES)
     return list(zip(*map(sorted, zip(*cuts))))
 
 
-def _closeness(lesser: str, greater: str) -> Column:
-    """Two ids are the closer the later they first differ, and the less they do there."""
-    one, other = (F.col(name).cast("string") for name in (lesser, greater))
-    places = F.sequence(F.lit(1), F.length(other))
-    agreeing = F.transform(places, lambda at: F.startswith(one, F.left(other, at)))
-    parting = F.array_position(agreeing, False).cast("int")
-    return F.struct(parting, F.ascii(F.substr(one, parting)) - F.ascii(F.substr(other, parting)))
+def _widest_first(gaps: DataFrame) -> DataFrame:
+    """Two ids lie the further apart the earlier they differ, and the more they do there."""
+    before, after, shared = F.col("before"), F.col("after"), F.col("shared")
+    gaps = gaps.withColumn("shared", F.lit(0))
+    for step in _PREFIX_STEPS:
+        agree = F.startswith(before, F.left(after, shared + step))
+        gaps = gaps.withColumn("shared", shared + step * agree.cast("int"))
+    rise = F.ascii(F.substr(after, shared + 1)) - F.ascii(F.substr(before, shared + 1))
+    return gaps.withColumn("rise", rise).orderBy(shared.asc_nulls_first(), F.desc("rise"), after)
 
 
 def _is_within(key: Column, ranges: Sequence[tuple]) -> Column:
