@@ -50,7 +50,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns are
     kept, unless they have one of the two new names. Sequences are numbered from 0 and have no gaps.
-    No pieces give no rows.
+    Pieces of equal length take that length's places in an order that a hash of their ids and the
+    number of shuffle partitions fix. No pieces give no rows.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     counts = np.zeros(capacity + 1, np.int64)
