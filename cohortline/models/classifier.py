@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortline.functions.columns import ColumnOrName
 from cohortline.models.newton import UNTIL_CONVERGED
 from cohortline.operators.frames import stack
-from cohortline.sources.scratch import materialize
+from cohortline.sources.scratch import materialize, temporary_folder
 
 # Participants whose id ends in one of these are never learnt from, so that models can be assessed.
 HELD_OUT_DIGITS = ("0", "5")
@@ -78,4 +78,8 @@ def _fit(cells: DataFrame) -> LogisticRegressionModel:
         tol=1e-4,
         maxIter=UNTIL_CONVERGED,
     )
-    return regression.fit(_hashed(cells))
+    # A fitted model's summary holds the session, which Spark 4.1 cannot send to tasks once it has
+    # observed a write. A model that is loaded has no summary.
+    saved = f"{temporary_folder(cells.sparkSession)}/model"
+    regression.fit(_hashed(cells)).save(saved)
+    return LogisticRegressionModel.load(saved)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cohortline import queries
 from cohortline.operators.changes import ConflictingRowsError
 from cohortline.operators.keys import KeySet
 from cohortline.sources.schemas import TableSchema
@@ -189,3 +190,9 @@ def test_a_table_without_a_key_gains_every_row_and_piles_up_no_folders(store, ro
         version = log.put(rows(("a", "x", 1.0)))
     assert (len(version.folders), version.rows) == (2, MAX_PATCHES + 3)
     assert_rows(log.read(), [("a", "x", 1.0)] * version.rows)
+
+
+@pytest.mark.parametrize("name", ["vial_loss_model", "visit_pattern_clusters"])
+def test_models_run_in_a_session_that_has_observed_a_write(spark, table, rows, small_dir, name):
+    table.replace(rows(("a", "x", 1.0)))
+    assert getattr(queries, name)(spark, small_dir).collect()
