@@ -15,7 +15,7 @@ from cohortline.plans.master_data.repair import store_repairs
 from cohortline.plans.quality.ledger import record_findings
 from cohortline.plans.refresh.audit import audit_results
 from cohortline.plans.refresh.erasure import erase_participants
-from cohortline.plans.refresh.incremental import refresh_incrementally
+from cohortline.plans.refresh.incremental import follow_deliveries, refresh_incrementally
 from cohortline.plans.refresh.job import REFRESHED_TABLES, refresh
 from cohortline.plans.refresh.release import publish_release
 from cohortline.session import build_session
@@ -76,7 +76,11 @@ def _repair(options: Namespace) -> None:
 def _increment(options: Namespace) -> None:
     """Update both stored results for the participants who have new rows."""
     spark = build_session()
-    rebuilt = refresh_incrementally(_study(spark, options), Store(spark, options.store))
+    store = Store(spark, options.store)
+    if options.staged:
+        rebuilt = follow_deliveries(Store(spark, options.staged), store)
+    else:
+        rebuilt = refresh_incrementally(_study(spark, options), store)
     print(f"rebuilt {rebuilt.count()} participants")
 
 

@@ -7,9 +7,11 @@ Load times cannot say what is new, since a row may land long after the time that
 store notes how many rows each table had for each hour of load time, and reads an hour again when
 its count changes. The master lists have no load times, and are noted row by row. A correction in
 place changes no count; that needs the full refresh.
+
+A staged study knows exactly which rows are new or replaced, and needs none of that counting.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +28,7 @@ from cohortline.plans.timeline.events import EVENT_TABLES
 from cohortline.sources.schemas import SAMPLE_COLLECTION, TIMELINE, TableSchema
 from cohortline.sources.scratch import materialize
 from cohortline.sources.selection import about_participants, owners_of, scanning
+from cohortline.sources.staging import changes_since, last_load, staged_study
 from cohortline.sources.store import Notes, Store
 from cohortline.sources.study import SAMPLE_TABLES, Study
 
@@ -86,19 +89,48 @@ def refresh_incrementally(
     changed = materialize(changed_rows(progress.read(), states, SOURCE_PROGRESS.key))
     firsts = dict(changed.groupBy("table_name").agg(F.min("portion")).collect())
     if not all(table.latest().number for table in (progress, *map(store.table, results))):
-        upsert_results(study, store, results, notes)
-        rebuilt = store.table(results[0]).read().select("participant_id").distinct()
-    elif not firsts:
-        return TIMELINE.empty(store.spark).select("participant_id")
+        news = None
     else:
         news = {name: _rows_in(name, sources[name], changed, firsts[name]) for name in firsts}
-        people = owners_of(scanning(study), news)
-        upsert_results(about_participants(scanning(study), people), store, results, notes, people)
-        rebuilt = people.as_table("participant_id")
-    progress.put(changed)
+    rebuilt = _rebuild(study, store, results, notes, news)
+    if news is None or firsts:
+        progress.put(changed)
     return rebuilt
 
 
+def follow_deliveries(
+    staged: Store, store: Store, wanted: Sequence[TableSchema] = BOTH_RESULTS
+) -> DataFrame:
+    """Rebuild everyone whom a staged study's latest deliveries reach, and return their ids.
+
+    No table is scanned for what is new. A row that replaces another reaches the old one's owner
+    too. Each result notes the load that it shows, so a stopped run loses nothing, and one that
+    shows no load of this staged study is rebuilt for everyone.
+    """
+    results, notes = results_to_keep(store, wanted), {"load": last_load(staged)}
+    study = staged_study(staged)
+    shown = [store.table(schema).latest().notes.get("load") for schema in results]
+    return _rebuild(study, store, results, notes, changes_since(staged, shown, sources_of(results)))
+
+
+def _rebuild(
+    study: Study,
+    store: Store,
+    results: Sequence[TableSchema],
+    notes: Notes | None,
+    news: Mapping[str, DataFrame] | None,
+) -> DataFrame:
+    """Rebuild the owners of some tables' new rows, or everyone if those are not known."""
+    if news is None:
+        upsert_results(study, store, results, notes)
+        return store.table(results[0]).read().select("participant_id").distinct()
+    if not news:
+        return TIMELINE.empty(store.spark).select("participant_id")
+    people = owners_of(scanning(study), news)
+    upsert_results(about_participants(scanning(study), people), store, results, notes, people)
+    return people.as_table("participant_id")
+
+
 def _portion(name: str) -> Column:
     if name in MASTER_LISTS:
         return F.col("participant_id")

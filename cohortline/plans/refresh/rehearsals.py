@@ -5,7 +5,7 @@ data does to the published tables without touching the real ones. Give an unused
 look at the stored versions afterwards.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from datetime import date, datetime
 from functools import partial
@@ -24,7 +24,9 @@ from cohortline.plans.refresh.incremental import (
     BOTH_RESULTS,
     BUILDS,
     MASTER_LISTS,
+    follow_deliveries,
     refresh_incrementally,
+    sources_of,
 )
 from cohortline.plans.refresh.job import RUN_SUMMARY, RefreshError, refresh
 from cohortline.plans.refresh.release import SUBJECT_CODES, publish_release
@@ -240,7 +242,8 @@ def staged_sample_totals(
 ) -> DataFrame:
     """Load the samples in two deliveries, and total each visit's vials where their receipts lie."""
     tables = ["submitted_visits", *SAMPLE_TABLES]
-    return build_sample_totals(_stage(Study.read(spark, data_dir), tables, Store(spark, store_dir)))
+    *_, staged = _load_twice(Study.read(spark, data_dir), tables, Store(spark, store_dir))
+    return build_sample_totals(staged)
 
 
 def staged_event_order(
@@ -248,7 +251,18 @@ def staged_event_order(
 ) -> DataFrame:
     """Load visits and doses in two deliveries, and order them without probing for heavy keys."""
     tables = [*MASTER_LISTS, *EVENT_TABLES]
-    return build_event_order(_stage(Study.read(spark, data_dir), tables, Store(spark, store_dir)))
+    *_, staged = _load_twice(Study.read(spark, data_dir), tables, Store(spark, store_dir))
+    return build_event_order(staged)
+
+
+def staged_increment(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Have both results follow two staged deliveries, and return them side by side."""
+    location = Store(spark, store_dir).location
+    staged, store = Store(spark, f"{location}/staged"), Store(spark, f"{location}/published")
+    for _ in _load_twice(Study.read(spark, data_dir), sources_of(BOTH_RESULTS), staged):
+        follow_deliveries(staged, store)
+    timeline, samples = (store.table(schema).read() for schema in BOTH_RESULTS)
+    return timeline.join(samples, list(TIMELINE.key), "full")
 
 
 def results_with_note(store: Store, note: str, timeline_name: str, sample_name: str) -> DataFrame:
@@ -266,14 +280,14 @@ def results_with_note(store: Store, note: str, timeline_name: str, sample_name:
     return both.select(*columns, timeline_name, sample_name)
 
 
-def _stage(study: Study, names: Sequence[str], store: Store) -> Study:
-    """Load some tables in two deliveries. The master lists come whole with the first."""
+def _load_twice(study: Study, names: Sequence[str], store: Store) -> Iterator[Study]:
+    """The staged study after each of two deliveries. Master lists come whole with the first."""
     early = study.loaded_before(INCREMENT_CUTOFF)
-    load_delivery({name: early.table(name) for name in names}, store, 1)
     is_late = F.col("loaded_at") >= zoneless(INCREMENT_CUTOFF)
     late = {name: study.table(name).where(is_late) for name in names if name not in MASTER_LISTS}
-    load_delivery(late, store, 2)
-    return staged_study(store)
+    for number, delivery in enumerate([{name: early.table(name) for name in names}, late], start=1):
+        load_delivery(delivery, store, number)
+        yield staged_study(store)
 
 
 def _publish_twice(

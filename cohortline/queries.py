@@ -44,6 +44,7 @@ from cohortline.plans.refresh.rehearsals import (
     resume_stopped_refresh,
     site_correction_ledger,
     staged_event_order,
+    staged_increment,
     staged_sample_totals,
     study_refresh_run,
     timeline_change_log,
@@ -142,6 +143,7 @@ __all__ = [
     "erase_withdrawn_participants",
     "staged_sample_totals",
     "staged_event_order",
+    "staged_increment",
     # Data quality
     "align_visits_by_day",
     "quarantine_void_records",

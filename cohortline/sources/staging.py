@@ -8,18 +8,22 @@ every run over them would pay again:
   skips the pages of the others.
 - Each participant's rows are counted and added to the stored counts, so no plan has to probe the
   tables for heavy ones.
+- Every row notes the write that brought it, so what is new can be read without the rest.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cohortline.operators.frames import stack
+from cohortline.operators.keys import KeySet
 from cohortline.operators.skew import KeyCounts
 from cohortline.parallel import run_together
 from cohortline.sources.schemas import INPUT_TABLES, TableSchema
-from cohortline.sources.scratch import scratch_scope
-from cohortline.sources.store import Store, StoredTable
+from cohortline.sources.scratch import materialize, scratch_scope
+from cohortline.sources.store import WRITTEN_IN, Store, StoredTable, Version
 from cohortline.sources.study import Layout, Study, owner_of_rows
 
 # The tables in which one participant can have any number of rows of their own.
@@ -74,6 +78,42 @@ def staged_study(store: Store) -> Study:
     return Study(open_table, layout=Layout(_counts(summary), vials_beside_receipts=True))
 
 
+def last_load(store: Store) -> str:
+    """A name for the last finished load. No load of any other store has the same."""
+    return store.table(PARTICIPANT_ROWS).latest().written
+
+
+def changes_since(
+    store: Store, loads: Sequence[str | None], names: Sequence[str]
+) -> dict[str, DataFrame] | None:
+    """The rows that some tables have gained after the earliest of some loads, and those replaced.
+
+    Tables that have had no delivery since are left out. Gives None if a load is not of this store.
+    """
+    summary, changes = store.table(PARTICIPANT_ROWS), {}
+    named = [_last_version(summary, lambda each: each.written == load) for load in loads]
+    delivery = min(version.notes.get(_DELIVERY, 0) for version in named)
+    if not delivery:
+        return None
+    for table in (store.table(INPUT_TABLES[name]) for name in names):
+        if _last_delivery(table) > delivery:
+            before = _last_version(table, lambda each: each.notes[_DELIVERY] <= delivery)
+            changes[table.schema.name] = _gained_and_replaced(table, before)
+    return changes
+
+
+def _gained_and_replaced(table: StoredTable, before: Version) -> DataFrame:
+    gained = materialize(table.read_with_origin().where(F.col(WRITTEN_IN) > before.number))
+    if not table.schema.key:
+        return gained
+    return stack([gained, table.read(before, KeySet(gained.select(*table.schema.key)))])
+
+
+def _last_version(table: StoredTable, is_wanted: Callable[[Version], bool]) -> Version:
+    newest_first = map(table.version, range(table.latest().number, 0, -1))
+    return next(filter(is_wanted, newest_first), Version())
+
+
 def _load(store: Store, name: str, rows: DataFrame, number: int) -> None:
     table = store.table(INPUT_TABLES[name])
     if _last_delivery(table) < number:

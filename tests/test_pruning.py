@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortline import Study
+from cohortline.operators.frames import stack
 from cohortline.operators.keys import MAX_RANGES, KeySet
+from cohortline.plans.refresh.incremental import follow_deliveries
 from cohortline.sources.buckets import PAGE_ROWS
-from cohortline.sources.schemas import TableSchema
+from cohortline.sources.schemas import SUBMITTED_VISITS, TIMELINE, TableSchema
+from cohortline.sources.staging import load_delivery
 from cohortline.sources.store import Store
 from cohortline.streaming.receipts import RECEIVED_TOTALS, maintain_received_totals
 from cohortline.streaming.uploads import catch_up, read_uploads
@@ -103,6 +106,23 @@ def test_stream_batches(spark, store, numbered, tmp_path):
     assert store.table(RECEIVED_TOTALS).read().count() == ROWS // 2 + 5_401
 
 
+def test_a_small_delivery_reads_no_whole_table(spark, store, numbered):
+    visits = numbered.selectExpr("label visit_id", "person participant_id", "number raw_day", "id")
+    visits, people = stack([visits, SUBMITTED_VISITS.empty(spark)]), numbered.where("number = 0")
+    is_late = F.col("id").between(100_000, 101_004) & (F.col("raw_day") == 0)
+    listed = people.selectExpr("person participant_id", "date(NULL) anchor_date")
+    staged = Store(spark)
+    load_delivery({"participants": listed, "submitted_visits": visits.where(~is_late)}, staged, 1)
+    follow_deliveries(staged, store, [TIMELINE])
+
+    load_delivery({"submitted_visits": visits.where(is_late)}, staged, 2)
+    with measured(spark) as work:
+        follow_deliveries(staged, store, [TIMELINE])
+    version = store.table(TIMELINE).latest()
+    assert (version.inserted, version.updated, version.rows) == (201, 4 * 201, ROWS)
+    assert work.rows_read() < 3 * OVERHANG
+
+
 @pytest.mark.parametrize("is_small", [True, False], ids=["one file", "many files"])
 def test_ranges_cover_any_keys_and_only_the_keys_match(spark, configure, monkeypatch, is_small):
     if not is_small:
