@@ -12,6 +12,7 @@ documents that remain and returns one link per document. There are two sweeps:
 
 Pages of one template crowd into the same buckets without being near duplicates. Before the second
 sweep, a crowded bucket sheds those that have too many shingles of their own to reach the threshold.
+The others are banded anew by what sets them apart from their template; see ``crowds``.
 """
 
 from collections.abc import Iterator
@@ -34,8 +35,9 @@ from cohortline.llm.arrays import (
     whole_groups,
 )
 from cohortline.llm.corpus import one_row_per_id, run_and_store, texts_by_id
+from cohortline.llm.crowds import CrowdSieve
 from cohortline.llm.setsketch import REGISTER, SetSketch
-from cohortline.llm.shingles import SHINGLE_WORDS, count_private_shingles, shingle_set
+from cohortline.llm.shingles import SHINGLE_WORDS, count_private_shingles, overlaps, shingle_set
 from cohortline.llm.tasks import Batches, map_batches
 from cohortline.operators.components import connected_components
 from cohortline.operators.frames import stack
@@ -45,17 +47,19 @@ from cohortline.sources.scratch import broadcast_if_small, materialize
 # A document takes one place in a tile for every so many shingles.
 _SHINGLES_PER_PLACE = 1_000
 _PAIRS_AT_ONCE = 8_192
-_SHINGLES_AT_ONCE = 4_096
 _LAST_RANK = 2**63 - 1
 
+# The sifted pages of a bucket need not meet again, so they stand there as one group of this id.
+_SIFTED = _LAST_RANK - 1
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
     """Links documents whose sets of word shingles have a Jaccard similarity of ``threshold``.
 
-    A pair just at the threshold escapes the bands, and the screening, with a chance of at most
-    ``miss_rate`` each; a closer pair far more rarely. No link is made on an estimate. Each side of
-    a tile holds about ``tile_side`` documents, or fewer long ones.
+    A pair just at the threshold escapes the bands, and the screening or sifting, with a chance of
+    at most ``miss_rate`` each; a closer pair far more rarely. No link is made on an estimate. Each
+    side of a tile holds about ``tile_side`` documents, or fewer long ones.
 
     A null or wordless text is linked with nothing. Rows without a ``doc_id`` are left out, and rows
     that share one count as one document, with the greatest text. Columns other than ``doc_id`` and
@@ -91,8 +95,8 @@ class NearDuplicates:
         first_links = self._links(self._tiles_around_pivots(members), candidates)
         first_groups = materialize(_components(first_links))
         mixed = self._mixed_buckets(_with_component(members, first_groups))
-        tiles = _tiles_between_groups(self._without_loners(mixed, candidates))
-        groups = _components(stack([first_groups, self._links(tiles, candidates)]))
+        second_links = self._second_sweep(self._without_loners(mixed, candidates), candidates)
+        groups = _components(stack([first_groups, second_links]))
 
         by_set = _with_component(sets, groups).select("digest", "component_id")
         grouped = lookup(sketches.drop("registers"), by_set, "digest", "left")
@@ -148,6 +152,29 @@ class NearDuplicates:
         staying = mixed.join(loners.select(F.col("doc_id").alias("loner")), is_shed, "left_anti")
         return self._mixed_buckets(staying.drop("largest", "rows", "columns"))
 
+    def _second_sweep(self, mixed: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The links within crowds by sifting them, and all others by tiles."""
+        is_in_crowd = (F.col("rows") > 1) & (F.col("component_id") != F.col("largest"))
+        if mixed.where(is_in_crowd).isEmpty():
+            return self._links(_tiles_between_groups(mixed), candidates)
+        sieve = CrowdSieve(self.shingle_words, self.threshold, self.miss_rate, self.sketch)
+        sifted, pairs = sieve.sift(self._crowds(mixed.where(is_in_crowd), candidates))
+        likely = pairs.select(F.xxhash64("pair").alias("tile"), F.explode("pair").alias("doc_id"))
+
+        marked = mixed.join(sifted.withColumn("is_sifted", F.lit(True)), "doc_id", "left")
+        group = F.when(is_in_crowd & F.col("is_sifted"), _SIFTED).otherwise(F.col("component_id"))
+        rest = marked.withColumn("component_id", group).drop("is_sifted")
+        tiles = _tiles_between_groups(self._mixed_buckets(rest.drop("largest", "rows", "columns")))
+        return stack([self._confirmed(likely, candidates), self._links(tiles, candidates)])
+
+    def _crowds(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Each page of some buckets with its ``crowd``, which takes in all buckets that overlap."""
+        crowds = connected_components(members, "doc_id", "pivot").toDF("doc_id", "crowd")
+        meetings = F.sum("rows") * self.tile_side / F.max("places")
+        pages = members.groupBy("doc_id", "component_id").agg(meetings.alias("meetings"))
+        pages = pages.join(crowds, "doc_id", "left").join(candidates["doc_id", "text"], "doc_id")
+        return materialize(pages.withColumn("crowd", F.coalesce("crowd", "doc_id")))
+
     def _exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator()
 
@@ -159,6 +186,9 @@ class NearDuplicates:
         sketched = tiles.join(candidates.select("doc_id", "n_shingles", "registers"), "doc_id")
         sketched = sketched.repartition("tile").sortWithinPartitions("tile", "is_right")
         likely = map_batches(sketched, self._screen_batches, "tile long, doc_id long")
+        return self._confirmed(likely, candidates)
+
+    def _confirmed(self, likely: DataFrame, candidates: DataFrame) -> DataFrame:
         texts = likely.join(candidates.select("doc_id", "text"), "doc_id")
         texts = texts.repartition("tile").sortWithinPartitions("tile", "doc_id")
         return map_batches(texts, self._confirm_batches, "doc_id long, component_id long")
@@ -202,8 +232,7 @@ class NearDuplicates:
             for first, count in zip(*runs(starts_run(batch["tile"].to_numpy()))):
                 tile = slice(first, first + count)
                 sets = [shingle_set(text, self.shingle_words) for text in one_by_one(texts[tile])]
-                common = _intersection_sizes(sets)
-                union = common.diagonal() + common.diagonal()[:, None] - common
+                common, union = overlaps(sets)
                 linked = common * threshold.denominator >= union * threshold.numerator
                 least[tile] = ids[tile][_least_reachable(linked)]
             yield pa.record_batch({"doc_id": ids, "component_id": least}).filter(least != ids)
@@ -258,26 +287,6 @@ def _facing_rows(tiles: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield np.stack([left, right])[:, ranks[left] < ranks[right]]
 
 
-def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
-    """The size of every two sets' intersection, as products of slabs of their incidence matrix."""
-    sizes = [len(shingles) for shingles in sets]
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles)
-    holders = runs(starts_run(shingles[order]))[1]
-    rows = np.repeat(np.arange(len(sets)), sizes)[order][np.repeat(holders > 1, holders)]
-    holders = holders[holders > 1]
-    columns = np.repeat(np.arange(len(holders)), holders)
-    common = np.zeros((len(sets), len(sets)), np.int64)
-    for first in range(0, len(holders), _SHINGLES_AT_ONCE):
-        width = min(_SHINGLES_AT_ONCE, len(holders) - first)
-        cells = slice(*np.searchsorted(columns, [first, first + width]))
-        slab = np.zeros((len(sets), width), np.float32)
-        slab[rows[cells], columns[cells] - first] = 1
-        common += (slab @ slab.T).astype(np.int64)
-    np.fill_diagonal(common, sizes)
-    return common
-
-
 def _least_reachable(linked: np.ndarray) -> np.ndarray:
     """The least node of each node's component, for a reflexive and symmetric adjacency matrix."""
     least = np.arange(len(linked))

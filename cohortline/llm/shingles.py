@@ -1,5 +1,7 @@
 """A text as the set of its word shingles."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +14,8 @@ from cohortline.operators.frames import shuffle_partitions
 
 SHINGLE_WORDS = 5
 
+_SHINGLES_AT_ONCE = 4_096
+
 
 def shingle_set(text: bytes, width: int = SHINGLE_WORDS) -> np.ndarray:
     """The sorted 64-bit hashes of the distinct runs of ``width`` words in a UTF-8 text.
@@ -30,6 +34,26 @@ def shingle_set(text: bytes, width: int = SHINGLE_WORDS) -> np.ndarray:
     return shingles[starts_run(shingles)]
 
 
+def overlaps(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of every two sets' intersection and union, by slabs of their incidence matrix."""
+    sizes = [len(shingles) for shingles in sets]
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles)
+    holders = runs(starts_run(shingles[order]))[1]
+    rows = np.repeat(np.arange(len(sets)), sizes)[order][np.repeat(holders > 1, holders)]
+    holders = holders[holders > 1]
+    columns = np.repeat(np.arange(len(holders)), holders)
+    common = np.zeros((len(sets), len(sets)), np.int64)
+    for first in range(0, len(holders), _SHINGLES_AT_ONCE):
+        width = min(_SHINGLES_AT_ONCE, len(holders) - first)
+        cells = slice(*np.searchsorted(columns, [first, first + width]))
+        slab = np.zeros((len(sets), width), np.float32)
+        slab[rows[cells], columns[cells] - first] = 1
+        common += (slab @ slab.T).astype(np.int64)
+    np.fill_diagonal(common, sizes)
+    return common, np.add.outer(sizes, sizes) - common
+
+
 def count_private_shingles(texts: DataFrame, width: int) -> DataFrame:
     """Each ``doc_id`` whose ``text`` has shingles that no other has, counted as ``private``.
 
