@@ -11,7 +11,7 @@ as ``n ** (1 + log(floor) / log(usual similarity of two residues))`` for ``n`` p
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import count
 
@@ -28,14 +28,14 @@ from cohortline.operators.frames import shuffle_partitions
 from cohortline.operators.skew import lookup
 from cohortline.sources.scratch import broadcast_if_small, materialize
 
-# A crowd's template and bands are chosen from about so much of it. They set the cost, not the links.
+# A crowd's template and bands are chosen from about so much of it. They only set the cost.
 _PROBED_PAGES = 48
 _PROBED_BYTES = 2**25
 
 # A floor is set a little below a probed page's own, so that it also suits the pages like that one.
 _FLOOR_MARGIN = 0.97
 
-_BUCKETS_TO_SHARE = 8
+_BUCKETS_TO_SHARE = 12
 _FULL_BUCKET = 256
 _MAX_REGISTERS = 2**18
 _KEYS_AT_ONCE = 2**20
@@ -51,7 +51,7 @@ class CrowdSieve:
     sketch: SetSketch
 
     def sift(self, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The ``doc_id`` of each sifted page, and the likely ``pair``s of ids among those.
+        """Each sifted ``doc_id`` with its ``crowd``, and each likely ``pair`` of ids among those.
 
         ``pages`` has a ``crowd``, ``doc_id``, ``text`` and ``component_id``, within which no pairs
         are wanted, and the number of ``meetings`` that the page would otherwise have. A page is not
@@ -59,13 +59,13 @@ class CrowdSieve:
         """
         planned = lookup(pages, materialize(self._plans(pages)), "crowd")
         planned = planned.repartition(shuffle_partitions(pages), "doc_id")
-        columns = "doc_id long, component_id long, meetings double, keys array<long>"
+        columns = "crowd long, doc_id long, component_id long, meetings double, keys array<long>"
         banded = materialize(map_batches(planned, self._band_batches, columns))
-        members = banded.withColumn("key", F.explode("keys")).drop("keys")
+        members = banded.withColumn("key", F.explode("keys")).drop("keys", "crowd")
         buckets = members.groupBy("key").count().where(F.col("count") > 1)
         members = materialize(lookup(members, buckets, "key"))
         busy = broadcast_if_small(_busy_pages(members))
-        sifted = banded.select("doc_id").join(busy, "doc_id", "left_anti")
+        sifted = banded.select("doc_id", "crowd").join(busy, "doc_id", "left_anti")
         return sifted, _frequent(_encounters(members.join(busy, "doc_id", "left_anti")))
 
     def residue(self, shingles: np.ndarray, template: np.ndarray) -> tuple[np.ndarray, float]:
@@ -93,26 +93,26 @@ class CrowdSieve:
         """Each crowd's majority shingles and cheapest banding, if that saves any work."""
         for batch in whole_groups(batches, "crowd"):
             for probed in map(batch.slice, *runs(starts_run(batch["crowd"].to_numpy()))):
-                crowd, size, meetings = (probed[n][0].as_py() for n in ("crowd", "size", "meetings"))
-                sets = [shingle_set(text, self.shingle_words) for text in one_by_one(probed["text"])]
+                crowd, texts = probed[:1].to_pylist()[0], one_by_one(probed["text"])
+                sets = [shingle_set(text, self.shingle_words) for text in texts]
                 shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
                 template = shingles[2 * holders > len(sets)]
                 residues, floors = zip(*(self.residue(each, template) for each in sets))
-                bandings = self._bandings(residues, np.array(floors), size, meetings)
+                bandings = self._bandings(residues, floors, crowd["size"], crowd["meetings"])
                 cost, *banding = min(bandings, default=[math.inf])
-                if cost < meetings / 2:
-                    plan = [[value] for value in (crowd, template.tobytes(), *banding)]
+                if cost < crowd["meetings"] / 2:
+                    plan = [[value] for value in (crowd["crowd"], template.tobytes(), *banding)]
                     yield pa.record_batch(plan, ["crowd", "template", "floor", "bands", "width"])
 
     def _bandings(
-        self, residues: tuple[np.ndarray, ...], floors: np.ndarray, size: int, meetings: float
+        self, residues: Sequence[np.ndarray], floors: Sequence[float], size: int, meetings: float
     ) -> Iterator[tuple[float, float, int, int]]:
         """The expected keys and pairs a page, for each floor with its number and width of bands."""
         common, union = overlaps(residues)
         similarities = (common / np.maximum(union, 1))[np.triu_indices(len(residues), 1)]
         shared_buckets = _mean_to_reach(_BUCKETS_TO_SHARE, self.miss_rate)
-        for floor in np.unique(floors[floors > 0]) * _FLOOR_MARGIN:
-            unlike, left_out = similarities[similarities < floor], np.mean(floors < floor)
+        for floor in {_FLOOR_MARGIN * each for each in floors if each > 0}:
+            unlike, left_out = similarities[similarities < floor], np.less(floors, floor).mean()
             for width in count(1):
                 bands = math.ceil(shared_buckets / floor**width)
                 if bands * width > _MAX_REGISTERS or not len(unlike):
@@ -127,7 +127,7 @@ class CrowdSieve:
                 pages = batch[part]
                 keys = [self._keys(page) for page in one_by_one(pages.to_struct_array())]
                 keys = pa.array(keys, pa.list_(pa.int64()))
-                pages = pages.select(["doc_id", "component_id", "meetings"])
+                pages = pages.select(["crowd", "doc_id", "component_id", "meetings"])
                 yield pages.append_column("keys", keys).filter(keys.is_valid())
 
     def _keys(self, page: dict) -> np.ndarray | None:

@@ -48,9 +48,7 @@ from cohortline.sources.scratch import broadcast_if_small, materialize
 _SHINGLES_PER_PLACE = 1_000
 _PAIRS_AT_ONCE = 8_192
 _LAST_RANK = 2**63 - 1
-
-# The sifted pages of a bucket need not meet again, so they stand there as one group of this id.
-_SIFTED = _LAST_RANK - 1
+_MEMBER_COLUMNS = ("bucket", "band", "pivot", "doc_id", "places", "component_id")
 
 
 @dataclass(frozen=True)
@@ -130,13 +128,14 @@ class NearDuplicates:
 
     def _mixed_buckets(self, members: DataFrame) -> DataFrame:
         """The members of buckets with several groups, with the tiles' ``rows`` and ``columns``."""
-        members = materialize(members)
+        members = materialize(members.select(*_MEMBER_COLUMNS))
         groups = members.groupBy("bucket", "component_id").agg(F.sum("places").alias("places"))
         buckets = groups.groupBy("bucket").agg(
             F.max(F.struct("places", "component_id"))["component_id"].alias("largest"),
-            self._blocks(F.sum("places") - F.max("places")).alias("rows"),
+            (F.sum("places") - F.max("places")).alias("outsiders"),
             self._blocks(F.sum("places")).alias("columns"),
         )
+        buckets = buckets.withColumn("rows", self._blocks(F.col("outsiders")))
         return materialize(lookup(members, buckets.where(F.col("rows") > 0), "bucket"))
 
     def _without_loners(self, mixed: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -150,31 +149,24 @@ class NearDuplicates:
         loners = counted.where(shared * least.denominator < F.col("n_shingles") * least.numerator)
         is_shed = is_crowded & (F.col("doc_id") == F.col("loner"))
         staying = mixed.join(loners.select(F.col("doc_id").alias("loner")), is_shed, "left_anti")
-        return self._mixed_buckets(staying.drop("largest", "rows", "columns"))
+        return self._mixed_buckets(staying)
 
     def _second_sweep(self, mixed: DataFrame, candidates: DataFrame) -> DataFrame:
         """The links within crowds by sifting them, and all others by tiles."""
-        is_in_crowd = (F.col("rows") > 1) & (F.col("component_id") != F.col("largest"))
-        if mixed.where(is_in_crowd).isEmpty():
+        crowded = mixed.where((F.col("rows") > 1) & (F.col("component_id") != F.col("largest")))
+        if crowded.isEmpty():
             return self._links(_tiles_between_groups(mixed), candidates)
+        pages = _crowds(crowded, mixed).join(candidates.select("doc_id", "text"), "doc_id")
         sieve = CrowdSieve(self.shingle_words, self.threshold, self.miss_rate, self.sketch)
-        sifted, pairs = sieve.sift(self._crowds(mixed.where(is_in_crowd), candidates))
+        sifted, pairs = sieve.sift(materialize(pages))
         likely = pairs.select(F.xxhash64("pair").alias("tile"), F.explode("pair").alias("doc_id"))
 
-        marked = mixed.join(sifted.withColumn("is_sifted", F.lit(True)), "doc_id", "left")
-        group = F.when(is_in_crowd & F.col("is_sifted"), _SIFTED).otherwise(F.col("component_id"))
-        rest = marked.withColumn("component_id", group).drop("is_sifted")
-        tiles = _tiles_between_groups(self._mixed_buckets(rest.drop("largest", "rows", "columns")))
+        # The sifted pages of a crowd need not meet again, so the tiles take them for one group.
+        group = F.when(F.isnull("crowd"), F.col("component_id")).otherwise(F.xxhash64("crowd"))
+        rest = mixed.join(sifted, "doc_id", "left").withColumn("component_id", group)
+        tiles = _tiles_between_groups(self._mixed_buckets(rest))
         return stack([self._confirmed(likely, candidates), self._links(tiles, candidates)])
 
-    def _crowds(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Each page of some buckets with its ``crowd``, which takes in all buckets that overlap."""
-        crowds = connected_components(members, "doc_id", "pivot").toDF("doc_id", "crowd")
-        meetings = F.sum("rows") * self.tile_side / F.max("places")
-        pages = members.groupBy("doc_id", "component_id").agg(meetings.alias("meetings"))
-        pages = pages.join(crowds, "doc_id", "left").join(candidates["doc_id", "text"], "doc_id")
-        return materialize(pages.withColumn("crowd", F.coalesce("crowd", "doc_id")))
-
     def _exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator()
 
@@ -238,6 +230,14 @@ class NearDuplicates:
             yield pa.record_batch({"doc_id": ids, "component_id": least}).filter(least != ids)
 
 
+def _crowds(crowded: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The pages of crowded buckets that overlap, with the ``meetings`` that tiles would cost."""
+    crowds = connected_components(crowded, "doc_id", "pivot").toDF("doc_id", "crowd")
+    outside = mixed.where(F.col("component_id") != F.col("largest"))
+    meetings = (F.sum("outsiders") / F.max("places")).alias("meetings")
+    return outside.groupBy("doc_id", "component_id").agg(meetings).join(crowds, "doc_id")
+
+
 def _tiles_between_groups(mixed: DataFrame) -> DataFrame:
     in_largest = F.col("component_id") == F.col("largest")
     left = mixed.where(~in_largest).withColumn("column", _every_block("columns"))
