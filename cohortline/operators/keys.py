@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cohortline.sources.scratch import broadcast_if_small
 
@@ -68,8 +69,10 @@ def _cut_at_widest_gaps(keys: DataFrame) -> list[tuple]:
 
 
 def _widest_first(gaps: DataFrame) -> DataFrame:
-    """Two ids lie the further apart the earlier they differ, and the more they do there."""
+    """Two texts lie the further apart the earlier they differ, and the more they do there."""
     before, after, shared = F.col("before"), F.col("after"), F.col("shared")
+    if isinstance(gaps.schema["after"].dataType, IntegralType):
+        return gaps.orderBy((after.cast("decimal(20, 0)") - before).desc_nulls_first(), after)
     gaps = gaps.withColumn("shared", F.lit(0))
     for step in _PREFIX_STEPS:
         agree = F.startswith(before, F.left(after, shared + step))

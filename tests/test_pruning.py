@@ -137,6 +137,14 @@ def test_ranges_cover_any_keys_and_only_the_keys_match(spark, configure, monkeyp
     assert_rows(found.narrow(keys(spark, texts).as_table("text"), "text"), zip(wanted))
 
 
+def test_whole_numbers_are_cut_where_they_differ_most(spark):
+    stretches = [(-(2**63), -(2**63) + 99), (-150, 150), (10**12, 10**12 + 99), (2**63 - 1,) * 2]
+    numbers = [number for first, last in stretches for number in range(first, last + 1)]
+    found = KeySet(spark.createDataFrame(zip(numbers), "id long"))
+    assert sum(last - first + 1 for first, last in found.ranges) == len(numbers)
+    assert_rows(found.around(found.as_table("id"), "id"), zip(numbers))
+
+
 def test_null_is_no_key(spark):
     nulls = spark.sql("SELECT string(NULL) AS id")
     assert KeySet(nulls).narrow(nulls, "id").isEmpty()
