@@ -5,6 +5,7 @@ Every update writes a new folder, and leaves the earlier ones as they are::
     documents/    the distinct line keys of each document that came, and null for each that went
     references/   by how many documents each key's count rose or fell
     filters/      for each shard, a cuckoo filter of the keys that are common now
+    merged/       now and then, those three for the whole state, which needs no older folder then
     index.json    the settings, and the folders that make up this state; written last
 
 The reference counts are exact, and say when a key enters or leaves its filter. So a filter holds
@@ -31,6 +32,7 @@ from cohortline.llm.cuckoo import CuckooFilter, ShardedFilter
 from cohortline.llm.lines import line_keys, without_lines
 from cohortline.llm.tasks import Batches, map_batches
 from cohortline.operators.frames import shuffle_partitions, stack
+from cohortline.operators.keys import KeySet
 from cohortline.operators.skew import lookup
 from cohortline.sources.files import SharedPath
 from cohortline.sources.scratch import broadcast_if_small, materialize, output_folder, scratch_scope
@@ -53,7 +55,8 @@ class LineIndex:
     ``LineIndex()`` is empty; ``insert`` and ``delete`` return a new state. Lines shorter than
     ``min_length`` are never common, and a line counts once per document. ``shards`` defaults to the
     partitions of a shuffle. Filters of up to ``max_broadcast_bytes`` in all are sent to the texts;
-    beyond that the keys are sent to the filters, with the same result.
+    beyond that the keys are sent to the filters, with the same result. A state is merged before it
+    spans more than ``max_folders``, so what is read does not grow with the number of updates.
 
     A null or empty text is one empty line, and a text of any length is taken whole. Rows without a
     ``doc_id`` are left out, and rows that share one count as one document, with the greatest text.
@@ -65,6 +68,7 @@ class LineIndex:
     min_length: int = 1
     shards: int | None = None
     max_broadcast_bytes: int = 2**25
+    max_folders: int = 8
     folders: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
@@ -138,16 +142,25 @@ class LineIndex:
             entries = stored("documents", entries.withColumn("update", F.lit(len(self.folders))))
             crossings = self._crossings(stored("references", self._count_changes(entries)))
             stored("filters", after._changed_filters(self._filters(spark), crossings))
+        if len(after.folders) > self.max_folders:
+            after = after._merged(spark, f"{folder}/merged")
         SharedPath(spark, f"{folder}/index.json").create_text(json.dumps(asdict(after)))
         return after
 
+    def _merged(self, spark: SparkSession, folder: str) -> LineIndex:
+        """This state in one folder, without a trace of documents that were replaced or deleted."""
+        held = _latest_entries(_read(spark, self.folders, "documents")).dropna()
+        held.orderBy("doc_id").withColumn("update", F.lit(0)).write.parquet(f"{folder}/documents")
+        self.reference_counts(spark).toDF("key", "change").write.parquet(f"{folder}/references")
+        self._filters(spark).write.parquet(f"{folder}/filters")
+        return replace(self, folders=(folder,))
+
     def _count_changes(self, entries: DataFrame) -> DataFrame:
         """The references that new entries add, less those of the entries that they replace."""
         signed = [entries.withColumn("change", F.lit(1))]
         if self.folders:
             earlier = _read(entries.sparkSession, self.folders, "documents")
-            replaced = earlier.join(broadcast_if_small(entries.select("doc_id")), "doc_id", "semi")
-            replaced = replaced.groupBy("doc_id").agg(F.max_by("keys", "update").alias("keys"))
+            replaced = _latest_entries(KeySet(entries.select("doc_id")).narrow(earlier, "doc_id"))
             signed.append(replaced.withColumn("change", F.lit(-1)))
         references = stack(signed).select(F.explode("keys").alias("key"), "change")
         changes = references.groupBy("key").agg(F.sum("change").alias("change"))
@@ -238,6 +251,10 @@ def _read(spark: SparkSession, folders: Sequence[str], name: str) -> DataFrame:
     return spark.read.schema(_COLUMNS[name]).parquet(*[f"{folder}/{name}" for folder in folders])
 
 
+def _latest_entries(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("doc_id").agg(F.max_by("keys", "update").alias("keys"))
+
+
 def _in_small_parts(batches: Batches) -> Batches:
     return (batch[part] for batch in batches for part in byte_slices(batch["text"], _BYTES_AT_ONCE))
 

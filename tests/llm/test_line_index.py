@@ -20,6 +20,7 @@ from cohortline.llm.queries import drop_common_lines
 from cohortline.operators.skew import HEAVY_ROWS_SETTING
 from tests.llm.texts import ODD_TEXTS, defined_rows, documents, prose
 from tests.support.compare import assert_rows
+from tests.support.work import measured
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -109,10 +110,11 @@ def test_odd_texts_and_a_line_in_most_documents(spark, configure, monkeypatch, i
     assert_rows(restore_lines(cut), [(doc_id, text or "") for doc_id, text in rows])
 
 
-def test_any_history_of_updates_equals_counting_afresh(spark, tmp_path):
+@pytest.mark.parametrize("max_folders", [8, 2], ids=["never merged", "merged twice"])
+def test_any_history_of_updates_equals_counting_afresh(spark, tmp_path, max_folders):
     draw = random.Random(1)
     probe = [(0, "\n".join(f"line {n}" for n in range(60)))]
-    index, held = LineIndex(min_documents=3, shards=3), {}
+    index, held = LineIndex(min_documents=3, shards=3, max_folders=max_folders), {}
     for step in range(5):
         ids, folder = draw.sample(range(40), 22), str(tmp_path / str(step))
         rows = [(n, "\n".join(f"Line {draw.randrange(60)}" for _ in range(8))) for n in ids]
@@ -126,6 +128,29 @@ def test_any_history_of_updates_equals_counting_afresh(spark, tmp_path):
         (expected,) = cut_by_counting(probe, held.items(), 3)
         assert_rows(index.cut(documents(spark, probe)), [expected])
         assert sum(map(len, stored_filters(index))) == len(expected[-1]) > 0
+        assert len(index.folders) <= max_folders
+
+
+def test_a_merged_state_keeps_nothing_of_deleted_documents(spark):
+    docs = documents(spark, [(1, "shared\nprivate"), (2, "shared"), (3, None)])
+    whole = LineIndex(min_documents=2, max_folders=1).insert(docs)
+    fewer = whole.delete(docs.where("doc_id = 1"))
+    (folder,) = fewer.folders
+    assert pq.read_table(f"{folder}/documents")["doc_id"].to_pylist() == [2, 3]
+    assert pq.read_table(f"{folder}/references")["change"].to_pylist() == [1]
+    assert (whole.find(docs).count(), fewer.find(docs).count()) == (2, 0)
+    assert fewer.delete(docs).insert(docs).find(docs).count() == 2
+
+
+def test_an_update_skips_the_entries_of_other_ids(spark):
+    def numbered(first, stop):
+        return spark.range(first, stop, numPartitions=8).selectExpr("id doc_id", "'footer' text")
+
+    index = LineIndex().insert(numbered(-8_000, 72_000))
+    with measured(spark) as work:
+        index = index.insert(numbered(-150, 150).union(numbered(10**12, 10**12 + 300)))
+    assert 300 <= work.rows_read("update") <= 10_000
+    assert_rows(index.reference_counts(spark).select("documents"), [(80_300,)])
 
 
 def test_deleting_documents_gives_the_others_their_lines_back(spark):
