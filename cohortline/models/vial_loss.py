@@ -7,8 +7,7 @@ from cohortline.functions.columns import first_label, or_else
 from cohortline.functions.records import is_void_aliquot
 from cohortline.functions.text import PARTICIPANT_ID_LENGTH, equals_ignoring_case, site_of
 from cohortline.models.classifier import is_held_out, predict_probability
-from cohortline.operators.skew import lookup
-from cohortline.plans.samples.vials import with_receipts
+from cohortline.plans.samples.vials import with_specimens_and_receipts
 from cohortline.sources.study import Study
 from cohortline.vocabulary import SPECIMEN_ERROR_COMMENTS
 
@@ -25,8 +24,7 @@ def score_vials(study: Study) -> DataFrame:
         "specimen_id", "specimen_type", withdrawn.alias("specimen_withdrawn")
     )
     aliquots = study.aliquots.withColumn("is_void", is_void_aliquot())
-    listed = lookup(aliquots, specimens, "specimen_id", "left")
-    vials = with_receipts(listed, study).select(
+    vials = with_specimens_and_receipts(aliquots, specimens, study).select(
         "aliquot_id",
         F.isnull("received_at").alias("is_missing"),
         is_held_out("aliquot_id", place=PARTICIPANT_ID_LENGTH).alias("held_out"),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cohortline.functions.columns import each_label, first_label, or_else
 from cohortline.functions.records import is_void_aliquot, is_void_specimen
 from cohortline.functions.text import site_of
-from cohortline.operators.skew import lookup
 from cohortline.plans.samples import vials
 from cohortline.sources.study import Study
 from cohortline.vocabulary import ALL
@@ -23,8 +22,7 @@ def find_discrepancies(study: Study) -> DataFrame:
     specimens = study.biospecimens.select(
         "specimen_id", "specimen_type", is_void_specimen().alias("void_specimen")
     )
-    listed = lookup(aliquots, specimens, "specimen_id", "left")
-    receipts = vials.keyed_by_aliquot(study.vial_receipts).join(listed, "aliquot_id", "left")
+    receipts = vials.with_specimens_and_receipts(aliquots, specimens, study, "right")
     volume_gap = F.abs(F.col("aliquot_volume") - F.col("received_volume"))
     is_emptied = or_else(vials.has_status("Empty"), False)
     issues = {

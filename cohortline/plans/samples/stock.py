@@ -9,7 +9,7 @@ from cohortline.functions.text import site_of
 from cohortline.operators.groups import Groups
 from cohortline.operators.ordered import group_sum, row_number, running_sum
 from cohortline.operators.sampling import draw_from_each_group
-from cohortline.operators.skew import lookup, per_key
+from cohortline.operators.skew import per_key
 from cohortline.plans.samples import vials
 from cohortline.sources.scratch import materialize
 from cohortline.sources.study import Study
@@ -22,11 +22,10 @@ def serum_in_stock(study: Study) -> DataFrame:
     """Valid serum vials that are in the store and not empty, with the visit that gave them."""
     specimens = vials.valid_specimens(study).select("specimen_id", "visit_id").dropna()
     aliquots = vials.valid_aliquots(study).select("specimen_id", "aliquot_id")
-    listed = lookup(aliquots, specimens, "specimen_id", sized_by=study.aliquots)
     in_stock = vials.is_serum("material_type") & vials.has_status("In")
     return (
-        vials.with_receipts(listed, study, "inner")
-        .where(in_stock & (F.col("received_volume") > 0))
+        vials.with_specimens_and_receipts(aliquots, specimens, study, "inner")
+        .where(in_stock & (F.col("received_volume") > 0) & F.isnotnull("visit_id"))
         .select("visit_id", "aliquot_id", "received_volume")
     )
 

@@ -7,6 +7,7 @@ from cohortline.functions.columns import ColumnOrName
 from cohortline.functions.records import is_void_aliquot, is_void_specimen
 from cohortline.functions.text import equals_ignoring_case
 from cohortline.operators.frames import join_keeping_serials_together
+from cohortline.operators.skew import lookup
 from cohortline.sources.study import Study
 
 
@@ -55,6 +56,19 @@ def with_receipts(vials: DataFrame, study: Study, how: str = "left") -> DataFram
     return vials.join(keyed_by_aliquot(study.vial_receipts), "aliquot_id", how)
 
 
+def with_specimens_and_receipts(
+    vials: DataFrame, specimens: DataFrame, study: Study, how: str = "left"
+) -> DataFrame:
+    """Vials with the columns of any specimen, joined to their receipts in the given way.
+
+    Where vials lie beside their receipts they meet those first, before a shuffle parts them.
+    """
+    if study.layout.vials_beside_receipts:
+        return lookup(with_receipts(vials, study, how), specimens, "specimen_id", "left")
+    listed = lookup(vials, specimens, "specimen_id", "left", sized_by=study.aliquots)
+    return with_receipts(listed, study, how)
+
+
 def with_receipts_by_specimen(vials: DataFrame, study: Study) -> DataFrame:
     """Vials with any receipt, arranged so that totalling them by specimen shuffles few rows."""
     if study.layout.vials_beside_receipts:
