@@ -12,6 +12,7 @@ from cohortline.functions.dates import MICROS_PER_SECOND, epoch_micros
 from cohortline.operators.frames import stack
 from cohortline.operators.keys import KeySet
 from cohortline.operators.skew import lookup
+from cohortline.parallel import run_together
 from cohortline.plans.samples.vials import is_pbmc, received_serum_volume
 from cohortline.sources.schemas import VIAL_RECEIPTS, TableSchema
 from cohortline.sources.scratch import materialize, temporary_folder
@@ -62,7 +63,6 @@ def add_receipts(batch: DataFrame, notes: Notes, vials: StoredTable, store: Stor
     """Add a batch of receipts to the stored totals, and quarantine those that reach no visit."""
     named = vials.read(among=KeySet(batch.select("current_label")))
     receipts = materialize(batch.join(named, "current_label", "left"))
-    store.table(UNPLACED_RECEIPTS).put(receipts.where(F.isnull("visit_id")))
     placed = receipts.where(F.isnotnull("visit_id")).select(
         "visit_id",
         F.lit(1).alias("receipts"),
@@ -70,7 +70,11 @@ def add_receipts(batch: DataFrame, notes: Notes, vials: StoredTable, store: Stor
         or_else(received_serum_volume(), 0).alias("serum_received"),
     )
     totals = store.table(RECEIVED_TOTALS)
-    so_far = totals.read(among=KeySet(placed.select("visit_id")))
+    quarantine = partial(store.table(UNPLACED_RECEIPTS).put, receipts.where(F.isnull("visit_id")))
+    # The totals mark the batch as done, so they are published only after the quarantine.
+    _, so_far = run_together(
+        store.spark, [quarantine, lambda: totals.read(among=KeySet(placed.select("visit_id")))]
+    )
     sums = [F.sum(name).alias(name) for name in so_far.columns if name != "visit_id"]
     totals.put(stack([so_far, placed]).groupBy("visit_id").agg(*sums), notes)
 
