@@ -17,7 +17,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.llm.arrays import mix, one_by_one, runs, slices, starts_run, whole_groups
@@ -55,7 +55,7 @@ class CrowdSieve:
 
         ``pages`` has a ``crowd``, ``doc_id``, ``text`` and ``component_id``, within which no pairs
         are wanted, and the number of ``meetings`` that the page would otherwise have. A page is not
-        sifted, and so left to the caller, if that would cost more or overfill a bucket.
+        sifted, and so left to the caller, if that would cost more or its mean bucket is overfull.
         """
         planned = lookup(pages, materialize(self._plans(pages)), "crowd")
         planned = planned.repartition(shuffle_partitions(pages), "doc_id")
@@ -142,6 +142,16 @@ class CrowdSieve:
         return keys.view(np.int64)
 
 
+def own_block(blocks: str) -> Column:
+    """The one of so many ``blocks`` of a bucket into which a ``doc_id`` falls."""
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+
+
+def every_block(blocks: str) -> Column:
+    """One row for each of so many ``blocks``."""
+    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+
 def _mean_to_reach(least: int, miss_rate: float) -> int:
     """The mean at which a Poisson count, and so a binomial one, stays under ``least`` so rarely."""
 
@@ -153,16 +163,25 @@ def _mean_to_reach(least: int, miss_rate: float) -> int:
 
 def _busy_pages(members: DataFrame) -> DataFrame:
     loads = members.groupBy("doc_id", "meetings").agg(
-        F.sum(F.col("count") - 1).alias("partners"), F.max("count").alias("fullest")
+        F.sum(F.col("count") - 1).alias("partners"), F.avg("count").alias("fullness")
     )
-    is_busy = (F.col("partners") > F.col("meetings")) | (F.col("fullest") > _FULL_BUCKET)
+    is_busy = (F.col("partners") > F.col("meetings")) | (F.col("fullness") > _FULL_BUCKET)
     return loads.where(is_busy).select("doc_id")
 
 
 def _encounters(members: DataFrame) -> DataFrame:
-    """The ids of two pages of different groups, once for each of the small buckets they share."""
-    members = members.select("key", "doc_id", "component_id")
-    met = members.join(members.toDF("key", "other_id", "other_component"), "key")
+    """The ids of two pages of different groups, once for each bucket that they share.
+
+    The odd bucket that is overfull is cut into blocks, and each pair of those is joined apart.
+    """
+    blocks = F.ceil(F.col("count") / _FULL_BUCKET).alias("blocks")
+    members = members.select("key", "doc_id", "component_id", blocks)
+    dealt = members.select(
+        "key", own_block("blocks"), every_block("blocks"), "doc_id", "component_id"
+    )
+    left = dealt.toDF("key", "row", "column", "doc_id", "component_id")
+    right = dealt.toDF("key", "column", "row", "other_id", "other_component")
+    met = left.join(right, ["key", "row", "column"])
     return met.where(F.col("component_id") < F.col("other_component")).select("doc_id", "other_id")
 
 

@@ -35,7 +35,7 @@ from cohortline.llm.arrays import (
     whole_groups,
 )
 from cohortline.llm.corpus import one_row_per_id, run_and_store, texts_by_id
-from cohortline.llm.crowds import CrowdSieve
+from cohortline.llm.crowds import CrowdSieve, every_block, own_block
 from cohortline.llm.setsketch import REGISTER, SetSketch
 from cohortline.llm.shingles import SHINGLE_WORDS, count_private_shingles, overlaps, shingle_set
 from cohortline.llm.tasks import Batches, map_batches
@@ -122,7 +122,7 @@ class NearDuplicates:
         followers = materialize(followers.select("doc_id", "places", "least.*"))
         blocks = followers.groupBy("pivot").agg(self._blocks(F.sum("places")).alias("blocks"))
         placed = lookup(followers, blocks, "pivot")
-        placed = placed.withColumn("tile", F.xxhash64("pivot", _own_block("blocks")))
+        placed = placed.withColumn("tile", F.xxhash64("pivot", own_block("blocks")))
         pivots = placed.select("tile", F.col("pivot").alias("doc_id"), F.lit(0).alias("band"))
         return _sides(pivots.distinct(), placed, rank=F.col("doc_id"))
 
@@ -240,23 +240,15 @@ def _crowds(crowded: DataFrame, mixed: DataFrame) -> DataFrame:
 
 def _tiles_between_groups(mixed: DataFrame) -> DataFrame:
     in_largest = F.col("component_id") == F.col("largest")
-    left = mixed.where(~in_largest).withColumn("column", _every_block("columns"))
-    right = mixed.withColumn("row", _every_block("rows"))
+    left = mixed.where(~in_largest).withColumn("column", every_block("columns"))
+    right = mixed.withColumn("row", every_block("rows"))
     return _sides(
-        left.withColumn("tile", F.xxhash64("bucket", _own_block("rows"), "column")),
-        right.withColumn("tile", F.xxhash64("bucket", "row", _own_block("columns"))),
+        left.withColumn("tile", F.xxhash64("bucket", own_block("rows"), "column")),
+        right.withColumn("tile", F.xxhash64("bucket", "row", own_block("columns"))),
         rank=F.when(in_largest, _LAST_RANK).otherwise(F.col("component_id")),
     )
 
 
-def _own_block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
-
-
-def _every_block(blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-
-
 def _sides(left: DataFrame, right: DataFrame, rank: Column) -> DataFrame:
     """Tiles in which each left document meets the right ones of a greater rank."""
     columns = ["tile", "doc_id", "band", rank.alias("rank")]

@@ -4,7 +4,6 @@ import math
 from itertools import combinations
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from cohortline.llm import crowds
@@ -53,6 +52,14 @@ def test_a_pair_at_the_floor_shares_enough_buckets():
         assert sum(fewer) <= 3e-6
 
 
+def test_pages_of_a_bucket_that_is_cut_into_blocks_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "_FULL_BUCKET", 4)
+    rows = [(size, doc_id, doc_id // 2, size) for size in (3, 4, 5, 21) for doc_id in range(size)]
+    members = spark.createDataFrame(rows, "key long, doc_id long, component_id long, count long")
+    pairs = [pair for size in (3, 4, 5, 21) for pair in combinations(range(size), 2)]
+    assert_rows(crowds._encounters(members), [(a, b) for a, b in pairs if a // 2 != b // 2])
+
+
 def test_work_on_one_template_grows_slower_than_its_pairs(spark, monkeypatch):
     links, encounters, tiled, sifted = NearDuplicates._links, crowds._encounters, [], []
 
@@ -75,9 +82,8 @@ def test_work_on_one_template_grows_slower_than_its_pairs(spark, monkeypatch):
         choices[-50:, 24:] = (choices[-100:-50, 24:] + 1) % 4
         docs = documents(spark, enumerate(map(filled_in, choices)))
         assert_rows(NearDuplicates(3, 0.85).groups(docs), groups_by_slots(choices))
-    assert tiled[1] + sifted[1] < 10 * (tiled[0] + sifted[0])
-    if tiled[1] >= 100 * 4_000:
-        pytest.xfail(f"pages that are not sifted still put {tiled[1]} pairs into tiles")
+    assert tiled[1] < 100 * 4_000
+    assert tiled[1] + sifted[1] < 8 * (tiled[0] + sifted[0])
 
 
 def test_no_link_is_lost_between_sifted_pages_and_the_others(spark, monkeypatch, configure):
