@@ -4,9 +4,16 @@ Any number of keys is described by a few ranges: they are sorted, and cut at the
 ranges reach the scan, where Parquet skips the files, row groups and pages outside them. So a table
 in about the keys' order is read in proportion to the stretches that they occupy. A join with the
 keys then drops the other rows of those stretches.
+
+Scattered keys leave most of a large table inside their ranges. For a sorted table, the ranges whose
+keys lie furthest apart are therefore replaced by lists of those keys, which cost a page each.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +24,14 @@ from cohortline.sources.scratch import broadcast_if_small
 # More ranges would fit scattered keys better, but their filter would be too long to be compiled.
 MAX_RANGES = 48
 
+# Each task that opens a file is sent the listed keys, and tests its pages against every one.
+MAX_LISTED_KEYS = 8_192
+
+# Spark hands Parquet a list as a chain of equalities, which is walked by recursion. Of a list that
+# is longer than this setting, only the ends are used to skip pages.
+_KEYS_PER_LIST = 200
+_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+
 # The steps of a binary search for the length of the prefix that two ids share.
 _PREFIX_STEPS = (32, 16, 8, 4, 2, 1)
 
@@ -31,18 +46,26 @@ class KeySet:
 
     def __init__(self, values: DataFrame):
         self._keys = broadcast_if_small(values.toDF(_KEY).dropna().distinct())
-        self.ranges = _cut_at_widest_gaps(self._keys)
-        self._filters: dict[str, Column] = {}
+        self.ranges = _cut_at_widest_gaps(self._keys, MAX_RANGES)
+        self._filters: dict[tuple[str, int], Column] = {}
 
     def as_table(self, name: str) -> DataFrame:
         """The keys, in a column of that name."""
         return self._keys.toDF(name)
 
-    def around(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows within the ranges: all that have one of the keys, and maybe some between."""
-        if column not in self._filters:
-            self._filters[column] = _is_within(F.col(column), self.ranges)
-        return rows.where(self._filters[column])
+    def around(self, rows: DataFrame, column: str, pages: int | None = 0) -> DataFrame:
+        """All rows that have one of the keys, and maybe some between them within the ranges.
+
+        For a table that is sorted by the column, ``pages`` is how many the keys are spread over, or
+        None if that is unknown. No more keys than pages are listed, as they would skip hardly any.
+        """
+        listed = MAX_LISTED_KEYS if pages is None else min(pages, MAX_LISTED_KEYS)
+        settings = rows.sparkSession.conf
+        if listed > MAX_RANGES and int(settings.get(_LIST_SETTING)) < _KEYS_PER_LIST:
+            settings.set(_LIST_SETTING, _KEYS_PER_LIST)
+        if (column, listed) not in self._filters:
+            self._filters[column, listed] = self._filter(column, listed)
+        return rows.where(self._filters[column, listed])
 
     def matching(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows that have one of the keys, without any help for the scan."""
@@ -52,8 +75,37 @@ class KeySet:
         """The rows that have one of the keys."""
         return self.matching(self.around(rows, column), column)
 
+    def _filter(self, column: str, most_listed: int) -> Column:
+        """Cut the keys more finely, and list those of each range that falls apart completely."""
+        if most_listed <= MAX_RANGES or _are_single_keys(self.ranges):
+            return _is_within(F.col(column), self.ranges)
+        starts, listed, ranges = [first for first, _ in self.ranges], [], []
+        finer = _cut_at_widest_gaps(self._keys, most_listed)
+        for _, of_one_range in groupby(finer, lambda piece: bisect_right(starts, piece[0])):
+            pieces = list(of_one_range)
+            if _are_single_keys(pieces):
+                listed += map(itemgetter(0), pieces)
+            else:
+                ranges.append((pieces[0][0], pieces[-1][1]))
+        lists = (listed[at : at + _KEYS_PER_LIST] for at in range(0, len(listed), _KEYS_PER_LIST))
+        in_lists = [_is_among(column, keys) for keys in lists]
+        return reduce(or_, in_lists, _is_within(F.col(column), ranges))
+
+
+def _are_single_keys(ranges: Sequence[tuple]) -> bool:
+    return all(first == last for first, last in ranges)
+
+
+def _is_among(column: str, keys: Sequence[str | int]) -> Column:
+    """As ``isin``, without a call to the JVM per key. In hexadecimal, no text needs escaping."""
+    values = (
+        f"CAST(X'{key.encode().hex()}' AS STRING)" if isinstance(key, str) else f"{key:d}"
+        for key in keys
+    )
+    return F.expr(f"`{column}` IN ({', '.join(values)})")
+
 
-def _cut_at_widest_gaps(keys: DataFrame) -> list[tuple]:
+def _cut_at_widest_gaps(keys: DataFrame, count: int) -> list[tuple]:
     """Each cut opens a range and closes one. That before a slice's first key closes its last."""
     slices = min(max(len(keys.inputFiles()), 1), MAX_RANGES // 2)
     sliced = keys.repartitionByRange(slices, _KEY).withColumn("slice", F.spark_partition_id())
@@ -64,7 +116,7 @@ def _cut_at_widest_gaps(keys: DataFrame) -> list[tuple]:
         F.col(_KEY).alias("after"),
         F.max(_KEY).over(whole_slice).alias("last"),
     )
-    cuts = _widest_first(gaps).select("after", F.coalesce("before", "last")).take(MAX_RANGES)
+    cuts = _widest_first(gaps).select("after", F.coalesce("before", "last")).take(count)
     return list(zip(*map(sorted, zip(*cuts))))
 
 

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 # A lookup reads whole Parquet pages, so they are kept short.
 PAGE_ROWS = 1_000
 
+# Sorted files are skipped by their statistics. Parquet would also unpack a column's dictionary once
+# for every key that a filter lists.
+DICTIONARY_FILTER_OPTION = "parquet.filter.dictionary.enabled"
+
 _BUCKET = "_bucket"
 
 
@@ -36,6 +40,10 @@ class Buckets:
         """The numbers of the buckets into which some rows fall."""
         return {number for (number,) in rows.select(self.of_row()).distinct().collect()}
 
+    def pages_each(self, rows: int | None) -> int | None:
+        """About how many pages of a column each bucket has, if the number of all rows is known."""
+        return rows and rows // (self.count * PAGE_ROWS)
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each bucket's rows together. Spark splits a bucket that a heavy key swells."""
         if not self.columns:
@@ -63,7 +71,10 @@ class Buckets:
 
     def read(self, spark: SparkSession, pattern: str, columns: str) -> DataFrame:
         """Bucket files as a table that joins and groups by its bucket columns without a shuffle."""
-        layout = f"USING parquet CLUSTERED BY ({', '.join(self.columns)}) INTO {self.count} BUCKETS"
+        layout = (
+            f"USING parquet OPTIONS ('{DICTIONARY_FILTER_OPTION}' 'false') "
+            f"CLUSTERED BY ({', '.join(self.columns)}) INTO {self.count} BUCKETS"
+        )
         with _catalog_entry(spark) as name:
             spark.sql(f"CREATE TABLE {name} ({columns}) {layout} LOCATION ?", [pattern])
             return spark.table(name)

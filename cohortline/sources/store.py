@@ -31,7 +31,7 @@ from cohortline.operators import changes
 from cohortline.operators.changes import CHANGE_TYPE, OLD_VALUES
 from cohortline.operators.frames import stack
 from cohortline.operators.keys import KeySet
-from cohortline.sources.buckets import Buckets
+from cohortline.sources.buckets import DICTIONARY_FILTER_OPTION, Buckets
 from cohortline.sources.files import SharedPath
 from cohortline.sources.schemas import TableSchema
 from cohortline.sources.scratch import output_folder
@@ -245,12 +245,13 @@ class StoredTable:
     def _last_written(self, version: Version, near: KeySet | None) -> DataFrame:
         """Each key's last row; of all keys, or at least of those with some lookup values."""
         column, key = self.schema.lookup_column, list(self.schema.key)
+        pages = version.buckets.pages_each(version.rows)
         if near and version.folders and version.bucketed_by == [column]:
             version = version.only(version.buckets.holding(near.as_table(column)))
 
         def scan(folders: Mapping[str, Sequence[int]]) -> DataFrame:
             rows = self._scan(version, folders)
-            return near.around(rows, column) if near else rows
+            return near.around(rows, column, pages) if near else rows
 
         rows, patches = scan(version.folders), version.patches()
         if not (key and patches):
@@ -260,11 +261,12 @@ class StoredTable:
     def _scan(self, version: Version, folders: Mapping[str, Sequence[int]]) -> DataFrame:
         buckets, columns = version.buckets, f"{self.schema.ddl}, {WRITTEN_IN} int"
         files = ",".join(buckets.files(f"data/{name}", parts) for name, parts in folders.items())
-        pattern, reader = f"{self.location}/{{{files}}}", self.spark.read.schema(columns)
+        pattern = f"{self.location}/{{{files}}}"
         # A bucketed scan has one task per part. That is too many if most are left out, and too few
         # if a part can be heavy because its rows have no key.
         if self.schema.key and 2 * len(set().union(*version.folders.values())) > version.parts:
             return buckets.read(self.spark, pattern, columns)
+        reader = self.spark.read.schema(columns).option(DICTIONARY_FILTER_OPTION, False)
         rows = reader.parquet(pattern) if folders else reader.parquet().limit(0)
         return rows.select(*self.schema.columns, WRITTEN_IN)
 

@@ -76,7 +76,9 @@ def add_receipts(batch: DataFrame, notes: Notes, vials: StoredTable, store: Stor
         store.spark, [quarantine, lambda: totals.read(among=KeySet(placed.select("visit_id")))]
     )
     sums = [F.sum(name).alias(name) for name in so_far.columns if name != "visit_id"]
-    totals.put(stack([so_far, placed]).groupBy("visit_id").agg(*sums), notes)
+    by_visit = stack([so_far.withColumn("stored", F.lit(True)), placed]).groupBy("visit_id")
+    summed = by_visit.agg(*sums, F.max("stored").alias("stored"))
+    totals.put(summed, notes, is_new=F.isnull("stored"))
 
 
 def maintain_received_totals(receipts: DataFrame, study: Study, store: Store) -> DataStreamWriter:

@@ -12,7 +12,7 @@ from cohortline.plans.refresh.incremental import follow_deliveries
 from cohortline.sources.buckets import PAGE_ROWS
 from cohortline.sources.schemas import SUBMITTED_VISITS, TIMELINE, TableSchema
 from cohortline.sources.staging import load_delivery
-from cohortline.sources.store import Store
+from cohortline.sources.store import PARTS_SETTING, Store
 from cohortline.streaming.receipts import RECEIVED_TOTALS, maintain_received_totals
 from cohortline.streaming.uploads import catch_up, read_uploads
 from tests.support.compare import assert_rows
@@ -28,6 +28,9 @@ VISITS = TableSchema(
 # A stretch of keys begins and ends inside a page, in each part.
 OVERHANG = 2 * PARTS * PAGE_ROWS
 
+# A table with many more pages than a batch has keys.
+LONG_ROWS, LONG_PARTS, SHORT_PAGE = 2_000_000, 2, 100
+
 
 def label(number):
     return f"11_{number // 50:06}_{number % 50:02}"
@@ -58,6 +61,63 @@ def filled(spark, numbered):
     return store
 
 
+@pytest.fixture(scope="module")
+def long_store(spark):
+    store, number = Store(spark), F.col("id")
+    labels = F.format_string("11_%06d_%02d", F.floor(number / 50), number % 50)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("cohortline.sources.buckets.PAGE_ROWS", SHORT_PAGE)
+        spark.conf.set(PARTS_SETTING, LONG_PARTS)
+        rows = spark.range(LONG_ROWS).select(labels, F.lit(0)).toDF(*VIALS.columns)
+        store.table(VIALS).replace(rows)
+        spark.conf.unset(PARTS_SETTING)
+    return store
+
+
+@pytest.fixture
+def long_table(long_store, monkeypatch):
+    monkeypatch.setattr("cohortline.sources.buckets.PAGE_ROWS", SHORT_PAGE)
+    return long_store.table(VIALS)
+
+
+@pytest.mark.parametrize("scattered, neighbours", [(200, 0), (201, 0), (5_000, 0), (500, 20_000)])
+def test_scattered_keys_cost_a_page_each(spark, long_table, scattered, neighbours):
+    numbers = {*random.Random(scattered).sample(range(LONG_ROWS), scattered), *range(neighbours)}
+    wanted = [label(number) for number in numbers]
+    with measured(spark) as work:
+        found = long_table.read(among=keys(spark, wanted)).collect()
+    assert sorted(row.label for row in found) == sorted(wanted)
+    # Scattered keys that share a range with the neighbours are read with all that lies between.
+    shared_range = 3 * LONG_ROWS // MAX_RANGES if neighbours else 0
+    assert work.rows_read("amount") <= scattered * LONG_PARTS * SHORT_PAGE + shared_range
+
+
+def test_upsert_of_scattered_keys(spark, long_table):
+    scope = keys(spark, map(label, random.Random(0).sample(range(LONG_ROWS), 500)))
+    batch = scope.as_table("label").withColumn("amount", F.lit(1))
+    for updated in (500, 0):
+        with measured(spark) as work:
+            version = long_table.upsert(batch, scope=scope)
+        assert (version.inserted, version.updated, version.rows) == (0, updated, LONG_ROWS)
+        assert work.rows_read("amount") <= 500 * (LONG_PARTS * SHORT_PAGE + 1)
+
+
+@pytest.mark.parametrize("pages", [MAX_RANGES + 1, 290, None])
+@pytest.mark.parametrize("kind", ["string", "long"])
+def test_no_key_is_lost_however_many_are_listed(spark, kind, pages):
+    draw = random.Random(0)
+    if kind == "long":
+        values = {-(2**63), 2**63 - 1, *draw.sample(range(-5_000, 5_000), 597)}
+    else:
+        letters = ["a", " ", "'", "\\", "${a}", "\x00", "é", "🙂"]
+        values = {"".join(draw.choices(letters, k=draw.randrange(6))) for _ in range(2_000)}
+    values = sorted(values)[:599]
+    rows = spark.createDataFrame(zip(values), f"id {kind}")
+    wanted = KeySet(spark.createDataFrame(zip(values[::2]), f"id {kind}"))
+    kept = {row.id for row in wanted.around(rows, "id", pages).collect()}
+    assert kept >= set(values[::2]) and (pages or len(kept) == 300)
+
+
 @pytest.mark.parametrize("count", [200, 201, 5_000])
 def test_lookup(spark, filled, count):
     wanted = [label(number) for number in range(99_900, 99_900 + count)]
@@ -103,7 +163,8 @@ def test_stream_batches(spark, store, numbered, tmp_path):
         # The batch also reads its own rows back, a few times.
         assert 2 * count <= work.rows_read("aliquot_volume") <= 4 * count + OVERHANG
         assert count <= work.rows_read("receipts") <= count + OVERHANG
-    assert store.table(RECEIVED_TOTALS).read().count() == ROWS // 2 + 5_401
+    totals = store.table(RECEIVED_TOTALS)
+    assert totals.read().count() == totals.latest().rows == ROWS // 2 + 5_401
 
 
 def test_a_small_delivery_reads_no_whole_table(spark, store, numbered):
