@@ -83,22 +83,36 @@ class LineIndex:
 
     def insert(self, docs: DataFrame, folder: str | None = None) -> LineIndex:
         """Add documents, in place of any with the same ids. So doing it twice changes nothing."""
+        return self._updated(self._entries(docs), folder)
 
-        def distinct_keys(text: bytes) -> list[bytes]:
-            return sorted({key for _, key in line_keys(text, self.min_length)})
+    def delete(self, docs: DataFrame, folder: str | None = None) -> LineIndex:
+        """Forget documents by their ``doc_id`` alone. Unknown ids are ignored."""
+        return self._updated(_removals(docs), folder)
 
-        def list_keys(batches: Batches) -> Batches:
-            for batch in _in_small_parts(batches):
-                keys = pa.array(map(distinct_keys, one_by_one(batch["text"])), _KEYS)
-                yield pa.record_batch({"doc_id": batch["doc_id"], "keys": keys})
+    def update(self, deleted: DataFrame, added: DataFrame, folder: str | None = None) -> LineIndex:
+        """Delete some documents and then insert some, in one step."""
+        removals = _removals(deleted).join(_removals(added), "doc_id", "anti")
+        return self._updated(stack([self._entries(added), removals]), folder)
 
-        entries = map_batches(texts_by_id(docs), list_keys, "doc_id long, keys array<binary>")
-        return self._updated(entries, folder)
+    def outdated_by(self, spark: SparkSession, other: LineIndex) -> DataFrame:
+        """Each ``doc_id`` held here with a line that is common in just one of two states.
 
-    def delete(self, docs: DataFrame, folder: str | None = None) -> LineIndex:
-        """Forget documents by their ``doc_id`` alone. Unknown ids are ignored."""
-        ids = docs.select(F.col("doc_id").cast("long")).dropna().distinct()
-        return self._updated(ids.withColumn("keys", F.lit(None).cast("array<binary>")), folder)
+        Only these documents are cut differently by the two. No text is read to find them.
+        """
+        if (self.min_documents, self.min_length) != (other.min_documents, other.min_length):
+            raise ValueError("the two states differ in what makes a line common")
+        touched = _read(spark, sorted({*self.folders} ^ {*other.folders}), "references")
+        touched = broadcast_if_small(touched.select("key").distinct())
+        counts = stack(state.reference_counts(spark, touched) for state in (self, other))
+        common_in = counts.where(F.col("documents") >= self.min_documents).groupBy("key").count()
+        crossed = broadcast_if_small(common_in.where(F.col("count") == 1).select("key"))
+        entries = _read(spark, () if crossed.isEmpty() else self.folders, "documents")
+        references = entries.select("doc_id", "update", F.explode("keys").alias("key"))
+        holders = lookup(references, crossed, "key").select("doc_id", "update").distinct()
+        holders = broadcast_if_small(holders)
+        latest = entries.join(holders, "doc_id", "semi").groupBy("doc_id").max("update")
+        latest = latest.toDF(*holders.columns)
+        return latest.join(holders, holders.columns, "semi").select("doc_id")
 
     def reference_counts(self, spark: SparkSession, among: DataFrame | None = None) -> DataFrame:
         """Each line ``key`` that is held, or each of some, with its number of ``documents``."""
@@ -128,6 +142,17 @@ class LineIndex:
         text = F.when(F.isnotnull("row.text"), without_lines("row.text", "numbers")["text"])
         return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
+    def _entries(self, docs: DataFrame) -> DataFrame:
+        def distinct_keys(text: bytes) -> list[bytes]:
+            return sorted({key for _, key in line_keys(text, self.min_length)})
+
+        def list_keys(batches: Batches) -> Batches:
+            for batch in _in_small_parts(batches):
+                keys = pa.array(map(distinct_keys, one_by_one(batch["text"])), _KEYS)
+                yield pa.record_batch({"doc_id": batch["doc_id"], "keys": keys})
+
+        return map_batches(texts_by_id(docs), list_keys, "doc_id long, keys array<binary>")
+
     def _updated(self, entries: DataFrame, folder: str | None) -> LineIndex:
         spark = entries.sparkSession
         folder = folder or output_folder(spark)
@@ -251,6 +276,11 @@ def _read(spark: SparkSession, folders: Sequence[str], name: str) -> DataFrame:
     return spark.read.schema(_COLUMNS[name]).parquet(*[f"{folder}/{name}" for folder in folders])
 
 
+def _removals(docs: DataFrame) -> DataFrame:
+    ids = docs.select(F.col("doc_id").cast("long")).dropna().distinct()
+    return ids.withColumn("keys", F.lit(None).cast("array<binary>"))
+
+
 def _latest_entries(entries: DataFrame) -> DataFrame:
     return entries.groupBy("doc_id").agg(F.max_by("keys", "update").alias("keys"))
 

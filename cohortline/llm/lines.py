@@ -1,6 +1,6 @@
 """The lines of a text: their keys, and taking some of them out in a way that can be undone."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -48,8 +48,8 @@ def without_lines(text: Column | str, numbers: Column | str) -> Column:
     return parts.cast(fields.format("string"))
 
 
-def restore_lines(cut: DataFrame) -> DataFrame:
-    """Each ``doc_id`` with the ``text`` that it had before it lost its ``dropped`` lines."""
+def restore_lines(cut: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each ``doc_id``, any columns to ``carry``, and its ``text`` with the dropped lines back."""
 
     def restore(count: int, content: bytes, numbers: list[int], lines: list[bytes]) -> bytes:
         kept, dropped = iter(content.split(b"\n")), dict(zip(numbers, lines))
@@ -60,4 +60,4 @@ def restore_lines(cut: DataFrame) -> DataFrame:
 
     dropped = F.col("dropped.number"), F.col("dropped.line").cast("array<binary>")
     whole = call_on_batches(restore_all, "binary", F.col("n_lines"), utf8("text"), *dropped)
-    return cut.select("doc_id", whole.cast("string").alias("text"))
+    return cut.select("doc_id", *carry, whole.cast("string").alias("text"))
