@@ -18,6 +18,7 @@ from cohortline.sources.schemas import VIAL_RECEIPTS, TableSchema
 from cohortline.sources.scratch import materialize, temporary_folder
 from cohortline.sources.store import Notes, Store, StoredTable
 from cohortline.sources.study import Study
+from cohortline.streaming.joins import join_streams
 from cohortline.streaming.sinks import AppendedTable, for_each_batch
 from cohortline.streaming.uploads import replay
 
@@ -103,7 +104,7 @@ def confirm_vials(aliquots: DataFrame, receipts: DataFrame, store: Store) -> Dat
     scans = receipts.select(label.alias("aliquot_id"), "received_volume", loaded.alias("scanned"))
     delay = (F.col("scanned") - F.col("listed")) / MICROS_PER_SECOND
     in_time = delay.between(EARLIEST_RECEIPT.total_seconds(), LATEST_RECEIPT.total_seconds())
-    matches = listings.join(scans, "aliquot_id").where(in_time)
+    matches = join_streams(listings, scans, "aliquot_id").where(in_time)
     confirmed = AppendedTable(store, CONFIRMED_VIALS)
     return confirmed.append(matches.withColumn("delay_seconds", F.floor(delay)))
 
