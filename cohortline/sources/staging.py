@@ -61,7 +61,8 @@ def load_delivery(delivery: Mapping[str, DataFrame], store: Store, number: int)
     }
     with scratch_scope():
         *_, counts = run_together(store.spark, [*loads, partial(_counts(summary).plus, owners)])
-        summary.replace(counts.rows, {_DELIVERY: number, "largest": counts.largest})
+        notes = {_DELIVERY: number, "largest": counts.largest, "totals": counts.totals}
+        summary.replace(counts.rows, notes)
 
 
 def staged_study(store: Store) -> Study:
@@ -128,4 +129,5 @@ def _last_delivery(table: StoredTable) -> int:
 def _counts(summary: StoredTable) -> KeyCounts:
     """A row that replaces another counts anew, so the counts may be too high but never too low."""
     version = summary.latest()
-    return KeyCounts(summary.read(version), version.notes.get("largest", {}))
+    largest, totals = (version.notes.get(name, {}) for name in ("largest", "totals"))
+    return KeyCounts(summary.read(version), largest, totals)
