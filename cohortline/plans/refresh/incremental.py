@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cohortline.operators.changes import changed_rows
 from cohortline.operators.frames import stack
 from cohortline.operators.keys import KeySet
+from cohortline.operators.skew import rows_per_task
 from cohortline.parallel import run_together
 from cohortline.plans.per_participant import probed_once
 from cohortline.plans.samples.collection import build_sample_collection
@@ -127,10 +128,27 @@ def _rebuild(
     if not news:
         return TIMELINE.empty(store.spark).select("participant_id")
     people = owners_of(scanning(study), news)
-    upsert_results(about_participants(scanning(study), people), store, results, notes, people)
+    upsert_results(_sources_for(people, study), store, results, notes, people)
     return people.as_table("participant_id")
 
 
+def _sources_for(people: KeySet, study: Study) -> Study:
+    """The rows from which the results of some participants are built.
+
+    Picking the receipts of many vials from an unsorted table takes the same join as the build does
+    next. So those are left whole, and the build's own join passes over the others.
+    """
+    chosen = about_participants(scanning(study), people)
+
+    def open_table(name: str) -> DataFrame:
+        if name == "vial_receipts" and not study.layout.sorted_by_id:
+            if chosen.aliquots.count() > rows_per_task(chosen.aliquots.sparkSession):
+                return study.vial_receipts
+        return chosen.table(name)
+
+    return Study(open_table)
+
+
 def _portion(name: str) -> Column:
     if name in MASTER_LISTS:
         return F.col("participant_id")

@@ -30,8 +30,13 @@ _PARENTS = {
 
 
 def scanning(study: Study) -> Finder:
-    """Find rows by one scan of a table as it lies. How much that skips depends on its order."""
-    return lambda name, column, keys: materialize(keys.narrow(study.table(name), column))
+    """Find rows by one scan of a table as it lies.
+
+    Only sorted tables are given the keys' ranges. In load order every page spans nearly all ids, so
+    sorting the keys and testing each row against their ranges would skip nothing.
+    """
+    narrow = KeySet.narrow if study.layout.sorted_by_id else KeySet.matching
+    return lambda name, column, keys: materialize(narrow(keys, study.table(name), column))
 
 
 def laid_out(spark: SparkSession, study: Study, names: Sequence[str]) -> Finder:

@@ -76,7 +76,8 @@ def staged_study(store: Store) -> Study:
     def open_table(name: str) -> DataFrame:
         return store.table(INPUT_TABLES[name]).read(versions[name])
 
-    return Study(open_table, layout=Layout(_counts(summary), vials_beside_receipts=True))
+    layout = Layout(_counts(summary), vials_beside_receipts=True, sorted_by_id=True)
+    return Study(open_table, layout=layout)
 
 
 def last_load(store: Store) -> str:
