@@ -118,9 +118,14 @@ def _last_version(table: StoredTable, is_wanted: Callable[[Version], bool]) -> V
 
 def _load(store: Store, name: str, rows: DataFrame, number: int) -> None:
     table = store.table(INPUT_TABLES[name])
-    if _last_delivery(table) < number:
-        write = table.upsert if table.schema.key else table.put
-        write(rows, {_DELIVERY: number})
+    if _last_delivery(table) >= number:
+        return
+    if table.schema.key:
+        # A delivery has next to no repeats, so merging them before the shuffle would only sort it
+        # twice and send each row's values twice.
+        table.upsert(rows.repartition(*table.schema.key), {_DELIVERY: number})
+    else:
+        table.put(rows, {_DELIVERY: number})
 
 
 def _last_delivery(table: StoredTable) -> int:
