@@ -141,6 +141,6 @@ def _copy(
     if original.number and not target.latest().number:
         # A stream's checkpoint stays behind, so its batches will be numbered anew.
         notes = {name: note for name, note in original.notes.items() if name != LAST_BATCH}
-        target.replace(marked.where(F.isnull(_REASON)), notes)
+        target.replace_with_copy(marked.where(F.isnull(_REASON)), notes)
     kept = target.latest().rows
     return {"table_name": schema.name, NAMED: 0, LINKED: 0, **erased, "kept_rows": kept}
