@@ -19,6 +19,7 @@ QUERIES = [
     "upsert_visit_timeline",
     "resume_stopped_refresh",
     "study_refresh_run",
+    "dose_before_test",
 ]
 
 
