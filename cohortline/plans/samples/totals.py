@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.columns import or_else
 from cohortline.functions.records import is_void_aliquot
-from cohortline.operators.frames import join_spreading_nulls
+from cohortline.operators.frames import join_in_tasks, join_spreading_nulls
 from cohortline.plans.samples.vials import (
     is_pbmc,
     is_serum,
@@ -56,7 +56,8 @@ def total_vials_by_visit(study: Study) -> DataFrame:
 
     Withdrawn rows are included, and a cell specimen without vials counts as one vial.
     """
-    specimens = study.biospecimens.join(total_vials_by_specimen(study), "specimen_id", "left")
+    vials, tasks = total_vials_by_specimen(study), study.tasks_for("biospecimens", "aliquots")
+    specimens = join_in_tasks(study.biospecimens, vials, "specimen_id", tasks)
     has_vials = F.col("vials").isNotNull()
     serum, pbmc = is_serum("specimen_type"), is_pbmc("specimen_type")
     untyped = F.col("specimen_type").isNull()
@@ -73,7 +74,8 @@ def total_vials_by_visit(study: Study) -> DataFrame:
 
 def with_sample_totals(visits: DataFrame, study: Study, unique_by: list[str]) -> DataFrame:
     """Add the totals to visits: zeros for a visit without specimens, nulls without a visit id."""
-    joined = join_spreading_nulls(visits, total_vials_by_visit(study), "visit_id", unique_by)
+    totals, tasks = total_vials_by_visit(study), study.tasks_for("biospecimens")
+    joined = join_spreading_nulls(visits, totals, "visit_id", unique_by, tasks)
     lacks_specimens = F.col("visit_id").isNotNull() & F.col("pbmc_submitted").isNull()
     return joined.withColumns(
         {name: F.when(lacks_specimens, 0).otherwise(F.col(name)) for name in TOTAL_TYPES}

@@ -73,4 +73,6 @@ def with_receipts_by_specimen(vials: DataFrame, study: Study) -> DataFrame:
     """Vials with any receipt, arranged so that totalling them by specimen shuffles few rows."""
     if study.layout.vials_beside_receipts:
         return with_receipts(vials, study)
-    return join_keeping_serials_together(vials, keyed_by_aliquot(study.vial_receipts), "aliquot_id")
+    receipts = keyed_by_aliquot(study.vial_receipts)
+    tasks = study.tasks_for("aliquots", "vial_receipts")
+    return join_keeping_serials_together(vials, receipts, "aliquot_id", tasks)

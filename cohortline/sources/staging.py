@@ -76,7 +76,12 @@ def staged_study(store: Store) -> Study:
     def open_table(name: str) -> DataFrame:
         return store.table(INPUT_TABLES[name]).read(versions[name])
 
-    layout = Layout(_counts(summary), vials_beside_receipts=True, sorted_by_id=True)
+    layout = Layout(
+        _counts(summary),
+        vials_beside_receipts=True,
+        sorted_by_id=True,
+        rows_by_table={name: version.rows for name, version in versions.items()},
+    )
     return Study(open_table, layout=layout)
 
 
