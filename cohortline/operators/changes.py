@@ -91,13 +91,14 @@ def changed_rows(
     """
     values = _values(stored, key)
     old = stored.select(*key, values.alias(OLD_VALUES))
-    new = batch.groupBy(*key).agg(F.min(values).alias("_new"), F.max(values).alias("_rival"))
+    has_rival = differs(F.min(values), F.max(values))
+    new = batch.groupBy(*key).agg(F.min(values).alias("_new"), has_rival.alias("_has_rival"))
     if buckets:
         new = new.repartition(buckets, *key)
     has_null_key = F.array_contains(F.array(*[F.isnull(part) for part in key]), True)
     label = first_label(
         {
-            REFUSED: has_null_key | differs("_new", "_rival"),
+            REFUSED: has_null_key | F.col("_has_rival"),
             INSERTED: F.col(OLD_VALUES).isNull(),
             UPDATED: differs(OLD_VALUES, "_new"),
         }

@@ -46,6 +46,10 @@ class Work:
         """The rows that all shuffles moved."""
         return self._total(self.nodes("Exchange"), "shuffle records written")
 
+    def bytes_shuffled(self) -> int:
+        """The size of those rows before compression."""
+        return self._total(self.nodes("Exchange"), "data size")
+
     def _total(self, nodes: list[dict], name: str) -> int:
         metrics = (metric for node in nodes for metric in node["metrics"])
         ids = {metric["accumulatorId"] for metric in metrics if metric["name"] == name}
