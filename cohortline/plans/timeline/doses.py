@@ -20,6 +20,9 @@ from cohortline.vocabulary import ACCRUAL, SUBMITTED, UNKNOWN_DAY
 
 DOSE_LIST_TABLES = ("submitted_visits", *DOSE_TABLES)
 
+# The columns in which the reports of one dose agree.
+SAME_DOSE = ("dose_status", "vaccine_type")
+
 # This many reports can stand for some four million list entries.
 _MAX_REPORTS_LISTED_IN_ONE_TASK = 4_000
 
@@ -35,7 +38,7 @@ def count_list_entries(records: DataFrame, people: Groups) -> DataFrame:
     dated = F.col("study_day").isNotNull()
     counted = people.totals(
         records,
-        within=["dose_status", "vaccine_type"],
+        within=SAME_DOSE,
         submitted_reports=F.count_if(submitted),
         undated_reports=F.count_if(submitted & ~dated),
         accrual_reports=F.count_if(accrual),
@@ -56,7 +59,7 @@ def count_list_entries(records: DataFrame, people: Groups) -> DataFrame:
 
 def merge_dose_feeds(study: Study, people: Groups) -> DataFrame:
     """The dose list with whole days, each row standing for ``entries`` identical entries."""
-    records = gather([visit_records(study, SUBMITTED), *dose_records(study)], people)
+    records = gather([visit_records(study, SUBMITTED), *dose_records(study)], people, SAME_DOSE)
     listed = count_list_entries(records, people).where(F.col("entries").isNotNull())
     return listed.select(
         "participant_id",

@@ -9,7 +9,7 @@ from cohortline.functions.records import is_placeholder, is_shot
 from cohortline.operators.groups import Groups
 from cohortline.operators.ordered import SortedGroups, group_sum, previous, running_sum
 from cohortline.plans.per_participant import DOSE_TABLES, VISIT_TABLES, per_participant
-from cohortline.plans.timeline.doses import count_list_entries, listing_row_limit
+from cohortline.plans.timeline.doses import SAME_DOSE, count_list_entries, listing_row_limit
 from cohortline.plans.timeline.records import (
     DOSE,
     TEST,
@@ -166,8 +166,8 @@ def list_events(study: Study, people: Groups) -> DataFrame:
 
 
 def _both_histories(study: Study, people: Groups) -> SortedGroups:
-    records = gather(feed_records(study, SUBMITTED, ACCRUAL) + dose_records(study), people)
-    return order_events(records, people)
+    records = feed_records(study, SUBMITTED, ACCRUAL) + dose_records(study)
+    return order_events(gather(records, people, SAME_DOSE), people)
 
 
 def build_event_order(study: Study) -> DataFrame:

@@ -8,6 +8,7 @@ from cohortline.functions.records import classify_test
 from cohortline.operators.groups import Groups
 from cohortline.operators.ordered import Running, SortedGroups, following, previous
 from cohortline.plans.per_participant import DOSE_TABLES, per_participant
+from cohortline.plans.timeline.doses import SAME_DOSE
 from cohortline.plans.timeline.events import dose_state, order_events, visit_index, with_last_dose
 from cohortline.plans.timeline.records import (
     DOSE,
@@ -47,7 +48,7 @@ def place_tests_among_doses(study: Study, people: Groups) -> DataFrame:
     The days always run from the last dose on or before the test. Its status is used only if no
     dose follows; in the middle of a course, the study reports the assigned visit's status.
     """
-    records = gather(_visits_and_tests(study) + dose_records(study), people)
+    records = gather(_visits_and_tests(study) + dose_records(study), people, SAME_DOSE)
     history = with_last_dose(order_events(records, people))
     dose = F.when(is_kind(DOSE), F.struct("study_day", "dose_status"))
     visit = F.struct(
