@@ -13,3 +13,7 @@ def nothing_is_small(configure):
 
 def test_the_test_timeline_matches_doses_without_a_sort_of_their_own(spark, messy_dir):
     assert operators(queries.visit_test_timeline(spark, messy_dir))["Sort"] == 3
+
+
+def test_transitions_sort_the_histories_three_times_and_their_counts_once(spark, messy_dir):
+    assert operators(queries.dose_state_transitions(spark, messy_dir))["Sort"] == 3 + 1
