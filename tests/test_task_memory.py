@@ -2,7 +2,8 @@
 
 import pytest
 
-from cohortline import queries
+from cohortline import Study, queries
+from cohortline.plans.timeline.build import build_timeline
 from tests.support.plans import operators
 
 
@@ -17,3 +18,7 @@ def test_the_test_timeline_matches_doses_without_a_sort_of_their_own(spark, mess
 
 def test_transitions_sort_the_histories_three_times_and_their_counts_once(spark, messy_dir):
     assert operators(queries.dose_state_transitions(spark, messy_dir))["Sort"] == 3 + 1
+
+
+def test_the_timeline_sorts_by_dose_by_day_and_by_visit(spark, messy_dir):
+    assert operators(build_timeline(Study.read(spark, messy_dir)))["Sort"] == 3
