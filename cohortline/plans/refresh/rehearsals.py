@@ -29,7 +29,7 @@ from cohortline.plans.refresh.incremental import (
     sources_of,
 )
 from cohortline.plans.refresh.job import RUN_SUMMARY, RefreshError, refresh
-from cohortline.plans.refresh.release import SUBJECT_CODES, publish_release
+from cohortline.plans.refresh.release import SUBJECT_CODES, publish_release, with_code_list
 from cohortline.plans.samples.collection import build_sample_collection
 from cohortline.plans.samples.totals import build_sample_totals
 from cohortline.plans.timeline.build import build_timeline
@@ -202,7 +202,7 @@ def research_data_release(
     releases, private = Store(spark, f"{location}/releases"), Store(spark, f"{location}/private")
     publish_release(study.loaded_before(cutoff), 1, releases, private)
     release = publish_release(study, 2, releases, private)
-    decoded = lookup(release, private.table(SUBJECT_CODES).read(), "subject_code")
+    decoded = with_code_list(release, private.table(SUBJECT_CODES).read(), "subject_code")
     leading = [*TIMELINE.key, "subject_code", "first_release"]
     return decoded.select(*leading, *[name for name in release.columns if name not in leading])
 

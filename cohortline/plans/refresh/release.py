@@ -9,9 +9,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.operators.skew import lookup
+from cohortline.operators.frames import join_in_tasks
+from cohortline.operators.groups import Groups
+from cohortline.operators.skew import per_key, tasks_for
+from cohortline.plans.per_participant import probed_once
 from cohortline.plans.samples.collection import build_sample_collection
 from cohortline.plans.timeline.build import build_timeline
+from cohortline.plans.timeline.events import EVENT_TABLES
 from cohortline.plans.timeline.infection_tests import build_test_timeline
 from cohortline.sources.schemas import TIMELINE, TableSchema
 from cohortline.sources.scratch import materialize, scratch_scope
@@ -48,15 +52,26 @@ def publish_release(study: Study, number: int, releases: Store, private: Store)
     """Publish one row per timeline visit, and return it as stored. People keep their codes."""
     key, codes = list(TIMELINE.key), private.table(SUBJECT_CODES)
     with scratch_scope():
+        study = probed_once(study, [*EVENT_TABLES, "test_reports"])
         samples = build_sample_collection(study).select(*key, "serum_received", "pbmc_received")
         tests = build_test_timeline(study).select(*key, "test_result")
         timeline = materialize(build_timeline(study))
         _code_newcomers(timeline, codes, number)
-        coded = lookup(timeline, codes.read(), "participant_id")
-        visits = coded.join(samples, key, "left").join(tests, key, "left")
+        coded = with_code_list(timeline, codes.read(), "participant_id")
+        tasks = tasks_for(timeline, timeline.count())
+        visits = join_in_tasks(join_in_tasks(coded, samples, key, tasks), tests, key, tasks)
         return releases.publish(release_schema(number), visits)
 
 
+def with_code_list(visits: DataFrame, codes: DataFrame, key: str) -> DataFrame:
+    """Join visits to the code list by id or by code, in as many tasks as the visits need."""
+
+    def join(many: DataFrame, one: DataFrame, people: Groups) -> DataFrame:
+        return people.lookup(people.deal(many), people.deal(one))
+
+    return per_key(key, [visits, codes], join, sized_by=[visits])
+
+
 def _code_newcomers(visits: DataFrame, codes: StoredTable, number: int) -> None:
     """A code is a hash of the id and of a secret that is drawn for this call and not kept."""
     people = visits.select("participant_id").distinct()

@@ -1,10 +1,14 @@
 """A task holds its rows once for every sort, so the plans sort seldom and only what they need."""
 
+import re
+
 import pytest
 
 from cohortline import Study, queries
+from cohortline.operators.skew import HEAVY_ROWS_SETTING, TASK_ROWS_SETTING
 from cohortline.plans.timeline.build import build_timeline
 from tests.support.plans import operators
+from tests.support.work import measured
 
 
 @pytest.fixture(autouse=True)
@@ -22,3 +26,18 @@ def test_transitions_sort_the_histories_three_times_and_their_counts_once(spark,
 
 def test_the_timeline_sorts_by_dose_by_day_and_by_visit(spark, messy_dir):
     assert operators(build_timeline(Study.read(spark, messy_dir)))["Sort"] == 3
+
+
+def test_the_joins_of_a_release_take_their_tasks_from_its_visits(spark, study_dir, configure):
+    people = [f"11_{number:06}" for number in range(30)]
+    visits = [(f"{who} : B01", who, 1, 0) for who in people]
+    folder = study_dir(participants=list(zip(people)), submitted_visits=visits)
+    configure("spark.sql.shuffle.partitions", 1)
+    configure(TASK_ROWS_SETTING, 10)
+    configure(HEAVY_ROWS_SETTING, 200)
+    with measured(spark) as work:
+        released = queries.research_data_release(spark, folder).collect()
+    assert sorted(row.participant_id for row in released) == people
+    shuffles = " ".join(shuffle["simpleString"] for shuffle in work.nodes("Exchange"))
+    for key in (r"participant_id#\d+, visit_index#\d+", r"subject_code#\d+"):
+        assert set(re.findall(rf"hashpartitioning\({key}, (\d+)\)", shuffles)) == {"3"}
