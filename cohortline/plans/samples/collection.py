@@ -29,12 +29,11 @@ def schedule_visits(study: Study, people: Groups) -> DataFrame:
         f"{feed}_anchor": F.max(F.when(F.col("feed") == feed, F.col("anchor_date")))
         for feed in (SUBMITTED, ACCRUAL)
     }
-    visits = people.totals(
-        number_visits(study, people, **anchors),
-        within=["visit_number"],
-        serum_planned=F.max(parse_number("serum_plan_text")),
-        pbmc_planned=F.max(parse_number("pbmc_plan_text")),
-    )
+    plans = {
+        "serum_planned": F.max(parse_number("serum_plan_text")),
+        "pbmc_planned": F.max(parse_number("pbmc_plan_text")),
+    }
+    visits = number_visits(study, people, by_number=plans, **anchors)
     submitted_anchor = F.when(F.col("has_submitted_visit"), F.col("submitted_anchor"))
     anchor = F.coalesce("accrual_anchor", submitted_anchor, F.lit(DEFAULT_ANCHOR))
     dated = visits.withColumn("event_date", F.date_add(anchor, or_else("study_day", UNKNOWN_DAY)))

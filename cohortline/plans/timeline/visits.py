@@ -1,5 +1,7 @@
 """Numbering the visits of each feed, and pairing the two feeds by those numbers."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,17 @@ def index_visits(records: DataFrame, people: Groups) -> DataFrame:
     return numbered.withColumn("visit_index", F.col("visit_index").cast("int"))
 
 
-def number_visits(study: Study, people: Groups, **facts: Column) -> DataFrame:
-    """The visits of both feeds, each feed numbered on its own, with ``gather``'s ``facts``."""
-    visits = gather(feed_records(study, SUBMITTED, ACCRUAL), people, **facts)
+def number_visits(
+    study: Study, people: Groups, by_number: Mapping[str, Column] | None = None, **facts: Column
+) -> DataFrame:
+    """The visits of both feeds, each feed numbered on its own, with ``gather``'s ``facts``.
+
+    ``by_number`` are further aggregates, over a participant's visits that share a visit number.
+    """
+    within = ["visit_number"] if by_number else []
+    visits = gather(feed_records(study, SUBMITTED, ACCRUAL), people, within, **facts)
+    if by_number:
+        visits = people.totals(visits, within, **by_number)
     return index_visits(visits.withColumn("study_day", truncate_day("study_day")), people)
 
 

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from cohortline import Study, queries
+from cohortline.operators.groups import Groups
 from cohortline.operators.skew import HEAVY_ROWS_SETTING, TASK_ROWS_SETTING
+from cohortline.plans.samples.collection import schedule_visits
 from cohortline.plans.timeline.build import build_timeline
 from tests.support.plans import operators
 from tests.support.work import measured
@@ -41,3 +43,8 @@ def test_the_joins_of_a_release_take_their_tasks_from_its_visits(spark, study_di
     shuffles = " ".join(shuffle["simpleString"] for shuffle in work.nodes("Exchange"))
     for key in (r"participant_id#\d+, visit_index#\d+", r"subject_code#\d+"):
         assert set(re.findall(rf"hashpartitioning\({key}, (\d+)\)", shuffles)) == {"3"}
+
+
+def test_the_schedule_finds_the_greatest_plans_without_a_sort_of_their_own(spark, messy_dir):
+    schedule = schedule_visits(Study.read(spark, messy_dir), Groups("participant_id"))
+    assert operators(schedule)["Sort"] == 3
