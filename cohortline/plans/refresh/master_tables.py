@@ -11,7 +11,7 @@ equal those of a direct build or an increment.
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.columns import differs, first_label, or_else
@@ -68,23 +68,41 @@ def _without_lapsed_repairs(schema: TableSchema, repaired: DataFrame) -> DataFra
 
 
 def _merge(schema: TableSchema, table: StoredTable, delivered: DataFrame) -> DataFrame:
-    """Each key's row, the row ``before`` this run, and whether it ``is_fresh`` from the source."""
-    key, row = list(schema.key), F.struct(*schema.columns)
+    """Each key's row, the row ``before`` this run, and whether it ``is_fresh`` from the source.
+
+    The sides meet column by column, so a repair shuffles and sorts only the columns that it uses.
+    """
+    key = list(schema.key)
+    values = [name for name in schema.columns if name not in key]
+
+    def side(rows: DataFrame, prefix: str, digest: Column) -> DataFrame:
+        renamed = [F.col(name).alias(f"{prefix}_{name}") for name in values]
+        return rows.select(*key, *renamed, digest)
+
+    def row(prefix: str) -> Column:
+        cells = {name: name if name in key else f"{prefix}_{name}" for name in schema.columns}
+        return F.struct(*[F.col(cell).alias(name) for name, cell in cells.items()])
+
     # A hash skips nulls, so it is told where they are.
     digest = F.xxhash64(*schema.columns, *map(F.isnull, schema.columns))
-    old = table.read().select(*key, row.alias("stored"), F.col(_DIGEST).alias("known_digest"))
-    new = schema.conform(delivered).select(*key, row.alias("delivered"), digest.alias(_DIGEST))
-    is_current = F.isnotnull("delivered")
+    old = side(table.read(), "old", F.col(_DIGEST).alias("known_digest"))
+    new = side(schema.conform(delivered), "new", digest.alias(_DIGEST))
+    both = old.withColumn("was_stored", F.lit(True)).join(new, key, "full")
+    was_stored, is_current = F.isnotnull("was_stored"), F.isnotnull(_DIGEST)
     if "loaded_at" in schema.columns:
         # A stream may have stored a later upload of the row than the source shows yet.
-        is_current &= or_else(F.col("delivered.loaded_at") >= F.col("stored.loaded_at"), True)
+        is_current &= or_else(F.col("new_loaded_at") >= F.col("old_loaded_at"), True)
     is_fresh = is_current & differs(_DIGEST, "known_digest")
-    merged = old.join(new, key, "full").select(
-        F.when(is_fresh, F.col("delivered")).otherwise(F.col("stored")).alias("row"),
+    merged = [
+        F.when(is_fresh, F.col(f"new_{name}")).otherwise(F.col(f"old_{name}")).alias(name)
+        for name in values
+    ]
+    return both.select(
+        *key,
+        *merged,
         F.coalesce(_DIGEST, "known_digest").alias(_DIGEST),
-        F.coalesce("stored", "delivered").alias("before"),
-        F.when(is_current, F.col("delivered")).alias("delivered"),
-        F.isnotnull("stored").alias("was_stored"),
+        F.when(was_stored, row("old")).otherwise(row("new")).alias("before"),
+        F.when(is_current, row("new")).alias("delivered"),
+        was_stored.alias("was_stored"),
         is_fresh.alias("is_fresh"),
     )
-    return merged.select("row.*", "*").drop("row")
