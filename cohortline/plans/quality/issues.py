@@ -7,7 +7,7 @@ issue is a condition on the facts, so the report needs no join.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.functions.columns import each_label, or_else
+from cohortline.functions.columns import each_label
 from cohortline.functions.numbers import holds_number, is_unreadable_number
 from cohortline.functions.text import participant_of
 from cohortline.operators.frames import stack
@@ -78,12 +78,21 @@ def _facts(rows: DataFrame, **facts: Column) -> DataFrame:
 
 
 def _gather(tables: list[DataFrame]) -> DataFrame:
-    """One row per participant; a fact holds if it holds on any of their rows."""
-    rows = stack(tables).where(F.col("participant_id").isNotNull())
-    facts = [name for name in rows.columns if name != "participant_id"]
-    return rows.groupBy("participant_id").agg(
-        *[or_else(F.bool_or(name), False).alias(name) for name in facts]
-    )
+    """One row per participant; a fact holds if it holds on any of their rows.
+
+    The facts travel as the bits of one number, which keeps the aggregation and its shuffle narrow.
+    """
+    names = dict.fromkeys(name for table in tables for name in table.columns[1:])
+    bits = {name: 1 << place for place, name in enumerate(names)}
+
+    def packed(table: DataFrame) -> DataFrame:
+        held = sum(F.when(F.col(name), bits[name]).otherwise(0) for name in table.columns[1:])
+        return _facts(table, held=held)
+
+    rows = stack(map(packed, tables)).where(F.col("participant_id").isNotNull())
+    people = rows.groupBy("participant_id").agg(F.bit_or("held").alias("held"))
+    facts = {name: F.col("held").bitwiseAND(bit) != 0 for name, bit in bits.items()}
+    return _facts(people, **facts)
 
 
 def _in_submitted_feed() -> Column:

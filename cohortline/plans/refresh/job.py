@@ -110,10 +110,15 @@ class _Run:
         masters = {schema.name: store.table(schema).read() for schema in MASTER_TABLES}
         study = delivered.with_tables(**masters)
         timeline, samples, issues = map(store.table, (TIMELINE, SAMPLE_COLLECTION, DATA_ISSUES))
+
+        def sample_rows() -> DataFrame:
+            # There is one row per key, so merging them before their shuffle would only cost a sort.
+            return build_sample_collection(study).repartition(*SAMPLE_COLLECTION.key)
+
         self._write(
             [
                 (TIMELINE, lambda: timeline.upsert(build_timeline(study), notes)),
-                (SAMPLE_COLLECTION, lambda: samples.upsert(build_sample_collection(study), notes)),
+                (SAMPLE_COLLECTION, lambda: samples.upsert(sample_rows(), notes)),
                 (DATA_ISSUES, lambda: issues.replace(find_issues(study), notes)),
             ]
         )

@@ -1,5 +1,7 @@
 """Submitted, received and erroneous quantities for each submitted visit."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +26,17 @@ TOTAL_TYPES = {
     "pbmc_error": "double",
 }
 
+# Spark adds integers far faster than long decimals, so volumes are counted in their last decimal
+# place. The high and the low bits of these units are summed apart, so that neither sum overflows.
+_UNITS_PER_ML = 10_000
+_LOW_BITS = 30
+
 
 def total_vials_by_specimen(study: Study) -> DataFrame:
     """What each specimen's vials add up to, under each type that the specimen may have.
 
     Totalling before the type is known lets a specimen with any number of vials reach the join
-    with the specimen table as one row.
+    with the specimen table as one row. Each volume is a subtotal of ``high`` and ``low`` units.
     """
     aliquots = study.aliquots.select(
         "aliquot_id", "specimen_id", "aliquot_volume", is_void_aliquot().alias("is_void")
@@ -37,15 +44,20 @@ def total_vials_by_specimen(study: Study) -> DataFrame:
     listed, received = F.col("aliquot_volume"), F.col("received_volume")
     is_measured = listed.isNotNull()
     came_as_serum = is_measured & is_serum("material_type")
+    volumes = {
+        "volume_if_serum": F.when(is_measured, F.greatest(listed, received)).otherwise(0),
+        "volume_if_untyped": F.when(came_as_serum, received).otherwise(0),
+        "void_volume": F.when(F.col("is_void"), listed).otherwise(0),
+        "serum_received": received_serum_volume(),
+    }
     return (
         with_receipts_by_specimen(aliquots, study)
+        .withColumns({name: _in_units(name) for name in ("aliquot_volume", "received_volume")})
+        .withColumns(volumes)
         .groupBy("specimen_id")
         .agg(
             F.count("*").alias("vials"),
-            _sum_where(is_measured, F.greatest(listed, received)).alias("volume_if_serum"),
-            _sum_where(came_as_serum, received).alias("volume_if_untyped"),
-            _sum_where(F.col("is_void"), listed).alias("void_volume"),
-            F.sum(received_serum_volume()).alias("serum_received"),
+            *[_subtotal(F.col(name)).alias(name) for name in volumes],
             F.count_if(is_pbmc("material_type")).alias("pbmc_received"),
         )
     )
@@ -62,13 +74,14 @@ def total_vials_by_visit(study: Study) -> DataFrame:
     serum, pbmc = is_serum("specimen_type"), is_pbmc("specimen_type")
     untyped = F.col("specimen_type").isNull()
     submitted = F.when(serum, F.col("volume_if_serum")).otherwise(F.col("volume_if_untyped"))
+    may_be_serum = has_vials & (serum | untyped)
     return specimens.groupBy("visit_id").agg(
-        F.round(_sum_where(has_vials & (serum | untyped), submitted), 1).alias("serum_submitted"),
-        F.round(_sum_where(has_vials, F.col("serum_received")), 1).alias("serum_received"),
-        _sum_where(has_vials & serum, F.col("void_volume")).alias("serum_error"),
+        F.round(_volume_where(may_be_serum, submitted), 1).alias("serum_submitted"),
+        F.round(_volume_where(has_vials, F.col("serum_received")), 1).alias("serum_received"),
+        _volume_where(has_vials & serum, F.col("void_volume")).alias("serum_error"),
         _sum_where(pbmc, or_else("vials", 1)).alias("pbmc_submitted"),
         _sum_where(has_vials, F.col("pbmc_received")).alias("pbmc_received"),
-        _sum_where(has_vials & pbmc, F.col("void_volume")).alias("pbmc_error"),
+        _volume_where(has_vials & pbmc, F.col("void_volume")).alias("pbmc_error"),
     )
 
 
@@ -94,6 +107,22 @@ def _sum_where(condition: Column, value: Column) -> Column:
     return F.sum(F.when(condition, value).otherwise(0))
 
 
+def _in_units(volume: str) -> Column:
+    return (F.col(volume).cast("decimal(18,4)") * _UNITS_PER_ML).cast("bigint")
+
+
+def _subtotal(units: Column) -> Column:
+    high, low = F.shiftright(units, _LOW_BITS), units.bitwiseAND(2**_LOW_BITS - 1)
+    return F.struct(F.sum(high).alias("high"), F.sum(low).alias("low"))
+
+
+def _volume_where(condition: Column, subtotal: Column) -> Column:
+    """As ``_sum_where``, for subtotals of units. The result is in millilitres, and exact."""
+    high, low = (_sum_where(condition, subtotal[half]) for half in ("high", "low"))
+    units = high.cast("decimal(19,0)") * 2**_LOW_BITS + low
+    return (units * (Decimal(1) / _UNITS_PER_ML)).cast("decimal(38,4)")
+
+
 def visit_sample_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submitted, received and erroneous serum and cell vials of each submitted visit."""
     return build_sample_totals(Study.read(spark, data_dir))
