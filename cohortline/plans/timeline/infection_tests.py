@@ -62,7 +62,8 @@ def place_tests_among_doses(study: Study, people: Groups) -> DataFrame:
         .when(F.isnull("dose_after"), F.col("dose_before.dose_status"))
         .otherwise(F.col("assigned.dose_status"))
     )
-    return placed.where(~is_kind(DOSE)).select(
+    # The accrual history has no visits here. Naming the feed lets Spark drop it before the sort.
+    return placed.where((F.col("feed") == SUBMITTED) & ~is_kind(DOSE)).select(
         "participant_id",
         "assigned.visit_index",
         "event_kind",

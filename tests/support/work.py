@@ -42,6 +42,11 @@ class Work:
         """The files that all scans opened."""
         return self._total(self.scans(), "number of files read")
 
+    def rows_reaching(self, node: dict) -> int:
+        """The rows that an operator got, as counted by the nearest one below it that counts any."""
+        below = node["children"][0]
+        return self._total([below], "number of output rows") or self.rows_reaching(below)
+
     def rows_shuffled(self) -> int:
         """The rows that all shuffles moved."""
         return self._total(self.nodes("Exchange"), "shuffle records written")

@@ -48,3 +48,17 @@ def test_the_joins_of_a_release_take_their_tasks_from_its_visits(spark, study_di
 def test_the_schedule_finds_the_greatest_plans_without_a_sort_of_their_own(spark, messy_dir):
     schedule = schedule_visits(Study.read(spark, messy_dir), Groups("participant_id"))
     assert operators(schedule)["Sort"] == 3
+
+
+def test_tests_are_placed_without_ordering_the_accrual_history(spark, study_dir):
+    who = "11_000001"
+    folder = study_dir(
+        participants=[(who,)],
+        submitted_visits=[(f"{who} : B01", who, 1, 0)],
+        test_reports=[(f"{who} : B01", "Positive", None, "5")],
+        accrual_doses=[(who, 1, "Dose 1 of 2", "Pfizer", str(day)) for day in range(50)],
+    )
+    with measured(spark) as work:
+        assert len(queries.dose_before_test(spark, folder).collect()) == 1
+    (by_day,) = [sort for sort in work.nodes("Sort") if "study_day" in sort["simpleString"]]
+    assert work.rows_reaching(by_day) == 2
