@@ -6,7 +6,7 @@ import pytest
 
 from cohortline import Study, queries
 from cohortline.operators.groups import Groups
-from cohortline.operators.skew import HEAVY_ROWS_SETTING, TASK_ROWS_SETTING
+from cohortline.operators.skew import HEAVY_ROWS_SETTING, TASK_ROWS_SETTING, find_heavy_keys
 from cohortline.plans.samples.collection import schedule_visits
 from cohortline.plans.timeline.build import build_timeline
 from tests.support.plans import operators
@@ -62,3 +62,15 @@ def test_tests_are_placed_without_ordering_the_accrual_history(spark, study_dir)
         assert len(queries.dose_before_test(spark, folder).collect()) == 1
     (by_day,) = [sort for sort in work.nodes("Sort") if "study_day" in sort["simpleString"]]
     assert work.rows_reaching(by_day) == 2
+
+
+def test_the_event_order_sorts_by_dose_and_by_day(spark, messy_dir):
+    assert operators(queries.participant_event_order(spark, messy_dir))["Sort"] == 2
+
+
+@pytest.mark.parametrize("count", [2_000, 8_000])
+def test_heavy_keys_gain_tasks_beyond_those_of_a_shuffle(spark, configure, count):
+    configure("spark.sql.shuffle.partitions", 2)
+    configure(TASK_ROWS_SETTING, 500)
+    heavy = find_heavy_keys(spark.range(count).selectExpr("id % 2"), row_limit=200)
+    assert heavy.tasks == count // 500
