@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.columns import differs, first_label, or_else
-from cohortline.operators.changes import CHANGE_TYPE, INSERTED, UNCHANGED, UPDATED
+from cohortline.operators.changes import CHANGE_TYPE, INSERTED, OLD_VALUES, UNCHANGED, UPDATED
 from cohortline.plans.master_data.repair import REPAIRS
 from cohortline.sources.schemas import PARTICIPANTS, SUBMITTED_VISITS, VISIT_OFFSETS, TableSchema
 from cohortline.sources.store import Notes, Store, StoredTable, Version
@@ -42,12 +42,13 @@ def store_changes(merged: Study, store: Store, schema: TableSchema, notes: Notes
     """
     label = first_label(
         {
-            INSERTED: F.isnull("before"),
+            INSERTED: F.isnull("was_stored"),
             UPDATED: differs("before", F.struct(*schema.columns)),
             UNCHANGED: F.col("is_fresh"),
         }
     )
-    repaired = _without_lapsed_repairs(schema, REPAIRS[schema.name](merged))
+    repaired = _with_row_before(schema, REPAIRS[schema.name](merged))
+    repaired = _without_lapsed_repairs(schema, repaired)
     labelled = schema.conform(repaired, _DIGEST, "was_stored", label.alias(CHANGE_TYPE))
     table = store.table(with_digest(schema))
     return table.put(labelled.dropna(subset=CHANGE_TYPE), notes, ~or_else("was_stored", False))
@@ -58,18 +59,30 @@ def with_digest(schema: TableSchema) -> TableSchema:
     return replace(schema, columns={**schema.columns, _DIGEST: "bigint"})
 
 
+def _with_row_before(schema: TableSchema, repaired: DataFrame) -> DataFrame:
+    """Add the row ``before`` this run: the one that a correction superseded, or the unrepaired."""
+    old = {name: F.col(OLD_VALUES)[name] for name in repaired.schema[OLD_VALUES].dataType.names}
+    unrepaired = F.struct(*[old.get(name, F.col(name)).alias(name) for name in schema.columns])
+    return repaired.withColumn("before", F.coalesce("superseded", unrepaired))
+
+
 def _without_lapsed_repairs(schema: TableSchema, repaired: DataFrame) -> DataFrame:
     """Offsets have no such repairs: they are derived afresh, and unused without a visit."""
     if schema is VISIT_OFFSETS:
         return repaired
     has_lapsed = ~F.col("is_reported") & F.isnotnull("delivered")
-    row = F.when(has_lapsed, F.col("delivered")).otherwise(F.struct(*schema.columns))
-    return repaired.withColumns({name: row[name] for name in schema.columns})
+    restored = {
+        name: F.when(has_lapsed, F.col("delivered")[name]).otherwise(F.col(name))
+        for name in schema.columns
+    }
+    return repaired.withColumns(restored)
 
 
 def _merge(schema: TableSchema, table: StoredTable, delivered: DataFrame) -> DataFrame:
-    """Each key's row, the row ``before`` this run, and whether it ``is_fresh`` from the source.
+    """Each key's row, whether it ``was_stored``, and whether it ``is_fresh`` from the source.
 
+    Only a corrected row carries the one that it ``superseded``, and only a row with an earlier
+    repair its ``delivered`` form. So most rows pass through a repair's joins without a copy.
     The sides meet column by column, so a repair shuffles and sorts only the columns that it uses.
     """
     key = list(schema.key)
@@ -93,6 +106,7 @@ def _merge(schema: TableSchema, table: StoredTable, delivered: DataFrame) -> Dat
         # A stream may have stored a later upload of the row than the source shows yet.
         is_current &= or_else(F.col("new_loaded_at") >= F.col("old_loaded_at"), True)
     is_fresh = is_current & differs(_DIGEST, "known_digest")
+    was_repaired = is_current & ~is_fresh & differs(row("old"), row("new"))
     merged = [
         F.when(is_fresh, F.col(f"new_{name}")).otherwise(F.col(f"old_{name}")).alias(name)
         for name in values
@@ -101,8 +115,8 @@ def _merge(schema: TableSchema, table: StoredTable, delivered: DataFrame) -> Dat
         *key,
         *merged,
         F.coalesce(_DIGEST, "known_digest").alias(_DIGEST),
-        F.when(was_stored, row("old")).otherwise(row("new")).alias("before"),
-        F.when(is_current, row("new")).alias("delivered"),
+        F.when(was_stored & is_fresh, row("old")).alias("superseded"),
+        F.when(was_repaired, row("new")).alias("delivered"),
         was_stored.alias("was_stored"),
         is_fresh.alias("is_fresh"),
     )

@@ -25,3 +25,14 @@ def test_offsets_are_repaired_without_moving_the_texts_of_the_visits(spark, stor
         version = store_changes(with_earlier_repairs(wordy_study, store), store, VISIT_OFFSETS, {})
     assert version.inserted == VISITS
     assert work.bytes_shuffled() < 0.2 * VISITS * TEXT_BYTES
+
+
+def test_unchanged_visits_reach_the_cohort_repair_without_copies(spark, store, wordy_study):
+    def repair():
+        return store_changes(with_earlier_repairs(wordy_study, store), store, SUBMITTED_VISITS, {})
+
+    assert repair().updated == 1
+    with measured(spark) as work:
+        assert repair().updated == 0
+    # Each text goes once to the stored parts and once to its participant.
+    assert work.bytes_shuffled() < 2.5 * VISITS * TEXT_BYTES
