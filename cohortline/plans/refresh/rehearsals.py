@@ -130,7 +130,9 @@ def timeline_change_log(
     """Value by value, how late data changed the timeline between two published versions."""
     table = Store(spark, store_dir).table(TIMELINE)
     old, new = _publish_twice(table, build_timeline, Study.read(spark, data_dir), cutoff)
-    return changed_values(table.read(old), table.read(new), TIMELINE.key)
+    # Both versions share the rows that were not written in between, so those cannot differ.
+    rewritten = table.read_with_origin(new).where(F.col(WRITTEN_IN) > old.number)
+    return changed_values(table.read(old), rewritten, TIMELINE.key)
 
 
 def incremental_timeline_refresh(

@@ -9,7 +9,9 @@ from cohortline.operators.groups import Groups
 from cohortline.operators.skew import HEAVY_ROWS_SETTING, TASK_ROWS_SETTING, find_heavy_keys
 from cohortline.plans.samples.collection import schedule_visits
 from cohortline.plans.timeline.build import build_timeline
+from tests.support.compare import assert_rows
 from tests.support.plans import operators
+from tests.support.tables import LATE
 from tests.support.work import measured
 
 
@@ -74,3 +76,17 @@ def test_heavy_keys_gain_tasks_beyond_those_of_a_shuffle(spark, configure, count
     configure(TASK_ROWS_SETTING, 500)
     heavy = find_heavy_keys(spark.range(count).selectExpr("id % 2"), row_limit=200)
     assert heavy.tasks == count // 500
+
+
+def test_the_change_log_does_not_compare_stored_rows_with_themselves(spark, study_dir):
+    people = [f"p{number}" for number in range(200)]
+    folder = study_dir(
+        participants=list(zip(people)),
+        submitted_visits=[(f"{who} : B01", who, 1, 0, "A") for who in people],
+        accrual_visits=[("p7", 1, 0, "B", None, None, None, LATE)],
+    )
+    log = queries.timeline_change_log(spark, folder)
+    with measured(spark) as work:
+        assert_rows(log, [("p7", 1, "cohort", "A", "B")])
+    sorts = [node for node in work.nodes("Sort") if node["nodeName"] == "Sort"]
+    assert sum(map(work.rows_reaching, sorts)) < 1.1 * len(people)
