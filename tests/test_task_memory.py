@@ -90,3 +90,7 @@ def test_the_change_log_does_not_compare_stored_rows_with_themselves(spark, stud
         assert_rows(log, [("p7", 1, "cohort", "A", "B")])
     sorts = [node for node in work.nodes("Sort") if node["nodeName"] == "Sort"]
     assert sum(map(work.rows_reaching, sorts)) < 1.1 * len(people)
+
+
+def test_hidden_shots_are_found_with_two_sorts(spark, messy_dir):
+    assert operators(queries.shots_hidden_by_look_back(spark, messy_dir))["Sort"] == 2
